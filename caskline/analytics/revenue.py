@@ -141,13 +141,16 @@ def revenue_rollup(sales: DataFrame) -> DataFrame:
     stores = sales.groupBy(sale_year(), "county", "city", "store_number").agg(
         F.count("*").alias("lines"), money.total("sale_dollars").alias("dollars"), F.sum("bottles_sold").alias("sold")
     )
-    levels = stores.rollup("yearly", "county", "city").agg(
+    # Spark's rollup of no rows has no grand total, so a row that adds nothing is always present.
+    nothing = sales.sparkSession.range(1).select(F.lit(0).alias("lines"))
+    levels = stores.unionByName(nothing, allowMissingColumns=True).rollup("yearly", "county", "city").agg(
         (3 - F.bit_count(F.grouping_id())).alias("depth"),
         F.sum("lines").alias("line_count"),
         money.rounded_total("dollars").alias("sales"),
         F.sum("sold").alias("bottles"),
         F.count_distinct("store_number").alias("stores"),
     )
+    levels = levels.where("line_count > 0 OR depth = 0")
     return levels.select("depth", "yearly", "county", "city", "line_count", "sales", "bottles", "stores")
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from caskline.functions import money
 from caskline.functions.clock import sale_year
 from caskline.functions.text import ascii_upper
-from caskline.operators.joins import join_per_key
+from caskline.operators.joins import KeySet, join_hot_keys_apart
 from caskline.operators.picking import latest_deliveries
 from caskline.schema import KEY, SALE_COLUMNS, VALUE_COLUMNS
 from caskline.session import materialize
@@ -64,7 +64,7 @@ def redelivered_lines(landing: DataFrame) -> DataFrame:
         money.rounded(extra_cents / 100).alias("extra_sales"),
     )
     repeated = materialize(lines.where("deliveries > 1"), "redelivered")
-    contents = join_per_key(keyed, repeated, "line_key", "left_semi").select("line_key", *VALUE_COLUMNS).distinct()
+    contents = KeySet(repeated.select("line_key")).matching(keyed).select("line_key", *VALUE_COLUMNS).distinct()
     versions = contents.groupBy("line_key").agg(F.count("*").alias("versions"))
     return repeated.join(versions, "line_key").select(
         "line_key", "deliveries", "versions", "first_loaded", "last_loaded", "extra_sales"
@@ -74,7 +74,7 @@ def redelivered_lines(landing: DataFrame) -> DataFrame:
 def missed_corrections(landing: DataFrame, target: DataFrame) -> DataFrame:
     """Each key and column in which the latest landing row has a value that none of its target rows has."""
     latest = latest_deliveries(landing, ["row_id", *VALUE_COLUMNS])
-    paired = join_per_key(target, latest.select(KEY, "row_id", F.struct(*VALUE_COLUMNS).alias("latest")), KEY)
+    paired = join_hot_keys_apart(target, latest.select(KEY, "row_id", F.struct(*VALUE_COLUMNS).alias("latest")), KEY)
     missed = [F.expr(f"IF(bool_or({name} <=> latest.{name}), NULL, '{name}')") for name in VALUE_COLUMNS]
     lines = paired.groupBy(KEY, "row_id").agg(F.array(*missed).alias("missed"))
     return lines.select(KEY, F.explode("missed").alias("column_name"), "row_id").where("column_name IS NOT NULL")

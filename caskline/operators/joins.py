@@ -1,57 +1,94 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-Every join of a large table in this package first reduces the other side to one row per key, which
-partial aggregation does before the shuffle. That side is then broadcast if it is known to be small.
-Otherwise adaptive execution splits the hot partition of the large table among many tasks.
+The other side is always reduced to one row per key first, which partial aggregation does before the
+shuffle. It is broadcast only if its size has been measured or is bounded by construction.
 """
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.schema import TEXT
-from caskline.session import cached
 
 BROADCAST_BYTES = 256 * 1024 * 1024
+HOT_KEY_ROWS = 10_000
+MAX_HOT_KEYS = 2_000
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner") -> DataFrame:
+def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each non-null value of ``key`` once."""
+    return rows.select(key).where(F.col(key).isNotNull()).distinct()
+
+
+def join_per_key(
+    rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner"
+) -> DataFrame:
     """Join ``rows`` with a relation that has at most one row per key. Null is a key like any other.
 
     Leave null keys out of ``per_key`` for a join in which null matches nothing.
 
-    The null-safe condition matters for balance too. Spark splits a skewed partition only if both sides
-    come straight from a shuffle. A plain equality would reuse the partitioning of the aggregate that
-    made ``per_key``, and leave the whole hot key to one task.
+    The null-safe condition matters for balance too. Adaptive execution splits a skewed partition only if
+    both sides come straight from a shuffle. A plain equality would reuse the partitioning of the aggregate
+    that made ``per_key``, and leave the whole hot key to one task.
     """
-    keys = [keys] if isinstance(keys, str) else list(keys)
+    keys = [keys] if isinstance(keys, str) else keys
     renamed = {key: f"_per_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
+    same_key = F.expr(" AND ".join(f"`{key}` <=> `{other}`" for key, other in renamed.items()))
     return rows.join(per_key.withColumnsRenamed(renamed), same_key, how).drop(*renamed.values())
 
 
-def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Each non-null value of ``key`` once."""
-    return rows.select(key).where(F.col(key).isNotNull()).distinct()
+def join_hot_keys_apart(
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
+    """:func:`join_per_key` for two large sides, without shuffling the rows of the hottest keys.
+
+    Those rows stay where they were read and meet a broadcast of at most ``MAX_HOT_KEYS`` rows of
+    ``per_key``. All other rows take the shuffle join. Without hot keys, Spark drops the first branch.
+    """
+    counts = rows.groupBy(key).count().where(F.col("count") >= hot_key_rows)
+    hot = F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key))
+    per_hot_key = F.broadcast(join_per_key(per_key, hot, key, "left_semi"))
+    hot_rows, other_rows = (join_per_key(rows, hot, key, kind) for kind in ("left_semi", "left_anti"))
+    return join_per_key(other_rows, per_key, key, how).union(join_per_key(hot_rows, per_hot_key, key, how))
+
+
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
+    """Measure ``rows``, which should be cached or stored, and tell whether they may be broadcast.
+
+    Nothing fits in a session that has turned broadcasts off.
+    """
+    fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
+    texts = [f"zeroifnull(octet_length(`{field.name}`))" for field in rows.schema if field.dataType == TEXT]
+    size = rows.selectExpr(f"sum({' + '.join([str(fixed), *texts])})").first()[0] or 0
+    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    return size <= max_bytes and not turned_off
 
 
-@contextmanager
-def measured(per_key: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Iterator[DataFrame]:
-    """Compute the small side of a join once, and mark it for broadcast only if it fits ``max_bytes``.
+class KeySet:
+    """One column of distinct keys, to filter large tables by.
 
-    The planner cannot know that few keys come out of a large table, and by the time adaptive execution
-    finds out, the other side has been shuffled. A side beyond the bound gets a shuffle join, as does
-    any side in a session that has turned broadcasts off.
+    The keys are measured at once. The planner cannot know that few keys come out of a large table, and by
+    the time adaptive execution finds out, the table to filter has been shuffled. A small set is broadcast;
+    one beyond ``max_bytes`` takes :func:`join_hot_keys_apart`.
     """
-    row_bytes = F.lit(_BYTES_PER_ROW + _BYTES_PER_FIELD * len(per_key.columns))
-    for field in per_key.schema:
-        if field.dataType == TEXT:
-            row_bytes += F.zeroifnull(F.octet_length(field.name))
-    allowed = not per_key.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    with cached(per_key):
-        size = per_key.agg(F.sum(row_bytes)).first()[0] or 0
-        yield F.broadcast(per_key) if allowed and size <= max_bytes else per_key
+
+    def __init__(self, keys: DataFrame, max_bytes: int = BROADCAST_BYTES):
+        (self._key,) = keys.columns
+        self._keys = keys
+        self._small = fits_broadcast(keys, max_bytes)
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is in the set."""
+        return self._join(rows, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows whose key is not in the set."""
+        return self._join(rows, "left_anti")
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        if self._small:
+            return join_per_key(rows, F.broadcast(self._keys), self._key, how)
+        return join_hot_keys_apart(rows, self._keys, self._key, how)

@@ -10,9 +10,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
-from caskline.operators.joins import distinct_keys, join_per_key
+from caskline.operators.joins import KeySet, distinct_keys, join_hot_keys_apart
 from caskline.operators.picking import latest_deliveries
 from caskline.schema import KEY, SALE_COLUMNS
+from caskline.session import materialize
 
 
 def unseen_keys(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
@@ -28,7 +29,7 @@ def unseen_keys(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFra
 
 def unseen_rows(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """The rows of ``source`` that an insert-only merge adds to ``target``."""
-    return join_per_key(source, unseen_keys(source, target, key), key, "left_semi")
+    return KeySet(materialize(unseen_keys(source, target, key).select(key), "unseen-keys")).matching(source)
 
 
 def unseen_count(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
@@ -52,7 +53,7 @@ def upserted(landing: DataFrame, target: DataFrame, as_of: datetime | None = Non
         KEY, F.col("store_name").alias("new_name"), clock.at(as_of).alias("renamed_at")
     )
     matched = F.col("renamed_at").isNotNull()
-    updated = join_per_key(target, renames, KEY, "left").withColumns(
+    updated = join_hot_keys_apart(target, renames, KEY, "left").withColumns(
         {
             "store_name": F.when(matched, F.col("new_name")).otherwise(F.col("store_name")),
             "updated_time": F.coalesce("renamed_at", "updated_time"),
@@ -84,5 +85,5 @@ def upsert_conflicts(landing: DataFrame, target: DataFrame) -> DataFrame:
 def rows_of_keys(rows: DataFrame, keys: DataFrame | str) -> DataFrame:
     """The rows of one key, or of all keys in a DataFrame. A single key is pushed down to the scan."""
     if isinstance(keys, DataFrame):
-        return join_per_key(rows, distinct_keys(keys, KEY), KEY, "left_semi")
+        return KeySet(distinct_keys(keys, KEY)).matching(rows)
     return rows.where(F.col(KEY) == F.lit(keys))

@@ -55,8 +55,7 @@ def split_fields(lines: DataFrame, csv_format: CsvFormat = CsvFormat(), schema:
         fields = F.transform(split_quoted(line, delimiter, quote), lambda field: unquote(field, quote))
     else:
         fields = split_plain(line, delimiter)
-    # Filters cannot be pushed below a generator, where they would split the line once per field.
-    split = lines.select("*", F.explode(F.array(fields)).alias("fields"))
+    split = _with_computed_once(lines, "fields", fields)
     return split.selectExpr(
         *lines.columns,
         "array_size(fields) AS field_count",
@@ -70,22 +69,31 @@ def convert_fields(rows: DataFrame, shape_error: Column, schema: StructType = SA
     ``error_column`` and ``error_value`` give the leftmost unreadable field and ``bad_fields`` counts them
     all. ``error`` is null for a good row; it is ``shape_error`` where that is not null.
     """
-    typed = [field for field in schema if field.dataType != TEXT]
-    converted = rows.withColumn("given", F.struct(*(field.name for field in typed))).withColumns(
-        {field.name: convert(F.col(field.name), field.dataType) for field in typed}
-    )
-    unreadable = {field.name: f"given.`{field.name}` IS NOT NULL AND `{field.name}` IS NULL" for field in typed}
-    faults = [F.expr(f"IF({test}, array('{name}', given.`{name}`), NULL)") for name, test in unreadable.items()]
-    checked = converted.withColumns(
-        {
-            "fault": F.coalesce(*faults, F.lit(None).cast("array<string>")),
-            "bad_fields": F.expr(" + ".join(["0", *(f"int({test})" for test in unreadable.values())])),
-        }
-    )
+    typed = {field.name: convert(F.col(field.name), field.dataType) for field in schema if field.dataType != TEXT}
+    converted = _with_computed_once(rows, "typed", F.struct(*(value.alias(name) for name, value in typed.items())))
+    unreadable = {name: f"`{name}` IS NOT NULL AND typed.`{name}` IS NULL" for name in typed}
+    faults = [f"IF({test}, array('{name}', `{name}`), NULL)" for name, test in unreadable.items()]
+    first_fault = F.expr(f"coalesce({', '.join([*faults, 'CAST(NULL AS array<string>)'])})")
+    checked = _with_computed_once(converted, "fault", first_fault)
     column, value = F.col("fault")[0], F.col("fault")[1]
     value_error = F.concat(F.lit("column "), column, F.lit(" cannot take '"), value, F.lit("'"))
-    errors = {"error_column": column, "error_value": value, "error": F.coalesce(shape_error, value_error)}
-    return checked.withColumns(errors).drop("given", "fault")
+    results = {
+        **{name: F.col(f"typed.`{name}`") for name in typed},
+        "bad_fields": F.expr(" + ".join(["0", *(f"int({test})" for test in unreadable.values())])),
+        "error_column": column,
+        "error_value": value,
+        "error": F.coalesce(shape_error, value_error),
+    }
+    return checked.withColumns(results).drop("typed", "fault")
+
+
+def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a costly column through a generator of one element.
+
+    A projection would be copied into every filter above it, and merged with its neighbours into a method
+    too large for the JIT compiler, which makes parsing several times slower. A generator prevents both.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
 
 
 def parse_lines(lines: DataFrame, csv_format: CsvFormat = CsvFormat(), schema: StructType = SALE) -> DataFrame:

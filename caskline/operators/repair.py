@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.clock import sold_in
-from caskline.operators.joins import join_per_key
+from caskline.operators.joins import KeySet
 from caskline.operators.merge import stamped
 from caskline.operators.picking import latest_deliveries
 from caskline.schema import KEY, SALE_COLUMNS, VALUE_COLUMNS
@@ -22,11 +22,9 @@ def deduplicated(target: DataFrame) -> DataFrame:
     return target.groupBy(KEY, keyless_values).agg(oldest).select("oldest.*").select(*target.columns)
 
 
-def resynced(target: DataFrame, landing: DataFrame, keys: DataFrame, as_of: datetime | None = None) -> DataFrame:
-    """The target with each of the distinct ``keys`` reduced to its latest landing row, if it has one."""
-    kept = join_per_key(target, keys, KEY, "left_anti")
-    fresh = latest_deliveries(join_per_key(landing, keys, KEY, "left_semi"))
-    return kept.unionByName(stamped(fresh, as_of))
+def resynced(target: DataFrame, landing: DataFrame, keys: KeySet, as_of: datetime | None = None) -> DataFrame:
+    """The target with each of ``keys`` reduced to its latest landing row, if it has one."""
+    return keys.others(target).unionByName(stamped(latest_deliveries(keys.matching(landing)), as_of))
 
 
 def year_from_landing(landing: DataFrame, year: int, as_of: datetime | None = None) -> DataFrame:

@@ -37,9 +37,11 @@ class Run:
 
 
 def open_run(warehouse: Warehouse) -> Run | None:
-    """The run that was started but never logged, if there is one."""
-    run = _last_run(warehouse)
-    return run if run and not warehouse.run_log.find(run.label) else None
+    """The run that was started but did not reach its end, if there is one."""
+    saved = warehouse.bookmark("run").load()
+    if "label" not in saved:
+        return None
+    return Run(**saved | {"run_time": datetime.fromisoformat(saved["run_time"])})
 
 
 def run_cycle(
@@ -126,15 +128,10 @@ def post_status(
 
 def next_run_id(warehouse: Warehouse) -> int:
     """One more than the greatest id in the run log."""
-    run = _last_run(warehouse)
-    if run:
-        return run.run_id + bool(warehouse.run_log.find(run.label))
-    return (warehouse.run_log.read().agg(F.max("run_id")).first()[0] or 0) + 1
-
-
-def _last_run(warehouse: Warehouse) -> Run | None:
-    saved = warehouse.bookmark("run").load()
-    return Run(**saved | {"run_time": datetime.fromisoformat(saved["run_time"])}) if saved else None
+    last_id = warehouse.bookmark("run").load().get("last_logged")
+    if last_id is None:
+        last_id = warehouse.run_log.read().agg(F.max("run_id")).first()[0] or 0
+    return last_id + 1
 
 
 def _begin(warehouse: Warehouse, as_of: datetime | None) -> Run:
@@ -156,7 +153,7 @@ def _count(rows: DataFrame) -> Column:
 
 
 def _log_run(warehouse: Warehouse, run: Run, inserted: DataFrame) -> None:
-    """Append the log row, with counts of what is stored. This write marks the run as finished."""
+    """Append the log row, with counts of what is stored, and close the run."""
     row = _merge_count(inserted).withColumns(
         {
             "run_id": F.lit(run.run_id),
@@ -166,3 +163,4 @@ def _log_run(warehouse: Warehouse, run: Run, inserted: DataFrame) -> None:
         }
     )
     warehouse.run_log.append(row, run.label)
+    warehouse.bookmark("run").save(last_logged=run.run_id)

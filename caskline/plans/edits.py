@@ -7,9 +7,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
-from caskline.operators.joins import distinct_keys, join_per_key, measured
+from caskline.operators.joins import KeySet, distinct_keys
 from caskline.operators.parsing import good_rows, parse_entries
 from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
+from caskline.session import cached
 from caskline.sources.table import new_label
 from caskline.sources.warehouse import Warehouse
 
@@ -59,12 +60,13 @@ def delete_lines(warehouse: Warehouse, keys: DataFrame | str, as_of: datetime |
         keys = warehouse.spark.range(1).select(F.lit(keys).cast("string").alias(KEY))
     landing = warehouse.landing.read()
     logged = warehouse.changes.read().where(F.col("change_action") == DELETE).select("row_id")
-    with measured(distinct_keys(keys, KEY)) as doomed:
-        removed = join_per_key(landing, doomed, KEY, "left_semi").join(logged, "row_id", "left_anti")
+    with cached(distinct_keys(keys, KEY)) as distinct:
+        doomed = KeySet(distinct)
+        removed = doomed.matching(landing).join(logged, "row_id", "left_anti")
         change = {"change_id": _unused_ids(warehouse), "change_action": F.lit(DELETE), "changed_at": clock.at(as_of)}
         warehouse.changes.append(removed.withColumns(change))
-        warehouse.landing.replace(join_per_key(landing, doomed, KEY, "left_anti"))
-        warehouse.target.replace(join_per_key(warehouse.target.read(), doomed, KEY, "left_anti"))
+        warehouse.landing.replace(doomed.others(landing))
+        warehouse.target.replace(doomed.others(warehouse.target.read()))
 
 
 def _unused_ids(warehouse: Warehouse) -> Column:

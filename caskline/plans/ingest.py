@@ -3,7 +3,7 @@
 import itertools
 import logging
 from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caskline.functions import clock
 from caskline.operators import parsing
-from caskline.operators.joins import distinct_keys, measured
+from caskline.operators.joins import distinct_keys, fits_broadcast
 from caskline.plans.edits import insert_rows
 from caskline.schema import LOAD_FAILED, LOAD_HISTORY, QUARANTINE
 from caskline.session import cached
@@ -110,10 +110,9 @@ def parsed_files(stage: Stage, names: Sequence[str]) -> Iterator[tuple[DataFrame
     """
     readable = set(names)
     while True:
-        with ExitStack() as kept:
-            lines = kept.enter_context(cached(_parse(stage, sorted(readable))))
+        with cached(_parse(stage, sorted(readable))) as lines, cached(parsing.line_offsets(lines)) as offsets:
             try:
-                offsets = kept.enter_context(measured(parsing.line_offsets(lines)))
+                read = {row.file_name for row in offsets.where("split_start = 0").collect()}
             except Exception as error:
                 damaged = stage.damaged_file(error)
                 if damaged not in readable:
@@ -121,14 +120,17 @@ def parsed_files(stage: Stage, names: Sequence[str]) -> Iterator[tuple[DataFrame
                 log.warning("skipping %s, which cannot be decompressed", damaged)
                 readable.remove(damaged)
                 continue
-            read = {row.file_name for row in offsets.where("split_start = 0").collect()}
-            numbered = lines.join(offsets, ["file_name", "split_start"])
-            numbered = numbered.withColumn("line_no", F.col("position") + F.col("line_offset"))
-            is_row = (F.col("line_no") > stage.csv_format.header_lines) & ~F.col("is_blank")
-            yield numbered.withColumn("is_row", is_row), sorted(set(names) - read)
+            yield _numbered(lines, offsets, stage.csv_format.header_lines), sorted(set(names) - read)
             return
 
 
+def _numbered(lines: DataFrame, offsets: DataFrame, header_lines: int) -> DataFrame:
+    per_split = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
+    line_no = F.col("position") + F.col("line_offset")
+    is_row = (line_no > header_lines) & ~F.col("is_blank")
+    return lines.join(per_split, ["file_name", "split_start"]).withColumns({"line_no": line_no, "is_row": is_row})
+
+
 def _parse(stage: Stage, names: Sequence[str]) -> DataFrame:
     parsed = parsing.parse_lines(stage.lines(names), stage.csv_format)
     text_if_bad = F.when(F.col("error").isNotNull(), F.col("line_text"))

@@ -5,8 +5,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from caskline.operators import merge, repair
-from caskline.operators.joins import distinct_keys, join_per_key, measured
+from caskline.operators.joins import KeySet, distinct_keys
 from caskline.schema import KEY
+from caskline.session import cached
 from caskline.sources.table import Table
 
 
@@ -24,8 +25,8 @@ def merge_unseen(
     """
     if label and (done := target.find(label)):
         return target.scan(done)
-    with measured(merge.unseen_keys(landing, target.read()).select(KEY)) as keys:
-        unseen = join_per_key(landing, keys, KEY, "left_semi")
+    with cached(merge.unseen_keys(landing, target.read()).select(KEY)) as keys:
+        unseen = KeySet(keys).matching(landing)
         return target.scan(target.append(merge.stamped(unseen, as_of), label))
 
 
@@ -42,8 +43,8 @@ def upsert(landing: DataFrame, target: Table, as_of: datetime | None = None, str
 
 def apply_changes(net_changes: DataFrame, landing: DataFrame, target: Table, as_of: datetime | None = None) -> None:
     """Carry corrections and deletes into the target: each changed key ends as its latest landing row."""
-    with measured(distinct_keys(net_changes, KEY)) as keys:
-        target.replace(repair.resynced(target.read(), landing, keys, as_of))
+    with cached(distinct_keys(net_changes, KEY)) as keys:
+        target.replace(repair.resynced(target.read(), landing, KeySet(keys), as_of))
 
 
 def remove_repeats(target: Table) -> None:

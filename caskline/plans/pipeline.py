@@ -26,6 +26,18 @@ def create_tables(warehouse: Warehouse) -> None:
         table.create()
 
 
+def compact_tables(warehouse: Warehouse) -> None:
+    """Fold the many small appends of each table into well-sized files. Stop the other jobs first.
+
+    The change log is left alone, because the feed keeps its place by that table's writes.
+    """
+    for table in (warehouse.landing, warehouse.target, warehouse.archive):
+        table.compact(by_year=True)
+    for table in (warehouse.history, warehouse.quarantine, warehouse.outbox, warehouse.run_log):
+        if len(table.current()) > 1:
+            table.compact()
+
+
 def initial_load(
     stage: Stage, warehouse: Warehouse, as_of: datetime | None = None, dashboard_url: str | None = None
 ) -> Run:

@@ -140,4 +140,5 @@ SELECT {NEXT_RUN_ID} AS run_id, {CLOCK} AS run_time, count(*) AS rows_inserted,
        ))::BIGINT AS changes_archived,
        (SELECT count(*) FROM kept) + count(*) AS target_rows
 FROM marked ANTI JOIN delete_requests USING ({KEY}) ANTI JOIN kept USING ({KEY})
+HAVING changes_archived > 0
 """

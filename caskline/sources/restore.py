@@ -38,10 +38,14 @@ def restore_files(stage: Stage, files: DataFrame, lines: DataFrame, block_lines:
     if not stage.escaped_names:
         raise ValueError("files can only be restored into a stage with escaped names")
     uri = Folder(stage.spark, stage.path).uri
-    blocks = _placed_blocks(files, lines, block_lines)
-    if not uri.startswith("file:"):
+    blocks, mounted = _placed_blocks(files, lines, block_lines), _is_mounted(uri)
+    if not mounted:
         blocks = blocks.repartition("file_name").sortWithinPartitions("file_name", "offset")
-    blocks.mapInArrow(_block_writer(uri), "written long").write.format("noop").mode("append").save()
+    blocks.mapInArrow(_block_writer(uri, mounted), "written long").write.format("noop").mode("append").save()
+
+
+def _is_mounted(uri: str) -> bool:
+    return uri.startswith("file:")
 
 
 def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> DataFrame:
@@ -63,7 +67,7 @@ def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> Data
     )
 
 
-def _block_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _block_writer(uri: str, mounted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that stores blocks. It is a closure so that executors need not import this package."""
 
     def stored_name(block: dict) -> str:
@@ -86,7 +90,7 @@ def _block_writer(uri: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.
                     file.write(block["content"])
 
     def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write = write_at_offsets if uri.startswith("file:") else write_in_order
+        write = write_at_offsets if mounted else write_in_order
         write(block for batch in batches for block in batch.to_pylist())
         yield from ()
 

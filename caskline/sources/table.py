@@ -10,6 +10,7 @@ import re
 import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -88,13 +89,14 @@ class Table:
 
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        kept, later = [], []
-        for write in self.current():
+        parts, writes, kept = [], [], F.lit(True)
+        for write in reversed(self.current()):
+            writes.append(write)
             if write.mode.startswith(REPLACE_YEAR):
-                other_years = ~sold_in(int(write.mode.removeprefix(REPLACE_YEAR))) | F.col("date").isNull()
-                kept, later = [self._union(kept, later).where(other_years)], []
-            later.append(write)
-        return self._union(kept, later)
+                parts.append(self.scan(*writes).where(kept))
+                year = int(write.mode.removeprefix(REPLACE_YEAR))
+                writes, kept = [], kept & (~sold_in(year) | F.col("date").isNull())
+        return reduce(DataFrame.union, parts, self.scan(*writes).where(kept))
 
     def appended(self, after: int = -1) -> DataFrame:
         """The rows appended since the table was last replaced or adopted, and after a position."""
@@ -102,9 +104,20 @@ class Table:
 
     def scan(self, *writes: Write) -> DataFrame:
         """The rows that the given writes stored."""
+        if not writes:
+            return self._conform(self.spark.range(1).select().limit(0))
         reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
         return reader.parquet(*(escape_glob(write.path) for write in writes))
 
+    def stream(self) -> DataFrame:
+        """A stream of the adopted rows and of every append. Replacements and deletes do not show in it."""
+        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
+        rows = reader.parquet(f"{escape_glob(self.path)}/*.{APPEND}.*")
+        for write in self._adopted:
+            folder, name = write.path.rsplit("/", 1)
+            rows = rows.union(reader.parquet(f"{escape_glob(folder)}/{{{escape_glob(name)}}}"))
+        return rows
+
     def create(self) -> Write:
         """Make the table an empty one of its declared columns, whatever it held."""
         return self.replace(self.scan())
@@ -139,10 +152,6 @@ class Table:
             rows = rows.hint("rebalance")
         return self._write(rows, REPLACE, None, [YEAR_PARTITION] if by_year else [], rows_per_file)
 
-    def _union(self, kept: list[DataFrame], writes: list[Write]) -> DataFrame:
-        rows = self.scan(*writes)
-        return kept[0].union(rows) if kept else rows
-
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         absent = {field.name: F.lit(None) for field in self.schema if field.name not in present}

@@ -45,6 +45,13 @@ class Warehouse:
         """The saved progress of the job called ``name``."""
         return Bookmark(self.spark, f"{self.root}/_bookmarks/{name}")
 
+    def create_views(self) -> None:
+        """Make the pipeline's tables, as they are now, temporary views under their stored names."""
+        sales = (self.landing, self.changes, self.target, self.archive, self.revenue)
+        for table in (*sales, self.history, self.quarantine, self.refused_entries, self.outbox, self.run_log):
+            table.read().createOrReplaceTempView(table.name)
+        self.feed.pending().createOrReplaceTempView("pending_changes")
+
     def superseded(self) -> list[str]:
         """All paths that no table or job reads any more. Removing them is left to a retention job."""
         root = Folder(self.spark, self.root)

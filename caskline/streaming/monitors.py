@@ -5,6 +5,7 @@ Spark's state store holds one small row per group. There is no watermark: a row
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -29,7 +30,7 @@ from caskline.schema import (
     TIME,
     columns,
 )
-from caskline.session import cached
+from caskline.session import overridden
 from caskline.sources.table import Table
 from caskline.sources.warehouse import Warehouse
 from caskline.streaming.runner import start_stream
@@ -39,27 +40,39 @@ BURST_GAP_MINUTES = 30
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming aggregate, and the table in which its ``finish``-ed form is kept current."""
+    """A streaming aggregate that is kept current in a table, after a batch step ``finish`` if it has one."""
 
     name: str
     schema: StructType
     aggregate: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame] = lambda totals: totals
+    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         """Where the result is stored."""
         return warehouse.table(self.name, self.schema)
 
-    def start(self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
-        """Follow ``stream`` and replace the stored result after each batch."""
-
-        def store(totals: DataFrame, label: str) -> None:
-            with cached(totals):
-                # Spark commits its state only if the batch is computed in full, also on a repeat.
-                totals.count()
-                self.table(warehouse).replace(self.finish(totals).hint("rebalance"), label)
-
-        return start_stream(self.aggregate(stream), warehouse, self.name, store, interval, "complete")
+    def start(
+        self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
+        """Follow ``stream`` and replace the stored result after each batch.
+
+        Every state partition writes a file per batch, and their number is fixed at the first start. It
+        defaults to the number of cores, since the session's shuffle width is meant for the large tables.
+        """
+        spark = stream.sparkSession
+        partitions = state_partitions or spark.sparkContext.defaultParallelism
+        store = partial(self._store, warehouse)
+        with overridden(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            return start_stream(self.aggregate(stream), warehouse, self.name, store, interval, "complete")
+
+    def _store(self, warehouse: Warehouse, totals: DataFrame, label: str) -> None:
+        stored = warehouse.table(f"{self.name}_totals", totals.schema) if self.finish else self.table(warehouse)
+        if stored.find(label):
+            # Spark commits its state only if a batch is computed, also when that batch is a repeat.
+            totals.write.format("noop").mode("append").save()
+        stored.replace(totals, label)
+        if self.finish:
+            self.table(warehouse).replace(self.finish(stored.read()), label)
 
 
 def store_deltas(changes: DataFrame) -> DataFrame:

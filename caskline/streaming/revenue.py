@@ -12,8 +12,9 @@ from pyspark.sql.streaming import StreamingQuery
 from caskline.analytics.revenue import REVENUE_GROUP
 from caskline.functions import money
 from caskline.functions.clock import sale_year
-from caskline.operators.joins import distinct_keys, join_per_key, measured
+from caskline.operators.joins import KeySet, distinct_keys, join_per_key
 from caskline.schema import DOUBLE, INT, KEY, LONG, TEXT, TIME, columns
+from caskline.session import cached
 from caskline.sources.table import Table
 from caskline.sources.warehouse import Warehouse
 from caskline.streaming.runner import start_stream
@@ -34,8 +35,8 @@ def start_live_revenue(landing: DataFrame, warehouse: Warehouse, interval: str |
     ledger, totals = warehouse.table("live_revenue_ledger", LEDGER), live_revenue(warehouse)
 
     def post(batch: DataFrame, label: str) -> None:
-        with measured(distinct_keys(batch, KEY)) as keys:
-            earlier = join_per_key(ledger.read(), keys, KEY, "left_semi")
+        with cached(distinct_keys(batch, KEY)) as keys:
+            earlier = KeySet(keys).matching(ledger.read())
             entries = ledger.scan(ledger.append(ledger_entries(batch, earlier), label))
         totals.replace(totals_plus(totals.read(), entries), label)
 

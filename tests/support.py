@@ -2,8 +2,7 @@
 
 import math
 import os
-from collections.abc import Iterable, Iterator
-from contextlib import contextmanager
+from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
 
@@ -13,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from caskline import Stage, Warehouse
 from caskline.schema import KEY, LANDING, SALE_COLUMNS, TARGET
 
 NOW = datetime(2024, 1, 31)
@@ -93,16 +93,12 @@ def plan(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
-@contextmanager
-def settings(spark: SparkSession, changed: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key, None) for key in changed}
-    for key, value in changed.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def upload(stage: Stage, name: str, *lines: str, header: str | None = HEADER) -> None:
+    """Put a file into the stage."""
+    content = lines if header is None else (header, *lines)
+    Path(stage.path, name).write_bytes("".join(f"{line}\n" for line in content).encode())
+
+
+def stored_files(warehouse: Warehouse) -> set[Path]:
+    """Every file of every table, leaving out bookmarks and stream checkpoints."""
+    return set(Path(warehouse.root).glob("[!_]*/**/*"))
