@@ -84,6 +84,7 @@ def register_year_results(sales: DataFrame, name: str = "year_results") -> None:
             FROM {name}_sales
             WHERE date >= make_date(sale_year, 1, 1) AND date <= make_date(sale_year, 12, 31)
             GROUP BY store_name
+            ORDER BY total_sales DESC NULLS FIRST
     """)
 
 

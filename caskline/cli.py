@@ -52,15 +52,15 @@ def _load(warehouse: Warehouse, options: Options) -> None:
 
 
 def _cycle(warehouse: Warehouse, options: Options) -> None:
-    """Merge, rebuild annual revenue, archive the changes, report and log the run."""
+    """Merge, replace annual revenue, archive the changes, report and log the run."""
     start = cycle.run_if_changed if options.if_changed else cycle.run_cycle
     _print_run(warehouse, start(warehouse, options.as_of, options.dashboard_url))
 
 
 def _run(warehouse: Warehouse, options: Options) -> None:
     """Load the new files and run one cycle."""
-    stage = _stage(warehouse, options)
-    _print_run(warehouse, pipeline.incremental_run(stage, warehouse, options.as_of, options.dashboard_url))
+    start = pipeline.initial_load if options.from_scratch else pipeline.incremental_run
+    _print_run(warehouse, start(_stage(warehouse, options), warehouse, options.as_of, options.dashboard_url))
 
 
 def _watch(warehouse: Warehouse, options: Options) -> None:
@@ -106,7 +106,8 @@ def _dedup(warehouse: Warehouse, options: Options) -> None:
 
 def _reload_year(warehouse: Warehouse, options: Options) -> None:
     """Replace one year of the target from landing."""
-    merging.backfill_year(warehouse.landing.read(), warehouse.target, options.year, options.as_of)
+    landing = warehouse.landing.read_years(options.year, options.year)
+    merging.backfill_year(landing, warehouse.target, options.year, options.as_of)
 
 
 def _rollback(warehouse: Warehouse, options: Options) -> None:
@@ -190,9 +191,10 @@ def _parser() -> argparse.ArgumentParser:
     command("init", _init).add_argument("--adopt", metavar="FOLDER", help="a folder of <table>.parquet")
     command("load", _load, staged, timed).add_argument("--into", choices=["landing", "target"])
     command("cycle", _cycle, timed, reported).add_argument("--if-changed", action="store_true")
-    command("run", _run, staged, timed, reported)
+    run = command("run", _run, staged, timed, reported)
+    run.add_argument("--from-scratch", action="store_true", help="start from empty tables, replacing old ones")
     watch = command("watch", _watch, staged, reported)
-    watch.add_argument("--poll", default="10 seconds", help="how often to look for files")
+    watch.add_argument("--poll", default="1 minute", help="how often to look for files")
     watch.add_argument("--every", default="3 minutes", help="how often to look for changes")
     command("status", _status, staged)
     insert = command("insert", _insert, timed)

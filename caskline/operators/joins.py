@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caskline.schema import TEXT
 
-BROADCAST_BYTES = 256 * 1024 * 1024
+BROADCAST_BYTES = 128 * 1024 * 1024
 HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
 _BYTES_PER_ROW = 32

@@ -1,4 +1,4 @@
-"""The cycle: merge, rebuild annual revenue, archive the changes, report and log the run.
+"""The cycle: merge, replace annual revenue, archive the changes, report and log the run.
 
 A run first saves its id, its clock and the end of the change feed, and labels each write with its own
 label. Starting again after a failure therefore finishes the same run and repeats no write. Fixing the
@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 
 from caskline.functions import clock
 from caskline.operators import status
-from caskline.plans.merging import merge_unseen
-from caskline.plans.publish import rebuild_revenue
-from caskline.sources.table import new_label
+from caskline.plans.merging import merge_landing
+from caskline.plans.publish import refresh_revenue
+from caskline.sources.table import Write, new_label
 from caskline.sources.warehouse import Warehouse
 
+Merge = Callable[[Warehouse, datetime, str], Write]
+
 log = logging.getLogger(__name__)
 
 
@@ -48,19 +50,18 @@ def run_cycle(
     warehouse: Warehouse,
     as_of: datetime | None = None,
     dashboard_url: str | None = None,
-    landing: DataFrame | None = None,
+    merge: Merge = merge_landing,
     on_step: Callable[[str], None] = lambda step: log.info("finished step %s", step),
 ) -> Run:
     """Run one cycle at ``as_of``, by default now, or finish the one that was interrupted.
 
-    ``landing`` stands in for the stored table when an earlier moment is replayed. ``on_step`` hears the
-    name of each step as it finishes.
+    A replay passes its own ``merge``, of landing at an earlier moment. ``on_step`` hears the name of each
+    step as it finishes.
     """
     run = _begin(warehouse, as_of)
-    landing = warehouse.landing.read() if landing is None else landing
-    inserted = merge_unseen(landing, warehouse.target, run.run_time, run.label)
+    inserted = warehouse.target.scan(merge(warehouse, run.run_time, run.label))
     on_step("merge")
-    rebuild_revenue(warehouse, run.label)
+    refresh_revenue(warehouse, run.label)
     on_step("revenue")
     warehouse.feed.consume(warehouse.archive, run.feed_end)
     on_step("archive")
@@ -75,20 +76,20 @@ def run_if_changed(
     warehouse: Warehouse,
     as_of: datetime | None = None,
     dashboard_url: str | None = None,
-    landing: DataFrame | None = None,
+    merge: Merge = merge_landing,
 ) -> Run | None:
     """Run a cycle if a net change is pending or a run is unfinished; otherwise write nothing."""
     if open_run(warehouse) or warehouse.feed.has_changes():
-        return run_cycle(warehouse, as_of, dashboard_url, landing)
+        return run_cycle(warehouse, as_of, dashboard_url, merge)
     return None
 
 
 def run_fan_out(warehouse: Warehouse, as_of: datetime | None = None) -> Run:
-    """Merge and, only if that succeeds, rebuild revenue and fill the archive side by side."""
+    """Merge and, only if that succeeds, replace revenue and fill the archive side by side."""
     run = _begin(warehouse, as_of)
-    inserted = merge_unseen(warehouse.landing.read(), warehouse.target, run.run_time, run.label)
+    inserted = warehouse.target.scan(merge_landing(warehouse, run.run_time, run.label))
     children = (
-        lambda: rebuild_revenue(warehouse, run.label),
+        lambda: refresh_revenue(warehouse, run.label),
         lambda: warehouse.feed.consume(warehouse.archive, run.feed_end),
     )
     with ThreadPoolExecutor(len(children)) as pool:
@@ -105,7 +106,7 @@ def run_merge(warehouse: Warehouse, as_of: datetime | None = None, notify: bool
     With ``notify``, the count also goes to the outbox in plain text and in Markdown.
     """
     run = _begin(warehouse, as_of)
-    inserted = merge_unseen(warehouse.landing.read(), warehouse.target, run.run_time, run.label)
+    inserted = warehouse.target.scan(merge_landing(warehouse, run.run_time, run.label))
     if notify:
         messages = status.count_messages(_merge_count(inserted))
         warehouse.outbox.append(messages.withColumn("run_id", F.lit(run.run_id)), run.label)

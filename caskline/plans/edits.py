@@ -17,7 +17,7 @@ from caskline.sources.warehouse import Warehouse
 
 @dataclass(frozen=True)
 class EntryOutcome:
-    """The hand-typed entries that were inserted, as typed rows, and those refused, with the reason."""
+    """The hand-typed entries that were inserted, as they are stored, and those refused, with the reason."""
 
     accepted: DataFrame
     refused: DataFrame
@@ -44,8 +44,7 @@ def insert_entries(
 ) -> EntryOutcome:
     """Insert hand-typed entries into landing. One that cannot be converted is refused whole and stored."""
     parsed = parse_entries(entries)
-    accepted = good_rows(parsed).select("entry_id", *SALE_COLUMNS)
-    insert_rows(warehouse, accepted, as_of, label)
+    accepted = insert_rows(warehouse, good_rows(parsed), as_of, label).select("entry_id", *SALE_COLUMNS)
     refused = parsed.where("error IS NOT NULL").withColumnRenamed("error", "reason")
     return EntryOutcome(accepted, warehouse.refused_entries.scan(warehouse.refused_entries.append(refused, label)))
 

@@ -3,31 +3,68 @@
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from caskline.operators import merge, repair
 from caskline.operators.joins import KeySet, distinct_keys
-from caskline.schema import KEY
+from caskline.schema import KEY, SALE_COLUMNS
 from caskline.session import cached
-from caskline.sources.table import Table
+from caskline.sources.table import Table, Write
+from caskline.sources.warehouse import Warehouse
 
 
 class AmbiguousUpsertError(ValueError):
     """Several landing rows match one target row."""
 
 
-def merge_unseen(
-    landing: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None
-) -> DataFrame:
-    """Append the landing rows whose key the target lacks, stamped with ``as_of``; return them as stored.
+def merge_landing(warehouse: Warehouse, as_of: datetime | None = None, label: str | None = None) -> Write:
+    """The insert-only merge of all of landing into the target, at the cost of what is new.
 
-    The unseen keys are found first, from the key columns alone. In a routine run they are few, and then
-    neither table's rows are shuffled. A repeat under the same ``label`` returns the first call's rows.
+    After a merge the target has every key of landing. While both tables only grow, the next merge can thus
+    add just rows that landed since, and the keyless rows again, which are those the last merge wrote.
+    Anything else, such as a delete, leads to a comparison in full. The result is the same either way.
     """
+    landing, target, bookmark = warehouse.landing, warehouse.target, warehouse.bookmark("merge")
     if label and (done := target.find(label)):
-        return target.scan(done)
-    with cached(merge.unseen_keys(landing, target.read()).select(KEY)) as keys:
-        unseen = KeySet(keys).matching(landing)
-        return target.scan(target.append(merge.stamped(unseen, as_of), label))
+        return done
+    last = bookmark.load()
+    landed = landing.appends_since(last.get("landing"))
+    if landed is None or target.appends_since(last.get("target")) is None:
+        landed = landing.current()
+        written = merge_unseen(landing.scan(*landed), target, as_of, label)
+    else:
+        keyless = target.scan(target.find(last["label"])).where(F.col(KEY).isNull())
+        offered = keyless.select(*SALE_COLUMNS).union(landing.scan(*landed).select(*SALE_COLUMNS))
+        written = merge_recent(offered, target, as_of, label)
+    position = landed[-1].number if landed else last.get("landing")
+    bookmark.save(landing=position, target=written.number, label=written.label)
+    return written
+
+
+def merge_unseen(
+    source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None
+) -> Write:
+    """Append the rows of ``source`` whose key the target lacks, stamped with ``as_of``, by default now.
+
+    The unseen keys are found first, from the key columns alone. If they are few, no row is shuffled.
+    """
+    return _append_unseen(source, target.read(), target, as_of, label)
+
+
+def merge_recent(
+    source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None
+) -> Write:
+    """:func:`merge_unseen` for a source far smaller than the target, whose keys are then not shuffled."""
+    with cached(distinct_keys(source, KEY)) as offered:
+        known = KeySet(offered).matching(target.read().select(KEY))
+        return _append_unseen(source, known, target, as_of, label)
+
+
+def _append_unseen(
+    source: DataFrame, known: DataFrame, target: Table, as_of: datetime | None, label: str | None
+) -> Write:
+    with cached(merge.unseen_keys(source, known).select(KEY)) as keys:
+        return target.append(merge.stamped(KeySet(keys).matching(source), as_of), label)
 
 
 def upsert(landing: DataFrame, target: Table, as_of: datetime | None = None, strict: bool = False) -> None:

@@ -15,13 +15,29 @@ from caskline.sources.warehouse import Warehouse
 
 
 def rebuild_revenue(warehouse: Warehouse, label: str | None = None) -> None:
-    """Replace the annual revenue table with the totals of the whole target."""
-    warehouse.revenue.replace(revenue.annual_revenue(warehouse.target.read()), label)
+    """Replace the annual revenue table with totals computed from the whole target."""
+    _store_revenue(warehouse, revenue.annual_revenue(warehouse.target.read()), label)
 
 
-def add_to_revenue(warehouse: Warehouse, inserted: DataFrame, label: str | None = None) -> None:
-    """Bring stored annual revenue up to date from newly merged rows, without reading the target."""
-    warehouse.revenue.replace(revenue.revenue_plus(warehouse.revenue.read(), inserted), label)
+def refresh_revenue(warehouse: Warehouse, label: str | None = None) -> None:
+    """Replace the annual revenue table with the totals of the target, reading as little as possible.
+
+    If the target has only grown since the table was stored, just the new rows are added to it. Amounts add
+    exactly, so this equals a rebuild, which any other change to the target leads to.
+    """
+    last = warehouse.bookmark("revenue").load()
+    added = warehouse.target.appends_since(last.get("target"))
+    if added is None or last["revenue"] != warehouse.revenue.position():
+        rebuild_revenue(warehouse, label)
+    else:
+        _store_revenue(warehouse, revenue.revenue_plus(warehouse.revenue.read(), warehouse.target.scan(*added)), label)
+
+
+def _store_revenue(warehouse: Warehouse, totals: DataFrame, label: str | None) -> None:
+    if label and warehouse.revenue.find(label):
+        return
+    position = warehouse.target.position()
+    warehouse.bookmark("revenue").save(target=position, revenue=warehouse.revenue.replace(totals, label).number)
 
 
 def store_year_tables(warehouse: Warehouse, years: Sequence[int]) -> dict[int, Table]:
@@ -32,9 +48,10 @@ def store_year_tables(warehouse: Warehouse, years: Sequence[int]) -> dict[int, T
     tables = {year: warehouse.table(f"sales_{year:d}", revenue.STORE_TOTALS) for year in years}
     if stored := [table.name for table in tables.values() if table.writes()]:
         raise FileExistsError(f"already stored: {', '.join(stored)}")
-    with cached(revenue.store_totals_by_year(warehouse.landing.read(), min(years), max(years))) as totals:
+    span = min(years), max(years)
+    with cached(revenue.store_totals_by_year(warehouse.landing.read_years(*span), *span)) as totals:
         for year, table in tables.items():
-            table.replace(totals.where(F.col("sale_year") == year).hint("rebalance"))
+            table.replace(totals.where(F.col("sale_year") == year))
     return tables
 
 

@@ -24,7 +24,7 @@ def merge_insert_only(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
 def merge_insert_audited(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Add the unseen landing rows, stamped with the clock, and return the whole target."""
     warehouse = working_copy(spark, data_dir)
-    merging.merge_unseen(warehouse.landing.read(), warehouse.target, as_of)
+    merging.merge_landing(warehouse, as_of)
     return warehouse.target.read()
 
 
@@ -130,7 +130,7 @@ def target_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 def reload_year(spark: SparkSession, data_dir: str, year: int = 2022, as_of: datetime = AS_OF) -> DataFrame:
     """Replace one year of the target from landing, and return the whole target."""
     warehouse = working_copy(spark, data_dir)
-    merging.backfill_year(warehouse.landing.read(), warehouse.target, year, as_of)
+    merging.backfill_year(warehouse.landing.read_years(year, year), warehouse.target, year, as_of)
     return warehouse.target.read()
 
 

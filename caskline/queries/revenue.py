@@ -30,7 +30,7 @@ def ranked_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_after_merge(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Merge, replace the stored annual revenue in full, and return the new table."""
     warehouse = working_copy(spark, data_dir)
-    merging.merge_unseen(warehouse.landing.read(), warehouse.target, as_of)
+    merging.merge_landing(warehouse, as_of)
     publish.rebuild_revenue(warehouse)
     return warehouse.revenue.read()
 
@@ -40,8 +40,8 @@ def annual_revenue_incremental(spark: SparkSession, data_dir: str, as_of: dateti
     warehouse = working_copy(spark, data_dir)
     publish.rebuild_revenue(warehouse)
     before = warehouse.revenue.read()
-    inserted = merging.merge_unseen(warehouse.landing.read(), warehouse.target, as_of)
-    publish.add_to_revenue(warehouse, inserted)
+    inserted = warehouse.target.scan(merging.merge_landing(warehouse, as_of))
+    publish.refresh_revenue(warehouse)
     return revenue.restated_revenue(before, warehouse.revenue.read(), inserted)
 
 

@@ -70,7 +70,10 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep ``rows`` for the actions of one block. Lost partitions are computed again."""
+    # Otherwise a handful of keys would be kept in as many partitions as the largest shuffle has.
+    with overridden(rows.sparkSession, {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}):
+        rows.persist()
     try:
-        yield rows.persist()
+        yield rows
     finally:
         rows.unpersist()

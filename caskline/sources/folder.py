@@ -4,6 +4,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -16,8 +17,8 @@ class Folder:
     """A folder on any Hadoop-compatible file system, reached with the session's credentials."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._gateway = spark.sparkContext._gateway
+        self._path = self._class("org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(self._path(path))
         self.uri = self._root.toString()
@@ -29,8 +30,15 @@ class Folder:
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``, relative to the folder."""
         found = self._fs.globStatus(self._path(f"{escape_glob(self.uri)}/{pattern}"))
+        if not found:
+            return []
+        # Joined inside the JVM, because fetching thousands of paths one call at a time is slow.
+        paths = self._gateway.new_array(self._class("java.lang.Object"), len(found))
+        stated = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        self._class("java.lang.System").arraycopy(stated, 0, paths, 0, len(found))
+        listed = self._class("org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n")
         depth = pattern.count("/") + 1
-        return sorted("/".join(status.getPath().toString().split("/")[-depth:]) for status in found or ())
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed)
 
     def files(self) -> Iterator[tuple[str, int, int]]:
         """The name, size in bytes and modification time in epoch milliseconds of each file."""
@@ -58,3 +66,6 @@ class Folder:
             stream.close()
         if not self._fs.rename(draft, self._path(self._root, name)):
             raise OSError(f"could not write {self.uri}/{name}")
+
+    def _class(self, name: str) -> JavaClass:
+        return getattr(self._gateway.jvm, name)

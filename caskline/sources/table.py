@@ -9,7 +9,7 @@ already there is skipped, which makes restarts safe. A table has one writer at a
 import re
 import uuid
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -87,16 +87,25 @@ class Table:
             if number not in numbers and number < max(numbers, default=0)
         ]
 
+    def appends_since(self, position: int | None) -> list[Write] | None:
+        """The writes after a position if all of them are appends; otherwise, or without a position, None."""
+        if position is None:
+            return None
+        later = [write for write in self.writes() if write.number > position]
+        return later if all(write.mode == APPEND for write in later) else None
+
     def read(self) -> DataFrame:
         """The table as it is now. Later writes do not change the returned rows."""
-        parts, writes, kept = [], [], F.lit(True)
-        for write in reversed(self.current()):
-            writes.append(write)
-            if write.mode.startswith(REPLACE_YEAR):
-                parts.append(self.scan(*writes).where(kept))
-                year = int(write.mode.removeprefix(REPLACE_YEAR))
-                writes, kept = [], kept & (~sold_in(year) | F.col("date").isNull())
-        return reduce(DataFrame.union, parts, self.scan(*writes).where(kept))
+        return self._assemble(self.current())
+
+    def read_years(self, first_year: int, last_year: int) -> DataFrame:
+        """The sales dated in a span of years. After :meth:`compact`, other years are not even listed."""
+        wanted = {f"{YEAR_PARTITION}={year}" for year in range(first_year, last_year + 1)}
+        writes = self.current()
+        if writes and (stored := Folder(self.spark, writes[0].path).glob(f"{YEAR_PARTITION}=*")):
+            base = writes[0]
+            writes[:1] = [replace(base, path=f"{base.path}/{name}") for name in stored if name in wanted]
+        return self._assemble(writes).where(sold_in(first_year, last_year))
 
     def appended(self, after: int = -1) -> DataFrame:
         """The rows appended since the table was last replaced or adopted, and after a position."""
@@ -152,6 +161,17 @@ class Table:
             rows = rows.hint("rebalance")
         return self._write(rows, REPLACE, None, [YEAR_PARTITION] if by_year else [], rows_per_file)
 
+    def _assemble(self, writes: list[Write]) -> DataFrame:
+        """The rows of ``writes``, leaving out of each the years that a later one has replaced."""
+        parts, group, kept = [], [], F.lit(True)
+        for write in reversed(writes):
+            group.append(write)
+            if write.mode.startswith(REPLACE_YEAR):
+                parts.append(self.scan(*group).where(kept))
+                year = int(write.mode.removeprefix(REPLACE_YEAR))
+                group, kept = [], kept & (~sold_in(year) | F.col("date").isNull())
+        return reduce(DataFrame.union, parts, self.scan(*group).where(kept))
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         absent = {field.name: F.lit(None) for field in self.schema if field.name not in present}

@@ -9,7 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from caskline.functions import clock
 from caskline.operators.changes import landing_at
 from caskline.plans.cycle import run_if_changed, run_merge
+from caskline.plans.merging import merge_recent, merge_unseen
+from caskline.schema import INSERT, KEY, SALE_COLUMNS
 from caskline.session import cached
+from caskline.sources.table import Write
 from caskline.sources.warehouse import Warehouse
 from caskline.streaming.runner import start_stream
 
@@ -57,6 +60,7 @@ class CycleReplay:
         self._dashboard_url = dashboard_url
         self._tick = clock.ceil_time(F.col("changed_at"), tick_minutes)
         self._open_tick = warehouse.bookmark("replay-tick")
+        self._last_merge = warehouse.bookmark("replay-merge")
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow a stream of changes whose batches come in ``changed_at`` order, until it has caught up."""
@@ -66,7 +70,25 @@ class CycleReplay:
         """Run the cycle of the latest tick if it has net changes. Call this once the stream has ended."""
         if saved := self._open_tick.load():
             tick = datetime.fromisoformat(saved["tick"])
-            run_if_changed(self._warehouse, tick, self._dashboard_url, landing_at(self._landing, self._changes, tick))
+            run_if_changed(self._warehouse, tick, self._dashboard_url, self._merge)
+
+    def _merge(self, warehouse: Warehouse, tick: datetime, label: str) -> Write:
+        """Merge landing as it stood at ``tick``.
+
+        Once that has been done, and while the target only grows, just keyless rows and pending inserts can
+        be missing from it.
+        """
+        landing, target = landing_at(self._landing, self._changes, tick), warehouse.target
+        if target.appends_since(self._last_merge.load().get("target")) is None:
+            written = merge_unseen(landing, target, tick, label)
+        else:
+            keyless = F.col(KEY).isNull()
+            inserts = warehouse.feed.pending().where((F.col("change_action") == INSERT) & ~keyless)
+            offered = landing.where(keyless).select(*SALE_COLUMNS).union(inserts.select(*SALE_COLUMNS))
+            with cached(offered):
+                written = merge_recent(offered, target, tick, label)
+        self._last_merge.save(target=written.number)
+        return written
 
     def _receive(self, batch: DataFrame, batch_label: str) -> None:
         log = self._warehouse.changes

@@ -2,10 +2,13 @@
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameWriter
 
+from caskline.sources.table import Write
+
 
 class Crash(Exception):
     """Stands for the end of the process."""
@@ -39,3 +42,16 @@ def crash_after_write(table: str):
         raise Crash(table)
 
     return around_write(table, crash)
+
+
+@contextmanager
+def unreadable(write: Write) -> Iterator[None]:
+    """Spoil the files of a write for a while, to prove that a job does not open them."""
+    contents = {path: path.read_bytes() for path in Path(write.path.removeprefix("file:")).glob("*.parquet")}
+    try:
+        for path in contents:
+            path.write_bytes(b"spoiled")
+        yield
+    finally:
+        for path, content in contents.items():
+            path.write_bytes(content)

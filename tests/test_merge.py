@@ -2,10 +2,12 @@ from datetime import date, timedelta
 
 import pytest
 
+from caskline.analytics.revenue import annual_revenue
 from caskline.functions import clock
 from caskline.operators import merge
-from caskline.plans import merging, publish
+from caskline.plans import edits, merging, publish
 from caskline.schema import KEY
+from tests.faults import unreadable
 from tests.support import NOW, landing_of, sale, target_of, values
 
 EARLIER = NOW - timedelta(days=1)
@@ -25,18 +27,18 @@ def target(spark, warehouse):
 
 
 def test_the_merge_adds_repeats_and_keyless_rows_but_changes_no_match(landing, target):
-    inserted = merging.merge_unseen(landing, target, NOW)
+    inserted = target.scan(merging.merge_unseen(landing, target, NOW))
     assert values(inserted, KEY, "created_time", "updated_time") == [(key, NOW, NOW) for key in (None, "B", "B")]
     assert values(merge.rows_of_keys(target.read(), "A"), "store_name", "updated_time") == [("old", None)]
 
 
 def test_a_second_merge_adds_only_keyless_rows(landing, target):
     merging.merge_unseen(landing, target)
-    assert values(merging.merge_unseen(landing, target), KEY) == [None]
+    assert values(target.scan(merging.merge_unseen(landing, target)), KEY) == [None]
 
 
 def test_the_clock_defaults_to_the_current_time(landing, target):
-    (stamp,) = set(values(merging.merge_unseen(landing, target), "created_time"))
+    (stamp,) = set(values(target.scan(merging.merge_unseen(landing, target)), "created_time"))
     assert abs(stamp - clock.resolve()) < timedelta(minutes=5)
 
 
@@ -90,8 +92,43 @@ def test_incremental_revenue_equals_a_rebuild(spark, warehouse):
     new = [sale("D", sale_dollars=0.2), sale("E", date=date(2019, 1, 1), sale_dollars=1.0), sale("F", city="NO AMOUNT")]
     warehouse.target.append(target_of(spark, *old))
     publish.rebuild_revenue(warehouse)
-    publish.add_to_revenue(warehouse, merging.merge_unseen(landing_of(spark, *new), warehouse.target))
+    merging.merge_unseen(landing_of(spark, *new), warehouse.target)
+    with unreadable(warehouse.target.current()[0]):
+        publish.refresh_revenue(warehouse)
     updated = values(warehouse.revenue.read())
     publish.rebuild_revenue(warehouse)
     assert updated == values(warehouse.revenue.read())
     assert (None, None, 0.3, 2021) in updated
+
+
+def test_a_routine_merge_does_not_read_old_landing_rows(spark, warehouse):
+    edits.insert_rows(warehouse, target_of(spark, sale("A"), sale(None)))
+    merging.merge_landing(warehouse)
+    edits.insert_rows(warehouse, target_of(spark, sale("A"), sale("B")))
+    with unreadable(warehouse.landing.current()[0]):
+        assert values(warehouse.target.scan(merging.merge_landing(warehouse)), KEY) == [None, "B"]
+
+
+def test_shortcuts_equal_the_full_work_after_any_kind_of_change(spark, warehouse):
+    target = warehouse.target
+
+    def land(*keys):
+        edits.insert_rows(warehouse, target_of(spark, *(sale(key, sale_dollars=0.1) for key in keys)))
+
+    changes = [
+        lambda: None,
+        lambda: land("A", "B", None),
+        lambda: None,
+        lambda: land("B", "C", "C", None),
+        lambda: target.replace(target.read().where(f"{KEY} <> 'A'")),
+        lambda: edits.delete_lines(warehouse, "C"),
+        lambda: (target.append(target_of(spark, sale("D"), sale(None))), land("C", "D")),
+        lambda: target.replace_year(2021, target.read().limit(0)),
+        lambda: (land("E"), warehouse.landing.compact(), warehouse.revenue.create()),
+    ]
+    for change in changes:
+        change()
+        expected = values(merge.unseen_rows(warehouse.landing.read(), target.read()), KEY)
+        assert values(target.scan(merging.merge_landing(warehouse)), KEY) == expected
+        publish.refresh_revenue(warehouse)
+        assert values(warehouse.revenue.read()) == values(annual_revenue(target.read()))

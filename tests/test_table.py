@@ -104,6 +104,16 @@ def test_compaction_keeps_every_row_and_arranges_years(spark, table):
     assert [len(list(folder.glob(f"sale_year={year}/*.parquet"))) for year in (2020, 2021)] == [1, 2]
 
 
+def test_one_year_is_read_without_the_others(spark, table):
+    table.append(rows(spark, a=2020, b=2021, undated=None))
+    assert values(table.read_years(2021, 2021), "name") == ["b"]
+    table.compact(by_year=True)
+    assert all("sale_year=2021" in path for path in table.read_years(2021, 2021).inputFiles())
+    table.append(rows(spark, c=2020, d=2021))
+    assert values(table.read_years(2021, 2022), "name") == ["b", "d"]
+    assert table.read_years(1999, 1999).isEmpty()
+
+
 def test_adopted_tables_are_read_in_place_and_never_changed(spark, tmp_path, tmp_path_factory):
     source = Path(write_snapshot(tmp_path_factory.mktemp("source"), {"liquor_target": [sale("A")]}))
     before = {path: path.read_bytes() for path in source.iterdir()}
