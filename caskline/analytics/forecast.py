@@ -72,7 +72,7 @@ def _store_shares(history: DataFrame, market: DataFrame, year: int) -> DataFrame
         {"share": F.zeroifnull(F.col("sales") / F.col("market")), "age": (year - F.col("year")) * 12 - F.col("month")}
     )
     best_first = Window.partitionBy("store_number").orderBy(F.desc("share"))
-    second_best = F.nth_value("share", 2).over(best_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
+    second_best = F.nth_value("share", 2).over(best_first.rowsBetween(Window.unboundedPreceding, 1))
     months = months.withColumn("share", F.least("share", second_best))
     weight_since_first_sale = (1 - F.pow(decay, F.max("age") + 1)) / (1 - decay)
     share = F.sum(F.col("share") * F.pow(decay, "age")) / (weight_since_first_sale + _EMPTY_MONTHS)

@@ -3,17 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskline.functions import money
+from caskline.functions import keys, money
 from caskline.functions.clock import sale_year
 from caskline.operators.cooccurrence import shared_baskets
 from caskline.operators.joins import join_per_key
 from caskline.operators.picking import heaviest, most_frequent
-from caskline.schema import KEY
 from caskline.session import materialize
 
-# A key is the invoice number followed by a line number of this many characters.
-LINE_NUMBER_LENGTH = 5
-
 
 def category_monthly_share(sales: DataFrame) -> DataFrame:
     """Revenue and liters per month and category, its share of the month, and its revenue a year earlier."""
@@ -92,9 +88,8 @@ def bought_together(sales: DataFrame, min_invoices: int = 3) -> DataFrame:
 
     ``lift`` is how many times more often that happens than if the two were ordered independently.
     """
-    ordered = sales.where((F.col("bottles_sold") > 0) & (F.length(KEY) > LINE_NUMBER_LENGTH))
-    invoice = F.left(KEY, F.length(KEY) - LINE_NUMBER_LENGTH)
-    contents = ordered.select(invoice.alias("basket"), F.col("item_number").alias("item")).dropna().distinct()
+    ordered = sales.where("bottles_sold > 0").select(keys.invoice(), "item_number")
+    contents = ordered.toDF("basket", "item").dropna().distinct()
     contents = materialize(contents, "invoice-items")
     invoices = contents.agg(F.count_distinct("basket")).scalar()
     pairs = shared_baskets(contents, min_invoices).toDF("item_a", "item_b", "invoices_both", "invoices_a", "invoices_b")

@@ -1,15 +1,17 @@
 """Faults in staged files that a load by position, once per name, would not notice."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caskline.functions.text import ascii_lower, split_plain
 from caskline.operators.joins import join_per_key
-from caskline.operators.parsing import is_blank
+from caskline.operators.parsing import data_lines, is_blank
 from caskline.schema import SALE
 
 HASH_FAN_IN = 8_192
+# The delimiters that senders use, the usual one first.
+DELIMITERS = ",;|\t"
 
 
 def layout_check(lines: DataFrame, schema: StructType = SALE) -> DataFrame:
@@ -29,7 +31,7 @@ def layout_check(lines: DataFrame, schema: StructType = SALE) -> DataFrame:
         "file_name",
         is_header.alias("is_header"),
         (~is_header & ~is_blank()).alias("is_row"),
-        (F.octet_length(line) - F.octet_length(F.replace(line, F.lit(","))) + 1).alias("fields"),
+        (_occurrences(",") + 1).alias("fields"),
         F.when(is_header, F.array_position(agreement, False)).alias("mismatch"),
     )
     is_row, fields = F.col("is_row"), F.col("fields")
@@ -42,6 +44,30 @@ def layout_check(lines: DataFrame, schema: StructType = SALE) -> DataFrame:
     )
 
 
+def format_hints(lines: DataFrame) -> DataFrame:
+    """For each file with rows, the evidence for the format options that it needs.
+
+    ``delimiter`` is the candidate that occurs most. ``quoted_rows`` have a field in double quotes, and
+    ``month_first_rows`` a field that looks like ``MM/dd/yyyy``.
+    """
+
+    def rows_with_field(pattern: str) -> Column:
+        return F.count_if(F.col("line_text").rlike(rf"(?:\A|[{DELIMITERS}]){pattern}(?:[{DELIMITERS}]|\z)"))
+
+    uses = F.array(*(F.sum(_occurrences(delimiter)) for delimiter in DELIMITERS))
+    most_used = F.array_position(uses, F.array_max(uses)).cast("int")
+    return data_lines(lines).groupBy("file_name").agg(
+        F.substring(F.lit(DELIMITERS), most_used, 1).alias("delimiter"),
+        F.count("*").alias("data_rows"),
+        rows_with_field('"(?:[^"]++|"")*+"').alias("quoted_rows"),
+        rows_with_field('"? *+[0-9]{2}/[0-9]{2}/[0-9]{4} *+"?').alias("month_first_rows"),
+    )
+
+
+def _occurrences(sign: str) -> Column:
+    return F.octet_length("line_text") - F.octet_length(F.replace("line_text", F.lit(sign)))
+
+
 def content_digests(lines: DataFrame, fan_in: int = HASH_FAN_IN) -> DataFrame:
     """A SHA-256 ``digest`` of each file's lines after the header, in order, and their number.
 

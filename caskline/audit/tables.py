@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskline.functions import money
+from caskline.functions import keys, money
 from caskline.functions.clock import sale_year
-from caskline.functions.text import ascii_upper
-from caskline.operators.joins import KeySet, join_hot_keys_apart
+from caskline.operators.joins import KeySet, distinct_keys, join_hot_keys_apart, join_per_key
 from caskline.operators.picking import latest_deliveries
 from caskline.schema import KEY, SALE_COLUMNS, VALUE_COLUMNS
 from caskline.session import materialize
@@ -54,7 +53,7 @@ def redelivered_lines(landing: DataFrame) -> DataFrame:
     ``versions`` counts their different contents, and ``extra_sales`` is the revenue of all deliveries but
     the first. The repeated keys are found from four columns; only their rows are compared in full.
     """
-    keyed = landing.withColumn("line_key", ascii_upper(F.trim(KEY))).where("line_key <> ''")
+    keyed = landing.withColumn("line_key", keys.line_key()).where("line_key <> ''")
     amount = F.zeroifnull(money.cents("sale_dollars"))
     extra_cents = F.sum(amount) - F.min_by(amount, F.struct("loaded_at", "row_id"))
     lines = keyed.groupBy("line_key").agg(
@@ -85,7 +84,40 @@ def removed_rows(archive: DataFrame, landing: DataFrame) -> DataFrame:
 
     One aggregate over both tables replaces a join on 24 columns, so copies collapse before the shuffle.
     """
-    archived = F.col("archived")
-    rows = archive.select(*SALE_COLUMNS, F.lit(True).alias("archived")).union(landing.select(*SALE_COLUMNS, F.lit(False)))
-    sales = rows.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("archived_copies"), F.bool_and(archived).alias("gone"))
+    archived = archive.select(*SALE_COLUMNS, F.lit(True).alias("archived"))
+    copies = archived.union(landing.select(*SALE_COLUMNS, F.lit(False))).groupBy(*SALE_COLUMNS)
+    sales = copies.agg(F.count("*").alias("archived_copies"), F.bool_and("archived").alias("gone"))
     return sales.where("gone").drop("gone")
+
+
+def invoice_gaps(sales: DataFrame) -> DataFrame:
+    """The invoices that lack some line number from 1 up to their last, for example a rejected row."""
+    lines = sales.select(keys.invoice().alias("invoice"), keys.line_number().alias("line"))
+    invoices = (
+        lines.where("invoice IS NOT NULL AND line > 0")
+        .groupBy("invoice")
+        .agg(F.max("line").alias("last_line"), (F.max("line") - F.count_distinct("line")).alias("missing_lines"))
+    )
+    return invoices.where("missing_lines > 0")
+
+
+def delete_preview(requests: DataFrame, landing: DataFrame, target: DataFrame) -> DataFrame:
+    """For each delete request, the rows that it would remove, and the near misses that it would leave.
+
+    A near miss has the requested key in other ASCII case or with other outer spaces.
+    """
+    asked = requests.select("request_id", KEY, keys.line_key().alias("line_key"))
+    rows = landing.select(KEY, F.lit(True).alias("landed")).union(target.select(KEY, F.lit(False)))
+    similar = KeySet(distinct_keys(asked, "line_key")).matching(rows.withColumn("line_key", keys.line_key()))
+    exact = similar.groupBy(KEY).agg(
+        F.count_if("landed").alias("landing_rows"), F.count_if(~F.col("landed")).alias("target_rows")
+    )
+    removed = F.zeroifnull(F.col("landing_rows") + F.col("target_rows"))
+    loose = exact.groupBy(keys.line_key().alias("line_key")).agg(F.sum(removed).alias("similar_rows"))
+    return join_per_key(join_per_key(asked, exact, KEY, "left"), loose, "line_key", "left").select(
+        "request_id",
+        KEY,
+        F.zeroifnull("landing_rows").alias("landing_rows"),
+        F.zeroifnull("target_rows").alias("target_rows"),
+        (F.zeroifnull("similar_rows") - removed).alias("near_misses"),
+    )

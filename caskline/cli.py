@@ -13,7 +13,7 @@ from caskline.analytics.revenue import register_year_results
 from caskline.audit.loads import backlog
 from caskline.operators.parsing import CsvFormat
 from caskline.plans import cycle, edits, merging, pipeline, publish
-from caskline.plans.ingest import Loader
+from caskline.plans.ingest import Loader, recover_rejects
 from caskline.queries import cycles, editing, insights, loading, quality, reporting, revenue, streams
 from caskline.session import build_session
 from caskline.sources.stage import Stage
@@ -70,6 +70,11 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
     warehouse.spark.streams.awaitAnyTermination()
 
 
+def _recover(warehouse: Warehouse, options: Options) -> None:
+    """Load the quarantined lines that can be read with other format options."""
+    print(f"{recover_rejects(warehouse, _csv_format(options), options.as_of).count()} lines recovered")
+
+
 def _status(warehouse: Warehouse, options: Options) -> None:
     """Show the ingest backlog and whether changes are pending."""
     backlog(_stage(warehouse, options).listing(), warehouse.history.read()).show(vertical=True, truncate=False)
@@ -140,8 +145,12 @@ def _sql(warehouse: Warehouse, options: Options) -> None:
 
 
 def _stage(warehouse: Warehouse, options: Options) -> Stage:
-    csv_format = CsvFormat(options.delimiter, options.header_lines, options.quote, not options.exact_width)
-    return Stage(warehouse.spark, options.stage, csv_format)
+    return Stage(warehouse.spark, options.stage, _csv_format(options))
+
+
+def _csv_format(options: Options) -> CsvFormat:
+    ragged = not options.exact_width
+    return CsvFormat(options.delimiter, options.header_lines, options.quote, ragged, options.month_first)
 
 
 def _print_run(warehouse: Warehouse, run: cycle.Run | None) -> None:
@@ -168,13 +177,15 @@ def _ready_made() -> dict[str, Callable]:
 
 
 def _parser() -> argparse.ArgumentParser:
-    stored, staged, timed, reported, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
+    stored, formatted, timed, reported, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="the folder that holds the tables")
+    formatted.add_argument("--delimiter", default=",", help="the sign between fields")
+    formatted.add_argument("--quote", help="the sign that may enclose a field (default: none)")
+    formatted.add_argument("--header-lines", type=int, default=1, help="lines to skip in each file")
+    formatted.add_argument("--exact-width", action="store_true", help="reject rows without exactly 24 fields")
+    formatted.add_argument("--month-first", action="store_true", help="accept dates as MM/dd/yyyy too")
+    staged = argparse.ArgumentParser(add_help=False, parents=[formatted])
     staged.add_argument("stage", help="the folder of CSV files")
-    staged.add_argument("--delimiter", default=",", help="the sign between fields")
-    staged.add_argument("--quote", help="the sign that may enclose a field (default: none)")
-    staged.add_argument("--header-lines", type=int, default=1, help="lines to skip in each file")
-    staged.add_argument("--exact-width", action="store_true", help="reject rows without exactly 24 fields")
     timed.add_argument("--as-of", type=datetime.fromisoformat, help="the clock, in UTC (default: now)")
     reported.add_argument("--dashboard-url", help="the link at the end of the status message")
     shown.add_argument("--output", help="write the result to this new Parquet folder instead of showing it")
@@ -196,6 +207,7 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, staged, reported)
     watch.add_argument("--poll", default="1 minute", help="how often to look for files")
     watch.add_argument("--every", default="3 minutes", help="how often to look for changes")
+    command("recover", _recover, formatted, timed)
     command("status", _status, staged)
     insert = command("insert", _insert, timed)
     insert.add_argument("entries", help="Parquet with entry_id, entered_at and literals")

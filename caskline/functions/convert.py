@@ -10,8 +10,9 @@ from pyspark.sql.types import DataType
 
 from caskline.schema import DATE, DOUBLE, LONG, TEXT
 
-# The accepted forms of a date, of any number, and of an integer that surely fits 64 bits.
+# The accepted forms of a date, year first and month first, of any number, and of an integer that surely fits 64 bits.
 _DAY = r"\A *(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2} *\z"
+_MONTH_FIRST_DAY = r"\A *([0-9]{2})/([0-9]{2})/([0-9]{4}) *\z"
 _NUMERAL = r"\A *+[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *+\z"
 _SHORT_INTEGER = r"\A-?[0-9]{1,18}\z"
 
@@ -45,8 +46,13 @@ def to_long(text: Column) -> Column:
 _CONVERTERS = {TEXT: lambda text: text, DATE: to_date, DOUBLE: to_double, LONG: to_long}
 
 
-def convert(text: Column, data_type: DataType) -> Column:
-    """``text`` as a value of ``data_type``. Text columns keep it exactly, padding included."""
+def convert(text: Column, data_type: DataType, month_first: bool = False) -> Column:
+    """``text`` as a value of ``data_type``. Text columns keep it exactly, padding included.
+
+    With ``month_first``, a date may also be written ``MM/dd/yyyy``.
+    """
+    if month_first and data_type == DATE:
+        text = F.regexp_replace(text, _MONTH_FIRST_DAY, "$3-$1-$2")
     if data_type not in _CONVERTERS:
         raise TypeError(f"text cannot be loaded into a column of type {data_type.simpleString()}")
     return _CONVERTERS[data_type](text)

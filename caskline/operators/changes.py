@@ -15,12 +15,20 @@ def net_changes(changes: DataFrame) -> DataFrame:
     return counted.where("changes_of_row = 1").drop("changes_of_row")
 
 
+def inserted_after(changes: DataFrame, moment: datetime) -> DataFrame:
+    """The ``row_id`` of each row that was inserted after ``moment``."""
+    return _after(changes, INSERT, moment).select("row_id")
+
+
 def landing_at(landing: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
     """Landing as it stood at ``moment``: later deletes are restored, then later inserts are removed.
 
     The log does not say where a deleted row came from, so restored rows have no file or load time.
     """
-    later = changes.where(F.col("changed_at") > clock.at(moment))
-    deleted = later.where(F.col("change_action") == DELETE).select("row_id", *SALE_COLUMNS)
-    inserted = later.where(F.col("change_action") == INSERT).select("row_id")
-    return landing.unionByName(deleted, allowMissingColumns=True).join(inserted, "row_id", "left_anti")
+    deleted = _after(changes, DELETE, moment).select("row_id", *SALE_COLUMNS)
+    restored = landing.unionByName(deleted, allowMissingColumns=True)
+    return restored.join(inserted_after(changes, moment), "row_id", "left_anti")
+
+
+def _after(changes: DataFrame, action: str, moment: datetime) -> DataFrame:
+    return changes.where((F.col("change_action") == action) & (F.col("changed_at") > clock.at(moment)))

@@ -17,8 +17,9 @@ from pyspark.sql import functions as F
 from caskline.operators.joins import join_per_key
 from caskline.session import materialize
 
-ITEMS_PER_BLOCK = 512
-BASKETS_PER_SLICE = 4_000_000
+ITEMS_PER_BLOCK = 2_048
+BASKETS_PER_SLICE = 1_000_000
+_MIN_BLOCKS = 4
 _PAIRS_PER_STEP = 1_000_000
 _TILE = ["block_a", "block_b"]
 
@@ -35,7 +36,7 @@ def shared_baskets(
     """
     counts = contents.groupBy("item").agg(F.count("*").alias("baskets")).where(F.col("baskets") >= min_shared)
     counts = materialize(counts, "frequent-items")
-    blocks = max(1, math.ceil(counts.count() / items_per_block))
+    blocks = max(_MIN_BLOCKS, math.ceil(counts.count() / items_per_block))
     items = counts.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
     items = items.withColumn("slot", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1)
     width = (items.agg(F.max("slot")).first()[0] or 0) + 1
@@ -94,7 +95,7 @@ def _tile_counter(width: int, min_shared: int) -> Callable:
             pairs = batch["slots_a"].value_lengths().to_numpy() * batch["slots_b"].value_lengths().to_numpy()
             _, starts, sizes = np.unique(np.cumsum(pairs) // _PAIRS_PER_STEP, return_index=True, return_counts=True)
             for start, size in zip(starts, sizes):
-                tile += np.bincount(cells_touched(batch.slice(start, size)), minlength=tile.size)
+                np.add.at(tile, cells_touched(batch.slice(start, size)), 1)
         if block_a == block_b:
             tile = np.triu(tile.reshape(width, width), 1).ravel()
         cells = np.flatnonzero(tile >= (max(min_shared, 1) if slices == 1 else 1))

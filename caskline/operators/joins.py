@@ -6,7 +6,7 @@ shuffle. It is broadcast only if its size has been measured or is bounded by con
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.schema import TEXT
@@ -55,20 +55,19 @@ def join_hot_keys_apart(
     return join_per_key(other_rows, per_key, key, how).union(join_per_key(hot_rows, per_hot_key, key, how))
 
 
-def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> bool:
-    """Measure ``rows``, which should be cached or stored, and tell whether they may be broadcast.
+def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Column:
+    """An aggregate over ``rows`` that measures them and tells whether they may be broadcast.
 
     Nothing fits in a session that has turned broadcasts off.
     """
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
     texts = [f"zeroifnull(octet_length(`{field.name}`))" for field in rows.schema if field.dataType == TEXT]
-    size = rows.selectExpr(f"sum({' + '.join([str(fixed), *texts])})").first()[0] or 0
     turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return size <= max_bytes and not turned_off
+    return F.expr(f"zeroifnull(sum({' + '.join([str(fixed), *texts])})) <= {-1 if turned_off else max_bytes}")
 
 
 class KeySet:
-    """One column of distinct keys, to filter large tables by.
+    """One column of distinct keys, best cached or stored, to filter large tables by.
 
     The keys are measured at once. The planner cannot know that few keys come out of a large table, and by
     the time adaptive execution finds out, the table to filter has been shuffled. A small set is broadcast;
@@ -78,11 +77,14 @@ class KeySet:
     def __init__(self, keys: DataFrame, max_bytes: int = BROADCAST_BYTES):
         (self._key,) = keys.columns
         self._keys = keys
-        self._small = fits_broadcast(keys, max_bytes)
+        key = F.col(self._key)
+        figures = keys.agg(fits_broadcast(keys, max_bytes), F.min(key), F.max(key), F.bool_or(key.isNull()))
+        self._small, least, greatest, has_null = figures.first()
+        self._in_range = key.between(least, greatest) | (key.isNull() & F.lit(has_null))
 
     def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set."""
-        return self._join(rows, "left_semi")
+        """The rows whose key is in the set. Invoice numbers rise, so the set's range skips old row groups."""
+        return self._join(rows.where(self._in_range), "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""

@@ -19,12 +19,15 @@ class CsvFormat:
 
     ``quote`` is the sign that may enclose a field; without one, quotes are ordinary text. With
     ``allow_ragged``, missing fields are null and extra ones are dropped; otherwise such a row is bad.
+    ``month_first`` accepts dates as ``MM/dd/yyyy`` too. Without ``line_end``, CR, LF and CRLF all end a line.
     """
 
     delimiter: str = ","
     header_lines: int = 1
     quote: str | None = None
     allow_ragged: bool = True
+    month_first: bool = False
+    line_end: str | None = None
 
     def __post_init__(self) -> None:
         if len(self.delimiter) != 1:
@@ -63,14 +66,15 @@ def split_fields(lines: DataFrame, csv_format: CsvFormat = CsvFormat(), schema:
     )
 
 
-def convert_fields(rows: DataFrame, shape_error: Column, schema: StructType = SALE) -> DataFrame:
+def convert_fields(rows: DataFrame, shape_error: Column, schema: StructType, month_first: bool = False) -> DataFrame:
     """Convert the text columns named in ``schema`` to its types, and say what could not be read.
 
     ``error_column`` and ``error_value`` give the leftmost unreadable field and ``bad_fields`` counts them
     all. ``error`` is null for a good row; it is ``shape_error`` where that is not null.
     """
-    typed = {field.name: convert(F.col(field.name), field.dataType) for field in schema if field.dataType != TEXT}
-    converted = _with_computed_once(rows, "typed", F.struct(*(value.alias(name) for name, value in typed.items())))
+    typed = [field.name for field in schema if field.dataType != TEXT]
+    conversions = [convert(F.col(name), schema[name].dataType, month_first).alias(name) for name in typed]
+    converted = _with_computed_once(rows, "typed", F.struct(*conversions))
     unreadable = {name: f"`{name}` IS NOT NULL AND typed.`{name}` IS NULL" for name in typed}
     faults = [f"IF({test}, array('{name}', `{name}`), NULL)" for name, test in unreadable.items()]
     first_fault = F.expr(f"coalesce({', '.join([*faults, 'CAST(NULL AS array<string>)'])})")
@@ -101,7 +105,7 @@ def parse_lines(lines: DataFrame, csv_format: CsvFormat = CsvFormat(), schema: S
     shape_error = F.when(F.col("field_count").isNull(), "a quoted field is not closed properly")
     if not csv_format.allow_ragged:
         shape_error = F.coalesce(shape_error, _count_error(F.col("field_count"), schema))
-    return convert_fields(split_fields(lines, csv_format, schema), shape_error, schema)
+    return convert_fields(split_fields(lines, csv_format, schema), shape_error, schema, csv_format.month_first)
 
 
 def parse_entries(entries: DataFrame, schema: StructType = SALE) -> DataFrame:

@@ -4,6 +4,7 @@ import itertools
 import logging
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import asdict
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -12,9 +13,11 @@ from pyspark.sql import functions as F
 from caskline.functions import clock
 from caskline.operators import parsing
 from caskline.operators.joins import distinct_keys, fits_broadcast
+from caskline.operators.parsing import CsvFormat
 from caskline.plans.edits import insert_rows
 from caskline.schema import LOAD_FAILED, LOAD_HISTORY, QUARANTINE
 from caskline.session import cached
+from caskline.sources.bookmark import Bookmark
 from caskline.sources.stage import Stage
 from caskline.sources.table import Table, new_label
 from caskline.sources.warehouse import Warehouse
@@ -101,6 +104,29 @@ class Loader:
         )
 
 
+def recover_rejects(warehouse: Warehouse, csv_format: CsvFormat, as_of: datetime | None = None) -> DataFrame:
+    """Move the quarantined lines that ``csv_format`` can read into landing, and return them as stored.
+
+    This spares senders a second upload, which would repeat a file's good rows. Only lines with exactly one
+    field per column are taken, since with a wrong delimiter any line would pass as a single text field.
+    An interrupted recovery is finished first, with the format that it began with.
+    """
+    unfinished = warehouse.bookmark("recovery")
+    if unfinished.load():
+        _finish_recovery(warehouse, unfinished, as_of)
+    unfinished.save(label=new_label("recovery"), format=asdict(csv_format) | {"allow_ragged": False})
+    return _finish_recovery(warehouse, unfinished, as_of)
+
+
+def _finish_recovery(warehouse: Warehouse, unfinished: Bookmark, as_of: datetime | None) -> DataFrame:
+    saved, quarantine, place = unfinished.load(), warehouse.quarantine, ["file_name", "line_no"]
+    parsed = parsing.parse_lines(quarantine.read().select(*place, "line_text"), CsvFormat(**saved["format"]))
+    landed = insert_rows(warehouse, parsing.good_rows(parsed), as_of, saved["label"])
+    quarantine.replace(quarantine.read().join(landed, place, "left_anti"), saved["label"])
+    unfinished.save()
+    return landed
+
+
 @contextmanager
 def parsed_files(stage: Stage, names: Sequence[str]) -> Iterator[tuple[DataFrame, list[str]]]:
     """Parse the named files once. Gives their numbered lines, and the names that could not be read.
@@ -110,7 +136,7 @@ def parsed_files(stage: Stage, names: Sequence[str]) -> Iterator[tuple[DataFrame
     """
     readable = set(names)
     while True:
-        with cached(_parse(stage, sorted(readable))) as lines, cached(parsing.line_offsets(lines)) as offsets:
+        with cached(_parse(stage, list(readable))) as lines, cached(parsing.line_offsets(lines)) as offsets:
             try:
                 read = {row.file_name for row in offsets.where("split_start = 0").collect()}
             except Exception as error:
@@ -125,7 +151,7 @@ def parsed_files(stage: Stage, names: Sequence[str]) -> Iterator[tuple[DataFrame
 
 
 def _numbered(lines: DataFrame, offsets: DataFrame, header_lines: int) -> DataFrame:
-    per_split = F.broadcast(offsets) if fits_broadcast(offsets) else offsets
+    per_split = F.broadcast(offsets) if offsets.agg(fits_broadcast(offsets)).first()[0] else offsets
     line_no = F.col("position") + F.col("line_offset")
     is_row = (line_no > header_lines) & ~F.col("is_blank")
     return lines.join(per_split, ["file_name", "split_start"]).withColumns({"line_no": line_no, "is_row": is_row})

@@ -68,7 +68,9 @@ def elt_cycle(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> Da
     )
 
 
-def cycle_restart(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, stop_after: str = "archive") -> DataFrame:
+def cycle_restart(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, stop_after: str = "archive"
+) -> DataFrame:
     """Rehearse a recovery: break a cycle off after a step, start it again, and sum up the final tables."""
 
     def interrupt(step: str) -> None:

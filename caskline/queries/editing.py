@@ -78,8 +78,8 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def has_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row that tells whether a net change is pending, and how many."""
-    pending = F.count("*")
-    return working_copy(spark, data_dir).feed.pending().agg((pending > 0).alias("has_changes"), pending.alias("net_changes"))
+    feed = working_copy(spark, data_dir).feed
+    return feed.pending().agg(F.lit(feed.has_changes()).alias("has_changes"), F.count("*").alias("net_changes"))
 
 
 def consume_changes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caskline.audit import files, loads
 from caskline.operators import parsing
 from caskline.operators.parsing import CsvFormat
-from caskline.plans.ingest import Loader
+from caskline.plans.ingest import Loader, recover_rejects
 from caskline.queries.workspace import AS_OF, new_stage, new_warehouse, restored_stage, working_copy
 from caskline.schema import SALE_COLUMNS
 from caskline.sources.restore import restore_files
@@ -69,6 +69,13 @@ def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarantine.read()
 
 
+def recover_rejected_rows(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Load every staged file, retry the rejects with quotes and month-first dates, and return those saved."""
+    warehouse = _load_stage(spark, data_dir, CsvFormat(), as_of)
+    recovered = recover_rejects(warehouse, CsvFormat(quote='"', month_first=True), as_of)
+    return recovered.select("file_name", "line_no", *SALE_COLUMNS)
+
+
 def staged_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row as the text of its 24 fields, before any conversion."""
     return parsing.split_fields(_data_lines(spark, data_dir)).select("file_name", "line_no", *SALE_COLUMNS)
@@ -86,6 +93,11 @@ def file_layout_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.layout_check(Snapshot(spark, data_dir).staged_lines)
 
 
+def file_format_hints(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each staged file's delimiter and its rows with quotes or month-first dates, to choose load options by."""
+    return files.format_hints(Snapshot(spark, data_dir).staged_lines)
+
+
 def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files uploaded again under another name, which loading once per name would count twice."""
     snapshot = Snapshot(spark, data_dir)

@@ -7,7 +7,7 @@ COPY_INTO = f"SELECT * FROM {GOOD_LINES}"
 
 _FIELD = '("(?:[^"]|"")*"|[^",][^,]*|),'
 _QUOTED_LINES = f"""(
-    SELECT file_name, list_transform(
+    SELECT file_name, line_no, list_transform(
         regexp_extract_all(line_text || ',', '{_FIELD}', 1),
         lambda field: nullif(IF(field LIKE '"%', replace(field[2:-2], '""', '"'), field), '')
     ) AS fields
@@ -68,6 +68,15 @@ FROM {PARSED_LINES}
 WHERE len(faults) > 0
 """
 
+_MONTH_FIRST_LINES = rf"""(
+    SELECT file_name, line_no,
+           [fields[1], regexp_replace(fields[2], '^ *(\d\d)/(\d\d)/(\d{{4}}) *$', '\3-\1-\2')] || fields[3:] AS fields
+    FROM {_QUOTED_LINES} SEMI JOIN ({REJECTED_ROWS}) USING (file_name, line_no)
+    WHERE len(fields) = 24
+)"""
+
+RECOVER_REJECTED_ROWS = f"SELECT file_name, line_no, {SALES} FROM {converted(_MONTH_FIRST_LINES)} WHERE len(faults) = 0"
+
 STAGED_FIELDS = f"""
 SELECT file_name, line_no, {", ".join(f"fields[{at}] AS {name}" for at, name in enumerate(SALE_COLUMNS, 1))}
 FROM {SPLIT_LINES}
@@ -98,6 +107,18 @@ FROM headers LEFT JOIN {SPLIT_LINES} USING (file_name)
 GROUP BY file_name, names
 """
 
+FILE_FORMAT_HINTS = rf"""
+SELECT file_name, delimiter, count(*) AS data_rows,
+       count(*) FILTER (regexp_matches(line_text, '(^|[,;|\t])"([^"]|"")*"([,;|\t]|$)')) AS quoted_rows,
+       count(*) FILTER (regexp_matches(line_text, '(^|[,;|\t])"? *\d\d/\d\d/\d{{4}} *"?([,;|\t]|$)'))
+           AS month_first_rows
+FROM (SELECT *, unnest([',', ';', '|', chr(9)]) AS delimiter, unnest(range(4)) AS preference FROM {DATA_LINES})
+GROUP BY file_name, delimiter, preference
+QUALIFY row_number() OVER (
+    PARTITION BY file_name ORDER BY sum(len(string_split(line_text, delimiter))) DESC, preference
+) = 1
+"""
+
 DUPLICATE_FILES = """
 WITH contents AS (
     SELECT file_name, list(line_text ORDER BY line_no) AS content FROM staged_lines WHERE line_no > 1 GROUP BY ALL

@@ -37,3 +37,14 @@ def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def sale_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed rows that lack a needed value or contradict themselves, once per failed check."""
     return values.failed_checks(Snapshot(spark, data_dir).landing)
+
+
+def invoice_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The invoices in the target that lack some of their lines, so that their revenue is understated."""
+    return tables.invoice_gaps(Snapshot(spark, data_dir).target)
+
+
+def delete_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each delete request would remove, and the rows it would miss over case or padding of the key."""
+    snapshot = Snapshot(spark, data_dir)
+    return tables.delete_preview(snapshot.delete_requests, snapshot.landing, snapshot.target)

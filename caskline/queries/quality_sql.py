@@ -3,6 +3,8 @@
 from caskline.queries.shared_sql import LATEST_FIRST, SALES, cents
 from caskline.schema import KEY, SALE, SALE_COLUMNS, TEXT, VALUE_COLUMNS
 
+_LINE_KEY = f"translate(trim({KEY}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS line_key"
+
 LANDING_TARGET_RECONCILE = f"""
 WITH sides AS (
     SELECT true AS landed, {KEY} AS line, date, sale_dollars,
@@ -27,7 +29,7 @@ GROUP BY ALL
 
 REDELIVERED_LINES = f"""
 WITH keyed AS (
-    SELECT *, translate(trim({KEY}, ' '), 'abcdefghijklmnopqrstuvwxyz', 'ABCDEFGHIJKLMNOPQRSTUVWXYZ') AS line_key
+    SELECT *, {_LINE_KEY}
     FROM liquor_landing
 )
 SELECT line_key, count(*) AS deliveries, count(DISTINCT struct_pack({", ".join(VALUE_COLUMNS)})) AS versions,
@@ -88,3 +90,26 @@ SELECT row_id, check_name, {KEY}
 FROM (UNPIVOT checked ON COLUMNS(* EXCLUDE (row_id, {KEY})) INTO NAME check_name VALUE failed)
 WHERE failed
 """
+
+INVOICE_GAPS = f"""
+SELECT left({KEY}, -5) AS invoice, max(right({KEY}, 5))::INT AS last_line,
+       last_line - count(DISTINCT {KEY}) AS missing_lines
+FROM liquor_target
+WHERE length({KEY}) > 5 AND regexp_matches({KEY}, '[0-9]{{5}}$') AND {KEY} NOT LIKE '%00000'
+GROUP BY invoice
+HAVING missing_lines > 0
+"""
+
+DELETE_PREVIEW = f"""
+WITH stored AS (
+    SELECT {KEY} AS stored_key, {_LINE_KEY}, true AS landed FROM liquor_landing
+    UNION ALL
+    SELECT {KEY}, {_LINE_KEY}, false FROM liquor_target
+)
+SELECT request_id, {KEY},
+       count(*) FILTER (stored_key = {KEY} AND landed) AS landing_rows,
+       count(*) FILTER (stored_key = {KEY} AND NOT landed) AS target_rows,
+       count(*) FILTER (stored_key <> {KEY}) AS near_misses
+FROM (SELECT *, {_LINE_KEY} FROM delete_requests) LEFT JOIN stored USING (line_key)
+GROUP BY ALL
+"""

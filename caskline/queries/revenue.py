@@ -91,7 +91,9 @@ def sales_of_year(spark: SparkSession, data_dir: str, year: int = 2022) -> DataF
 def sale_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """The calendar years that landing covers, with their lines and their first and last sale day."""
     years = Snapshot(spark, data_dir).landing.groupBy(sale_year())
-    return years.agg(F.count("*").alias("line_count"), F.min("date").alias("first_day"), F.max("date").alias("last_day"))
+    return years.agg(
+        F.count("*").alias("line_count"), F.min("date").alias("first_day"), F.max("date").alias("last_day")
+    )
 
 
 def top_stores_per_year(spark: SparkSession, data_dir: str, places: int = 10) -> DataFrame:

@@ -71,8 +71,8 @@ SALE = columns(**_SALE_TYPES)
 SALE_COLUMNS = tuple(_SALE_TYPES)
 VALUE_COLUMNS = tuple(name for name in SALE_COLUMNS if name != KEY)
 
-# A landed row comes from a file or, if it was typed in by hand, from an entry.
-LANDING = columns(row_id=LONG, **_SALE_TYPES, file_name=TEXT, loaded_at=TIME, entry_id=LONG)
+# A landed row comes from a line of a file or, if it was typed in by hand, from an entry.
+LANDING = columns(row_id=LONG, **_SALE_TYPES, file_name=TEXT, loaded_at=TIME, line_no=LONG, entry_id=LONG)
 CHANGES = columns(change_id=LONG, row_id=LONG, change_action=TEXT, changed_at=TIME, **_SALE_TYPES)
 TARGET = columns(**_SALE_TYPES, created_time=TIME, updated_time=TIME)
 REVENUE = columns(store_name=TEXT, city=TEXT, sales=DOUBLE, yearly=INT)

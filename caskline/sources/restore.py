@@ -4,6 +4,7 @@ import itertools
 import os
 import re
 from collections.abc import Callable, Iterator
+from dataclasses import replace
 from datetime import UTC
 
 import pyarrow as pa
@@ -13,18 +14,15 @@ from pyspark.sql import functions as F
 
 from caskline.operators.parsing import CsvFormat
 from caskline.sources.folder import Folder
-from caskline.sources.stage import Stage
+from caskline.sources.stage import Stage, name_escaper
 
 BLOCK_LINES = 2_000
 
-# The signs that a stored name cannot hold, or that would hide the file from Spark.
-_UNSAFE_IN_NAME = re.compile(r"^[._]|[%/:\\\x00-\x1f]|_$")
-
 
 def empty_stage(spark: SparkSession, path: str, csv_format: CsvFormat = CsvFormat()) -> Stage:
     """Make a folder for :func:`restore_files` to fill."""
     Folder(spark, path).create()
-    return Stage(spark, path, csv_format, escaped_names=True)
+    return Stage(spark, path, replace(csv_format, line_end="\n"), escaped_names=True)
 
 
 def restore_files(stage: Stage, files: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LINES) -> None:
@@ -69,9 +67,10 @@ def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> Data
 
 def _block_writer(uri: str, mounted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """The task that stores blocks. It is a closure so that executors need not import this package."""
+    escape = name_escaper()
 
     def stored_name(block: dict) -> str:
-        return _UNSAFE_IN_NAME.sub(lambda sign: f"%{ord(sign[0]):02X}", block["file_name"])
+        return escape(block["file_name"])
 
     def write_at_offsets(blocks: Iterator[dict]) -> None:
         for block in blocks:

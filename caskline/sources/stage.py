@@ -1,7 +1,7 @@
 """The stage: the folder that senders upload CSV files to."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -13,7 +13,18 @@ from caskline.operators.parsing import CsvFormat
 from caskline.sources.folder import Folder, escape_glob
 
 _BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
-_FAILED_COMPRESSED_FILE = re.compile(r"\[FAILED_READ_FILE.*? file \S*/(\S+\.(?:gz|bz2|deflate|lz4|snappy|zst))\.\s")
+# The endings by which Spark takes a file for compressed.
+_COMPRESSED = "(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)"
+_FAILED_COMPRESSED_FILE = re.compile(rf"\[FAILED_READ_FILE.*? file \S*/(\S+\.{_COMPRESSED})\.\s")
+
+
+def name_escaper() -> Callable[[str], str]:
+    """A function that percent-encodes the signs that no stored name can hold, or that mean something to Spark.
+
+    It is a closure, so that executors can use it without importing this package.
+    """
+    unsafe = re.compile(rf"^[._]|[%/:\\\x00-\x1f]|_$|\.(?={_COMPRESSED}$)", re.IGNORECASE)
+    return lambda name: unsafe.sub(lambda sign: f"%{ord(sign[0]):02X}", name)
 
 
 def _unescape(name: Column) -> Column:
@@ -61,13 +72,15 @@ class Stage:
         return reader.load(escape_glob(self.path)).select(self._scanned_name())
 
     def lines(self, file_names: Sequence[str]) -> DataFrame:
-        """The ``line_text`` of the named files; other files are pruned before the scan.
+        """The ``line_text`` of the named files; other files are not opened.
 
         Large files are read in parallel splits. ``split_start`` orders the splits of a file, and
         ``position`` counts up by one within a split.
         """
-        text = self.spark.read.option("ignoreMissingFiles", "true").text(escape_glob(self.path))
-        return text.where(self._scanned_name().isin(list(file_names))).select(
+        # One pattern rather than a filter on the names, whose thousands of literals would slow all planning.
+        choices = ",".join(escape_glob(self._stored_name(name)).replace(",", r"\,") for name in sorted(file_names))
+        reader = self.spark.read.options(pathGlobFilter=f"{{{choices}}}", ignoreMissingFiles=True)
+        return reader.text(escape_glob(self.path), lineSep=self.csv_format.line_end).select(
             self._scanned_name(),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
@@ -87,5 +100,8 @@ class Stage:
     def _scanned_name(self) -> Column:
         return self._sender_name(_unescape(F.col("_metadata.file_name"))).alias("file_name")
 
+    def _stored_name(self, sender_name: str) -> str:
+        return name_escaper()(sender_name) if self.escaped_names else sender_name
+
     def _sender_name(self, stored_name: Column) -> Column:
         return _unescape(stored_name) if self.escaped_names else stored_name

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caskline.functions import clock
-from caskline.operators.changes import landing_at
+from caskline.operators.changes import inserted_after, landing_at
 from caskline.plans.cycle import run_if_changed, run_merge
 from caskline.plans.merging import merge_recent, merge_unseen
-from caskline.schema import INSERT, KEY, SALE_COLUMNS
+from caskline.schema import KEY, SALE_COLUMNS
 from caskline.session import cached
 from caskline.sources.table import Write
 from caskline.sources.warehouse import Warehouse
@@ -75,19 +75,19 @@ class CycleReplay:
     def _merge(self, warehouse: Warehouse, tick: datetime, label: str) -> Write:
         """Merge landing as it stood at ``tick``.
 
-        Once that has been done, and while the target only grows, just keyless rows and pending inserts can
-        be missing from it.
+        Once that has been done, and while the target only grows, it can lack only keyless rows and rows
+        that were inserted since.
         """
         landing, target = landing_at(self._landing, self._changes, tick), warehouse.target
-        if target.appends_since(self._last_merge.load().get("target")) is None:
+        last = self._last_merge.load()
+        if target.appends_since(last.get("target")) is None:
             written = merge_unseen(landing, target, tick, label)
         else:
-            keyless = F.col(KEY).isNull()
-            inserts = warehouse.feed.pending().where((F.col("change_action") == INSERT) & ~keyless)
-            offered = landing.where(keyless).select(*SALE_COLUMNS).union(inserts.select(*SALE_COLUMNS))
-            with cached(offered):
+            fresh = inserted_after(self._changes, datetime.fromisoformat(last["tick"]))
+            marked = landing.join(fresh.withColumn("fresh", F.lit(True)), "row_id", "left")
+            with cached(marked.where(F.col("fresh") | F.col(KEY).isNull()).select(*SALE_COLUMNS)) as offered:
                 written = merge_recent(offered, target, tick, label)
-        self._last_merge.save(target=written.number)
+        self._last_merge.save(target=written.number, tick=tick.isoformat())
         return written
 
     def _receive(self, batch: DataFrame, batch_label: str) -> None:

@@ -35,8 +35,7 @@ def start_live_revenue(landing: DataFrame, warehouse: Warehouse, interval: str |
     ledger, totals = warehouse.table("live_revenue_ledger", LEDGER), live_revenue(warehouse)
 
     def post(batch: DataFrame, label: str) -> None:
-        with cached(distinct_keys(batch, KEY)) as keys:
-            earlier = KeySet(keys).matching(ledger.read())
+        with cached(distinct_keys(batch, KEY)) as keys, cached(KeySet(keys).matching(ledger.read())) as earlier:
             entries = ledger.scan(ledger.append(ledger_entries(batch, earlier), label))
         totals.replace(totals_plus(totals.read(), entries), label)
 

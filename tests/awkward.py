@@ -46,7 +46,7 @@ FILE_NAMES = [
     "a:b/c\\d.csv",
     "[x]{y,z}*?.csv",
     "<é>'s #1.csv",
-    "a=b.csv",
+    "a=b.csv.gz",
 ]
 ODD_FIELDS = ["", " ", "x", "NaN", "1e999", " 7 ", "+6", "6.5", "-.5", "5.", "1.2e1", "2023-02-29", '"1,5"', '"', '""']
 
@@ -130,6 +130,7 @@ def _landing_and_changes(dice: random.Random) -> tuple[list[dict], list[dict]]:
         for action, time in zip(actions, sorted(dice.sample(times, len(actions)))):
             changes.append({**row, "change_id": 1000 - len(changes), "change_action": action, "changed_at": time})
         if schema.DELETE not in actions:
+            row[KEY] = dice.choice([row[KEY]] * 9 + [_key(dice)])
             landing.append({**row, "file_name": dice.choice(TEXTS), "loaded_at": _moment(dice)})
     return landing, changes
 
@@ -137,6 +138,7 @@ def _landing_and_changes(dice: random.Random) -> tuple[list[dict], list[dict]]:
 def _fields(dice: random.Random) -> list[str | None]:
     row = _sale(dice)
     fields = [None if row[name] is None else str(row[name]) for name in SALE_COLUMNS]
+    fields[1] = dice.choice([fields[1]] * 8 + ["12/31/2023", "31/12/2023"])
     for _ in range(dice.choice([0, 1, 3])):
         fields[dice.randrange(len(fields))] = dice.choice(ODD_FIELDS)
     return (fields + ["extra", '"x"y'])[: dice.choice([24] * 10 + [0, 1, 22, 25, 26])]

@@ -3,13 +3,14 @@
 import gzip
 import os
 from dataclasses import replace
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
 
 from caskline import CsvFormat, Loader, Stage, Warehouse
 from caskline.audit.loads import backlog
+from caskline.plans.ingest import recover_rejects
 from caskline.schema import KEY, STAGED_FILES, STAGED_LINES
 from caskline.session import overridden
 from caskline.sources.restore import empty_stage, restore_files
@@ -131,6 +132,19 @@ def test_an_interrupted_load_is_finished_without_repeats(spark, warehouse, stage
     assert restarted.quarantine.read().count() == 1
 
 
+@pytest.mark.parametrize("table", ["liquor_landing", "rejected_lines"])
+def test_recovery_moves_each_readable_reject_to_landing_once(warehouse, stage, table):
+    quoted = csv_line("B", address='"1, MAIN"', item_description="GIN")
+    upload(stage, "a.csv", csv_line("A"), quoted, csv_line("C", date="12/31/2023"), csv_line("D", date="31/12/2023"))
+    Loader(warehouse).load(stage)
+    assert recover_rejects(warehouse, CsvFormat(delimiter=";")).isEmpty()
+    with crash_after_write(table), pytest.raises(Crash):
+        recover_rejects(warehouse, CsvFormat(quote='"'))
+    assert values(recover_rejects(warehouse, CsvFormat(month_first=True)), KEY, "date") == [("C", date(2023, 12, 31))]
+    assert values(warehouse.landing.read(), KEY) == values(warehouse.feed.pending(), KEY) == ["A", "B", "C"]
+    assert values(warehouse.quarantine.read(), "line_no", "error_value") == [(5, "31/12/2023")]
+
+
 def test_a_repeated_stream_batch_adds_nothing_twice(warehouse, stage):
     upload(stage, "a.csv", csv_line("A"))
     with crash_after_write("landing_changes"), pytest.raises(Exception, match="Crash"):
