@@ -1,7 +1,7 @@
 """Proposing a category for products that never had one, from the words of their description."""
 
 from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,23 +11,26 @@ from caskline.session import materialize
 
 # Products whose number ends in one of these digits are kept out of training, to measure accuracy on.
 TEST_DIGITS = ("0", "5")
+# The weight of the penalty on large coefficients, counted in training products.
+_PENALTY = 0.5
 
 
 def predict_categories(sales: DataFrame) -> DataFrame:
     """Each described product with its known category, its ``item_role`` and a ``predicted_category``.
 
-    The role is ``train``, ``test`` or, without a known category, ``unlabelled``. A naive Bayes model is
+    The role is ``train``, ``test`` or, without a known category, ``unlabelled``. A logistic regression is
     learned from the training products alone; without any, predictions are null.
     """
     products = materialize(_products(sales), "products")
     worded = products.withColumn("words", _words(F.col("item_description")))
     training = worded.where("item_role = 'train'")
-    if training.isEmpty():
+    examples = training.count()
+    if not examples:
         return products.withColumn("predicted_category", F.lit(None).cast("string"))
     stages = [
         StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"),
         CountVectorizer(inputCol="words", outputCol="features", binary=True),
-        NaiveBayes(smoothing=0.3),
+        LogisticRegression(family="multinomial", regParam=_PENALTY / examples, standardization=False, maxIter=30),
     ]
     model = Pipeline(stages=stages).fit(training)
     labels, vocabulary, classifier = model.stages

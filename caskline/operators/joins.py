@@ -81,11 +81,18 @@ class KeySet:
         figures = keys.agg(fits_broadcast(keys, max_bytes), F.min(key), F.max(key), F.bool_or(key.isNull()))
         self._small, least, greatest, has_null = figures.first()
         self._in_range = key.between(least, greatest) | (key.isNull() & F.lit(has_null))
+        if "\N{REPLACEMENT CHARACTER}" in f"{least}{greatest}":
+            # A key that is not valid UTF-8 changes on its way into Python, and then bounds nothing.
+            self._in_range = F.lit(True)
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is in the set. Invoice numbers rise, so the set's range skips old row groups."""
         return self._join(rows.where(self._in_range), "left_semi")
 
+    def occurs_in(self, rows: DataFrame) -> bool:
+        """Whether any row has a key in the set."""
+        return not self.matching(rows.select(self._key)).isEmpty()
+
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return self._join(rows, "left_anti")

@@ -65,8 +65,13 @@ def status_message(digest: DataFrame, dashboard_url: str | None = None) -> DataF
     Executors render the rows. The body is one value, whose size follows one day's number of files.
     """
     link = f'<p><a href="{html.escape(dashboard_url)}">{DASHBOARD_LABEL}</a></p>' if dashboard_url else ""
+    cells = " ".join(
+        f"WHEN {section} THEN array({', '.join(f'string({name})' for name in shown)})"
+        for section, (_, shown) in _SECTIONS.items()
+    )
+    escaped = F.array_join(F.transform(F.expr(f"CASE section {cells} END"), escape_html), "</td><td>", "")
     tables = [_html_table(section, heading, shown) for section, (heading, shown) in _SECTIONS.items()]
-    return digest.agg(
+    return digest.withColumn("html_row", F.format_string("<tr><td>%s</td></tr>\n", escaped)).agg(
         F.lit(STATUS_SUBJECT).alias("subject"),
         F.lit("text/html").alias("mime_type"),
         F.concat(F.lit("<html><body>"), *tables, F.lit(f"{link}</body></html>")).alias("body"),
@@ -74,9 +79,7 @@ def status_message(digest: DataFrame, dashboard_url: str | None = None) -> DataF
 
 
 def _html_table(section: int, heading: str, shown: tuple[str, ...]) -> Column:
-    cells = F.array(*(escape_html(F.col(name).cast("string")) for name in shown))
-    row = F.format_string("<tr><td>%s</td></tr>\n", F.array_join(cells, "</td><td>", ""))
-    rows = F.array_join(F.sort_array(F.collect_list(F.when(F.col("section") == section, row))), "")
+    rows = F.expr(f"array_join(sort_array(collect_list(html_row) FILTER (WHERE section = {section})), '')")
     titles = "".join(f"<th>{name.replace('_', ' ').capitalize()}</th>" for name in shown)
     opening = (
         f'<h3>{heading}</h3>\n<table border="1" cellpadding="4" style="border-collapse: collapse">\n'

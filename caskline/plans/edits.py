@@ -53,19 +53,25 @@ def delete_lines(warehouse: Warehouse, keys: DataFrame | str, as_of: datetime |
     """Remove every row of one key, or of a DataFrame of keys, from landing and from the target.
 
     The deletes are logged first, while the rows can still be read, and only once. The target goes last:
-    a line that left the target but stayed in landing would come back with the next merge.
+    a line that left the target but stayed in landing would come back with the next merge. A table that
+    holds none of the keys is not rewritten.
     """
     if not isinstance(keys, DataFrame):
         keys = warehouse.spark.range(1).select(F.lit(keys).cast("string").alias(KEY))
-    landing = warehouse.landing.read()
+    landing, target = warehouse.landing.read(), warehouse.target.read()
     logged = warehouse.changes.read().where(F.col("change_action") == DELETE).select("row_id")
     with cached(distinct_keys(keys, KEY)) as distinct:
         doomed = KeySet(distinct)
-        removed = doomed.matching(landing).join(logged, "row_id", "left_anti")
-        change = {"change_id": _unused_ids(warehouse), "change_action": F.lit(DELETE), "changed_at": clock.at(as_of)}
-        warehouse.changes.append(removed.withColumns(change))
-        warehouse.landing.replace(doomed.others(landing))
-        warehouse.target.replace(doomed.others(warehouse.target.read()))
+        if doomed.occurs_in(landing):
+            change = {
+                "change_id": _unused_ids(warehouse),
+                "change_action": F.lit(DELETE),
+                "changed_at": clock.at(as_of),
+            }
+            warehouse.changes.append(doomed.matching(landing).join(logged, "row_id", "left_anti").withColumns(change))
+            warehouse.landing.replace(doomed.others(landing))
+        if doomed.occurs_in(target):
+            warehouse.target.replace(doomed.others(target))
 
 
 def _unused_ids(warehouse: Warehouse) -> Column:

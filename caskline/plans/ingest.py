@@ -67,8 +67,7 @@ class Loader:
 
     def forget(self) -> None:
         """Give up an interrupted load and empty the history and quarantine, so that all files load again."""
-        if self._open_load.load():
-            self._open_load.save()
+        self._open_load.clear()
         for table in (self.history, self.quarantine):
             if table.writes():
                 table.create()
@@ -89,7 +88,7 @@ class Loader:
             if unread:
                 outcomes = outcomes.unionByName(self._unread_outcomes(unread, as_of), allowMissingColumns=True)
             self.history.append(outcomes, label)
-        self._open_load.save()
+        self._open_load.clear()
         log.info("loaded %d files into %s", len(names), self.destination.name)
         return len(names)
 
@@ -123,7 +122,7 @@ def _finish_recovery(warehouse: Warehouse, unfinished: Bookmark, as_of: datetime
     parsed = parsing.parse_lines(quarantine.read().select(*place, "line_text"), CsvFormat(**saved["format"]))
     landed = insert_rows(warehouse, parsing.good_rows(parsed), as_of, saved["label"])
     quarantine.replace(quarantine.read().join(landed, place, "left_anti"), saved["label"])
-    unfinished.save()
+    unfinished.clear()
     return landed
 
 
@@ -132,7 +131,8 @@ def parsed_files(stage: Stage, names: Sequence[str]) -> Iterator[tuple[DataFrame
     """Parse the named files once. Gives their numbered lines, and the names that could not be read.
 
     ``is_row`` marks the lines that hold a row. No line is shuffled: numbers come from one count per split.
-    A damaged compressed file is left out whole rather than loaded up to the damage.
+    A damaged compressed file is left out whole rather than loaded up to the damage, at the price of
+    starting the scan again.
     """
     readable = set(names)
     while True:

@@ -15,10 +15,10 @@ def create_tables(warehouse: Warehouse) -> None:
     Whatever describes the old rows is emptied with them, so staged files will load again, and unfinished
     work is given up. The run log and the outbox are kept.
     """
-    loaders = [Loader(warehouse, destination=table) for table in (warehouse.landing, warehouse.target)]
-    for loader in loaders:
-        loader.forget()
-    warehouse.bookmark("run").save()
+    for table in (warehouse.landing, warehouse.target):
+        Loader(warehouse, table).forget()
+    for job in ("run", "recovery"):
+        warehouse.bookmark(job).clear()
     for table in (warehouse.changes, warehouse.revenue):
         if table.writes():
             table.create()

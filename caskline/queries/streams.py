@@ -7,21 +7,22 @@ from caskline.queries.workspace import new_warehouse
 from caskline.session import scratch_folder
 from caskline.sources.snapshot import Snapshot
 from caskline.streaming.monitors import FAILURE_BURSTS, LOAD_HEALTH, STORE_DELTAS, Monitor
-from caskline.streaming.revenue import live_revenue, start_live_revenue
+from caskline.streaming.revenue import LANDED_COLUMNS, live_revenue, start_live_revenue
 from caskline.streaming.runner import in_waves, replay
 
 
 def stream_annual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Annual revenue from the first delivery of each invoice line, kept current as rows land."""
     warehouse = new_warehouse(spark)
-    waves = in_waves(Snapshot(spark, data_dir).landing, "loaded_at")
+    waves = in_waves(Snapshot(spark, data_dir).landing.select(*LANDED_COLUMNS), "loaded_at")
     replay(waves, scratch_folder(spark, "inbox"), lambda stream: start_live_revenue(stream, warehouse))
     return live_revenue(warehouse).read().select(*REVENUE_GROUP, "line_count", "sales")
 
 
 def stream_store_deltas(spark: SparkSession, data_dir: str) -> DataFrame:
     """The net effect of the change feed on each store's yearly totals, with deletes taken back out."""
-    return _backfill(STORE_DELTAS, Snapshot(spark, data_dir).changes, "changed_at")
+    needed = ("changed_at", "change_action", "date", "store_name", "sale_dollars", "bottles_sold")
+    return _backfill(STORE_DELTAS, Snapshot(spark, data_dir).changes.select(*needed), "changed_at")
 
 
 def stream_load_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -20,11 +20,16 @@ class Bookmark:
         return json.loads(self._folder.read_text(names[-1])) if names else {}
 
     def save(self, **values: Any) -> None:
-        """Replace the saved values. Saving none clears the bookmark."""
+        """Replace the saved values."""
         names = self._names()
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         self._folder.write_text(f"{number:010d}.json", json.dumps(values))
 
+    def clear(self) -> None:
+        """Forget the saved values, if there are any."""
+        if self.load():
+            self.save()
+
     def superseded(self) -> list[str]:
         """The files of earlier values, which nothing reads any more."""
         return [f"{self._folder.uri}/{name}" for name in self._names()[:-1]]

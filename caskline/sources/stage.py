@@ -79,7 +79,7 @@ class Stage:
         """
         # One pattern rather than a filter on the names, whose thousands of literals would slow all planning.
         choices = ",".join(escape_glob(self._stored_name(name)).replace(",", r"\,") for name in sorted(file_names))
-        reader = self.spark.read.options(pathGlobFilter=f"{{{choices}}}", ignoreMissingFiles=True)
+        reader = self.spark.read.option("pathGlobFilter", f"{{{choices}}}")
         return reader.text(escape_glob(self.path), lineSep=self.csv_format.line_end).select(
             self._scanned_name(),
             F.col("_metadata.file_block_start").alias("split_start"),

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caskline.functions.clock import sale_year, sold_in
+from caskline.session import overridden
 from caskline.sources.folder import Folder, escape_glob
 
 APPEND = "append"
@@ -25,6 +26,8 @@ REPLACE_YEAR = "year"
 
 YEAR_PARTITION = "sale_year"
 ROWS_PER_FILE = 8_000_000
+# Sales take about five times more room in a shuffle than in Parquet, so this gives files of some 200 MB.
+_SHUFFLED_PER_FILE = "1g"
 
 
 def new_label(prefix: str) -> str:
@@ -119,7 +122,10 @@ class Table:
         return reader.parquet(*(escape_glob(write.path) for write in writes))
 
     def stream(self) -> DataFrame:
-        """A stream of the adopted rows and of every append. Replacements and deletes do not show in it."""
+        """A stream of the adopted rows and of every append. Replacements do not show in it.
+
+        Spark's file source ignores success markers, so it also sees a write that died during its commit.
+        """
         reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
         rows = reader.parquet(f"{escape_glob(self.path)}/*.{APPEND}.*")
         for write in self._adopted:
@@ -159,7 +165,8 @@ class Table:
             rows = rows.sortWithinPartitions(YEAR_PARTITION, "date")
         else:
             rows = rows.hint("rebalance")
-        return self._write(rows, REPLACE, None, [YEAR_PARTITION] if by_year else [], rows_per_file)
+        with overridden(self.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_PER_FILE}):
+            return self._write(rows, REPLACE, None, [YEAR_PARTITION] if by_year else [], rows_per_file)
 
     def _assemble(self, writes: list[Write]) -> DataFrame:
         """The rows of ``writes``, leaving out of each the years that a later one has replaced."""

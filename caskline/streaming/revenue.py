@@ -19,6 +19,7 @@ from caskline.sources.table import Table
 from caskline.sources.warehouse import Warehouse
 from caskline.streaming.runner import start_stream
 
+LANDED_COLUMNS = (KEY, "loaded_at", "store_name", "city", "date", "sale_dollars")
 _GROUP_TYPES = {"store_name": TEXT, "city": TEXT, "yearly": INT}
 _MEASURES = {"line_count": LONG, "amount_count": LONG, "cents": DOUBLE}
 LEDGER = columns(**{KEY: TEXT}, loaded_at=TIME, **_GROUP_TYPES, **_MEASURES)
@@ -39,8 +40,7 @@ def start_live_revenue(landing: DataFrame, warehouse: Warehouse, interval: str |
             entries = ledger.scan(ledger.append(ledger_entries(batch, earlier), label))
         totals.replace(totals_plus(totals.read(), entries), label)
 
-    needed = landing.select(KEY, "loaded_at", "store_name", "city", "date", "sale_dollars")
-    return start_stream(needed, warehouse, "live_revenue", post, interval)
+    return start_stream(landing.select(*LANDED_COLUMNS), warehouse, "live_revenue", post, interval)
 
 
 def ledger_entries(landed: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ import pytest
 from caskline.plans import edits, merging, publish
 from caskline.schema import KEY, MANUAL_ENTRIES
 from tests.faults import Crash, around_write, crash_after_write, crash_before_write
-from tests.support import NOW, frame, sale, target_of, values
+from tests.support import NOW, frame, sale, stored_files, target_of, values
 
 
 def insert(warehouse, *keys, as_of=NOW):
@@ -80,6 +80,13 @@ def test_an_interrupted_delete_logs_each_row_once_and_the_key_stays_gone(warehou
     assert values(warehouse.target.read(), KEY) == [None, None, "B"]
 
 
+def test_deleting_an_unknown_key_rewrites_nothing(warehouse):
+    insert(warehouse, "A", None)
+    before = stored_files(warehouse)
+    edits.delete_lines(warehouse, "a")
+    assert stored_files(warehouse) == before
+
+
 def test_entries_are_inserted_or_refused_whole(spark, warehouse):
     sound = ["A", " 2024-04-11 ", "", *[None] * 13, "6.5", *[None] * 7]
     literals = [sound, sound[:23], [*sound[:23], ""], []]

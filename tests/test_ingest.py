@@ -11,6 +11,7 @@ import pytest
 from caskline import CsvFormat, Loader, Stage, Warehouse
 from caskline.audit.loads import backlog
 from caskline.plans.ingest import recover_rejects
+from caskline.plans.pipeline import create_tables
 from caskline.schema import KEY, STAGED_FILES, STAGED_LINES
 from caskline.session import overridden
 from caskline.sources.restore import empty_stage, restore_files
@@ -102,6 +103,12 @@ def test_a_damaged_or_vanished_file_fails_alone(spark, warehouse, stage):
     assert warehouse.landing.read().count() == 3000
 
 
+def test_a_load_of_only_damaged_files_finishes(warehouse, stage):
+    Path(stage.path, "a.csv.gz").write_text("not compressed")
+    Loader(warehouse).load(stage)
+    assert outcomes(warehouse) == {"a.csv.gz": ("Load failed", 0, 0, None)}
+
+
 def test_a_name_loads_once_and_row_ids_never_repeat(warehouse, stage):
     for name in "abc":
         upload(stage, f"{name}.csv", csv_line("same"), csv_line("same"))
@@ -156,6 +163,14 @@ def test_a_repeated_stream_batch_adds_nothing_twice(warehouse, stage):
     assert values(warehouse.landing.read(), KEY) == values(warehouse.feed.pending(), KEY) == ["A", "B", "C"]
 
 
+def test_the_stream_loads_files_again_into_recreated_tables(warehouse, stage):
+    upload(stage, "a.csv", csv_line("A"))
+    for reset in (lambda: None, warehouse.history.compact, lambda: create_tables(warehouse)):
+        reset()
+        start_ingest(stage, warehouse).awaitTermination()
+        assert values(warehouse.landing.read(), KEY) == ["A"]
+
+
 def test_streaming_into_the_target_bypasses_landing(warehouse, stage):
     upload(stage, "a.csv", csv_line("A"), csv_line("A"))
     for _ in range(2):

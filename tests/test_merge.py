@@ -48,6 +48,11 @@ def test_keys_compare_exactly(spark):
     assert set(values(unseen, KEY)) == {"é", "É ", "É", None}
 
 
+def test_keys_that_are_not_valid_text_are_merged_too(spark):
+    source = spark.sql(f"SELECT string(col) AS {KEY} FROM explode(array(x'41', x'ff'))")
+    assert merge.unseen_rows(source, target_of(spark)).count() == 2
+
+
 def test_nothing_to_merge_counts_zero(spark):
     assert values(merge.unseen_count(landing_of(spark, sale("A")), target_of(spark, sale("A")))) == [(0,)]
 
