@@ -58,13 +58,17 @@ class Folder:
 
     def write_text(self, name: str, text: str) -> None:
         """Add a small text file, which appears whole or not at all."""
-        draft = self._path(self._root, f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
+        draft = f"_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(self._root, draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if not self._fs.rename(draft, self._path(self._root, name)):
+        self.rename(draft, name)
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a file that was just written under a working name its final one."""
+        if not self._fs.rename(self._path(self._root, draft), self._path(self._root, name)):
             raise OSError(f"could not write {self.uri}/{name}")
 
     def _class(self, name: str) -> JavaClass:

@@ -1,14 +1,12 @@
 """Turn archived uploads, kept as tables of files and lines, back into a stage of real files."""
 
-import itertools
 import os
-import re
-from collections.abc import Callable, Iterator
+import uuid
+from collections.abc import Iterator
 from dataclasses import replace
 from datetime import UTC
 
 import pyarrow as pa
-from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,32 +24,23 @@ def empty_stage(spark: SparkSession, path: str, csv_format: CsvFormat = CsvForma
 
 
 def restore_files(stage: Stage, files: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LINES) -> None:
-    """Write each of ``files`` into ``stage``: its ``lines`` in order, each ended by a line feed.
+    """Have executors write each of ``files`` into ``stage``: its ``lines`` in order, ended by line feeds.
 
-    Executors write blocks of lines. On a mounted file system every block goes straight to its byte
-    offset, so a large file is shared among tasks. Other stores allow one writer per file, which streams
-    the blocks in order. A retried task writes the same bytes again. Files are complete only when the
-    call returns, so no load should watch the stage meanwhile.
+    Files are complete only when the call returns, so no load should watch the stage meanwhile.
     """
     if not stage.escaped_names:
         raise ValueError("files can only be restored into a stage with escaped names")
-    uri = Folder(stage.spark, stage.path).uri
-    blocks, mounted = _placed_blocks(files, lines, block_lines), _is_mounted(uri)
-    if not mounted:
-        blocks = blocks.repartition("file_name").sortWithinPartitions("file_name", "offset")
-    blocks.mapInArrow(_block_writer(uri, mounted), "written long").write.format("noop").mode("append").save()
-
-
-def _is_mounted(uri: str) -> bool:
-    return uri.startswith("file:")
+    folder, lines = Folder(stage.spark, stage.path), lines.join(files, "file_name", "left_semi")
+    if folder.uri.startswith("file:"):
+        _write_at_offsets(folder.uri.removeprefix("file:"), _placed_blocks(files, lines, block_lines))
+    else:
+        _write_and_rename(folder, files, lines)
 
 
 def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> DataFrame:
     """The bytes and offset of each block of each file; one empty block for a file without lines."""
     line = F.concat("line_text", F.lit("\n")).alias("line")
-    blocks = lines.join(files, "file_name", "left_semi").groupBy(
-        "file_name", F.floor(F.col("line_no") / block_lines).alias("block")
-    )
+    blocks = lines.groupBy("file_name", F.floor(F.col("line_no") / block_lines).alias("block"))
     ordered = F.sort_array(F.collect_list(F.struct("line_no", line)))
     content = blocks.agg(F.array_join(ordered["line"], "").cast("binary").alias("content"))
     sizes = blocks.agg(F.sum(F.octet_length(line)).alias("size"))
@@ -65,32 +54,36 @@ def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> Data
     )
 
 
-def _block_writer(uri: str, mounted: bool) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """The task that stores blocks. It is a closure so that executors need not import this package."""
+def _write_at_offsets(mounted_folder: str, blocks: DataFrame) -> None:
+    """On a mounted file system each block goes straight to its offset, so many tasks share a large file.
+
+    A retried task writes the same bytes again. The task is a closure, so executors need not import it.
+    """
     escape = name_escaper()
 
-    def stored_name(block: dict) -> str:
-        return escape(block["file_name"])
-
-    def write_at_offsets(blocks: Iterator[dict]) -> None:
-        for block in blocks:
-            path = os.path.join(uri.removeprefix("file:"), stored_name(block))
-            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                file.seek(block["offset"])
-                file.write(block["content"])
-            uploaded = round(block["modified_at"].replace(tzinfo=UTC).timestamp() * 1e6) * 1000
-            os.utime(path, ns=(uploaded, uploaded))
-
-    def write_in_order(blocks: Iterator[dict]) -> None:
-        store, folder = arrow_fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
-        for name, parts in itertools.groupby(blocks, stored_name):
-            with store.open_output_stream(f"{folder}/{name}", compression=None) as file:
-                for block in parts:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                path = os.path.join(mounted_folder, escape(block["file_name"]))
+                with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+                    file.seek(block["offset"])
                     file.write(block["content"])
-
-    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        write = write_at_offsets if mounted else write_in_order
-        write(block for batch in batches for block in batch.to_pylist())
-        yield from ()
-
-    return task
+                uploaded = round(block["modified_at"].replace(tzinfo=UTC).timestamp() * 1e6) * 1000
+                os.utime(path, ns=(uploaded, uploaded))
+            yield batch.select(["file_name"])
+
+    blocks.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
+
+
+def _write_and_rename(folder: Folder, files: DataFrame, lines: DataFrame) -> None:
+    """HDFS and object stores allow one writer per file: Spark streams out its lines, and it is then named."""
+    drafts, draft, escape = f"_drafts-{uuid.uuid4().hex}", F.sha2("file_name", 256).alias("draft"), name_escaper()
+    ordered = lines.select(draft, "line_no", "line_text").repartition("draft").sortWithinPartitions("draft", "line_no")
+    writer = ordered.drop("line_no").write.partitionBy("draft").option("maxRecordsPerFile", 0)
+    writer.text(f"{folder.uri}/{drafts}", compression="none", lineSep="\n")
+    for file in files.select("file_name", draft).toLocalIterator():
+        if written := folder.glob(f"{drafts}/draft={file.draft}/part-*"):
+            (only_part,) = written
+            folder.rename(only_part, escape(file.file_name))
+        else:
+            folder.write_text(escape(file.file_name), "")

@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pytest
 
-from caskline import CsvFormat, Loader, Stage, Warehouse
+from caskline import CsvFormat, Loader, Warehouse
 from caskline.audit.loads import backlog
 from caskline.plans.ingest import recover_rejects
 from caskline.plans.pipeline import create_tables
@@ -199,14 +199,21 @@ def test_the_listing_and_backlog_include_empty_files(warehouse, stage):
     assert values(backlog(stage.listing(), warehouse.history.read())) == [(2, 0, 1, 1, 3, uploaded, None)]
 
 
-@pytest.mark.parametrize("seekable", [True, False])
-def test_restored_files_hold_exactly_their_lines(spark, tmp_path, monkeypatch, seekable):
-    monkeypatch.setattr("caskline.sources.restore._is_mounted", lambda uri: seekable)
+@pytest.fixture(params=["mounted", "remote"])
+def store(request, spark, tmp_path) -> str:
+    """A folder, also under a scheme that only Hadoop can reach, as on a cluster."""
+    if request.param == "mounted":
+        return str(tmp_path)
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./store", tmp_path.as_uri())
+    return "viewfs://remote/store"
+
+
+def test_restored_files_hold_exactly_their_lines(spark, tmp_path, store):
     texts = [f"é{'x' * (number % 7)}{number}" for number in range(200)]
     lines = [{"file_name": "big.csv", "line_no": at, "line_text": text} for at, text in enumerate(texts, 1)]
     files = frame(spark, STAGED_FILES, ({"file_name": name, "modified_at": NOW} for name in ("big.csv", "../up")))
-    stage: Stage = empty_stage(spark, str(tmp_path / "restored"))
+    stage = empty_stage(spark, f"{store}/restored")
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         restore_files(stage, files, frame(spark, STAGED_LINES, reversed(lines)), block_lines=9)
-    assert Path(stage.path, "big.csv").read_bytes() == "".join(f"{text}\n" for text in texts).encode()
+    assert (tmp_path / "restored" / "big.csv").read_bytes() == "".join(f"{text}\n" for text in texts).encode()
     assert values(stage.listing(), "file_name") == ["../up", "big.csv"]
