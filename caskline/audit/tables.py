@@ -63,7 +63,7 @@ def redelivered_lines(landing: DataFrame) -> DataFrame:
         money.rounded(extra_cents / 100).alias("extra_sales"),
     )
     repeated = materialize(lines.where("deliveries > 1"), "redelivered")
-    contents = KeySet(repeated.select("line_key")).matching(keyed).select("line_key", *VALUE_COLUMNS).distinct()
+    contents = KeySet(repeated.select("line_key")).narrow(keyed).select("line_key", *VALUE_COLUMNS).distinct()
     versions = contents.groupBy("line_key").agg(F.count("*").alias("versions"))
     return repeated.join(versions, "line_key").select(
         "line_key", "deliveries", "versions", "first_loaded", "last_loaded", "extra_sales"
@@ -85,7 +85,8 @@ def removed_rows(archive: DataFrame, landing: DataFrame) -> DataFrame:
     One aggregate over both tables replaces a join on 24 columns, so copies collapse before the shuffle.
     """
     archived = archive.select(*SALE_COLUMNS, F.lit(True).alias("archived"))
-    copies = archived.union(landing.select(*SALE_COLUMNS, F.lit(False))).groupBy(*SALE_COLUMNS)
+    candidates = KeySet(materialize(archive.select(KEY).distinct(), "archived-keys")).narrow(landing)
+    copies = archived.union(candidates.select(*SALE_COLUMNS, F.lit(False))).groupBy(*SALE_COLUMNS)
     sales = copies.agg(F.count("*").alias("archived_copies"), F.bool_and("archived").alias("gone"))
     return sales.where("gone").drop("gone")
 

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
@@ -11,8 +11,13 @@ from caskline.schema import DELETE, INSERT, SALE_COLUMNS
 
 def net_changes(changes: DataFrame) -> DataFrame:
     """The changes that remain once the insert and the delete of the same row id cancel."""
-    counted = changes.withColumn("changes_of_row", F.count("*").over(Window.partitionBy("row_id")))
-    return counted.where("changes_of_row = 1").drop("changes_of_row")
+    cancelled = changes.groupBy("row_id").count().where("count > 1")
+    return changes.join(cancelled, "row_id", "left_anti")
+
+
+def has_net_change(changes: DataFrame) -> bool:
+    """Whether :func:`net_changes` has a row, found from the row ids alone."""
+    return not changes.groupBy("row_id").count().where("count = 1").isEmpty()
 
 
 def inserted_after(changes: DataFrame, moment: datetime) -> DataFrame:

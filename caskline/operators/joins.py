@@ -41,18 +41,22 @@ def join_per_key(
 
 
 def join_hot_keys_apart(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", hot_key_rows: int = HOT_KEY_ROWS
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", null_matches: bool = False
 ) -> DataFrame:
-    """:func:`join_per_key` for two large sides, without shuffling the rows of the hottest keys.
+    """Join two large sides, one with at most one row per key, without shuffling the hottest keys' rows.
 
     Those rows stay where they were read and meet a broadcast of at most ``MAX_HOT_KEYS`` rows of
     ``per_key``. All other rows take the shuffle join. Without hot keys, Spark drops the first branch.
     """
-    counts = rows.groupBy(key).count().where(F.col("count") >= hot_key_rows)
+
+    def join(part: DataFrame, other: DataFrame) -> DataFrame:
+        return join_per_key(part, other, key, how) if null_matches else part.join(other, key, how)
+
+    counts = rows.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS)
     hot = F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key))
     per_hot_key = F.broadcast(join_per_key(per_key, hot, key, "left_semi"))
     hot_rows, other_rows = (join_per_key(rows, hot, key, kind) for kind in ("left_semi", "left_anti"))
-    return join_per_key(other_rows, per_key, key, how).union(join_per_key(hot_rows, per_hot_key, key, how))
+    return join(other_rows, per_key).union(join(hot_rows, per_hot_key))
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Column:
@@ -78,9 +82,9 @@ class KeySet:
         (self._key,) = keys.columns
         self._keys = keys
         key = F.col(self._key)
-        figures = keys.agg(fits_broadcast(keys, max_bytes), F.min(key), F.max(key), F.bool_or(key.isNull()))
-        self._small, least, greatest, has_null = figures.first()
-        self._in_range = key.between(least, greatest) | (key.isNull() & F.lit(has_null))
+        figures = keys.agg(fits_broadcast(keys, max_bytes), F.min(key), F.max(key), F.count(key) < F.count("*"))
+        self.is_small, least, greatest, self._has_null = figures.first()
+        self._in_range = key.between(least, greatest) | (key.isNull() & F.lit(self._has_null))
         if "\N{REPLACEMENT CHARACTER}" in f"{least}{greatest}":
             # A key that is not valid UTF-8 changes on its way into Python, and then bounds nothing.
             self._in_range = F.lit(True)
@@ -89,6 +93,10 @@ class KeySet:
         """The rows whose key is in the set. Invoice numbers rise, so the set's range skips old row groups."""
         return self._join(rows.where(self._in_range), "left_semi")
 
+    def narrow(self, rows: DataFrame) -> DataFrame:
+        """The matching rows, and any others that only a shuffle could drop: a filter ahead of an aggregate."""
+        return self.matching(rows) if self.is_small else rows.where(self._in_range)
+
     def occurs_in(self, rows: DataFrame) -> bool:
         """Whether any row has a key in the set."""
         return not self.matching(rows.select(self._key)).isEmpty()
@@ -98,6 +106,6 @@ class KeySet:
         return self._join(rows, "left_anti")
 
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
-        if self._small:
+        if self.is_small:
             return join_per_key(rows, F.broadcast(self._keys), self._key, how)
-        return join_hot_keys_apart(rows, self._keys, self._key, how)
+        return join_hot_keys_apart(rows, self._keys, self._key, how, self._has_null).select(*rows.columns)

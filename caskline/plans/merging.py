@@ -41,30 +41,24 @@ def merge_landing(warehouse: Warehouse, as_of: datetime | None = None, label: st
     return written
 
 
-def merge_unseen(
-    source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None
-) -> Write:
+def merge_unseen(source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None) -> Write:
     """Append the rows of ``source`` whose key the target lacks, stamped with ``as_of``, by default now.
 
     The unseen keys are found first, from the key columns alone. If they are few, no row is shuffled.
     """
-    return _append_unseen(source, target.read(), target, as_of, label)
+    with cached(merge.unseen_keys(source, target.read()).select(KEY)) as unseen:
+        return target.append(merge.stamped(KeySet(unseen).matching(source), as_of), label)
 
 
-def merge_recent(
-    source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None
-) -> Write:
-    """:func:`merge_unseen` for a source far smaller than the target, whose keys are then not shuffled."""
-    with cached(distinct_keys(source, KEY)) as offered:
-        known = KeySet(offered).matching(target.read().select(KEY))
-        return _append_unseen(source, known, target, as_of, label)
-
-
-def _append_unseen(
-    source: DataFrame, known: DataFrame, target: Table, as_of: datetime | None, label: str | None
-) -> Write:
-    with cached(merge.unseen_keys(source, known).select(KEY)) as keys:
-        return target.append(merge.stamped(KeySet(keys).matching(source), as_of), label)
+def merge_recent(source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None) -> Write:
+    """:func:`merge_unseen` for a source that is likely to be small. If it is, the target is only scanned."""
+    with cached(distinct_keys(source, KEY)) as keys:
+        offered = KeySet(keys)
+        if not offered.is_small:
+            return merge_unseen(source, target, as_of, label)
+        # The known keys are among the offered ones, so they fit a broadcast too.
+        known = F.broadcast(offered.matching(target.read().select(KEY)).distinct())
+        return target.append(merge.stamped(source.join(known, KEY, "left_anti"), as_of), label)
 
 
 def upsert(landing: DataFrame, target: Table, as_of: datetime | None = None, strict: bool = False) -> None:
@@ -85,8 +79,17 @@ def apply_changes(net_changes: DataFrame, landing: DataFrame, target: Table, as_
 
 
 def remove_repeats(target: Table) -> None:
-    """Keep one target row per key, and one per distinct sale without a key."""
-    target.replace(repair.deduplicated(target.read()))
+    """Keep one target row per key, and one per distinct sale without a key.
+
+    If few keys repeat, only their rows are shuffled.
+    """
+    rows = target.read()
+    with cached(rows.groupBy(KEY).count().where("count > 1").select(KEY)) as keys:
+        repeated = KeySet(keys)
+        if repeated.is_small:
+            target.replace(repeated.others(rows).union(repair.deduplicated(repeated.matching(rows))))
+        else:
+            target.replace(repair.deduplicated(rows))
 
 
 def backfill_year(landing: DataFrame, target: Table, year: int, as_of: datetime | None = None) -> None:

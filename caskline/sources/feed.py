@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame
 
-from caskline.operators.changes import net_changes
+from caskline.operators.changes import has_net_change, net_changes
 from caskline.schema import SALE_COLUMNS
 from caskline.sources.bookmark import Bookmark
 from caskline.sources.table import Table, Write
@@ -36,7 +36,7 @@ class ChangeFeed:
     def has_changes(self) -> bool:
         """Whether a net change is pending. An idle feed answers without running a Spark job."""
         writes = self._between(self.consumed(), self.position())
-        return bool(writes) and not net_changes(self._log.scan(*writes).select("row_id")).isEmpty()
+        return bool(writes) and has_net_change(self._log.scan(*writes))
 
     def consume(self, archive: Table, through: int | None = None) -> None:
         """Append the net changes up to a position, by default all, to ``archive`` and mark them consumed.

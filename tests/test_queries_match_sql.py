@@ -5,7 +5,8 @@ from importlib import import_module
 
 import pytest
 
-from caskline.queries import editing, editing_sql, insights, insights_sql
+from caskline.queries import cycles, editing, editing_sql, insights, insights_sql, loading, quality, streams
+from caskline.session import overridden
 from tests.awkward import awkward_tables, write_snapshot
 from tests.support import assert_matches_sql, data_folder
 
@@ -19,6 +20,21 @@ PARTLY_STATED = {
 }
 NOT_STATED = {"notification_outbox", "approx_distinct_counts", "approx_sale_quantiles", "store_segments"}
 
+# These choose their plan by the size of one side of a join, or by its hot keys.
+MEASURING = [
+    cycles.run_log,
+    editing.delete_by_key,
+    editing.merge_upsert,
+    editing.sync_target_from_changes,
+    editing.target_dedup,
+    loading.load_history,
+    quality.archive_removed_rows,
+    quality.delete_preview,
+    quality.missed_corrections,
+    quality.redelivered_lines,
+    streams.stream_annual_revenue,
+]
+
 
 def statements() -> dict:
     """Each ready-made run with the SQL constant of the same name, or None."""
@@ -51,6 +67,15 @@ def test_result_matches_sql(spark, snapshot, query):
     assert_matches_sql(query(spark, snapshot), STATED[query], snapshot)
 
 
+@pytest.mark.parametrize("query", MEASURING, ids=lambda query: query.__name__)
+def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, tmp_path, monkeypatch, query):
+    snapshot = write_snapshot(tmp_path, awkward_tables(seed=3))
+    monkeypatch.setattr("caskline.operators.joins.HOT_KEY_ROWS", 5)
+    monkeypatch.setattr("caskline.operators.joins.MAX_HOT_KEYS", 3)
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert_matches_sql(query(spark, snapshot), STATED[query], snapshot)
+
+
 @pytest.mark.parametrize("query", PARTLY_STATED, ids=lambda query: query.__name__)
 def test_exact_columns_match_sql(spark, snapshot, query):
     sql, open_column = PARTLY_STATED[query]

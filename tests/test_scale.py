@@ -70,11 +70,13 @@ def test_a_key_set_is_broadcast_only_within_its_bound(spark, skewed, max_bytes,
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_hot_keys_never_gather_in_one_task(spark, skewed, how):
-    per_key = skewed.where(f"id < 9000 AND {KEY} IS NOT NULL").groupBy(KEY).agg(F.min("id").alias("first_id"))
+@pytest.mark.parametrize("null_matches", [False, True])
+def test_hot_keys_never_gather_in_one_task(spark, skewed, how, null_matches):
+    per_key = skewed.where("id < 9000").groupBy(KEY).agg(F.min("id").alias("first_id"))
     with overridden(spark, NO_BROADCAST | {"spark.sql.adaptive.enabled": "false"}):
-        joined = joins.join_hot_keys_apart(skewed, per_key, KEY, how, hot_key_rows=100)
-        assert values(joined) == values(joins.join_per_key(skewed, per_key, KEY, how))
+        joined = joins.join_hot_keys_apart(skewed, per_key, KEY, how, null_matches)
+        plain = joins.join_per_key(skewed, per_key, KEY, how) if null_matches else skewed.join(per_key, KEY, how)
+        assert values(joined) == values(plain)
         assert max(joined.rdd.glom().map(len).collect()) < 3_000
 
 
