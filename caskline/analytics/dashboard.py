@@ -7,6 +7,7 @@ from caskline.functions import money
 from caskline.functions.clock import sale_year
 from caskline.operators.joins import join_per_key
 from caskline.operators.merge import unseen_rows
+from caskline.session import materialize
 
 # Each tile splits a year's sales by one column. The tile "year" does not split them.
 TILES = {
@@ -42,7 +43,8 @@ def tiles(target: DataFrame, landing: DataFrame) -> DataFrame:
         F.count_if(~merged).alias("pending_lines"),
         money.rounded_total_or_zero(F.when(~merged, F.col("sale_dollars"))).alias("pending_sales"),
     )
-    years = target.groupBy(sale_year()).agg(money.rounded_total("sale_dollars").alias("year_sales"))
+    figures = materialize(figures, "dashboard-figures")
+    years = figures.where("tile = 'year'").select("yearly", F.col("sales").alias("year_sales"))
     return join_per_key(figures, years, "yearly", "left").select(
         "tile",
         "yearly",

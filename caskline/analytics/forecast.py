@@ -3,7 +3,8 @@
 One store's months are noisy, but all stores together have a clear level and season. The forecast is
 therefore top-down: the market's level, times the month's seasonal factor, times the store's share of the
 market. All three are aggregates of one row per store and month, and all use medians or clipping, so one
-freak order or month does not carry into the next year.
+freak order or month does not carry into the next year. The market has one row per month of history, so it
+and the twelve seasonal factors are broadcast.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -11,7 +12,6 @@ from pyspark.sql import functions as F
 
 from caskline.functions import money
 from caskline.functions.clock import sold_in
-from caskline.operators.joins import join_per_key
 from caskline.session import materialize
 
 HISTORY_YEARS = 4
@@ -43,7 +43,7 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
     level = market.where(F.col("year") == year - 1).agg(F.median("market")).scalar()
     forecast = level * F.coalesce("season", F.lit(1.0)) * F.col("share")
     return (
-        join_per_key(stores, _seasons(market), "month", "left")
+        stores.join(F.broadcast(_seasons(market)), "month", "left")
         .join(observed, ["store_number", "month"], "left")
         .select(
             "store_number",
@@ -68,7 +68,7 @@ def _store_shares(history: DataFrame, market: DataFrame, year: int) -> DataFrame
     A store's best month counts only as much as its second best.
     """
     decay = 0.5 ** (1 / HALF_LIFE_MONTHS)
-    months = join_per_key(history, market, ["year", "month"], "left").withColumns(
+    months = history.join(F.broadcast(market), ["year", "month"], "left").withColumns(
         {"share": F.zeroifnull(F.col("sales") / F.col("market")), "age": (year - F.col("year")) * 12 - F.col("month")}
     )
     best_first = Window.partitionBy("store_number").orderBy(F.desc("share"))

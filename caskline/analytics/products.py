@@ -6,13 +6,15 @@ from pyspark.sql import functions as F
 from caskline.functions import keys, money
 from caskline.functions.clock import sale_year
 from caskline.operators.cooccurrence import shared_baskets
-from caskline.operators.joins import join_per_key
 from caskline.operators.picking import heaviest, most_frequent
 from caskline.session import materialize
 
 
 def category_monthly_share(sales: DataFrame) -> DataFrame:
-    """Revenue and liters per month and category, its share of the month, and its revenue a year earlier."""
+    """Revenue and liters per month and category, its share of the month, and its revenue a year earlier.
+
+    The windows run over the monthly totals: one row per category of a month, or per year of a category.
+    """
     monthly = (
         sales.where(F.col("date").isNotNull())
         .groupBy(F.trunc("date", "month").alias("sale_month"), "category_name")
@@ -21,13 +23,13 @@ def category_monthly_share(sales: DataFrame) -> DataFrame:
             money.rounded_total_or_zero("volume_sold_liters").alias("liters"),
         )
     )
-    months = monthly.groupBy("sale_month").agg(money.total("sales").alias("month_sales"))
+    month_sales = F.sum(money.cents("sales")).over(Window.partitionBy("sale_month")) / 100
     year_before = (
         Window.partitionBy("category_name", F.month("sale_month")).orderBy(F.year("sale_month")).rangeBetween(-1, -1)
     )
-    return join_per_key(monthly, months, "sale_month").select(
-        *monthly.columns,
-        F.try_divide("sales", "month_sales").alias("share"),
+    return monthly.select(
+        "*",
+        F.try_divide("sales", month_sales).alias("share"),
         F.max("sales").over(year_before).alias("sales_year_before"),
     )
 

@@ -158,7 +158,8 @@ def revenue_rollup(sales: DataFrame) -> DataFrame:
 def daily_trend(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     """Revenue per county for every day of a span, with its trailing 28-day and year-to-date totals.
 
-    Counties without a sale in the span are left out. Each window holds one row per calendar day.
+    Counties without a sale in the span are left out. Sales are summed per day first, so a county's
+    list and windows hold one row per calendar day.
     """
     lead_in = min(first_day - timedelta(days=27), first_day.replace(month=1, day=1))
     sold = (
@@ -166,9 +167,19 @@ def daily_trend(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
         .groupBy("county", F.col("date").alias("sale_day"))
         .agg(F.sum(money.cents("sale_dollars")).alias("cents"))
     )
-    counties = sold.where(F.col("sale_day") >= first_day).select("county").distinct()
-    calendar = counties.withColumn("sale_day", F.explode(F.sequence(F.lit(lead_in), F.lit(last_day))))
-    days = join_per_key(calendar, sold, ["county", "sale_day"], "left").fillna({"cents": 0.0})
+    counties = sold.groupBy("county").agg(
+        F.max("sale_day").alias("last_sale"), F.collect_list(F.struct("sale_day", "cents")).alias("sold")
+    )
+    calendar = F.transform(
+        F.sequence(F.lit(lead_in), F.lit(last_day)),
+        lambda day: F.struct(day.alias("sale_day"), F.lit(0.0).alias("cents")),
+    )
+    days = (
+        counties.where(F.col("last_sale") >= first_day)
+        .select("county", F.inline(F.concat("sold", calendar)))
+        .groupBy("county", "sale_day")
+        .agg(F.sum("cents").alias("cents"))
+    )
     trailing = Window.partitionBy("county").orderBy("sale_day").rowsBetween(-27, 0)
     this_year = Window.partitionBy("county", F.year("sale_day")).orderBy("sale_day")
     return days.select(

@@ -6,7 +6,6 @@ from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from caskline.operators.joins import join_per_key
 from caskline.operators.picking import heaviest
 from caskline.session import materialize
 
@@ -26,7 +25,8 @@ def store_segments(sales: DataFrame, segments: int = 5) -> DataFrame:
     centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
     squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
     distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    return join_per_key(assigned, centres, "segment").select(
+    # There is one centre per segment.
+    return assigned.join(F.broadcast(centres), "segment").select(
         "store_number", "bottles", "top_category", "segment", distance.alias("distance")
     )
 
@@ -38,6 +38,7 @@ def _profiles(sales: DataFrame) -> DataFrame:
         .groupBy("store_number", "category_name")
         .agg(F.sum("bottles_sold").alias("sold"))
     )
+    bought = materialize(bought, "store-categories")
     names = bought.select("category_name").distinct().take(MAX_CATEGORIES + 1)
     if len(names) > MAX_CATEGORIES:
         raise ValueError(f"cannot profile stores over more than {MAX_CATEGORIES} categories")

@@ -8,6 +8,7 @@ from caskline.functions.text import ascii_lower, split_plain
 from caskline.operators.joins import join_per_key
 from caskline.operators.parsing import data_lines, is_blank
 from caskline.schema import SALE
+from caskline.session import materialize
 
 HASH_FAN_IN = 8_192
 # The delimiters that senders use, the usual one first.
@@ -89,7 +90,7 @@ def content_digests(lines: DataFrame, fan_in: int = HASH_FAN_IN) -> DataFrame:
 
 def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     """The files whose lines after the header equal those of an earlier upload, with that original's name."""
-    contents = content_digests(lines).join(files, "file_name")
+    contents = materialize(content_digests(lines).join(files, "file_name"), "file-digests")
     earliest = F.min(F.struct("modified_at", "file_name"))["file_name"]
     originals = contents.groupBy("digest").agg(earliest.alias("original_file"))
     copies = join_per_key(contents, originals, "digest").where("file_name <> original_file")

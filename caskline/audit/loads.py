@@ -8,6 +8,7 @@ from caskline.functions.clock import sale_year
 from caskline.operators.asof import with_next_moment
 from caskline.operators.joins import distinct_keys
 from caskline.schema import LOAD_FAILED, LOAD_OUTCOMES, LOADED, PARTIALLY_LOADED
+from caskline.session import materialize
 
 
 def backlog(listing: DataFrame, history: DataFrame) -> DataFrame:
@@ -66,7 +67,7 @@ def count_mismatches(history: DataFrame, landing: DataFrame) -> DataFrame:
 
 def cycle_waits(landing: DataFrame, run_log: DataFrame) -> DataFrame:
     """Per day of loading, how many whole seconds rows waited for the next run, and how many still wait."""
-    loads = landing.groupBy("loaded_at").agg(F.count("*").alias("rows"))
+    loads = materialize(landing.groupBy("loaded_at").agg(F.count("*").alias("rows")), "load-times")
     rows, served = F.col("rows"), F.col("run_time").isNotNull()
     wait = (F.col("run_time") - F.col("loaded_at")).cast("long")
     return (
