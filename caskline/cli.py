@@ -1,7 +1,6 @@
 """The command line: one subcommand per job."""
 
 import argparse
-import inspect
 import logging
 from collections.abc import Callable, Sequence
 from datetime import datetime
@@ -14,7 +13,7 @@ from caskline.audit.loads import backlog
 from caskline.operators.parsing import CsvFormat
 from caskline.plans import cycle, edits, merging, pipeline, publish
 from caskline.plans.ingest import Loader, recover_rejects
-from caskline.queries import cycles, editing, insights, loading, quality, reporting, revenue, streams
+from caskline.queries.catalog import purpose, ready_made
 from caskline.session import build_session
 from caskline.sources.stage import Stage
 from caskline.sources.warehouse import Warehouse
@@ -31,7 +30,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("caskline").setLevel(logging.INFO)
     spark = build_session()
     if options.command == "query":
-        _deliver(_ready_made()[options.name](spark, options.snapshot), options)
+        _deliver(ready_made()[options.name](spark, options.snapshot), options)
     else:
         options.job(Warehouse(spark, options.warehouse), options)
 
@@ -167,15 +166,6 @@ def _deliver(result: DataFrame, options: Options) -> None:
         result.show(options.rows, truncate=False)
 
 
-def _ready_made() -> dict[str, Callable]:
-    return {
-        name: function
-        for module in (cycles, editing, insights, loading, quality, reporting, revenue, streams)
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__ and not name.startswith("_")
-    }
-
-
 def _parser() -> argparse.ArgumentParser:
     stored, formatted, timed, reported, shown = (argparse.ArgumentParser(add_help=False) for _ in range(5))
     stored.add_argument("warehouse", help="the folder that holds the tables")
@@ -211,7 +201,7 @@ def _parser() -> argparse.ArgumentParser:
     command("status", _status, staged)
     insert = command("insert", _insert, timed)
     insert.add_argument("entries", help="Parquet with entry_id, entered_at and literals")
-    insert.add_argument("--label", help="a name for this batch, which makes a retry insert nothing twice")
+    insert.add_argument("label", help="a new name for this batch; a retry under it inserts nothing twice")
     keys = command("delete", _delete, timed).add_mutually_exclusive_group(required=True)
     keys.add_argument("--key", help="one invoice line")
     keys.add_argument("--requests", help=f"Parquet with a column {schema.KEY}")
@@ -224,7 +214,13 @@ def _parser() -> argparse.ArgumentParser:
     command("compact", _compact)
     command("superseded", _superseded)
     command("sql", _sql, shown).add_argument("statement")
-    query = commands.add_parser("query", parents=[shown], help="Run a ready-made job or report on a snapshot.")
-    query.add_argument("name", choices=sorted(_ready_made()), metavar="name", help="one of: %(choices)s")
+    query = commands.add_parser(
+        "query",
+        parents=[shown],
+        help="Run a ready-made job or report on a snapshot.",
+        epilog="\n".join(f"{name:28}{purpose(function)}" for name, function in ready_made().items()),
+        formatter_class=argparse.RawDescriptionHelpFormatter,
+    )
+    query.add_argument("name", choices=ready_made(), metavar="name", help="one of those listed below")
     query.add_argument("snapshot", help="a folder of <table>.parquet")
     return parser

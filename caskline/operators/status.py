@@ -10,11 +10,10 @@ from caskline.functions import clock
 from caskline.functions.text import escape_html
 from caskline.schema import LOAD_OUTCOMES, LOADED
 
-# The wording that recipients' mail rules match on.
+# The fixed wording of the messages.
 STATUS_SUBJECT = "Email Alert:Status of Pipelines and transformations"
 COUNT_LABEL = "no. of rows inserted are"
 DASHBOARD_LABEL = "Analytics Dashboard"
-
 COUNT_SUBJECT = "Rows merged into the target"
 
 _FILE_COLUMNS = ("file_name", "last_load_time", "status")

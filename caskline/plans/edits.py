@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -87,7 +88,7 @@ def _unused_ids(warehouse: Warehouse) -> Column:
             unseen_ids.append(table.scan(*writes).selectExpr(f"{used} AS id"))
             seen[table.name] = writes[-1].number
     if unseen_ids:
-        ids = unseen_ids[0].union(unseen_ids[1]) if len(unseen_ids) > 1 else unseen_ids[0]
+        ids = reduce(DataFrame.union, unseen_ids)
         seen["greatest"] = max(seen["greatest"], ids.agg(F.max("id")).first()[0] or 0)
         bookmark.save(**seen)
     return F.monotonically_increasing_id() + (seen["greatest"] + 1)

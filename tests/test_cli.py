@@ -20,7 +20,7 @@ def test_a_day_at_the_command_line(spark, warehouse, stage, tmp_path, capsys):
     assert "1 files read" in run("load", stage.path, "--quote", '"', "--as-of", "2024-01-31")
     assert "2024-02-01 00:00:00" in run("cycle", "--as-of", "2024-02-01")
     assert "no changes" in run("cycle", "--if-changed")
-    assert "1 values for 24 columns" in run("insert", entries)
+    assert "1 values for 24 columns" in run("insert", entries, "monday")
     run("delete", "--key", "B")
     for repair in (["sync"], ["upsert"], ["dedup"], ["reload-year", "2021"], ["compact"], ["publish"]):
         run(*repair)

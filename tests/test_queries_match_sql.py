@@ -1,17 +1,16 @@
 """Every ready-made run against its statement in SQL, on the sample tables and on awkward ones."""
 
-import inspect
+from collections.abc import Callable
 from importlib import import_module
 
 import pytest
 
 from caskline.queries import cycles, editing, editing_sql, insights, insights_sql, loading, quality, streams
+from caskline.queries.catalog import ready_made
 from caskline.session import overridden
 from tests.awkward import awkward_tables, write_snapshot
 from tests.support import assert_matches_sql, data_folder
 
-MODULES = ["cycles", "editing", "insights", "loading", "quality", "reporting", "revenue", "streams"]
-
 # These have columns that no SQL can state. Tests of their own cover those columns.
 PARTLY_STATED = {
     editing.compact_target: (editing_sql.TARGET_YEARS, "file_count"),
@@ -36,18 +35,12 @@ MEASURING = [
 ]
 
 
-def statements() -> dict:
-    """Each ready-made run with the SQL constant of the same name, or None."""
-    found = {}
-    for name in MODULES:
-        module, sql = import_module(f"caskline.queries.{name}"), import_module(f"caskline.queries.{name}_sql")
-        for query_name, query in inspect.getmembers(module, inspect.isfunction):
-            if query.__module__ == module.__name__ and not query_name.startswith("_"):
-                found[query] = getattr(sql, query_name.upper(), None)
-    return found
+def statement(query: Callable) -> str | None:
+    """The SQL constant that has the run's name, in the module beside the run's."""
+    return getattr(import_module(f"{query.__module__}_sql"), query.__name__.upper(), None)
 
 
-STATED = {query: sql for query, sql in statements().items() if sql}
+STATED = {query: statement(query) for query in ready_made().values() if statement(query)}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward"])
@@ -58,7 +51,7 @@ def snapshot(request, tmp_path_factory) -> str:
 
 
 def test_no_run_goes_unchecked():
-    without_sql = {query.__name__ for query in statements() if query not in STATED | PARTLY_STATED}
+    without_sql = {name for name, query in ready_made().items() if query not in STATED | PARTLY_STATED}
     assert without_sql == NOT_STATED
 
 
