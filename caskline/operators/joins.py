@@ -97,10 +97,6 @@ class KeySet:
         """The matching rows, and any others that only a shuffle could drop: a filter ahead of an aggregate."""
         return self.matching(rows) if self.is_small else rows.where(self._in_range)
 
-    def occurs_in(self, rows: DataFrame) -> bool:
-        """Whether any row has a key in the set."""
-        return not self.matching(rows.select(self._key)).isEmpty()
-
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return self._join(rows, "left_anti")

@@ -12,9 +12,11 @@ from caskline.operators.joins import KeySet, distinct_keys
 from caskline.operators.parsing import good_rows, parse_entries
 from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
 from caskline.session import cached
-from caskline.sources.table import new_label
+from caskline.sources.table import Table, new_label
 from caskline.sources.warehouse import Warehouse
 
+_FEW_YEARS = 2
+
 
 @dataclass(frozen=True)
 class EntryOutcome:
@@ -54,8 +56,8 @@ def delete_lines(warehouse: Warehouse, keys: DataFrame | str, as_of: datetime |
     """Remove every row of one key, or of a DataFrame of keys, from landing and from the target.
 
     The deletes are logged first, while the rows can still be read, and only once. The target goes last:
-    a line that left the target but stayed in landing would come back with the next merge. A table that
-    holds none of the keys is not rewritten.
+    a line that left the target but stayed in landing would come back with the next merge. Deleting a few
+    lines rewrites only their sale years.
     """
     if not isinstance(keys, DataFrame):
         keys = warehouse.spark.range(1).select(F.lit(keys).cast("string").alias(KEY))
@@ -63,16 +65,28 @@ def delete_lines(warehouse: Warehouse, keys: DataFrame | str, as_of: datetime |
     logged = warehouse.changes.read().where(F.col("change_action") == DELETE).select("row_id")
     with cached(distinct_keys(keys, KEY)) as distinct:
         doomed = KeySet(distinct)
-        if doomed.occurs_in(landing):
+        if years := _sale_years(doomed.matching(landing)):
             change = {
                 "change_id": _unused_ids(warehouse),
                 "change_action": F.lit(DELETE),
                 "changed_at": clock.at(as_of),
             }
             warehouse.changes.append(doomed.matching(landing).join(logged, "row_id", "left_anti").withColumns(change))
-            warehouse.landing.replace(doomed.others(landing))
-        if doomed.occurs_in(target):
-            warehouse.target.replace(doomed.others(target))
+            _rewrite_without(warehouse.landing, doomed, years)
+        _rewrite_without(warehouse.target, doomed, _sale_years(doomed.matching(target)))
+
+
+def _sale_years(sales: DataFrame) -> set[int | None]:
+    return {row.yearly for row in sales.select(clock.sale_year()).distinct().collect()}
+
+
+def _rewrite_without(table: Table, keys: KeySet, years: set[int | None]) -> None:
+    """Rewrite the ``years`` that hold the keys, or the whole table if they are many or a row has no date."""
+    if None in years or len(years) > _FEW_YEARS:
+        table.replace(keys.others(table.read()))
+    else:
+        for year in years:
+            table.replace_year(year, keys.others(table.read_years(year, year)))
 
 
 def _unused_ids(warehouse: Warehouse) -> Column:

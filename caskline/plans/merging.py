@@ -27,16 +27,14 @@ def merge_landing(warehouse: Warehouse, as_of: datetime | None = None, label: st
     landing, target, bookmark = warehouse.landing, warehouse.target, warehouse.bookmark("merge")
     if label and (done := target.find(label)):
         return done
-    last = bookmark.load()
+    last, position = bookmark.load(), landing.position()
     landed = landing.appends_since(last.get("landing"))
     if landed is None or target.appends_since(last.get("target")) is None:
-        landed = landing.current()
-        written = merge_unseen(landing.scan(*landed), target, as_of, label)
+        written = merge_unseen(landing.read(position), target, as_of, label)
     else:
+        fresh = landing.scan(*(write for write in landed if write.number <= position))
         keyless = target.scan(target.find(last["label"])).where(F.col(KEY).isNull())
-        offered = keyless.select(*SALE_COLUMNS).union(landing.scan(*landed).select(*SALE_COLUMNS))
-        written = merge_recent(offered, target, as_of, label)
-    position = landed[-1].number if landed else last.get("landing")
+        written = merge_recent(fresh.select(*SALE_COLUMNS).union(keyless.select(*SALE_COLUMNS)), target, as_of, label)
     bookmark.save(landing=position, target=written.number, label=written.label)
     return written
 

@@ -64,9 +64,9 @@ class Table:
         """All finished writes, oldest first."""
         return self._adopted + self._finished("[0-9]*")
 
-    def current(self) -> list[Write]:
-        """The writes that make up the table now: the last full replacement and all after it."""
-        writes = self.writes()
+    def current(self, through: int | None = None) -> list[Write]:
+        """The writes that make up the table now, or at a position: the last replacement and all after it."""
+        writes = [write for write in self.writes() if through is None or write.number <= through]
         start = max((index for index, write in enumerate(writes) if write.mode == REPLACE), default=0)
         return writes[start:]
 
@@ -97,9 +97,9 @@ class Table:
         later = [write for write in self.writes() if write.number > position]
         return later if all(write.mode == APPEND for write in later) else None
 
-    def read(self) -> DataFrame:
-        """The table as it is now. Later writes do not change the returned rows."""
-        return self._assemble(self.current())
+    def read(self, through: int | None = None) -> DataFrame:
+        """The table as it is now, or as it was at a position. Later writes do not change the returned rows."""
+        return self._assemble(self.current(through))
 
     def read_years(self, first_year: int, last_year: int) -> DataFrame:
         """The sales dated in a span of years. After :meth:`compact`, other years are not even listed."""

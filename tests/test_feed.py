@@ -1,4 +1,4 @@
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
@@ -87,6 +87,15 @@ def test_deleting_an_unknown_key_rewrites_nothing(warehouse):
     assert stored_files(warehouse) == before
 
 
+def test_deleting_a_line_rewrites_only_its_year_unless_it_has_no_date(spark, warehouse):
+    sales = [sale("A"), sale("B"), sale("C", date=date(2019, 1, 1)), sale("D", date=None)]
+    edits.insert_rows(warehouse, target_of(spark, *sales))
+    edits.delete_lines(warehouse, "A")
+    assert values(warehouse.landing.scan(warehouse.landing.current()[-1]), KEY) == ["B"]
+    edits.delete_lines(warehouse, "D")
+    assert values(warehouse.landing.read(), KEY) == ["B", "C"]
+
+
 def test_entries_are_inserted_or_refused_whole(spark, warehouse):
     sound = ["A", " 2024-04-11 ", "", *[None] * 13, "6.5", *[None] * 7]
     literals = [sound, sound[:23], [*sound[:23], ""], []]

@@ -130,6 +130,7 @@ def test_shortcuts_equal_the_full_work_after_any_kind_of_change(spark, warehouse
         lambda: (target.append(target_of(spark, sale("D"), sale(None))), land("C", "D")),
         lambda: target.replace_year(2021, target.read().limit(0)),
         lambda: (land("E"), warehouse.landing.compact(), warehouse.revenue.create()),
+        lambda: (land("F"), warehouse.landing.replace_year(2021, landing_of(spark, sale("G")))),
     ]
     for change in changes:
         change()

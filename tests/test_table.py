@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from caskline import Warehouse
 from caskline.schema import DATE, KEY, LONG, TEXT, columns
-from caskline.session import overridden, scratch_folder
+from caskline.session import materialize, overridden, scratch_folder
 from caskline.sources.bookmark import Bookmark
 from caskline.sources.table import Table
 from tests.awkward import write_snapshot
@@ -60,7 +60,7 @@ def test_a_table_can_be_replaced_from_itself_while_readers_keep_their_rows(spark
     before = table.read()
     table.replace(before.where("name = 'a'"))
     assert values(table.read(), "name") == ["a"]
-    assert values(before, "name") == ["a", "b"]
+    assert values(before, "name") == values(table.read(through=1), "name") == ["a", "b"]
 
 
 @pytest.mark.parametrize("write", [Table.append, Table.replace])
@@ -138,6 +138,13 @@ def test_a_bookmark_gives_its_newest_values(spark, tmp_path):
     assert len(bookmark.superseded()) == 1
 
 
+def test_materialized_rows_lie_in_the_checkpoint_folder_whatever_its_name(spark, tmp_path):
+    settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
+    with overridden(spark, settings), overridden(spark, {"spark.checkpoint.dir": str(tmp_path / "shared[1]")}):
+        assert values(materialize(spark.range(3), "numbers"), "id") == [0, 1, 2]
+    assert list((tmp_path / "shared[1]").glob("numbers-*/_SUCCESS"))
+
+
 def test_scratch_folders_lie_under_the_shared_checkpoint_folder(spark):
     settings = {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}
     with overridden(spark, settings), overridden(spark, {"spark.checkpoint.dir": "hdfs://cluster/shared/"}):
