@@ -49,9 +49,10 @@ class ChangeFeed:
         consumed = marks.get("consumed", _START)
         for end in (marks.get("claimed", _START), through):
             if end > consumed:
-                self._bookmark.save(consumed=consumed, claimed=end)
+                label = _ARCHIVE_LABEL.format(end)
+                self._bookmark.save(consumed=consumed, claimed=end, label=label)
                 rows = net_changes(self._log.scan(*self._between(consumed, end)))
-                archive.append_by_position(rows.select(*SALE_COLUMNS), _ARCHIVE_LABEL.format(end))
+                archive.append_by_position(rows.select(*SALE_COLUMNS), label)
                 self._bookmark.save(consumed=end)
                 consumed = end
 

@@ -53,11 +53,16 @@ class Warehouse:
         self.feed.pending().createOrReplaceTempView("pending_changes")
 
     def superseded(self) -> list[str]:
-        """All paths that no table or job reads any more. Removing them is left to a retention job."""
+        """All paths that no table or job reads any more. Removing them is left to a retention job.
+
+        A write whose label is still in a bookmark is kept: an interrupted job would otherwise repeat it.
+        """
         root = Folder(self.spark, self.root)
         tables = [self.table(name, StructType()) for name in root.glob("[a-z]*")]
         bookmarks = [Bookmark(self.spark, f"{self.root}/{name}") for name in root.glob("_bookmarks/*")]
-        return [path for stored in tables + bookmarks for path in stored.superseded()]
+        remembered = {bookmark.load().get("label") for bookmark in bookmarks}
+        paths = [path for stored in tables + bookmarks for path in stored.superseded()]
+        return [path for path in paths if path.rsplit(".", 1)[-1] not in remembered]
 
     @cached_property
     def landing(self) -> Table:

@@ -2,6 +2,7 @@
 
 import math
 import os
+import shutil
 from collections.abc import Iterable
 from datetime import date, datetime
 from pathlib import Path
@@ -102,3 +103,13 @@ def upload(stage: Stage, name: str, *lines: str, header: str | None = HEADER) ->
 def stored_files(warehouse: Warehouse) -> set[Path]:
     """Every file of every table, leaving out bookmarks and stream checkpoints."""
     return set(Path(warehouse.root).glob("[!_]*/**/*"))
+
+
+def remove_superseded(warehouse: Warehouse) -> None:
+    """Do what a retention job does."""
+    for listed in warehouse.superseded():
+        path = Path(listed.removeprefix("file:"))
+        if path.is_dir():
+            shutil.rmtree(path)
+        else:
+            path.unlink()

@@ -1,4 +1,3 @@
-import shutil
 import time
 from collections.abc import Callable
 from datetime import timedelta
@@ -12,7 +11,18 @@ from caskline.streaming.cycles import CycleReplay, start_cycles, start_merges
 from caskline.streaming.ingest import start_ingest
 from caskline.streaming.runner import replay, split_at
 from tests.faults import Crash, crash_after_write, crash_before_write
-from tests.support import NOW, csv_line, frame, landing_of, sale, stored_files, target_of, upload, values
+from tests.support import (
+    NOW,
+    csv_line,
+    frame,
+    landing_of,
+    remove_superseded,
+    sale,
+    stored_files,
+    target_of,
+    upload,
+    values,
+)
 
 CYCLE_TABLES = ["liquor_target", "sales_final", "liquor_archive", "outbox", "cycle_runs"]
 
@@ -106,8 +116,7 @@ def test_the_pipeline_carries_on_after_compaction_and_retention(spark, warehouse
         upload(stage, f"{name}.csv", csv_line(name))
         incremental_run(stage, warehouse, NOW)
     pipeline.compact_tables(warehouse)
-    for path in warehouse.superseded():
-        shutil.rmtree(path.removeprefix("file:"), ignore_errors=True)
+    remove_superseded(warehouse)
     upload(stage, "c.csv", csv_line("c"))
     incremental_run(stage, Warehouse(spark, warehouse.root), NOW)
     assert values(warehouse.run_log.read(), "run_id", "rows_inserted") == [(1, 1), (2, 1), (3, 1)]
@@ -115,6 +124,18 @@ def test_the_pipeline_carries_on_after_compaction_and_retention(spark, warehouse
     assert len(set(values(warehouse.landing.read(), "row_id"))) == 3
 
 
+@pytest.mark.parametrize("table", ["liquor_landing", "liquor_archive"])
+def test_retention_spares_the_writes_that_an_interrupted_job_looks_for(warehouse, stage, table):
+    upload(stage, "a.csv", csv_line("A"), csv_line(""))
+    with crash_after_write(table), pytest.raises(Crash):
+        incremental_run(stage, warehouse, NOW)
+    pipeline.compact_tables(warehouse)
+    remove_superseded(warehouse)
+    incremental_run(stage, warehouse, NOW)
+    assert values(warehouse.run_log.read()) == [(1, NOW, 2, 2, 2)]
+    assert values(warehouse.archive.read(), KEY) == [None, "A"]
+
+
 def test_the_live_streams_carry_a_file_through_to_revenue(warehouse, stage):
     upload(stage, "a.csv", csv_line("A", sale_dollars="4"))
     running = [start_ingest(stage, warehouse, interval="200 milliseconds"), start_cycles(warehouse, "200 milliseconds")]
