@@ -7,7 +7,7 @@ freak order or month does not carry into the next year. The market has one row p
 and the twelve seasonal factors are broadcast.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.functions import money
@@ -16,9 +16,9 @@ from caskline.session import materialize
 
 HISTORY_YEARS = 4
 HALF_LIFE_MONTHS = 18
-# Imagined evidence that steadies short histories: years without a season, and months without a sale.
-_FLAT_YEARS = 2
-_EMPTY_MONTHS = 1
+# A season seen in this many years, or a share seen in this many months, is believed by half.
+_SEASON_DOUBT = 2
+_SHARE_DOUBT = 4
 
 
 def forecast_year(sales: DataFrame, year: int) -> DataFrame:
@@ -55,17 +55,21 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _credibility(doubt: int) -> Column:
+    """Aggregate: a weight that grows from 0 towards 1 with the number of observations."""
+    return F.count("*") / (F.count("*") + doubt)
+
+
 def _seasons(market: DataFrame) -> DataFrame:
     """How each calendar month compares with its year's typical month, drawn towards 1 if years are few."""
     ratios = market.withColumn("ratio", F.col("market") / F.median("market").over(Window.partitionBy("year")))
-    trust = F.count("*") / (F.count("*") + _FLAT_YEARS)
-    return ratios.groupBy("month").agg((1 + (F.median("ratio") - 1) * trust).alias("season"))
+    return ratios.groupBy("month").agg((1 + (F.median("ratio") - 1) * _credibility(_SEASON_DOUBT)).alias("season"))
 
 
 def _store_shares(history: DataFrame, market: DataFrame, year: int) -> DataFrame:
     """Each active store's mean share of the market since its first sale, recent months weighing most.
 
-    A store's best month counts only as much as its second best.
+    A store's best month counts only as much as its second best, and few months count for less.
     """
     decay = 0.5 ** (1 / HALF_LIFE_MONTHS)
     months = history.join(F.broadcast(market), ["year", "month"], "left").withColumns(
@@ -73,8 +77,8 @@ def _store_shares(history: DataFrame, market: DataFrame, year: int) -> DataFrame
     )
     best_first = Window.partitionBy("store_number").orderBy(F.desc("share"))
     second_best = F.nth_value("share", 2).over(best_first.rowsBetween(Window.unboundedPreceding, 1))
-    months = months.withColumn("share", F.least("share", second_best))
+    months = months.withColumn("share", F.least("share", F.zeroifnull(second_best)))
     weight_since_first_sale = (1 - F.pow(decay, F.max("age") + 1)) / (1 - decay)
-    share = F.sum(F.col("share") * F.pow(decay, "age")) / (weight_since_first_sale + _EMPTY_MONTHS)
+    share = F.sum(F.col("share") * F.pow(decay, "age")) / weight_since_first_sale * _credibility(_SHARE_DOUBT)
     stores = months.groupBy("store_number").agg(share.alias("share"), F.max("year").alias("last_year"))
     return stores.where(F.col("last_year") == year - 1).drop("last_year")

@@ -78,8 +78,9 @@ def test_the_forecast_beats_last_year_and_zero_on_a_held_out_year(spark, scale,
     assert_beats_naive_forecasts(insights.store_revenue_forecast(spark, data_folder(scale), year))
 
 
-def test_a_freak_order_does_not_carry_into_the_forecast(spark):
-    freak = target_of(spark, sale(store_number="1000", date=date(2022, 12, 1), sale_dollars=1e9))
+@pytest.mark.parametrize("store", ["1000", "never seen before"])
+def test_a_freak_order_does_not_carry_into_the_forecast(spark, store):
+    freak = target_of(spark, sale(store_number=store, date=date(2022, 12, 1), sale_dollars=1e9))
     assert_beats_naive_forecasts(forecast_year(Snapshot(spark, data_folder("sf0.01")).target.union(freak), 2023))
 
 
