@@ -119,6 +119,11 @@ def _rollback(warehouse: Warehouse, options: Options) -> None:
     print(publish.restore_landing(warehouse, options.moment).current()[0].path)
 
 
+def _undo(warehouse: Warehouse, options: Options) -> None:
+    """Take landing itself back to an earlier moment. A sync then carries that into the target."""
+    edits.undo_since(warehouse, options.moment, options.label, options.as_of)
+
+
 def _publish(warehouse: Warehouse, options: Options) -> None:
     """Rebuild annual revenue and the dashboard tiles, for example after a repair."""
     publish.rebuild_revenue(warehouse)
@@ -210,6 +215,9 @@ def _parser() -> argparse.ArgumentParser:
     command("dedup", _dedup)
     command("reload-year", _reload_year, timed).add_argument("year", type=int)
     command("rollback", _rollback).add_argument("moment", type=datetime.fromisoformat)
+    undo = command("undo", _undo, timed)
+    undo.add_argument("moment", type=datetime.fromisoformat)
+    undo.add_argument("label", help="a new name for this undo; a retry under it undoes nothing twice")
     command("publish", _publish)
     command("compact", _compact)
     command("superseded", _superseded)

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
+from caskline.operators.changes import inserted_after, landing_at
 from caskline.operators.joins import KeySet, distinct_keys
 from caskline.operators.parsing import good_rows, parse_entries
 from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
@@ -76,6 +77,28 @@ def delete_lines(warehouse: Warehouse, keys: DataFrame | str, as_of: datetime |
         _rewrite_without(warehouse.target, doomed, _sale_years(doomed.matching(target)))
 
 
+def undo_since(warehouse: Warehouse, moment: datetime, label: str, as_of: datetime | None = None) -> None:
+    """Give landing the sales that it held at ``moment``. A retry under the same ``label`` undoes nothing twice.
+
+    The undo is logged as new deletes and inserts, so that the archive and a sync of the target follow it.
+    Rows that come back get new row ids.
+    """
+    landing, changes = warehouse.landing.read(), warehouse.changes.read()
+    removed = landing.join(inserted_after(changes, moment), "row_id", "left_semi")
+    restored = landing_at(landing.limit(0), changes, moment)
+    is_insert = F.col("change_action") == INSERT
+    undo = (
+        removed.withColumn("change_action", F.lit(DELETE))
+        .unionByName(restored.withColumn("change_action", F.lit(INSERT)))
+        .withColumns({"change_id": _unused_ids(warehouse), "changed_at": clock.at(as_of)})
+        .withColumn("row_id", F.when(is_insert, F.col("change_id")).otherwise(F.col("row_id")))
+    )
+    logged = warehouse.changes.scan(warehouse.changes.append(undo, label))
+    kept = landing.join(logged, "row_id", "left_anti")
+    returned = logged.where(is_insert).withColumnRenamed("changed_at", "loaded_at")
+    warehouse.landing.replace(kept.unionByName(returned, allowMissingColumns=True), label)
+
+
 def _sale_years(sales: DataFrame) -> set[int | None]:
     return {row.yearly for row in sales.select(clock.sale_year()).distinct().collect()}
 

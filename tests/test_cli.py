@@ -29,6 +29,8 @@ def test_a_day_at_the_command_line(spark, warehouse, stage, tmp_path, capsys):
     assert "SMITH, SON|5.0" in run("sql", "SELECT * FROM year_results(2021)")
     assert "liquor_target/0000000001" in run("superseded")
     assert values(spark.read.parquet(run("rollback", "2024-02-01").strip()), KEY) == ["A", "A", "B"]
+    run("undo", "2024-02-01", "bring-back")
+    assert values(warehouse.landing.read(), KEY) == ["A", "A", "B"]
 
 
 def test_a_ready_made_query_can_be_written_out(spark, tmp_path):

@@ -119,3 +119,21 @@ def test_landing_can_be_restored_across_consumed_changes(warehouse):
     edits.delete_lines(warehouse, "A", NOW + timedelta(minutes=2))
     assert values(publish.restore_landing(warehouse, NOW).read(), KEY) == ["A", "B"]
     assert values(warehouse.landing.read(), KEY) == ["B", "C"]
+
+
+@pytest.mark.parametrize("table", ["landing_changes", "liquor_landing"])
+def test_an_undo_is_logged_once_and_reaches_the_target_through_a_sync(warehouse, table):
+    later = NOW + timedelta(minutes=1)
+    insert(warehouse, "deleted", "kept", as_of=NOW)
+    insert(warehouse, "added", "short-lived", as_of=later)
+    edits.delete_lines(warehouse, target_of(warehouse.spark, sale("deleted"), sale("short-lived")), later)
+    merging.merge_landing(warehouse)
+    warehouse.feed.consume(warehouse.archive)
+
+    with crash_after_write(table), pytest.raises(Crash):
+        edits.undo_since(warehouse, NOW, "bad-load")
+    edits.undo_since(warehouse, NOW, "bad-load")
+    assert pending(warehouse) == [("DELETE", "added"), ("INSERT", "deleted")]
+    assert warehouse.changes.read().groupBy("row_id", "change_action").count().where("count > 1").isEmpty()
+    merging.apply_changes(warehouse.feed.pending(), warehouse.landing.read(), warehouse.target)
+    assert values(warehouse.landing.read(), KEY) == values(warehouse.target.read(), KEY) == ["deleted", "kept"]
