@@ -15,14 +15,14 @@ def january(day: int) -> date:
 
 
 def test_the_original_is_the_earliest_upload_then_the_smallest_name(spark):
-    uploads = {"a": NOW, "z": EARLIER, "Z": EARLIER}
+    uploads = {"A": NOW, "z": EARLIER, "Z": EARLIER}
     staged = frame(spark, STAGED_FILES, ({"file_name": name, "modified_at": at} for name, at in uploads.items()))
     lines = frame(
         spark,
         STAGED_LINES,
         ({"file_name": name, "line_no": number, "line_text": "same"} for name in uploads for number in (1, 2)),
     )
-    assert values(files.duplicate_files(staged, lines)) == [("a", "Z", 1), ("z", "Z", 1)]
+    assert values(files.duplicate_files(staged, lines)) == [("A", "Z", 1), ("z", "Z", 1)]
 
 
 def test_at_equal_times_the_better_load_is_the_latest(spark):
