@@ -14,12 +14,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskline.operators.joins import join_per_key
+from caskline.operators.joins import fits_broadcast, join_hot_keys_apart, join_per_key
 from caskline.session import materialize
 
 ITEMS_PER_BLOCK = 2_048
 BASKETS_PER_SLICE = 1_000_000
 _MIN_BLOCKS = 4
+_MAX_BROADCAST_TILES = 1_000_000
 _PAIRS_PER_STEP = 1_000_000
 _TILE = ["block_a", "block_b"]
 
@@ -39,9 +40,10 @@ def shared_baskets(
     blocks = max(_MIN_BLOCKS, math.ceil(counts.count() / items_per_block))
     items = counts.withColumn("block", F.pmod(F.xxhash64("item"), F.lit(blocks)))
     items = items.withColumn("slot", F.row_number().over(Window.partitionBy("block").orderBy("item")) - 1)
-    width = (items.agg(F.max("slot")).first()[0] or 0) + 1
+    width, few_items = items.agg(F.zeroifnull(F.max("slot")) + 1, fits_broadcast(items)).first()
+    placed = contents.join(F.broadcast(items), "item") if few_items else join_hot_keys_apart(contents, items, "item")
 
-    cells = _tile_slices(contents, items, baskets_per_slice).groupBy(*_TILE, "slices", "slice")
+    cells = _tile_slices(placed, blocks, baskets_per_slice).groupBy(*_TILE, "slices", "slice")
     pairs = (
         cells.applyInArrow(_tile_counter(width, min_shared), "block_a long, block_b long, cell long, shared long")
         .groupBy(*_TILE, "cell")
@@ -63,15 +65,17 @@ def shared_baskets(
     )
 
 
-def _tile_slices(contents: DataFrame, items: DataFrame, baskets_per_slice: int) -> DataFrame:
+def _tile_slices(placed: DataFrame, blocks: int, baskets_per_slice: int) -> DataFrame:
     """One row per basket and tile that it touches: its slots along both edges, and the tile's slice."""
-    pieces = join_per_key(contents, items, "item").groupBy("basket", "block").agg(F.collect_list("slot"))
+    pieces = placed.groupBy("basket", "block").agg(F.collect_list("slot"))
     touched = (
         pieces.toDF("basket", "block_a", "slots_a")
         .join(pieces.toDF("basket", "block_b", "slots_b"), "basket")
-        .where("block_a <= block_b")
+        .where("block_a < block_b OR (block_a = block_b AND size(slots_a) > 1)")
     )
     slices = touched.groupBy(*_TILE).agg(F.ceil(F.count("*") / baskets_per_slice).alias("slices"))
+    if blocks * blocks <= _MAX_BROADCAST_TILES:
+        slices = F.broadcast(slices)
     sliced = join_per_key(touched, slices, _TILE).withColumn("slice", F.pmod(F.xxhash64("basket"), "slices"))
     return sliced.drop("basket")
 

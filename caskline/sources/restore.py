@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from caskline.operators.joins import KeySet
 from caskline.operators.parsing import CsvFormat
 from caskline.sources.folder import Folder
 from caskline.sources.stage import Stage, name_escaper
@@ -30,7 +31,7 @@ def restore_files(stage: Stage, files: DataFrame, lines: DataFrame, block_lines:
     """
     if not stage.escaped_names:
         raise ValueError("files can only be restored into a stage with escaped names")
-    folder, lines = Folder(stage.spark, stage.path), lines.join(files, "file_name", "left_semi")
+    folder, lines = Folder(stage.spark, stage.path), KeySet(files.select("file_name")).matching(lines)
     if folder.uri.startswith("file:"):
         _write_at_offsets(folder.uri.removeprefix("file:"), _placed_blocks(files, lines, block_lines))
     else:

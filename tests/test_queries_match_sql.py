@@ -26,6 +26,7 @@ MEASURING = [
     editing.merge_upsert,
     editing.sync_target_from_changes,
     editing.target_dedup,
+    insights.items_bought_together,
     loading.load_history,
     quality.archive_removed_rows,
     quality.delete_preview,
