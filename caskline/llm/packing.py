@@ -22,7 +22,7 @@ from tokenizers import Tokenizer
 
 from caskline.llm.batches import Columns, binaries, buffers, map_texts, offsets_of, places_in
 from caskline.llm.chunks import ID_TYPE, ChunkEncoder
-from caskline.llm.spread import shuffle_width, with_rank
+from caskline.operators.numbering import with_serial
 from caskline.session import materialize
 
 CAPACITY = 1024
@@ -113,8 +113,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     seats = stored.sparkSession.createDataFrame(pa.table(list(seats.T), _SEAT))
 
     rows = stored.select("length", F.xxhash64(F.to_json(F.struct("*"))).alias("lot"), F.struct("*").alias("piece"))
-    part = F.shiftright("lot", 64 - shuffle_width(stored).bit_length())
-    ranked = with_rank(rows, "rank", part, ["lot"], within=["length"])
+    ranked = with_serial(rows, "rank", "lot", within=["length"])
     seated = ranked.join(F.broadcast(seats), F.expr("length = seat_length AND rank >= first_rank AND rank < end_rank"))
     return seated.selectExpr(
         "piece.*",

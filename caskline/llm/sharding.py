@@ -15,7 +15,8 @@ from xxhash import xxh64_intdigest
 
 from caskline.llm.batches import ship_package
 from caskline.llm.scramble import scramble
-from caskline.llm.spread import id_range, with_rank
+from caskline.llm.spread import id_range
+from caskline.operators.numbering import with_rank
 
 _STEPS = 8
 

@@ -1,29 +1,17 @@
-"""Ranks, lookups and samples that keep any one key or group out of a single task."""
+"""Ranges, lookups and samples that keep any one key or group out of a single task."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.operators.joins import KeySet, join_per_key
+from caskline.operators.numbering import shuffle_width, unused_name
 from caskline.session import materialize
 
 _RANGES_PER_PARTITION = 8
 
 
-def shuffle_width(rows: DataFrame) -> int:
-    """The number of partitions that the session shuffles into."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def unused_name(rows: DataFrame, name: str) -> str:
-    """A name for a working column that clashes with none of ``rows``."""
-    taken = {column.lower() for column in rows.columns}
-    while name in taken:
-        name += "_"
-    return name
-
-
 def id_range(docs: DataFrame) -> Column:
     """Which of many near-equal ranges a ``doc_id`` lies in. Ranges rise with the id; null is in the first."""
     ranges = _RANGES_PER_PARTITION * shuffle_width(docs)
@@ -38,24 +26,6 @@ def id_range(docs: DataFrame) -> Column:
     return F.aggregate(strides, F.lit(0), bisect)
 
 
-def with_rank(
-    rows: DataFrame, name: str, part: Column, order: Sequence[Column | str], within: Sequence[str] = ()
-) -> DataFrame:
-    """Number the rows of each ``within`` group from 0, by ``part`` and then by ``order``.
-
-    Each part is numbered on its own and shifted by the sizes of the parts before it, so a task sorts one
-    part and never a whole group. ``part`` and ``within`` must not be null.
-    """
-    part_name, size, before = (unused_name(rows, f"_{name}_{role}") for role in ("part", "size", "before"))
-    keys = [*within, part_name]
-    parted = rows.withColumn(part_name, part)
-    sizes = parted.groupBy(*keys).agg(F.count("*").alias(size))
-    running = F.sum(size).over(Window.partitionBy(*within).orderBy(part_name))
-    shifts = sizes.select(*keys, (running - F.col(size)).alias(before))
-    local = parted.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
-    return local.join(shifts, keys).withColumn(name, F.col(before) + F.col(name) - 1).drop(part_name, before)
-
-
 def salted_lookup(docs: DataFrame, per_key: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Left-join ``docs`` with a relation of one row per key. Null is a key like any other.
 
