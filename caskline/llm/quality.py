@@ -60,7 +60,7 @@ class Classifier:
     def fit(cls, features: np.ndarray, good: np.ndarray) -> "Classifier":
         """Newton's method with a ridge. Unless there are examples of both kinds, every text counts as good."""
         if len(set(good.tolist())) < 2:
-            return cls((0.0,) * features.shape[1], 2.0, 2.0)
+            return cls((0.0,) * features.shape[1], intercept=20.0, base_odds=0.0)
         centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
         design = np.column_stack([np.ones(len(good)), (features - centre) / scale])
         fitted = np.zeros(design.shape[1])
