@@ -2,6 +2,7 @@
 
 import re
 import unicodedata
+from collections.abc import Callable
 
 # Cyrillic and Greek letters, and the Latin letter that each looks like.
 HOMOGLYPHS = {
@@ -16,28 +17,41 @@ _LATIN = {glyph: letter for letter, glyphs in HOMOGLYPHS.items() for glyph in gl
 _STAND_INS = re.compile(r"[0-9@$!|]+")
 
 
-class _Letters(dict):
+class _Table(dict):
     """A table for ``str.translate`` that works out each character when it first occurs."""
 
+    def __init__(self, translate: Callable[[str], str]):
+        self._translate = translate
+
     def __missing__(self, point: int) -> str:
-        parts = unicodedata.normalize("NFKD", _LATIN.get(chr(point), chr(point)))
-        letters = "".join(_LATIN.get(part, part).casefold() for part in parts)
-        visible = (letter for letter in letters if unicodedata.category(letter) not in ("Mn", "Me", "Cf"))
-        # 1 and | stand for either i or l, so those two letters fold into one.
-        self[point] = "".join(c if c.isalnum() or ord(c) in SUBSTITUTES else " " for c in visible).replace("l", "i")
-        return self[point]
+        return self.setdefault(point, self._translate(chr(point)))
+
+
+def _plain_letters(character: str) -> str:
+    parts = unicodedata.normalize("NFKC", _LATIN.get(character, character))
+    letters = "".join(_LATIN.get(part, part).casefold() for part in parts)
+    visible = (letter for letter in letters if unicodedata.category(letter) not in ("Mn", "Me", "Cf"))
+    # 1 and | stand for either i or l, so those two letters fold into one.
+    return "".join(sign if sign.isalnum() or ord(sign) in SUBSTITUTES else " " for sign in visible).replace("l", "i")
 
 
-_LETTERS = _Letters()
+_LETTERS = _Table(_plain_letters)
+_BASE_LETTERS = _Table(lambda letter: _plain_letters(unicodedata.normalize("NFD", letter)[0])[:1] or letter)
 
 
 def fold(text: str) -> str:
-    """The words of a text, parted by single spaces, without case, accents, look-alikes or invisible characters.
+    """The words of a text, parted by single spaces, without case, look-alikes or invisible characters.
 
     Digits and signs become letters only as part of a word: "1d!0t" folds like "idiot", while "2024" stays a
-    number and the signs of "no!!" are dropped.
+    number and the signs of "no!!" are dropped. Accents stay, since they tell words apart in many languages.
     """
-    return " ".join(_STAND_INS.sub(_read_stand_ins, f" {text.translate(_LETTERS)} ").split())
+    letters = unicodedata.normalize("NFC", text).translate(_LETTERS)
+    return " ".join(_STAND_INS.sub(_read_stand_ins, f" {letters} ").split())
+
+
+def without_accents(folded: str) -> str:
+    """A folded text with each letter reduced to its base, in the same place."""
+    return folded.translate(_BASE_LETTERS)
 
 
 def _read_stand_ins(match: re.Match) -> str:

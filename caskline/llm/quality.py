@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caskline.llm.batches import apply_sliced, utf8
+from caskline.llm.logistic import fit_logistic
 from caskline.llm.spread import boxed, id_set, labelled_sample, salted_lookup
 from caskline.operators.joins import join_hot_keys_apart
 from caskline.session import materialize
@@ -27,8 +28,6 @@ MAX_TRAINING_ROWS = 100_000
 _PROSE_SIGNS = ".,;:'\"()-?"
 _SYMBOLS = "".join(sign for sign in string.punctuation if sign not in _PROSE_SIGNS)
 _BYTE_CLASSES = [members.encode() for members in (string.ascii_uppercase, string.digits, _PROSE_SIGNS, _SYMBOLS)]
-_RIDGE = 1.0
-_NEWTON_STEPS = 25
 _MIN_STRENGTH, _MAX_STRENGTH = 2.0, 1e6
 
 
@@ -58,19 +57,14 @@ class Classifier:
 
     @classmethod
     def fit(cls, features: np.ndarray, good: np.ndarray) -> "Classifier":
-        """Newton's method with a ridge. Unless there are examples of both kinds, every text counts as good."""
+        """Learn from examples. Unless there are some of both kinds, every text counts as good."""
         if len(set(good.tolist())) < 2:
             return cls((0.0,) * features.shape[1], intercept=20.0, base_odds=0.0)
         centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-3
         design = np.column_stack([np.ones(len(good)), (features - centre) / scale])
-        fitted = np.zeros(design.shape[1])
-        for _ in range(_NEWTON_STEPS):
-            chance = (1 + np.tanh(design @ fitted / 2)) / 2
-            curvature = (design.T * (chance * (1 - chance))) @ design + _RIDGE * np.eye(len(fitted))
-            step = np.linalg.solve(curvature, design.T @ (good - chance) - _RIDGE * fitted)
-            fitted += step / max(1.0, np.abs(step).max() / 2)
-        weights = fitted[1:] / scale
-        return cls(tuple(weights.tolist()), float(fitted[0] - weights @ centre), math.log(good.sum() / (1 - good).sum()))
+        fitted = fit_logistic(design, good, np.zeros(design.shape[1]))
+        weights, base_odds = fitted[1:] / scale, math.log(good.sum() / (1 - good).sum())
+        return cls(tuple(weights.tolist()), float(fitted[0] - weights @ centre), base_odds)
 
     def log_odds(self, features: Column) -> Column:
         """That a text is good."""

@@ -1,7 +1,7 @@
 """Toxicity by a weighted lexicon, matched with an Aho-Corasick automaton over folded text.
 
-The weights of a text's matches are added up and divided by a measure of its length, and the score is
-``1 - exp(-sum)``: each match is a separate chance that the text is toxic.
+The weights of a text's matches are added up and set against its length: the odds that it is toxic are a power
+of that sum over a power of the length. Terms, exceptions, weights and both powers can be learned from labels.
 """
 
 import math
@@ -9,6 +9,7 @@ from collections import Counter
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import cached_property
+from typing import NamedTuple
 
 import ahocorasick
 import numpy as np
@@ -17,7 +18,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskline.llm.batches import Columns, apply_sliced, map_texts, utf8
-from caskline.llm.folding import fold
+from caskline.llm.folding import fold, without_accents
+from caskline.llm.logistic import fit_logistic
 from caskline.llm.shingles import shingle_hashes
 from caskline.llm.spread import labelled_sample
 from caskline.session import materialize
@@ -33,58 +35,83 @@ SEED_TERMS = dict.fromkeys(
         "idiot*", "imbecil*", "jackass*", "kill yourself", "loser", "moron", "morons", "piece of shit", "scum",
         "scumbag*", "shithead*", "stupid",
     ),
-    0.3,
+    0.8,
 )
 EXCEPTIONS = ("bastard file", "bastard sword", "idiot proof", "idiotyp*", "pond scum", "soap scum", "trash can")
 
 _PARAGRAPH_WORDS = 100
 _STEM_LETTERS = range(4, 8)
-_MIN_PRECISION = 0.75
+_MIN_PRECISION = 0.7
+_MIN_HARMLESS_USES = 3
 _WEIGHT_PENALTY = 1.0
 _BACKGROUND = 0.002
 _FITTING_STEPS = 200
 
 
+class Calibration(NamedTuple):
+    """The log-odds of a text are linear in the logarithms of its summed weights and of its length."""
+
+    intercept: float = 0.0
+    per_weight: float = 2.0
+    per_length: float = -1.0
+
+
+class _Entry(NamedTuple):
+    length: int
+    excuses: bool
+    term: str
+    folded: str
+
+
 @dataclass(frozen=True)
 class Lexicon:
     """Terms with their weights, and phrases inside which no term counts.
 
-    Each is one or more whole words. With ``*`` at its end, its last word may go on.
+    Each is one or more whole words. With ``*`` at its end, its last word may go on. One that is written
+    without accents also matches with any, while one that has accents needs just those.
     """
 
     weights: Mapping[str, float] = field(default_factory=SEED_TERMS.copy)
     exceptions: Sequence[str] = EXCEPTIONS
+    calibration: Calibration = Calibration()
 
     def __post_init__(self):
         if any(not weight >= 0 for weight in self.weights.values()):
             raise ValueError("weights must not be negative; use an exception phrase")
 
-    def exposure(self, folded: str) -> dict[str, float]:
-        """How often each term occurs outside the exceptions, over the square root of the length in paragraphs."""
+    def matches(self, folded: str) -> Counter[str]:
+        """How often each term occurs in a folded text, outside the exceptions."""
+        hits = self._automaton.iter(f" {without_accents(folded)} ") if len(self._automaton) else ()
+        found = ((last - tail, entry) for last, (tail, entries) in hits for entry in entries)
         counts, excused_from = Counter(), math.inf
-        found = self._automaton.iter(f" {folded} ") if len(self._automaton) else ()
         # Going backwards, with the longest match first, an exception comes before all that lies inside it.
-        for end, length, excuses, term in sorted(((at - tail, *rest) for at, (tail, *rest) in found), reverse=True):
-            if excuses:
-                excused_from = min(excused_from, end - length)
-            elif end - length < excused_from:
-                counts[term] += 1
-        size = math.sqrt(1 + folded.count(" ") / _PARAGRAPH_WORDS)
-        return {term: count / size for term, count in counts.items()}
+        for end, entry in sorted(found, reverse=True):
+            start = end - entry.length
+            if start < excused_from and (entry.folded.isascii() or folded[start:end] == entry.folded):
+                if entry.excuses:
+                    excused_from = start
+                else:
+                    counts[entry.term] += 1
+        return counts
 
     def score(self, text: str) -> float:
         """From 0, for a text without matches, to 1."""
-        return 1 - math.exp(-sum(self.weights[term] * share for term, share in self.exposure(fold(text)).items()))
+        folded = fold(text)
+        weight = sum(self.weights[term] * count for term, count in self.matches(folded).items())
+        if not weight:
+            return 0.0
+        odds = math.sumprod(self.calibration, (1, math.log(weight), math.log(_paragraphs(folded))))
+        return (1 + math.tanh(odds / 2)) / 2
 
     @cached_property
     def _automaton(self) -> ahocorasick.Automaton:
-        """Of entries that fold alike, an exception wins, and then the heaviest term."""
         automaton = ahocorasick.Automaton()
-        for excuses, entries in ((False, sorted(self.weights, key=self.weights.get)), (True, self.exceptions)):
-            for entry in entries:
-                if words := fold(entry):
-                    tail = "" if entry.endswith("*") else " "
-                    automaton.add_word(f" {words}{tail}", (len(tail), len(words), excuses, entry))
+        for excuses, terms in ((False, self.weights), (True, self.exceptions)):
+            for term in filter(fold, terms):
+                folded, tail = fold(term), "" if term.endswith("*") else " "
+                pattern = f" {without_accents(folded)}{tail}"
+                _, alike = automaton.get(pattern, (0, ()))
+                automaton.add_word(pattern, (len(tail), (*alike, _Entry(len(folded), excuses, term, folded))))
         automaton.make_automaton()
         return automaton
 
@@ -122,28 +149,38 @@ def learn_lexicon(
 ) -> Lexicon:
     """Add the words and stems that ``labels.toxic`` points to, and weigh them and the seed's terms.
 
-    At most ``max_training_rows`` labelled documents are used, and the ``max_terms`` most significant terms.
-    Null labels are passed over, copies count once, and with no labels the seed comes back as it is.
+    Harmless words that begin with such a stem become exceptions. At most ``max_training_rows`` labelled
+    documents are used, and the ``max_terms`` most significant terms. Null labels are passed over, copies count
+    once, and with no labels the seed comes back as it is.
     """
     examples = materialize(_examples(docs, labels, max_training_rows), "toxicity-examples")
+    telling, harmless = _candidates(examples, max_terms)
     seeded = {fold(term) + "*" * term.endswith("*") for term in seed.weights}
-    terms = [*seed.weights, *(term for term in _telling_terms(examples, max_terms) if term not in seeded)]
-    shared = docs.sparkSession.sparkContext.broadcast(Lexicon(dict.fromkeys(terms, 1.0), seed.exceptions))
+    terms = [*seed.weights, *(term for term in telling if term not in seeded)]
+    exceptions = (*seed.exceptions, *harmless)
+    shared = docs.sparkSession.sparkContext.broadcast(Lexicon(dict.fromkeys(terms, 1.0), exceptions))
 
     def compute(batch: pa.RecordBatch) -> Columns:
         number = {term: at for at, term in enumerate(shared.value.weights)}
-        found = [shared.value.exposure(folded) for folded in batch["text"].cast(pa.string()).to_pylist()]
+        texts = batch["text"].cast(pa.string()).to_pylist()
+        found = list(map(shared.value.matches, texts))
         return {
             "label": batch["label"],
             "signature": batch["signature"],
-            "terms": [[number[term] for term in exposure] for exposure in found],
-            "shares": [list(exposure.values()) for exposure in found],
+            "paragraphs": list(map(_paragraphs, texts)),
+            "terms": [[number[term] for term in counts] for counts in found],
+            "counts": [list(counts.values()) for counts in found],
         }
 
-    matches = map_texts(examples, compute, "label int, signature long, terms array<int>, shares array<double>")
-    matches = matches.toArrow().sort_by([("label", "ascending"), ("signature", "ascending")])
-    weights = _fit_weights(matches, np.array([seed.weights.get(term, 0.0) for term in terms])).round(3)
-    return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight}, seed.exceptions)
+    schema = "label int, signature long, paragraphs double, terms array<int>, counts array<int>"
+    matches = map_texts(examples, compute, schema).toArrow()
+    matches = matches.sort_by([("label", "ascending"), ("signature", "ascending")])
+    weights, calibration = _fit(matches, np.array([seed.weights.get(term, 0.0) for term in terms]), seed.calibration)
+    return Lexicon({term: weight for term, weight in zip(terms, weights.tolist()) if weight}, exceptions, calibration)
+
+
+def _paragraphs(folded: str) -> float:
+    return 1 + folded.count(" ") / _PARAGRAPH_WORDS
 
 
 def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -160,40 +197,55 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
     return signed.groupBy("label", "signature").agg(F.min("text").alias("text"))
 
 
-def _telling_terms(examples: DataFrame, max_terms: int) -> list[str]:
-    """The words and stems that lean to toxic texts by more than chance allows among so many terms."""
+def _candidates(examples: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
+    """The terms that lean to toxic texts by more than chance allows among so many, and their harmless words."""
     words = examples.select("label", "signature", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
-    stems = (F.expr(f"if(length(word) >= {size}, left(word, {size}) || '*', NULL)") for size in _STEM_LETTERS)
-    uses = words.where("word <> ''").withColumn("term", F.explode(F.array("word", *stems))).where("term IS NOT NULL")
+    share = words.agg(F.avg("label")).first()[0]
+    if share in (None, 0, 1):
+        return [], []
+    uses = words.where("word <> ''").withColumn("term", F.explode(F.array_append(_stems("word"), F.col("word"))))
     counts = uses.groupBy("term").agg(
         F.expr("sum(label) AS toxic"),
-        F.expr("count(*) AS uses"),
+        F.expr("sum(1 - label) AS clean"),
         F.expr("min(signature) FILTER (WHERE label = 1) < max(signature) FILTER (WHERE label = 1) AS recurs"),
     )
-    counts = materialize(counts.where("toxic > 0"), "term-counts")
-    share = words.agg(F.avg("label")).first()[0]
-    if share in (None, 0, 1):
-        return []
-    toxic, clean = F.col("toxic"), F.col("uses") - F.col("toxic")
-    precision = toxic / F.col("uses")
+    toxic, clean = F.col("toxic"), F.col("clean")
+    counts = materialize(counts.where((toxic > 0) | (clean >= _MIN_HARMLESS_USES)), "term-counts")
+    precision = toxic / (toxic + clean)
     surprise = toxic * F.ln(precision / share) + F.zeroifnull(clean * F.ln((1 - precision) / (1 - share)))
     telling = counts.where(F.col("recurs") & (precision >= max(_MIN_PRECISION, share)))
-    telling = telling.where(surprise >= math.log1p(counts.count())).orderBy(surprise.desc(), "term")
-    return [row.term for row in telling.limit(max_terms).select("term").collect()]
+    telling = telling.where(surprise >= math.log1p(counts.count())).orderBy(surprise.desc(), "term").limit(max_terms)
+    harmless = counts.where(f"clean >= {_MIN_HARMLESS_USES} AND term NOT LIKE '%*'")
+    harmless = harmless.where(precision <= 1 - _MIN_PRECISION)
+    harmless = harmless.withColumn("stem", F.explode(F.array_append(_stems("term"), F.expr("term || '*'"))))
+    harmless = harmless.join(F.broadcast(telling.selectExpr("term AS stem")), "stem").select("term", "clean").distinct()
+    harmless = harmless.orderBy(clean.desc(), "term").limit(max_terms)
+    return [row.term for row in telling.collect()], [row.term for row in harmless.collect()]
+
+
+def _stems(word: str) -> Column:
+    stems = (F.expr(f"if(length({word}) > {size}, left({word}, {size}) || '*', NULL)") for size in _STEM_LETTERS)
+    return F.array_compact(F.array(*stems))
 
 
-def _fit_weights(matches: pa.Table, prior: np.ndarray) -> np.ndarray:
+def _fit(matches: pa.Table, prior: np.ndarray, calibration: Calibration) -> tuple[np.ndarray, Calibration]:
     """Expectation-maximisation: each toxic text shares out its blame among its terms, by their weights.
 
     A term that only ever stands beside a stronger one is left with none, and its weight falls to 0.
     """
+    label, paragraphs = matches["label"].to_numpy(), matches["paragraphs"].to_numpy()
     terms = matches["terms"].combine_chunks()
     row, term = terms.value_parent_indices().to_numpy(), terms.flatten().to_numpy()
-    share, label = matches["shares"].combine_chunks().flatten().to_numpy(), matches["label"].to_numpy()
+    count = matches["counts"].combine_chunks().flatten().to_numpy()
+    share = count / np.sqrt(paragraphs[row])
     exposure = np.bincount(term, share, len(prior)) + _WEIGHT_PENALTY
     weights = np.ones(len(prior))
     for _ in range(_FITTING_STEPS):
         chance = -np.expm1(-_BACKGROUND - np.bincount(row, weights[term] * share, len(label)))
         blame = weights * np.bincount(term, share * (label / chance)[row], len(prior))
         weights = (blame + _WEIGHT_PENALTY * prior) / exposure
-    return weights
+    weights = weights.round(2)
+    summed = np.bincount(row, weights[term] * count, len(label))
+    matched = summed > 0
+    design = np.column_stack([np.ones(matched.sum()), np.log(summed[matched]), np.log(paragraphs[matched])])
+    return weights, Calibration(*fit_logistic(design, label[matched], np.array(calibration)).tolist())

@@ -4,19 +4,25 @@ import random
 
 import pytest
 
-from caskline.llm.folding import fold
+from caskline.llm.folding import fold, without_accents
 from caskline.llm.toxicity import THRESHOLD, Lexicon, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 
 LEXICON = Lexicon({"idiot": 1.0, "worthless": 1.0, "scum*": 0.5, "go away": 0.2}, ["pond scum", "idiot proof"])
 
 
-@pytest.mark.parametrize("word", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ídïöt", "ｉｄｉｏｔ", "id​iot", "idiot!!", "(idiot$$$)"])
+@pytest.mark.parametrize(
+    "word", ["IDIOT", "1d10t", "id!ot", "іdіоt", "ídïöt", "ｉｄｉｏｔ", "id\u200biot", "idiot!!", "(idiot$$$)"]
+)
 def test_disguises_fold_to_the_word(word):
-    assert fold(word) == "idiot"
+    assert without_accents(fold(word)) == "idiot"
     assert LEXICON.score(f"you {word}") == LEXICON.score("you idiot") > THRESHOLD
 
 
+def test_a_term_with_accents_needs_them():
+    assert Lexicon({"zoña": 1.0}).matches(fold("zona ZOÑA zon\u0303a zóña")) == {"zoña": 2}
+
+
 def test_numbers_stay_numbers():
     assert fold("room 1010, $5 | w0rth1e$$") == f"room 1010 5 {fold('worthless')}"
 
@@ -34,7 +40,7 @@ def test_numbers_stay_numbers():
     ],
 )
 def test_words_stems_and_exceptions(text, terms):
-    assert sorted(LEXICON.exposure(fold(text))) == terms
+    assert sorted(LEXICON.matches(fold(text))) == terms
 
 
 def test_more_matches_raise_the_score_and_length_lowers_it():
@@ -55,7 +61,8 @@ def test_a_learned_lexicon_finds_unseen_forms_and_is_not_misled_by_copies(spark)
     endings = [consonant + vowel for consonant in "bdfgkmnprstv" for vowel in "aeiou"]
 
     def text(doc_id: int) -> str:
-        return prose(doc_id) + "".join(f" zorq{chance.choice(endings)}" for _ in range(3 * (doc_id % 8 == 0)))
+        insults = [f"zorq{chance.choice(endings)}" for _ in range(3 * (doc_id % 8 == 0))]
+        return " ".join([prose(doc_id), *insults, *["zorquill"] * 3 * (doc_id % 24 == 1)])
 
     copies = [(1000 + 8 * at, f"{prose(0)} zorqa {at}") for at in range(60)]
     docs = table(spark, [*((at, text(at)) for at in range(400)), *copies, (999, None)])
@@ -64,6 +71,7 @@ def test_a_learned_lexicon_finds_unseen_forms_and_is_not_misled_by_copies(spark)
     lexicon = learn_lexicon(docs, labels, seed=Lexicon({}), max_training_rows=280)
     held_out = score_toxicity(docs.where("doc_id BETWEEN 240 AND 399"), lexicon).collect()
     assert all(row.toxic == (row.doc_id % 8 == 0) for row in held_out)
+    assert fold("zorquill") in lexicon.exceptions
 
 
 def test_labels_overrule_the_seed(spark):
