@@ -75,7 +75,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = COMMO
         return {"doc_id": batch["doc_id"], "bits": bits, "bits_per_byte": per_byte, **_tally(batch, common.value)}
 
     tallies = "n_words long, n_known long, log_uses double, rare array<string>"
-    scored = map_texts(docs.select("doc_id", "text"), compute, f"doc_id long, bits double, bits_per_byte double, {tallies}")
+    schema = f"doc_id long, bits double, bits_per_byte double, {tallies}"
+    scored = map_texts(docs.select("doc_id", "text"), compute, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
 
     rare = scored.select("row", F.explode("rare").alias("word")).join(model.vocabulary.where(~is_common), "word")

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from caskline.llm.batches import offsets_of, places_in, ship_package
 
 PROJECTIONS = 12
-CONFIDENCE = 0.95
+CONFIDENCE = 0.98
 BLOCK_VALUES = 1 << 19
 QUERY_BLOCK_ROWS = 4096
 

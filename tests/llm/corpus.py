@@ -31,7 +31,7 @@ ODD_ROWS = [
     (2, ""),
     (3, " \t\n\x0b\x0c\r"),
     (4, "One"),
-    (5, "ÉCOLE İstanbul naïve \x1c 漢字 \U0001f600\x00 it's  \n\n done  "),
+    (5, "ÉCOLE İstanbul\u00a0naïve \x1c 漢字 \U0001f600\x00 it's  \n\n done  "),
     (6, prose(6)),
     (6, prose(6)),
     (7, prose(7)),

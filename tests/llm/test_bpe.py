@@ -17,7 +17,7 @@ PATH = vocabulary_path("byte_bpe_multi_50k.tiktoken")
 CODEC = Codec.from_file(PATH)
 RANKS = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, Path(PATH).read_bytes().splitlines())}
 LIBRARY = tiktoken.Encoding("test", pat_str=SPLIT_PATTERN, mergeable_ranks=RANKS, special_tokens={})
-AWKWARD = "as'tlre0 .!\n\t\r\x0b\x1c\x00\x85\xa0    　﻿é́×²漢\U0001f600"
+AWKWARD = "as'tlre0 .!\n\t\r\x0b\x1c\x00\x85\xa0\u1680\u2003\u2028\u205f\u3000\ufeffé\u0301×²漢\U0001f600"
 
 
 def encoded(texts: list[str]) -> list[list[int]]:

@@ -10,7 +10,7 @@ SURE = 1 - 1e-9
 
 
 def vectors(spark, rows):
-    return spark.createDataFrame([(*row, "clash") for row in rows], "vec_id long, embedding array<double>, score string")
+    return spark.createDataFrame(rows, "vec_id long, embedding array<double>").selectExpr("*", "'' score", "0 width")
 
 
 def slow_search(rows, queries, k):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from caskline.llm import queries
 from caskline.session import materialize
-from tests.llm.corpus import CLASHING, ODD_ROWS, prose
+from tests.llm.corpus import CLASHING, ODD_ROWS, prose, table
 from tests.support import data_folder
 
 FOLDER = data_folder("sf0.01")
@@ -27,7 +27,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     }
     odd = [(doc_id and doc_id + 6000, text) for doc_id, text in ODD_ROWS]
     docs = queries.read_table(spark, FOLDER, "documents")
-    docs = docs.union(spark.createDataFrame([(*row, None, None, None) for row in (*planted.items(), *odd)], docs.schema))
+    docs = docs.unionByName(table(spark, [*planted.items(), *odd], clashing=False), allowMissingColumns=True)
     docs = docs.select("*", *(F.lit(name).alias(name) for name in CLASHING))
     left = []
     for name, stage in corpus_pipeline.STAGES[:-1]:
@@ -64,7 +64,7 @@ def test_recall_of_the_embedding_search(spark):
 
 def test_digests(spark, tmp_path):
     texts = [None, "é token=0123456789abcdef"]
-    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    table(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
     shards, secrets, trips = (
         query(spark, str(tmp_path)).orderBy("doc_id").collect()
         for query in (queries.shard_assignments, queries.secret_findings, queries.token_round_trips)

@@ -111,7 +111,8 @@ def test_weighted_fingerprints_of_odd_rows(spark):
 def test_likeness_follows_the_share_of_common_text(spark):
     rows = [(prose(at, 400), prose(at, 200) + " " + prose(100 + at, 200), prose(200 + at, 400)) for at in range(40)]
     texts = spark.createDataFrame(rows, ["whole", "half", "other"])
-    whole, half, other = texts.agg(*(F.avg(likeness(fingerprint("whole"), fingerprint(c))) for c in texts.columns)).first()
+    means = (F.avg(likeness(fingerprint("whole"), fingerprint(name))) for name in texts.columns)
+    whole, half, other = texts.agg(*means).first()
     assert whole == 1 and 0.62 < half < 0.72 and 0.45 < other < 0.56
 
 
