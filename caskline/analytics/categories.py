@@ -13,23 +13,27 @@ from caskline.session import materialize
 TEST_DIGITS = ("0", "5")
 # The weight of the penalty on large coefficients, counted in training products.
 _PENALTY = 0.5
+WORD_BUCKETS = 1 << 18
 
 
-def predict_categories(sales: DataFrame) -> DataFrame:
+def predict_categories(sales: DataFrame, word_buckets: int = WORD_BUCKETS) -> DataFrame:
     """Each described product with its known category, its ``item_role`` and a ``predicted_category``.
 
     The role is ``train``, ``test`` or, without a known category, ``unlabelled``. A logistic regression is
-    learned from the training products alone; without any, predictions are null.
+    learned from the training products alone; without any, predictions are null. Words are hashed into
+    ``word_buckets`` features, so each of them counts however large the catalogue is.
     """
     products = materialize(_products(sales), "products")
-    worded = products.withColumn("words", _words(F.col("item_description")))
+    buckets = F.transform(_words(F.col("item_description")), lambda word: F.pmod(F.xxhash64(word), F.lit(word_buckets)))
+    worded = products.withColumn("buckets", buckets.cast("array<string>"))
     training = worded.where("item_role = 'train'")
     examples = training.count()
     if not examples:
         return products.withColumn("predicted_category", F.lit(None).cast("string"))
     stages = [
         StringIndexer(inputCol="known_category", outputCol="label", stringOrderType="alphabetAsc"),
-        CountVectorizer(inputCol="words", outputCol="features", binary=True),
+        # This only leaves out the buckets that no word fell into, which keeps a small catalogue's model small.
+        CountVectorizer(inputCol="buckets", outputCol="features", binary=True, vocabSize=word_buckets),
         LogisticRegression(family="multinomial", regParam=_PENALTY / examples, standardization=False, maxIter=30),
     ]
     model = Pipeline(stages=stages).fit(training)

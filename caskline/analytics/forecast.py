@@ -5,16 +5,18 @@ therefore top-down: the market's level, times the month's seasonal factor, times
 market. All three are aggregates of one row per store and month, and all use medians or clipping, so one
 freak order or month does not carry into the next year. The market has one row per month of history, so it
 and the twelve seasonal factors are broadcast.
+
+All earlier years are read, and a month weighs less the older it is.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.functions import money
-from caskline.functions.clock import sold_in
 from caskline.session import materialize
 
-HISTORY_YEARS = 4
 HALF_LIFE_MONTHS = 18
 # A season seen in this many years, or a share seen in this many months, is believed by half.
 _SEASON_DOUBT = 2
@@ -27,13 +29,14 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
     Only rows dated before ``year`` reach the forecast, so a past year serves as a held-out test.
     """
     monthly = (
-        sales.where(F.col("store_number").isNotNull() & sold_in(year - HISTORY_YEARS, year))
+        sales.where(F.col("store_number").isNotNull() & (F.col("date") <= date(year, 12, 31)))
         .groupBy("store_number", F.year("date").alias("year"), F.month("date").alias("month"))
         .agg(money.rounded_total_or_zero("sale_dollars").alias("sales"))
     )
     monthly = materialize(monthly, "store-months")
     history = monthly.where(F.col("year") < year)
     market = history.groupBy("year", "month").agg(money.total("sales").alias("market")).where("market > 0")
+    market = market.withColumn("is_stray", _is_stray(year))
 
     stores = _store_shares(history, market, year).withColumn("month", F.explode(F.sequence(F.lit(1), F.lit(12))))
     observed = monthly.groupBy("store_number", "month").agg(
@@ -55,6 +58,14 @@ def forecast_year(sales: DataFrame, year: int) -> DataFrame:
     )
 
 
+def _is_stray(year: int) -> Column:
+    """Whether a month of the market is alone in a year before the last, as that of a placeholder date is.
+
+    Its sales count, but it shows neither a season nor when a store opened.
+    """
+    return (F.count("*").over(Window.partitionBy("year")) == 1) & (F.col("year") < year - 1)
+
+
 def _credibility(doubt: int) -> Column:
     """Aggregate: a weight that grows from 0 towards 1 with the number of observations."""
     return F.count("*") / (F.count("*") + doubt)
@@ -62,7 +73,8 @@ def _credibility(doubt: int) -> Column:
 
 def _seasons(market: DataFrame) -> DataFrame:
     """How each calendar month compares with its year's typical month, drawn towards 1 if years are few."""
-    ratios = market.withColumn("ratio", F.col("market") / F.median("market").over(Window.partitionBy("year")))
+    typical = F.median("market").over(Window.partitionBy("year"))
+    ratios = market.where("NOT is_stray").withColumn("ratio", F.col("market") / typical)
     return ratios.groupBy("month").agg((1 + (F.median("ratio") - 1) * _credibility(_SEASON_DOUBT)).alias("season"))
 
 
@@ -75,10 +87,11 @@ def _store_shares(history: DataFrame, market: DataFrame, year: int) -> DataFrame
     months = history.join(F.broadcast(market), ["year", "month"], "left").withColumns(
         {"share": F.zeroifnull(F.col("sales") / F.col("market")), "age": (year - F.col("year")) * 12 - F.col("month")}
     )
-    best_first = Window.partitionBy("store_number").orderBy(F.desc("share"))
+    best_first = Window.partitionBy("store_number").orderBy(F.expr("is_stray IS TRUE"), F.desc("share"))
     second_best = F.nth_value("share", 2).over(best_first.rowsBetween(Window.unboundedPreceding, 1))
     months = months.withColumn("share", F.least("share", F.zeroifnull(second_best)))
-    weight_since_first_sale = (1 - F.pow(decay, F.max("age") + 1)) / (1 - decay)
+    first_sale = F.coalesce(F.max(F.when(~F.col("is_stray"), F.col("age"))), F.max("age"))
+    weight_since_first_sale = (1 - F.pow(decay, first_sale + 1)) / (1 - decay)
     share = F.sum(F.col("share") * F.pow(decay, "age")) / weight_since_first_sale * _credibility(_SHARE_DOUBT)
     stores = months.groupBy("store_number").agg(share.alias("share"), F.max("year").alias("last_year"))
     return stores.where(F.col("last_year") == year - 1).drop("last_year")

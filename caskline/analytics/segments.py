@@ -1,37 +1,25 @@
 """Clustering stores by the mix of product categories that they buy."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.stat import Summarizer
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caskline.operators.joins import join_hot_keys_apart, join_measured
+from caskline.operators.numbering import with_serial
 from caskline.operators.picking import heaviest
+from caskline.schema import columns
 from caskline.session import materialize
 
-# A profile has one number per category, so categories must be a product taxonomy, not free text.
-MAX_CATEGORIES = 20_000
 _STARTS = 20
 
 
 def store_segments(sales: DataFrame, segments: int = 5) -> DataFrame:
     """Each store's bottles, top category, k-means ``segment`` and ``distance`` from that segment's mean.
 
-    A store's profile is each category's share of its bottles. Equal profiles share a segment, and all
-    segments are used if there are that many different profiles.
+    A store's profile is each category's share of its bottles. It is sparse, so there may be any number of
+    categories. Equal profiles share a segment, and all segments are used if that many profiles differ.
     """
-    stores = materialize(_profiles(sales), "store-profiles")
-    assigned = _assign(stores.withColumn("features", array_to_vector("profile")), segments)
-    centres = assigned.groupBy("segment").agg(vector_to_array(Summarizer.mean(F.col("features"))).alias("centre"))
-    squares = F.zip_with("profile", "centre", lambda own, mean: (own - mean) ** 2)
-    distance = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
-    # There is one centre per segment.
-    return assigned.join(F.broadcast(centres), "segment").select(
-        "store_number", "bottles", "top_category", "segment", distance.alias("distance")
-    )
-
-
-def _profiles(sales: DataFrame) -> DataFrame:
     bought = (
         sales.dropna(subset=["store_number", "category_name"])
         .where("bottles_sold > 0")
@@ -39,17 +27,41 @@ def _profiles(sales: DataFrame) -> DataFrame:
         .agg(F.sum("bottles_sold").alias("sold"))
     )
     bought = materialize(bought, "store-categories")
-    names = bought.select("category_name").distinct().take(MAX_CATEGORIES + 1)
-    if len(names) > MAX_CATEGORIES:
-        raise ValueError(f"cannot profile stores over more than {MAX_CATEGORIES} categories")
-    categories = F.lit(sorted(row.category_name for row in names)).cast("array<string>")
+    axes = materialize(with_serial(bought.select("category_name").distinct(), "axis", "category_name"), "axes")
+    stores = materialize(_profiles(join_measured(bought, axes, "category_name"), axes.count()), "store-profiles")
+    return _with_distances(_assign(stores, segments))
+
+
+def _profiles(bought: DataFrame, dimensions: int) -> DataFrame:
     stores = bought.groupBy("store_number").agg(
         F.sum("sold").alias("bottles"),
         heaviest("category_name", "sold").alias("top_category"),
-        F.map_from_entries(F.collect_list(F.struct("category_name", "sold"))).alias("mix"),
+        F.sort_array(F.collect_list(F.struct("axis", "sold"))).alias("mix"),
     )
-    profile = F.transform(categories, lambda name: F.zeroifnull(F.try_element_at("mix", name)) / F.col("bottles"))
-    return stores.withColumn("profile", profile).drop("mix")
+    profile = F.expr("transform(mix, part -> struct(int(part.axis) AS axis, part.sold / bottles AS share))")
+    return stores.withColumns({"profile": profile, "features": _sparse_vector(profile, dimensions)}).drop("mix")
+
+
+def _sparse_vector(profile: Column, dimensions: int) -> Column:
+    """No SQL function builds a sparse vector, but Spark reads one from the JSON of its stored fields."""
+    fields = {"type": F.lit(0), "size": F.lit(dimensions), "indices": profile["axis"], "values": profile["share"]}
+    stored = F.struct(F.struct(*(value.alias(name) for name, value in fields.items())).alias("vector"))
+    return F.from_json(F.to_json(stored), columns(vector=VectorUDT()))["vector"]
+
+
+def _with_distances(stores: DataFrame) -> DataFrame:
+    """The squared distance is the centre's squared length, corrected on the axes that the store has."""
+    kept = ["store_number", "bottles", "top_category", "segment"]
+    shares = stores.select(*kept, F.inline("profile")).withColumn("cell", F.struct("segment", "axis"))
+    # Both broadcasts have one row per segment.
+    sums = shares.groupBy("cell", "segment").agg(F.sum("share").alias("total"))
+    centres = sums.join(F.broadcast(stores.groupBy("segment").count()), "segment")
+    centres = materialize(centres.selectExpr("cell", "segment", "total / count AS mean"), "centres")
+    lengths = centres.groupBy("segment").agg(F.expr("sum(mean * mean) AS squared_length"))
+    paired = join_hot_keys_apart(shares, centres.drop("segment"), "cell")
+    corrected = paired.groupBy(*kept).agg(F.expr("sum(share * (share - 2 * mean)) AS correction"))
+    distance = "sqrt(greatest(round(squared_length + correction, 15), 0)) AS distance"
+    return corrected.join(F.broadcast(lengths), "segment").selectExpr(*kept, distance)
 
 
 def _assign(stores: DataFrame, segments: int) -> DataFrame:

@@ -5,8 +5,10 @@ shuffle. It is broadcast only if its size has been measured or is bounded by con
 """
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caskline.schema import TEXT
@@ -16,6 +18,8 @@ HOT_KEY_ROWS = 10_000
 MAX_HOT_KEYS = 2_000
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
+_MAX_RANGES = 32
+_PREFIX_LENGTHS = [0, 1, 2, 4, 5, 6, 7, 8, 10, 12, 16, 32]
 
 
 def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
@@ -41,22 +45,47 @@ def join_per_key(
 
 
 def join_hot_keys_apart(
-    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", null_matches: bool = False
+    rows: DataFrame,
+    per_key: DataFrame,
+    key: str,
+    how: str = "inner",
+    null_matches: bool = False,
+    per_hot_key: DataFrame | None = None,
 ) -> DataFrame:
     """Join two large sides, one with at most one row per key, without shuffling the hottest keys' rows.
 
     Those rows stay where they were read and meet a broadcast of at most ``MAX_HOT_KEYS`` rows of
     ``per_key``. All other rows take the shuffle join. Without hot keys, Spark drops the first branch.
+    A caller that has already counted the keys passes those rows as ``per_hot_key``, which saves a scan.
     """
 
     def join(part: DataFrame, other: DataFrame) -> DataFrame:
         return join_per_key(part, other, key, how) if null_matches else part.join(other, key, how)
 
-    counts = rows.groupBy(key).count().where(F.col("count") >= HOT_KEY_ROWS)
-    hot = F.broadcast(counts.orderBy(F.desc("count"), key).limit(MAX_HOT_KEYS).select(key))
-    per_hot_key = F.broadcast(join_per_key(per_key, hot, key, "left_semi"))
+    if per_hot_key is None:
+        hot = F.broadcast(hottest(rows.groupBy(key).count(), key, "count").select(key))
+        per_hot_key = join_per_key(per_key, hot, key, "left_semi")
+    else:
+        hot = F.broadcast(per_hot_key.select(key))
     hot_rows, other_rows = (join_per_key(rows, hot, key, kind) for kind in ("left_semi", "left_anti"))
-    return join(other_rows, per_key).union(join(hot_rows, per_hot_key))
+    return join(other_rows, per_key).union(join(hot_rows, F.broadcast(per_hot_key)))
+
+
+def is_hot(row_count: str) -> Column:
+    """Whether a key with this many rows should stay out of a shuffle."""
+    return F.col(row_count) >= HOT_KEY_ROWS
+
+
+def hottest(counted: DataFrame, key: str, row_count: str) -> DataFrame:
+    """The hot keys of a table with one row per key. Any that do not fit hold under 0.05% of the rows each."""
+    return counted.where(is_hot(row_count)).orderBy(F.desc(row_count), key).limit(MAX_HOT_KEYS)
+
+
+def join_measured(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """:func:`join_per_key` with a stored ``per_key``: broadcast if it proves small, else with hot keys apart."""
+    if per_key.agg(fits_broadcast(per_key)).first()[0]:
+        return join_per_key(rows, F.broadcast(per_key), key, how)
+    return join_hot_keys_apart(rows, per_key, key, how, null_matches=True)
 
 
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Column:
@@ -93,6 +122,25 @@ class KeySet:
         """The rows whose key is in the set. Invoice numbers rise, so the set's range skips old row groups."""
         return self._join(rows.where(self._in_range), "left_semi")
 
+    def within_ranges(self, rows: DataFrame) -> DataFrame:
+        """The rows whose text key lies in one of a few ranges that cover a small set. This costs one more job.
+
+        A batch's keys come in clusters, such as today's invoices and some late ones, and a single range
+        would span all history between them. The clusters are the longest prefixes of which there are few.
+        """
+        key = F.col(self._key)
+        if not self.is_small:
+            return rows
+        prefixed = self._keys.dropna().withColumn("length", F.explode(F.lit(_PREFIX_LENGTHS)))
+        spans = prefixed.groupBy("length", F.left(key, "length")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        counted = spans.withColumn("ranges", F.count("*").over(Window.partitionBy("length")))
+        few = counted.where(F.col("ranges") <= _MAX_RANGES).collect()
+        if any("\N{REPLACEMENT CHARACTER}" in span.low + span.high for span in few):
+            return rows
+        longest = max((span.length for span in few), default=0)
+        inside = (key.between(span.low, span.high) for span in few if span.length == longest)
+        return rows.where(reduce(or_, inside, key.isNull() & F.lit(self._has_null)))
+
     def narrow(self, rows: DataFrame) -> DataFrame:
         """The matching rows, and any others that only a shuffle could drop: a filter ahead of an aggregate."""
         return self.matching(rows) if self.is_small else rows.where(self._in_range)

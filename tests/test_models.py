@@ -155,3 +155,36 @@ def test_predictions_ignore_case_and_never_learn_from_held_out_products(spark):
 def test_predictions_with_one_training_product_or_none(spark):
     assert predictions(spark, ("1", "", "RUM"), ("2", "GIN", None)) == {"1": "RUM", "2": "RUM"}
     assert predictions(spark, ("10", "RUM", "RUM"), ("2", "GIN", None)) == {"10": None, "2": None}
+
+
+def test_the_forecast_learns_from_every_year_but_placeholder_dates_distort_nothing(spark):
+    def forecasts(*further):
+        months = [(year, month) for year in range(2019, 2023) for month in range(1, 13)]
+        old = [sale(store_number="old", date=date(*month, 1), sale_dollars=100.0 * month[1]) for month in months]
+        young = [sale(store_number="young", date=date(*month, 1), sale_dollars=100.0) for month in months[-4:]]
+        result = forecast_year(target_of(spark, *old, *young, *further), 2023)
+        return [row[-1] for row in values(result, "store_number", "sale_month", "forecast_sales")]
+
+    plain = forecasts()
+    early = [sale(store_number="old", date=date(2018, month, 1), sale_dollars=500.0) for month in range(1, 13)]
+    assert forecasts(*early) != pytest.approx(plain, rel=0.01)
+    placeholder = sale(store_number="young", date=date(2000, 1, 1), sale_dollars=100.0)
+    assert forecasts(placeholder) == pytest.approx(plain, rel=0.001)
+
+
+def test_segments_over_very_many_categories(spark):
+    sales = spark.range(20_001).selectExpr("string(id % 7) store_number", "string(id) category_name", "1 bottles_sold")
+    stores = store_segments(sales).collect()
+    assert {store.segment for store in stores} == set(range(5))
+    for store in stores:
+        sizes = [other.bottles for other in stores if other.segment == store.segment]
+        squared = sum(1 / size for size in sizes) / len(sizes) ** 2 + (1 - 2 / len(sizes)) / store.bottles
+        assert store.distance == pytest.approx(math.sqrt(max(squared, 0)), abs=1e-7)
+
+
+def test_a_rare_word_counts_when_words_outnumber_the_features(spark):
+    common = " ".join(map(str, range(80)))
+    described = [(f"{at}1", common, "GIN") for at in range(3)] + [("2", "QUINCE", "RUM"), ("3", "SLOE", "GIN")]
+    sales = (sale(item_number=item, item_description=text, category_name=name) for item, text, name in described)
+    predicted = predict_categories(target_of(spark, *sales), word_buckets=64)
+    assert values(predicted.where("predicted_category = 'RUM'"), "item_number") == ["2"]

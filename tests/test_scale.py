@@ -121,3 +121,13 @@ def test_line_numbers_survive_the_loss_of_cached_blocks(spark, stage):
         with overridden(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
             numbered = values(lines.where("is_row"), "line_no", KEY)
     assert numbered == sorted((line_no, str(line_no)) for line_no in range(2, 300) for _ in range(5))
+
+
+def test_clustered_keys_are_looked_up_in_several_narrow_ranges(spark, tmp_path):
+    key = F.format_string("%s-%06d", F.when(F.col("id") % 100 == 0, "inv").otherwise("INV"), "id").alias(KEY)
+    spark.range(0, 400_000, 1, 1).select(key).sort(KEY).write.parquet(str(tmp_path / "history"))
+    history = spark.read.parquet(str(tmp_path / "history"))
+    offered = joins.KeySet(spark.range(399_000, 400_000).union(spark.range(7, 9)).select(key))
+    near = offered.within_ranges(history)
+    assert re.search(r"PushedFilters: \[Or\(", plan(near))
+    assert offered.matching(near).count() == 1_002 and near.count() < 2_000
