@@ -7,14 +7,15 @@ from pyspark.sql.types import StructField
 from caskline.functions.clock import sale_year
 from caskline.schema import DATE, DOUBLE, KEY, LONG, SALE, TEXT
 
-# The condition under which a landed row fails each check. A null outcome is no failure.
+# The condition under which a landed row fails each check. A null outcome is no failure. Differences are rounded
+# to clear the binary noise that would push a value lying exactly on a limit over it.
 VALUE_CHECKS = {
     "missing_key": f"{KEY} IS NULL",
     "missing_date": "date IS NULL",
     "missing_amount": "sale_dollars IS NULL",
     "future_date": "date > to_date(loaded_at)",
-    "amount_mismatch": "abs(sale_dollars - double(bottles_sold) * state_bottle_retail) > 0.005D",
-    "liters_mismatch": "abs(volume_sold_liters - double(bottles_sold) * bottle_volume_ml / 1000) > 0.01D",
+    "amount_mismatch": "round(abs(sale_dollars - double(bottles_sold) * state_bottle_retail), 7) > 0.005D",
+    "liters_mismatch": "round(abs(volume_sold_liters - double(bottles_sold) * bottle_volume_ml / 1000), 7) > 0.01D",
     "below_cost": "state_bottle_retail < state_bottle_cost",
 }
 

@@ -81,8 +81,8 @@ WITH checked AS (
            date IS NULL AS missing_date,
            sale_dollars IS NULL AS missing_amount,
            date > loaded_at::DATE AS future_date,
-           abs(sale_dollars - bottles_sold * state_bottle_retail) > 0.005 AS amount_mismatch,
-           abs(volume_sold_liters - bottles_sold::HUGEINT * bottle_volume_ml / 1000) > 0.01 AS liters_mismatch,
+           abs(sale_dollars - bottles_sold * state_bottle_retail) > 0.00500005 AS amount_mismatch,
+           abs(volume_sold_liters - bottles_sold::HUGEINT * bottle_volume_ml / 1000) > 0.01000005 AS liters_mismatch,
            state_bottle_retail < state_bottle_cost AS below_cost
     FROM liquor_landing
 )
