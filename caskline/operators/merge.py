@@ -10,8 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
-from caskline.operators.joins import KeySet, distinct_keys, join_hot_keys_apart
-from caskline.operators.picking import latest_deliveries
+from caskline.operators.joins import KeySet, distinct_keys, hottest, is_hot, join_hot_keys_apart
 from caskline.schema import KEY, SALE_COLUMNS
 from caskline.session import materialize
 
@@ -46,20 +45,35 @@ def stamped(sales: DataFrame, as_of: datetime | None = None) -> DataFrame:
 def upserted(landing: DataFrame, target: DataFrame, as_of: datetime | None = None) -> DataFrame:
     """The target with unseen rows added, and with known lines renamed after their latest delivery.
 
-    A match changes ``store_name`` and ``updated_time`` only.
+    A match changes ``store_name`` and ``updated_time`` only. One summary per key, stored by what is to be
+    done with it, gives the new names, the target's hot keys and the unseen keys.
     """
     as_of = clock.resolve(as_of)
-    renames = latest_deliveries(landing, ["store_name"]).select(
-        KEY, F.col("store_name").alias("new_name"), clock.at(as_of).alias("renamed_at")
+    delivered = landing.select(KEY, F.struct("loaded_at", "row_id", "store_name").alias("delivery"))
+    stored = target.where(F.col(KEY).isNotNull()).select(KEY)
+    keys = (
+        delivered.unionByName(stored, allowMissingColumns=True)
+        .groupBy(KEY)
+        .agg(F.max("delivery").alias("latest"), F.count_if(F.isnull("delivery")).alias("target_rows"))
     )
-    matched = F.col("renamed_at").isNotNull()
-    updated = join_hot_keys_apart(target, renames, KEY, "left").withColumns(
+    is_delivered = F.col("latest").isNotNull()
+    role = F.when(F.col("target_rows") == 0, "unseen").when(is_hot("target_rows"), "hot").when(is_delivered, "known")
+    rename = F.col("latest.store_name").alias("new_name"), F.when(is_delivered, clock.at(as_of)).alias("renamed_at")
+    summary = keys.select(KEY, *rename, "target_rows", role.alias("role")).where("role IS NOT NULL")
+    summary = materialize(summary, "upsert-keys", "role")
+
+    # Null matches nothing, but counting it as hot keeps the keyless rows out of the shuffle.
+    hot = hottest(summary.where("role = 'hot'"), KEY, "target_rows")
+    hot = hot.unionByName(target.sparkSession.range(1).select(), allowMissingColumns=True)
+    renamed = join_hot_keys_apart(target, summary.where("role <> 'unseen'"), KEY, "left", per_hot_key=hot)
+    updated = renamed.withColumns(
         {
-            "store_name": F.when(matched, F.col("new_name")).otherwise(F.col("store_name")),
+            "store_name": F.when(F.col("renamed_at").isNotNull(), F.col("new_name")).otherwise(F.col("store_name")),
             "updated_time": F.coalesce("renamed_at", "updated_time"),
         }
     )
-    return updated.select(*target.columns).unionByName(stamped(unseen_rows(landing, target), as_of))
+    unseen = KeySet(summary.where("role = 'unseen'").select(KEY)).matching(landing)
+    return updated.select(*target.columns).unionByName(stamped(unseen, as_of))
 
 
 def upsert_conflicts(landing: DataFrame, target: DataFrame) -> DataFrame:

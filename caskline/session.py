@@ -61,13 +61,13 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     return f"{shared.rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, name: str) -> DataFrame:
+def materialize(rows: DataFrame, name: str, *partition_by: str) -> DataFrame:
     """Write ``rows`` to the shared scratch folder and read them back.
 
     This cuts the lineage, survives the loss of any executor, and shows the planner their real size.
     """
     path = scratch_folder(rows.sparkSession, name)
-    rows.write.parquet(path)
+    rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 
