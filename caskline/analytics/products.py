@@ -23,7 +23,7 @@ def category_monthly_share(sales: DataFrame) -> DataFrame:
             money.rounded_total_or_zero("volume_sold_liters").alias("liters"),
         )
     )
-    month_sales = F.sum(money.cents("sales")).over(Window.partitionBy("sale_month")) / 100
+    month_sales = money.dollars(F.sum(money.units("sales")).over(Window.partitionBy("sale_month")))
     year_before = (
         Window.partitionBy("category_name", F.month("sale_month")).orderBy(F.year("sale_month")).rangeBetween(-1, -1)
     )
@@ -57,16 +57,16 @@ def vendor_margin(sales: DataFrame) -> DataFrame:
         .groupBy(sale_year(), "vendor_number", "vendor_name")
         .agg(
             F.max("date").alias("last_sale"),
-            F.sum(money.cents("sale_dollars")).alias("sales_cents"),
-            F.sum(money.cents("state_bottle_cost") * F.col("bottles_sold")).alias("cost_cents"),
+            F.sum(money.units("sale_dollars")).alias("sales_units"),
+            F.sum(money.units("state_bottle_cost") * F.col("bottles_sold")).alias("cost_units"),
         )
     )
-    earned, paid = F.sum("sales_cents"), F.sum("cost_cents")
+    earned, paid = F.sum("sales_units"), F.sum("cost_units")
     vendors = named.groupBy("yearly", "vendor_number").agg(
         heaviest("vendor_name", F.unix_date("last_sale")).alias("vendor_name"),
-        money.rounded(earned / 100).alias("sales"),
-        money.rounded(paid / 100).alias("cost"),
-        money.rounded((earned - paid) / 100).alias("margin"),
+        money.rounded(money.dollars(earned)).alias("sales"),
+        money.rounded(money.dollars(paid)).alias("cost"),
+        money.rounded(money.dollars(earned - paid)).alias("margin"),
     )
     return vendors.withColumn("margin_rate", F.when(F.col("sales") > 0, F.col("margin") / F.col("sales")))
 

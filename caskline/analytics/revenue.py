@@ -8,15 +8,13 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DecimalType
 
 from caskline.functions import money
 from caskline.functions.clock import sale_year, sold_in
 from caskline.operators.joins import join_per_key
-from caskline.schema import DOUBLE, REVENUE, TEXT, columns
+from caskline.schema import REVENUE
 
 REVENUE_GROUP = ("store_name", "city", "yearly")
-STORE_TOTALS = columns(store_name=TEXT, total_sales=DOUBLE, total_bottles_sold=DecimalType(38, 0))
 
 
 def annual_revenue(sales: DataFrame) -> DataFrame:
@@ -74,13 +72,14 @@ def register_year_results(sales: DataFrame, name: str = "year_results") -> None:
     """
     if not name.isidentifier():
         raise ValueError(f"not a usable function name: {name!r}")
-    amounts = sales.select("date", "store_name", "bottles_sold", money.cents("sale_dollars").alias("cents"))
+    amounts = sales.select("date", "store_name", "bottles_sold", money.units("sale_dollars").alias("units"))
     amounts.createOrReplaceTempView(f"{name}_sales")
     sales.sparkSession.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {name}(sale_year INT)
         RETURNS TABLE(store_name STRING, total_sales DOUBLE, total_bottles_sold DECIMAL(38, 0))
         RETURN
-            SELECT store_name, sum(cents) / 100 AS total_sales, sum(CAST(bottles_sold AS DECIMAL(28, 0)))
+            SELECT store_name, sum(units) / {money.UNITS_PER_DOLLAR}D AS total_sales,
+                   sum(CAST(bottles_sold AS DECIMAL(28, 0)))
             FROM {name}_sales
             WHERE date >= make_date(sale_year, 1, 1) AND date <= make_date(sale_year, 12, 31)
             GROUP BY store_name
@@ -88,6 +87,24 @@ def register_year_results(sales: DataFrame, name: str = "year_results") -> None:
     """)
 
 
+def stale_totals(stored: DataFrame, live: DataFrame) -> DataFrame:
+    """Stored beside live totals per ``sale_year`` and store name, with a ``state``: same, stale, new or gone."""
+
+    def side(totals: DataFrame, name: str) -> DataFrame:
+        figures = F.struct(money.rounded("total_sales").alias("sales"), F.col("total_bottles_sold").alias("bottles"))
+        return totals.select("sale_year", "store_name", figures.alias(name))
+
+    sides = side(stored, "stored").unionByName(side(live, "live"), allowMissingColumns=True)
+    paired = sides.groupBy("sale_year", "store_name").agg(F.max("stored").alias("stored"), F.max("live").alias("live"))
+    return paired.selectExpr(
+        "sale_year",
+        "store_name",
+        *(f"{name}.{figure} AS {name}_{figure}" for name in ("stored", "live") for figure in ("sales", "bottles")),
+        """CASE WHEN stored IS NULL THEN 'new' WHEN live IS NULL THEN 'gone'
+                WHEN stored <=> live THEN 'same' ELSE 'stale' END AS state""",
+    )
+
+
 def store_detail(sales: DataFrame, store_name: str) -> DataFrame:
     """The amount, date and bottles of every sale under exactly this store name."""
     return sales.where(F.col("store_name") == store_name).select("store_name", "sale_dollars", "date", "bottles_sold")
@@ -165,27 +182,27 @@ def daily_trend(sales: DataFrame, first_day: date, last_day: date) -> DataFrame:
     sold = (
         sales.where(F.col("date").between(lead_in, last_day))
         .groupBy("county", F.col("date").alias("sale_day"))
-        .agg(F.sum(money.cents("sale_dollars")).alias("cents"))
+        .agg(F.sum(money.units("sale_dollars")).alias("units"))
     )
     counties = sold.groupBy("county").agg(
-        F.max("sale_day").alias("last_sale"), F.collect_list(F.struct("sale_day", "cents")).alias("sold")
+        F.max("sale_day").alias("last_sale"), F.collect_list(F.struct("sale_day", "units")).alias("sold")
     )
     calendar = F.transform(
         F.sequence(F.lit(lead_in), F.lit(last_day)),
-        lambda day: F.struct(day.alias("sale_day"), F.lit(0.0).alias("cents")),
+        lambda day: F.struct(day.alias("sale_day"), F.lit(0.0).alias("units")),
     )
     days = (
         counties.where(F.col("last_sale") >= first_day)
         .select("county", F.inline(F.concat("sold", calendar)))
         .groupBy("county", "sale_day")
-        .agg(F.sum("cents").alias("cents"))
+        .agg(F.sum("units").alias("units"))
     )
     trailing = Window.partitionBy("county").orderBy("sale_day").rowsBetween(-27, 0)
     this_year = Window.partitionBy("county", F.year("sale_day")).orderBy("sale_day")
     return days.select(
         "county",
         "sale_day",
-        money.rounded(F.col("cents") / 100).alias("sales"),
-        money.rounded(F.sum("cents").over(trailing) / 100).alias("sales_28_days"),
-        money.rounded(F.sum("cents").over(this_year) / 100).alias("sales_year_to_date"),
+        money.rounded(money.dollars(F.col("units"))).alias("sales"),
+        money.rounded(money.dollars(F.sum("units").over(trailing))).alias("sales_28_days"),
+        money.rounded(money.dollars(F.sum("units").over(this_year))).alias("sales_year_to_date"),
     ).where(F.col("sale_day") >= first_day)

@@ -98,3 +98,17 @@ def late_arrivals(landing: DataFrame) -> DataFrame:
         money.rounded_total("sale_dollars").alias("sales"),
         F.max(delay).alias("max_delay_days"),
     )
+
+
+def file_ledger(listing: DataFrame, history: DataFrame, landing: DataFrame) -> DataFrame:
+    """Each staged file with its number of ``loads``, its last ``status``, and what landing holds of it."""
+    loaded = history.groupBy("file_name").agg(
+        F.count("*").alias("loads"), F.max(F.struct("last_load_time", "status"))["status"].alias("status")
+    )
+    landed = landing.groupBy("file_name").agg(
+        F.count("*").alias("landed_rows"),
+        F.min("date").alias("first_sale"),
+        money.rounded_total("sale_dollars").alias("sales"),
+    )
+    files = listing.select("file_name").join(loaded, "file_name", "left").join(landed, "file_name", "left")
+    return files.fillna(0, ["loads", "landed_rows"])

@@ -54,13 +54,13 @@ def redelivered_lines(landing: DataFrame) -> DataFrame:
     the first. The repeated keys are found from four columns; only their rows are compared in full.
     """
     keyed = landing.withColumn("line_key", keys.line_key()).where("line_key <> ''")
-    amount = F.zeroifnull(money.cents("sale_dollars"))
-    extra_cents = F.sum(amount) - F.min_by(amount, F.struct("loaded_at", "row_id"))
+    amount = F.zeroifnull(money.units("sale_dollars"))
+    extra_units = F.sum(amount) - F.min_by(amount, F.struct("loaded_at", "row_id"))
     lines = keyed.groupBy("line_key").agg(
         F.count("*").alias("deliveries"),
         F.min("loaded_at").alias("first_loaded"),
         F.max("loaded_at").alias("last_loaded"),
-        money.rounded(extra_cents / 100).alias("extra_sales"),
+        money.rounded(money.dollars(extra_units)).alias("extra_sales"),
     )
     repeated = materialize(lines.where("deliveries > 1"), "redelivered")
     contents = KeySet(repeated.select("line_key")).narrow(keyed).select("line_key", *VALUE_COLUMNS).distinct()

@@ -11,13 +11,13 @@ from caskline import schema
 from caskline.analytics.revenue import register_year_results
 from caskline.audit.loads import backlog
 from caskline.operators.parsing import CsvFormat
-from caskline.plans import cycle, edits, merging, pipeline, publish
+from caskline.plans import cycle, edits, merging, pipeline, publish, star
 from caskline.plans.ingest import Loader, recover_rejects
 from caskline.queries.catalog import purpose, ready_made
 from caskline.session import build_session
 from caskline.sources.stage import Stage
 from caskline.sources.warehouse import Warehouse
-from caskline.streaming.cycles import start_cycles
+from caskline.streaming.cycles import start_cycles, start_merges, start_tasks
 from caskline.streaming.ingest import start_ingest
 
 Options = argparse.Namespace
@@ -69,6 +69,44 @@ def _watch(warehouse: Warehouse, options: Options) -> None:
     warehouse.spark.streams.awaitAnyTermination()
 
 
+def _merge(warehouse: Warehouse, options: Options) -> None:
+    """Merge whether or not anything changed, and log the number of rows inserted."""
+    _once_or_repeatedly(warehouse, cycle.MERGE_AND_NOTIFY if options.notify else cycle.MERGE, options)
+
+
+def _fan_out(warehouse: Warehouse, options: Options) -> None:
+    """Merge, then replace annual revenue and archive the changes side by side."""
+    _once_or_repeatedly(warehouse, cycle.GRAPH, options)
+
+
+def _consume(warehouse: Warehouse, options: Options) -> None:
+    """Archive the pending changes without merging."""
+    print(f"{cycle.consume_changes(warehouse).count()} changes archived")
+
+
+def _tasks(warehouse: Warehouse, options: Options) -> None:
+    """Run the fan-out every minute and, if changes are pending, the cycle every third, until stopped."""
+    start_tasks(warehouse, options.dashboard_url).awaitTermination()
+
+
+def _year_tables(warehouse: Warehouse, options: Options) -> None:
+    """Store each year's totals per store name as a new table sales_<year>, or show which have gone stale."""
+    if options.check:
+        _deliver(publish.check_year_tables(warehouse, options.years).where("state <> 'same'"), options)
+    else:
+        publish.store_year_tables(warehouse, options.years)
+
+
+def _clean(warehouse: Warehouse, options: Options) -> None:
+    """Replace liquor_clean, the copy of the target with uniform spelling and mended codes."""
+    publish.publish_clean_sales(warehouse)
+
+
+def _star(warehouse: Warehouse, options: Options) -> None:
+    """Build or refresh fact_sales, dim_store and dim_item from the target."""
+    star.refresh_star(warehouse, options.as_of)
+
+
 def _recover(warehouse: Warehouse, options: Options) -> None:
     """Load the quarantined lines that can be read with other format options."""
     print(f"{recover_rejects(warehouse, _csv_format(options), options.as_of).count()} lines recovered")
@@ -99,8 +137,8 @@ def _upsert(warehouse: Warehouse, options: Options) -> None:
 
 
 def _sync(warehouse: Warehouse, options: Options) -> None:
-    """Carry pending corrections and deletes into the target."""
-    merging.apply_changes(warehouse.feed.pending(), warehouse.landing.read(), warehouse.target, options.as_of)
+    """Carry the corrections and deletes since the last sync into the target."""
+    merging.sync_target(warehouse, options.as_of)
 
 
 def _dedup(warehouse: Warehouse, options: Options) -> None:
@@ -142,12 +180,19 @@ def _superseded(warehouse: Warehouse, options: Options) -> None:
 
 
 def _sql(warehouse: Warehouse, options: Options) -> None:
-    """Run Spark SQL over the tables, pending_changes and year_results(year)."""
+    """Run Spark SQL over the tables, sales_<year>, pending_changes and year_results(year)."""
     warehouse.create_views()
     register_year_results(warehouse.landing.read())
     _deliver(warehouse.spark.sql(options.statement), options)
 
 
+def _once_or_repeatedly(warehouse: Warehouse, task: str, options: Options) -> None:
+    if options.every:
+        start_merges(warehouse, options.every, task).awaitTermination()
+    else:
+        _print_run(warehouse, cycle.run_task(warehouse, task, options.as_of))
+
+
 def _stage(warehouse: Warehouse, options: Options) -> Stage:
     return Stage(warehouse.spark, options.stage, _csv_format(options))
 
@@ -202,6 +247,17 @@ def _parser() -> argparse.ArgumentParser:
     watch = command("watch", _watch, staged, reported)
     watch.add_argument("--poll", default="1 minute", help="how often to look for files")
     watch.add_argument("--every", default="3 minutes", help="how often to look for changes")
+    repeated = argparse.ArgumentParser(add_help=False, parents=[timed])
+    repeated.add_argument("--every", nargs="?", const="1 minute", help="repeat until stopped (default: every minute)")
+    command("merge", _merge, repeated).add_argument("--notify", action="store_true", help="post the count too")
+    command("fan-out", _fan_out, repeated)
+    command("consume", _consume)
+    command("tasks", _tasks, reported)
+    year_tables = command("year-tables", _year_tables, shown)
+    year_tables.add_argument("--years", type=int, nargs="+", default=publish.REPORTED_YEARS)
+    year_tables.add_argument("--check", action="store_true", help="compare the stored tables with landing")
+    command("clean", _clean)
+    command("star", _star, timed)
     command("recover", _recover, formatted, timed)
     command("status", _status, staged)
     insert = command("insert", _insert, timed)

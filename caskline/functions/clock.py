@@ -46,6 +46,11 @@ def floor_time(time: Column, step_minutes: int) -> Column:
     return F.when(toward_epoch > time, toward_epoch - minutes(step_minutes)).otherwise(toward_epoch)
 
 
+def step_number(time: Column, step_minutes: int) -> Column:
+    """How many whole steps of ``step_minutes`` lie between 1970 and ``time``; negative before."""
+    return ((floor_time(time, step_minutes) - at(_EPOCH)).cast("long") / (60 * step_minutes)).cast("long")
+
+
 def ceil_time(time: Column, step_minutes: int) -> Column:
     """The first multiple of ``step_minutes`` at or after ``time``."""
     return floor_time(time - F.expr("INTERVAL 1 MICROSECOND"), step_minutes) + minutes(step_minutes)

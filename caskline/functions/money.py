@@ -8,18 +8,27 @@ wide decimals.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Amounts are summed in units of 128 cents. A power of two keeps whole cents exact, and being over a dollar,
+# the unit cannot turn a finite amount into infinity.
+_CENTS_PER_UNIT = 128
+UNITS_PER_DOLLAR = 100 / _CENTS_PER_UNIT
 
-def cents(amount: Column | str) -> Column:
-    """An amount in cents: an exact integer if it has at most two decimals, otherwise unrounded."""
+
+def units(amount: Column | str) -> Column:
+    """An amount ready to be summed: exact if it has at most two decimals, otherwise unrounded."""
     amount = F.col(amount) if isinstance(amount, str) else amount
-    scaled = amount * 100
-    whole = F.rint(scaled)
-    return F.when(whole / 100 == amount, whole).otherwise(scaled)
+    cents = F.rint(amount * 100)
+    return F.when(cents / 100 == amount, cents / _CENTS_PER_UNIT).otherwise(amount * UNITS_PER_DOLLAR)
+
+
+def dollars(summed_units: Column) -> Column:
+    """The inverse of :func:`units`."""
+    return summed_units / UNITS_PER_DOLLAR
 
 
 def total(amount: Column | str) -> Column:
     """The unrounded sum of the non-null amounts; null if there are none."""
-    return F.sum(cents(amount)) / 100
+    return dollars(F.sum(units(amount)))
 
 
 def rounded(amount: Column | str) -> Column:

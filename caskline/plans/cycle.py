@@ -1,8 +1,9 @@
-"""The cycle: merge, replace annual revenue, archive the changes, report and log the run.
+"""The scheduled tasks: the cycle, the merge with its child tasks, and the merge alone.
 
-A run first saves its id, its clock and the end of the change feed, and labels each write with its own
-label. Starting again after a failure therefore finishes the same run and repeats no write. Fixing the
-end of the feed before the merge also means that no change is archived whose row the merge did not see.
+A run first saves its task, its id, its clock and the end of the change feed, and labels each write with its
+own label. Whichever task starts after a failure therefore first finishes that run, by the run's own steps,
+and repeats no write. Fixing the end of the feed before the merge also means that no change is archived whose
+row the merge did not see.
 """
 
 import logging
@@ -24,6 +25,19 @@ from caskline.sources.warehouse import Warehouse
 
 Merge = Callable[[Warehouse, datetime, str], Write]
 
+CYCLE = "cycle"
+GRAPH = "graph"
+MERGE = "merge"
+MERGE_AND_NOTIFY = "notify"
+
+# What each task does between its merge and its log row. Steps of one group run side by side.
+_STEPS = {
+    CYCLE: [["revenue"], ["archive"], ["report"]],
+    GRAPH: [["revenue", "archive"]],
+    MERGE: [],
+    MERGE_AND_NOTIFY: [["count"]],
+}
+
 log = logging.getLogger(__name__)
 
 
@@ -36,6 +50,8 @@ class Run:
     label: str
     feed_start: int
     feed_end: int
+    task: str = CYCLE
+    dashboard_url: str | None = None
 
 
 def open_run(warehouse: Warehouse) -> Run | None:
@@ -46,58 +62,69 @@ def open_run(warehouse: Warehouse) -> Run | None:
     return Run(**saved | {"run_time": datetime.fromisoformat(saved["run_time"])})
 
 
-def run_cycle(
+def _log_step(step: str) -> None:
+    log.info("finished step %s", step)
+
+
+def run_task(
     warehouse: Warehouse,
+    task: str,
     as_of: datetime | None = None,
     dashboard_url: str | None = None,
     merge: Merge = merge_landing,
-    on_step: Callable[[str], None] = lambda step: log.info("finished step %s", step),
-) -> Run:
-    """Run one cycle at ``as_of``, by default now, or finish the one that was interrupted.
+    on_step: Callable[[str], None] = _log_step,
+    if_changed: bool = False,
+    label: str | None = None,
+) -> Run | None:
+    """Run a task at ``as_of``, by default now. With ``if_changed``, write nothing unless a net change is pending.
 
-    A replay passes its own ``merge``, of landing at an earlier moment. ``on_step`` hears the name of each
-    step as it finishes.
+    An interrupted run is finished first. If it was of the same task, this call is its retry and starts no
+    other. A replay passes its own ``merge``, of landing at an earlier moment, and a ``label`` by which it
+    finds the run again. ``on_step`` hears the name of each step as it finishes.
     """
-    run = _begin(warehouse, as_of)
-    inserted = warehouse.target.scan(merge(warehouse, run.run_time, run.label))
-    on_step("merge")
-    refresh_revenue(warehouse, run.label)
-    on_step("revenue")
-    warehouse.feed.consume(warehouse.archive, run.feed_end)
-    on_step("archive")
-    post_status(warehouse, run.run_id, _merge_count(inserted), run.run_time, dashboard_url, run.label)
-    on_step("report")
-    _log_run(warehouse, run, inserted)
-    on_step("log")
+    warehouse = warehouse.pinned()
+    if (resumed := finish_open_run(warehouse, merge, on_step)) and resumed.task == task:
+        return resumed
+    if if_changed and not warehouse.feed.has_changes():
+        return None
+    run_id, feed = next_run_id(warehouse), warehouse.feed
+    label = label or new_label(f"run-{run_id}")
+    run = Run(run_id, clock.resolve(as_of), label, feed.consumed(), feed.position(), task, dashboard_url)
+    warehouse.bookmark("run").save(**asdict(run) | {"run_time": run.run_time.isoformat()})
+    _carry_out(warehouse, run, merge, on_step)
+    return run
+
+
+def finish_open_run(
+    warehouse: Warehouse, merge: Merge = merge_landing, on_step: Callable[[str], None] = _log_step
+) -> Run | None:
+    """Do what an interrupted run left undone, and return that run."""
+    if run := open_run(warehouse):
+        log.info("resuming run %d", run.run_id)
+        # A pinned warehouse must list the log before landing, or a later run would archive unmerged rows.
+        warehouse.feed.position()
+        _carry_out(warehouse, run, merge, on_step)
     return run
 
 
-def run_if_changed(
+def run_cycle(
     warehouse: Warehouse,
     as_of: datetime | None = None,
     dashboard_url: str | None = None,
-    merge: Merge = merge_landing,
-) -> Run | None:
-    """Run a cycle if a net change is pending or a run is unfinished; otherwise write nothing."""
-    if open_run(warehouse) or warehouse.feed.has_changes():
-        return run_cycle(warehouse, as_of, dashboard_url, merge)
-    return None
+    on_step: Callable[[str], None] = _log_step,
+) -> Run:
+    """Merge, replace annual revenue, archive the changes, report and log the run."""
+    return run_task(warehouse, CYCLE, as_of, dashboard_url, on_step=on_step)
+
+
+def run_if_changed(warehouse: Warehouse, as_of: datetime | None = None, dashboard_url: str | None = None) -> Run | None:
+    """Run a cycle if a net change is pending or one is unfinished; otherwise write nothing."""
+    return run_task(warehouse, CYCLE, as_of, dashboard_url, if_changed=True)
 
 
 def run_fan_out(warehouse: Warehouse, as_of: datetime | None = None) -> Run:
     """Merge and, only if that succeeds, replace revenue and fill the archive side by side."""
-    run = _begin(warehouse, as_of)
-    inserted = warehouse.target.scan(merge_landing(warehouse, run.run_time, run.label))
-    children = (
-        lambda: refresh_revenue(warehouse, run.label),
-        lambda: warehouse.feed.consume(warehouse.archive, run.feed_end),
-    )
-    with ThreadPoolExecutor(len(children)) as pool:
-        running = [pool.submit(inheritable_thread_target(warehouse.spark)(child)) for child in children]
-    for child in running:
-        child.result()
-    _log_run(warehouse, run, inserted)
-    return run
+    return run_task(warehouse, GRAPH, as_of)
 
 
 def run_merge(warehouse: Warehouse, as_of: datetime | None = None, notify: bool = False) -> Run:
@@ -105,13 +132,16 @@ def run_merge(warehouse: Warehouse, as_of: datetime | None = None, notify: bool
 
     With ``notify``, the count also goes to the outbox in plain text and in Markdown.
     """
-    run = _begin(warehouse, as_of)
-    inserted = warehouse.target.scan(merge_landing(warehouse, run.run_time, run.label))
-    if notify:
-        messages = status.count_messages(_merge_count(inserted))
-        warehouse.outbox.append(messages.withColumn("run_id", F.lit(run.run_id)), run.label)
-    _log_run(warehouse, run, inserted)
-    return run
+    return run_task(warehouse, MERGE_AND_NOTIFY if notify else MERGE, as_of)
+
+
+def consume_changes(warehouse: Warehouse) -> DataFrame:
+    """Archive the pending changes without merging, and return those rows. The next merge still finds them."""
+    warehouse = warehouse.pinned()
+    finish_open_run(warehouse)
+    start, end = warehouse.feed.consumed(), warehouse.feed.position()
+    warehouse.feed.consume(warehouse.archive, end)
+    return warehouse.feed.archived(warehouse.archive, start, end)
 
 
 def post_status(
@@ -135,33 +165,55 @@ def next_run_id(warehouse: Warehouse) -> int:
     return last_id + 1
 
 
-def _begin(warehouse: Warehouse, as_of: datetime | None) -> Run:
-    if run := open_run(warehouse):
-        log.info("resuming run %d", run.run_id)
-        return run
-    run_id, feed = next_run_id(warehouse), warehouse.feed
-    run = Run(run_id, clock.resolve(as_of), new_label(f"run-{run_id}"), feed.consumed(), feed.position())
-    warehouse.bookmark("run").save(**asdict(run) | {"run_time": run.run_time.isoformat()})
-    return run
-
+def _carry_out(warehouse: Warehouse, run: Run, merge: Merge, on_step: Callable[[str], None]) -> None:
+    merged = warehouse.target.scan(merge(warehouse, run.run_time, run.label)).agg(F.count("*").alias("rows_inserted"))
+    on_step("merge")
 
-def _merge_count(inserted: DataFrame) -> DataFrame:
-    return inserted.agg(F.count("*").alias("rows_inserted"))
+    def post_count() -> None:
+        warehouse.outbox.append(status.count_messages(merged).withColumn("run_id", F.lit(run.run_id)), run.label)
+
+    actions = {
+        "revenue": lambda: refresh_revenue(warehouse, run.label),
+        "archive": lambda: warehouse.feed.consume(warehouse.archive, run.feed_end),
+        "report": lambda: post_status(warehouse, run.run_id, merged, run.run_time, run.dashboard_url, run.label),
+        "count": post_count,
+    }
+    for group in _STEPS[run.task]:
+        with ThreadPoolExecutor(len(group)) as pool:
+            beside = [pool.submit(inheritable_thread_target(warehouse.spark)(actions[step])) for step in group[1:]]
+            actions[group[0]]()
+        for other in beside:
+            other.result()
+        for step in group:
+            on_step(step)
+    _log_run(warehouse, run, merged)
+    on_step("log")
 
 
 def _count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def _log_run(warehouse: Warehouse, run: Run, inserted: DataFrame) -> None:
+def _target_rows(warehouse: Warehouse) -> Column:
+    """The size of the target: what the last run logged plus what was appended since, or else a full count."""
+    last = warehouse.bookmark("target-rows").load()
+    added = warehouse.target.appends_since(last.get("target"))
+    if added is None:
+        return _count(warehouse.target.read())
+    logged = warehouse.run_log.scan(warehouse.run_log.find(last["label"])).select("target_rows")
+    return logged.union(warehouse.target.scan(*added).select(F.lit(1))).agg(F.sum("target_rows")).scalar()
+
+
+def _log_run(warehouse: Warehouse, run: Run, merged: DataFrame) -> None:
     """Append the log row, with counts of what is stored, and close the run."""
-    row = _merge_count(inserted).withColumns(
-        {
+    if not warehouse.run_log.find(run.label):
+        figures = {
             "run_id": F.lit(run.run_id),
             "run_time": clock.at(run.run_time),
+            "task": F.lit(run.task),
             "changes_archived": _count(warehouse.feed.archived(warehouse.archive, run.feed_start, run.feed_end)),
-            "target_rows": _count(warehouse.target.read()),
+            "target_rows": _target_rows(warehouse),
         }
-    )
-    warehouse.run_log.append(row, run.label)
+        warehouse.run_log.append(merged.withColumns(figures), run.label)
+        warehouse.bookmark("target-rows").save(target=warehouse.target.position(), label=run.label)
     warehouse.bookmark("run").save(last_logged=run.run_id)

@@ -16,7 +16,8 @@ from caskline.session import cached
 from caskline.sources.table import Table, new_label
 from caskline.sources.warehouse import Warehouse
 
-_FEW_YEARS = 2
+DELETE_LABEL = "delete-lines"
+_FEW_YEARS = 5
 
 
 @dataclass(frozen=True)
@@ -56,25 +57,27 @@ def insert_entries(
 def delete_lines(warehouse: Warehouse, keys: DataFrame | str, as_of: datetime | None = None) -> None:
     """Remove every row of one key, or of a DataFrame of keys, from landing and from the target.
 
-    The deletes are logged first, while the rows can still be read, and only once. The target goes last:
-    a line that left the target but stayed in landing would come back with the next merge. Deleting a few
-    lines rewrites only their sale years.
+    The deletes are logged first, while the rows can still be read, and the next call takes them out of
+    landing if this one is interrupted. The target goes last: a line that left the target but stayed in
+    landing would come back with the next merge. Deleting a few lines rewrites only their sale years.
     """
     if not isinstance(keys, DataFrame):
         keys = warehouse.spark.range(1).select(F.lit(keys).cast("string").alias(KEY))
-    landing, target = warehouse.landing.read(), warehouse.target.read()
-    logged = warehouse.changes.read().where(F.col("change_action") == DELETE).select("row_id")
+    landing, target, unfinished = warehouse.landing, warehouse.target, warehouse.bookmark("delete")
+    if (label := unfinished.load().get("label")) and (write := warehouse.changes.find(label)):
+        logged = warehouse.changes.scan(write)
+        _rewrite_without(landing, KeySet(logged.select("row_id")), _sale_years(logged), label)
+    label = new_label(DELETE_LABEL)
     with cached(distinct_keys(keys, KEY)) as distinct:
         doomed = KeySet(distinct)
-        if years := _sale_years(doomed.matching(landing)):
-            change = {
-                "change_id": _unused_ids(warehouse),
-                "change_action": F.lit(DELETE),
-                "changed_at": clock.at(as_of),
-            }
-            warehouse.changes.append(doomed.matching(landing).join(logged, "row_id", "left_anti").withColumns(change))
-            _rewrite_without(warehouse.landing, doomed, years)
-        _rewrite_without(warehouse.target, doomed, _sale_years(doomed.matching(target)))
+        with cached(doomed.matching(landing.read())) as rows:
+            if years := _sale_years(rows):
+                unfinished.save(label=label)
+                rows = rows.withColumns({"change_action": F.lit(DELETE), "changed_at": clock.at(as_of)})
+                warehouse.changes.append(rows.withColumn("change_id", _unused_ids(warehouse, for_rows=False)), label)
+        _rewrite_without(landing, doomed, years, label)
+        unfinished.clear()
+        _rewrite_without(target, doomed, _sale_years(doomed.matching(target.read())), label)
 
 
 def undo_since(warehouse: Warehouse, moment: datetime, label: str, as_of: datetime | None = None) -> None:
@@ -103,24 +106,28 @@ def _sale_years(sales: DataFrame) -> set[int | None]:
     return {row.yearly for row in sales.select(clock.sale_year()).distinct().collect()}
 
 
-def _rewrite_without(table: Table, keys: KeySet, years: set[int | None]) -> None:
-    """Rewrite the ``years`` that hold the keys, or the whole table if they are many or a row has no date."""
-    if None in years or len(years) > _FEW_YEARS:
-        table.replace(keys.others(table.read()))
-    else:
-        for year in years:
-            table.replace_year(year, keys.others(table.read_years(year, year)))
+def _rewrite_without(table: Table, keys: KeySet, years: set[int | None], label: str) -> None:
+    """Rewrite the ``years`` that hold the keys, None among them for undated rows.
+
+    Readers must skip the old rows of those years, so beyond a few it pays to rewrite the whole table.
+    """
+    if len(years) > _FEW_YEARS:
+        table.replace(keys.others(table.read()), label)
+    elif years:
+        rows = table.read() if None in years else table.read_years(min(years), max(years))
+        table.replace_years(years, keys.others(rows), label)
 
 
-def _unused_ids(warehouse: Warehouse) -> Column:
-    """Distinct ids above every row id and change id so far, for the rows of one write.
+def _unused_ids(warehouse: Warehouse, for_rows: bool = True) -> Column:
+    """Distinct ids for one write: above every change id so far and, if ``for_rows``, above every row id.
 
     The greatest id is remembered, so only the writes since the last call are scanned for it.
     """
     bookmark = warehouse.bookmark("ids")
     seen = {"greatest": 0, **bookmark.load()}
     unseen_ids = []
-    for table, used in ((warehouse.landing, "row_id"), (warehouse.changes, "greatest(row_id, change_id)")):
+    holders = {warehouse.changes: "greatest(row_id, change_id)"} | ({warehouse.landing: "row_id"} if for_rows else {})
+    for table, used in holders.items():
         if writes := [write for write in table.current() if write.number > seen.get(table.name, -1)]:
             unseen_ids.append(table.scan(*writes).selectExpr(f"{used} AS id"))
             seen[table.name] = writes[-1].number

@@ -1,13 +1,16 @@
-"""Loading staged CSV files into a table, each file name once."""
+"""Loading staged CSV files into a table, each path once."""
 
 import itertools
 import logging
-from collections.abc import Iterator, Sequence
+import math
+from collections.abc import Collection, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
@@ -16,13 +19,15 @@ from caskline.operators.joins import distinct_keys, fits_broadcast
 from caskline.operators.parsing import CsvFormat
 from caskline.plans.edits import insert_rows
 from caskline.schema import LOAD_FAILED, LOAD_HISTORY, QUARANTINE
-from caskline.session import cached
+from caskline.session import cached, materialize
 from caskline.sources.bookmark import Bookmark
-from caskline.sources.stage import Stage
+from caskline.sources.folder import Folder
+from caskline.sources.stage import Stage, is_compressed, is_damage
 from caskline.sources.table import Table, new_label
 from caskline.sources.warehouse import Warehouse
 
 FILES_PER_LOAD = 10_000
+_PARALLEL_PROBES = 32
 
 log = logging.getLogger(__name__)
 
@@ -52,17 +57,19 @@ class Loader:
     ) -> int:
         """Load those of ``files``, by default the whole stage, that are not in the history; count them.
 
-        A name in the history under any status is skipped unread, even if its content is new. Names are
-        taken ``files_per_load`` at a time and saved before any write, so an interrupted load is finished
-        with the same files, whatever has arrived since.
+        A name in the history under any status is skipped unread, even if its content is new. The stage is
+        listed once. Files are taken oldest first, ``files_per_load`` at a time, and saved before any write, so
+        an interrupted load is finished with the same files, whatever has arrived since.
         """
         count = self._finish_open_load(stage)
-        files = stage.file_names() if files is None else files
-        unseen = files.join(distinct_keys(self.history.read(), "file_name"), "file_name", "left_anti")
-        for batch in itertools.batched(unseen.select("file_name").distinct().toLocalIterator(), files_per_load):
-            names = [row.file_name for row in batch]
-            self._open_load.save(label=new_label("load"), time=clock.resolve(as_of).isoformat(), files=names)
-            count += self._finish_open_load(stage)
+        staged = stage.files()
+        if files is not None:
+            staged = files.select("file_name").distinct().join(staged, "file_name", "left")
+        with cached(staged.join(distinct_keys(self.history.read(), "file_name"), "file_name", "left_anti")) as unseen:
+            for batch in _oldest_first(unseen, files_per_load):
+                paths = [file.path or stage.path_of(file.file_name) for file in batch]
+                self._open_load.save(label=new_label("load"), time=clock.resolve(as_of).isoformat(), files=paths)
+                count += self._finish_open_load(stage)
         return count
 
     def forget(self) -> None:
@@ -76,8 +83,8 @@ class Loader:
         load = self._open_load.load()
         if not load:
             return 0
-        label, names, as_of = load["label"], load["files"], datetime.fromisoformat(load["time"])
-        with parsed_files(stage, names) as (lines, unread):
+        label, paths, as_of = load["label"], load["files"], datetime.fromisoformat(load["time"])
+        with parsed_files(stage, paths) as (lines, unread):
             rows = lines.where("is_row")
             if self._to_landing:
                 insert_rows(self.warehouse, parsing.good_rows(rows), as_of, label)
@@ -89,8 +96,8 @@ class Loader:
                 outcomes = outcomes.unionByName(self._unread_outcomes(unread, as_of), allowMissingColumns=True)
             self.history.append(outcomes, label)
         self._open_load.clear()
-        log.info("loaded %d files into %s", len(names), self.destination.name)
-        return len(names)
+        log.info("loaded %d files into %s", len(paths), self.destination.name)
+        return len(paths)
 
     def _unread_outcomes(self, names: list[str], as_of: datetime) -> DataFrame:
         return self.warehouse.spark.range(1).select(
@@ -126,30 +133,62 @@ def _finish_recovery(warehouse: Warehouse, unfinished: Bookmark, as_of: datetime
     return landed
 
 
+def _oldest_first(files: DataFrame, batch_size: int) -> Iterator[tuple[Row, ...]]:
+    """Batches of files. A partition holds about one batch, and is fetched only when its turn comes."""
+    if batches := math.ceil(files.count() / batch_size):
+        order = ["uploaded", "file_name"]
+        ordered = files.repartitionByRange(batches, *order).sortWithinPartitions(*order)
+        yield from itertools.batched(ordered.drop("uploaded").toLocalIterator(), batch_size)
+
+
+def staged_rows(stage: Stage) -> DataFrame:
+    """``file_name``, ``line_no`` and ``line_text`` of every line in the stage that holds a row. Nothing is loaded."""
+    lines = materialize(stage.lines(), "staged-lines").withColumn("is_blank", parsing.is_blank())
+    numbered = _numbered(lines, parsing.line_offsets(lines), stage.csv_format.header_lines)
+    return numbered.where("is_row").select("file_name", "line_no", "line_text")
+
+
 @contextmanager
-def parsed_files(stage: Stage, names: Sequence[str]) -> Iterator[tuple[DataFrame, list[str]]]:
-    """Parse the named files once. Gives their numbered lines, and the names that could not be read.
+def parsed_files(stage: Stage, paths: Sequence[str]) -> Iterator[tuple[DataFrame, list[str]]]:
+    """Parse the files at these paths once. Gives their numbered lines, and the names that could not be read.
 
     ``is_row`` marks the lines that hold a row. No line is shuffled: numbers come from one count per split.
-    A damaged compressed file is left out whole rather than loaded up to the damage, at the price of
-    starting the scan again.
+    A damaged compressed file is left out whole rather than loaded up to the damage. The first one stops the
+    scan, which starts again once all of them are known.
     """
-    readable = set(names)
+    readable = set(paths)
     while True:
-        with cached(_parse(stage, list(readable))) as lines, cached(parsing.line_offsets(lines)) as offsets:
+        with cached(_parse(stage, readable)) as lines, cached(parsing.line_offsets(lines)) as offsets:
             try:
                 read = {row.file_name for row in offsets.where("split_start = 0").collect()}
             except Exception as error:
-                damaged = stage.damaged_file(error)
-                if damaged not in readable:
+                if not (is_damage(error) and (damaged := _damaged_files(stage, readable))):
                     raise
-                log.warning("skipping %s, which cannot be decompressed", damaged)
-                readable.remove(damaged)
+                log.warning("skipping %d files that cannot be decompressed", len(damaged))
+                readable -= damaged
                 continue
-            yield _numbered(lines, offsets, stage.csv_format.header_lines), sorted(set(names) - read)
+            unread = sorted(set(map(stage.name_of, paths)) - read)
+            yield _numbered(lines, offsets, stage.csv_format.header_lines), unread
             return
 
 
+def _damaged_files(stage: Stage, paths: Collection[str]) -> set[str]:
+    """Read each compressed file through. A failed task ends its job, so each gets its own, side by side."""
+
+    def is_damaged(path: str) -> bool:
+        try:
+            stage.lines([path]).select("line_text").write.format("noop").mode("append").save()
+        except Exception as error:
+            if not is_damage(error):
+                raise
+            return True
+        return False
+
+    compressed = list(filter(is_compressed, paths))
+    with ThreadPoolExecutor(_PARALLEL_PROBES) as pool:
+        return set(itertools.compress(compressed, pool.map(is_damaged, compressed)))
+
+
 def _numbered(lines: DataFrame, offsets: DataFrame, header_lines: int) -> DataFrame:
     per_split = F.broadcast(offsets) if offsets.agg(fits_broadcast(offsets)).first()[0] else offsets
     line_no = F.col("position") + F.col("line_offset")
@@ -157,7 +196,13 @@ def _numbered(lines: DataFrame, offsets: DataFrame, header_lines: int) -> DataFr
     return lines.join(per_split, ["file_name", "split_start"]).withColumns({"line_no": line_no, "is_row": is_row})
 
 
-def _parse(stage: Stage, names: Sequence[str]) -> DataFrame:
-    parsed = parsing.parse_lines(stage.lines(names), stage.csv_format)
+def _parse(stage: Stage, paths: Collection[str]) -> DataFrame:
+    try:
+        lines = stage.lines(sorted(paths))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        lines = stage.lines(sorted(filter(Folder(stage.spark, stage.path).holds, paths)))
     text_if_bad = F.when(F.col("error").isNotNull(), F.col("line_text"))
+    parsed = parsing.parse_lines(lines, stage.csv_format)
     return parsed.withColumns({"is_blank": parsing.is_blank(), "line_text": text_if_bad})

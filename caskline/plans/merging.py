@@ -1,15 +1,17 @@
 """Jobs that change the target: the routine merge, the upsert, and the repairs."""
 
 from datetime import datetime
+from itertools import dropwhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.operators import merge, repair
 from caskline.operators.joins import KeySet, distinct_keys
+from caskline.plans.edits import DELETE_LABEL
 from caskline.schema import KEY, SALE_COLUMNS
 from caskline.session import cached
-from caskline.sources.table import Table, Write
+from caskline.sources.table import APPEND, Table, Write
 from caskline.sources.warehouse import Warehouse
 
 
@@ -20,25 +22,44 @@ class AmbiguousUpsertError(ValueError):
 def merge_landing(warehouse: Warehouse, as_of: datetime | None = None, label: str | None = None) -> Write:
     """The insert-only merge of all of landing into the target, at the cost of what is new.
 
-    After a merge the target has every key of landing. While both tables only grow, the next merge can thus
-    add just rows that landed since, and the keyless rows again, which are those the last merge wrote.
-    Anything else, such as a delete, leads to a comparison in full. The result is the same either way.
+    After a merge the target has every key of landing. While both tables only grow or lose whole keys
+    together, the next merge can thus add just rows that landed since, and the keyless rows again, which are
+    those the last merge wrote. Anything else leads to a comparison in full, with the same result.
     """
     landing, target, bookmark = warehouse.landing, warehouse.target, warehouse.bookmark("merge")
     if label and (done := target.find(label)):
         return done
     last, position = bookmark.load(), landing.position()
-    landed = landing.appends_since(last.get("landing"))
-    if landed is None or target.appends_since(last.get("target")) is None:
+    landed = _routine_writes(landing, last.get("landing"))
+    if landed is None or _routine_writes(target, last.get("target")) is None:
         written = merge_unseen(landing.read(position), target, as_of, label)
     else:
-        fresh = landing.scan(*(write for write in landed if write.number <= position))
+        fresh = _still_landed(landing, [write for write in landed if write.number <= position], position)
         keyless = target.scan(target.find(last["label"])).where(F.col(KEY).isNull())
         written = merge_recent(fresh.select(*SALE_COLUMNS).union(keyless.select(*SALE_COLUMNS)), target, as_of, label)
     bookmark.save(landing=position, target=written.number, label=written.label)
     return written
 
 
+def _routine_writes(table: Table, position: int | None) -> list[Write] | None:
+    """The writes after a position, if none of them has been removed and each is an append or a delete of lines."""
+    if position is None:
+        return None
+    later = [write for write in table.writes() if write.number > position]
+    rewrites = [write for write in later if write.mode != APPEND]
+    is_complete = not rewrites or later[-1].number - max(position, 0) == len(later)
+    return later if is_complete and all(write.label.startswith(f"{DELETE_LABEL}-") for write in rewrites) else None
+
+
+def _still_landed(landing: Table, writes: list[Write], position: int) -> DataFrame:
+    """The rows that ``writes`` appended and did not delete again. Of older rows, only ids in range are read."""
+    appended = landing.scan(*(write for write in writes if write.mode == APPEND))
+    if all(write.mode == APPEND for write in dropwhile(lambda write: write.mode != APPEND, writes)):
+        return appended
+    surviving = KeySet(appended.select("row_id")).narrow(landing.read(position).select("row_id"))
+    return appended.join(surviving, "row_id", "left_semi")
+
+
 def merge_unseen(source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None) -> Write:
     """Append the rows of ``source`` whose key the target lacks, stamped with ``as_of``, by default now.
 
@@ -55,7 +76,7 @@ def merge_recent(source: DataFrame, target: Table, as_of: datetime | None = None
         if not offered.is_small:
             return merge_unseen(source, target, as_of, label)
         # The known keys are among the offered ones, so they fit a broadcast too.
-        known = F.broadcast(offered.matching(target.read().select(KEY)).distinct())
+        known = F.broadcast(offered.matching(offered.within_ranges(target.read().select(KEY))).distinct())
         return target.append(merge.stamped(source.join(known, KEY, "left_anti"), as_of), label)
 
 
@@ -70,12 +91,23 @@ def upsert(landing: DataFrame, target: Table, as_of: datetime | None = None, str
     target.replace(merge.upserted(landing, stored, as_of))
 
 
-def apply_changes(net_changes: DataFrame, landing: DataFrame, target: Table, as_of: datetime | None = None) -> None:
+def apply_changes(changes: DataFrame, landing: DataFrame, target: Table, as_of: datetime | None = None) -> None:
     """Carry corrections and deletes into the target: each changed key ends as its latest landing row."""
-    with cached(distinct_keys(net_changes, KEY)) as keys:
+    with cached(distinct_keys(changes, KEY)) as keys:
         target.replace(repair.resynced(target.read(), landing, KeySet(keys), as_of))
 
 
+def sync_target(warehouse: Warehouse, as_of: datetime | None = None) -> None:
+    """:func:`apply_changes` for all that was logged since the last sync, whether or not a cycle has archived it.
+
+    A sync that is interrupted does the same work again the next time.
+    """
+    feed = warehouse.sync_feed
+    if (end := feed.position()) > feed.consumed():
+        apply_changes(feed.changed_keys(end), warehouse.landing.read(), warehouse.target, as_of)
+        feed.advance(end)
+
+
 def remove_repeats(target: Table) -> None:
     """Keep one target row per key, and one per distinct sale without a key.
 

@@ -5,8 +5,11 @@ from datetime import datetime
 from caskline.functions import clock
 from caskline.plans.cycle import Run, run_cycle, run_if_changed
 from caskline.plans.ingest import Loader
+from caskline.schema import KEY
 from caskline.sources.stage import Stage
 from caskline.sources.warehouse import Warehouse
+from caskline.streaming.bursts import FAILURE_BURSTS
+from caskline.streaming.revenue import revenue_ledger
 
 
 def create_tables(warehouse: Warehouse) -> None:
@@ -17,7 +20,7 @@ def create_tables(warehouse: Warehouse) -> None:
     """
     for table in (warehouse.landing, warehouse.target):
         Loader(warehouse, table).forget()
-    for job in ("run", "recovery"):
+    for job in ("run", "recovery", "delete"):
         warehouse.bookmark(job).clear()
     for table in (warehouse.changes, warehouse.revenue):
         if table.writes():
@@ -29,13 +32,17 @@ def create_tables(warehouse: Warehouse) -> None:
 def compact_tables(warehouse: Warehouse) -> None:
     """Fold the many small appends of each table into well-sized files. Stop the other jobs first.
 
-    The change log is left alone, because the feed keeps its place by that table's writes.
+    The change log is folded only while no change is pending.
     """
     for table in (warehouse.landing, warehouse.target, warehouse.archive):
         table.compact(by_year=True)
     for table in (warehouse.history, warehouse.quarantine, warehouse.outbox, warehouse.run_log):
         if len(table.current()) > 1:
             table.compact()
+    warehouse.feed.fold()
+    if len((ledger := revenue_ledger(warehouse)).current()) > 1:
+        ledger.compact(order_by=KEY)
+    FAILURE_BURSTS.compact(warehouse)
 
 
 def initial_load(

@@ -8,11 +8,14 @@ from pyspark.sql import functions as F
 
 from caskline.analytics import dashboard, revenue
 from caskline.operators.changes import landing_at
-from caskline.schema import LANDING
+from caskline.operators.cleaning import cleaned
+from caskline.schema import LANDING, PUBLISHED
 from caskline.session import cached
-from caskline.sources.table import Table
+from caskline.sources.table import Table, new_label
 from caskline.sources.warehouse import Warehouse
 
+REPORTED_YEARS = range(2019, 2024)
+
 
 def rebuild_revenue(warehouse: Warehouse, label: str | None = None) -> None:
     """Replace the annual revenue table with totals computed from the whole target."""
@@ -40,21 +43,47 @@ def _store_revenue(warehouse: Warehouse, totals: DataFrame, label: str | None) -
     warehouse.bookmark("revenue").save(target=position, revenue=warehouse.revenue.replace(totals, label).number)
 
 
-def store_year_tables(warehouse: Warehouse, years: Sequence[int]) -> dict[int, Table]:
+def store_year_tables(
+    warehouse: Warehouse, years: Sequence[int] = REPORTED_YEARS, landing: DataFrame | None = None
+) -> dict[int, Table]:
     """Store landing's totals per store name as a new table ``sales_<year>`` for each year.
 
-    Landing is read once for all years. If any of the tables exists, nothing is written.
+    Landing, or the earlier state of it that is passed, is read once for all years. If any of the tables exists,
+    nothing is written, unless it was left by an interrupted call, which this one then finishes.
     """
-    tables = {year: warehouse.table(f"sales_{year:d}", revenue.STORE_TOTALS) for year in years}
-    if stored := [table.name for table in tables.values() if table.writes()]:
+    tables, unfinished = {year: warehouse.year_table(year) for year in years}, warehouse.bookmark("year-tables")
+    label = unfinished.load().get("label") or new_label("years")
+    if stored := [table.name for table in tables.values() if any(write.label != label for write in table.writes())]:
         raise FileExistsError(f"already stored: {', '.join(stored)}")
+    unfinished.save(label=label)
     span = min(years), max(years)
-    with cached(revenue.store_totals_by_year(warehouse.landing.read_years(*span), *span)) as totals:
+    landing = warehouse.landing.read_years(*span) if landing is None else landing
+    with cached(revenue.store_totals_by_year(landing, *span)) as totals:
         for year, table in tables.items():
-            table.replace(totals.where(F.col("sale_year") == year))
+            table.replace(totals.where(F.col("sale_year") == year), label)
+    unfinished.clear()
     return tables
 
 
+def check_year_tables(warehouse: Warehouse, years: Sequence[int] = REPORTED_YEARS) -> DataFrame:
+    """Compare what SQL users get from each ``sales_<year>`` with what ``year_results`` gives them now."""
+    warehouse.create_views()
+    revenue.register_year_results(warehouse.landing.read())
+
+    def each_year(relation: str) -> DataFrame:
+        selects = (f"SELECT {year:d} AS sale_year, * FROM {relation.format(year)}" for year in years)
+        return warehouse.spark.sql(" UNION ALL ".join(selects))
+
+    return revenue.stale_totals(each_year("sales_{:d}"), each_year("year_results({:d})"))
+
+
+def publish_clean_sales(warehouse: Warehouse) -> Table:
+    """Replace the cleaned copy of the target. The target itself does not change."""
+    table = warehouse.table("liquor_clean", PUBLISHED["liquor_clean"])
+    table.replace(cleaned(warehouse.target.read()))
+    return table
+
+
 def refresh_dashboard(warehouse: Warehouse) -> Table:
     """Replace the table of tiles behind the sales dashboard."""
     tiles = dashboard.tiles(warehouse.target.read(), warehouse.landing.read())

@@ -4,7 +4,7 @@ from contextlib import suppress
 from datetime import datetime, timedelta
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from caskline.analytics.revenue import by_year_and_sales
@@ -25,7 +25,7 @@ from caskline.session import scratch_folder
 from caskline.sources.restore import restore_files
 from caskline.sources.snapshot import Snapshot
 from caskline.sources.warehouse import Warehouse
-from caskline.streaming.cycles import CycleReplay
+from caskline.streaming.cycles import CycleReplay, TaskReplay
 from caskline.streaming.ingest import catch_up
 from caskline.streaming.runner import in_waves, replay, split_at
 
@@ -107,6 +107,37 @@ def triggered_cycle(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.run_log.appended().select("run_time", "rows_inserted", "changes_archived", "target_rows")
 
 
+def scheduled_tasks(
+    spark: SparkSession,
+    data_dir: str,
+    first_tick: datetime = AS_OF - timedelta(minutes=6),
+    last_tick: datetime = AS_OF,
+) -> DataFrame:
+    """Stream the change log through the one-minute task graph and the three-minute cycle; a row for each run."""
+    snapshot = Snapshot(spark, data_dir)
+    warehouse = working_copy(spark, data_dir, without=("landing_changes",))
+    tasks = TaskReplay(warehouse, snapshot.landing, snapshot.changes, first_tick, last_tick, DASHBOARD_URL)
+    replay(in_waves(snapshot.changes, "changed_at"), scratch_folder(spark, "inbox"), tasks.start)
+    tasks.finish()
+
+    runs = warehouse.run_log.labelled(*warehouse.run_log.appends_since(0))
+    sales = warehouse.revenue.labelled(*warehouse.revenue.writes()).groupBy("label")
+    runs = runs.join(sales.agg(money.total("sales").alias("total_sales")), "label", "left")
+    runs = runs.join(warehouse.outbox.read().groupBy("run_id").count(), "run_id", "left")
+    # There are at most two runs a tick.
+    so_far = Window.orderBy("run_id")
+    return runs.select(
+        "run_id",
+        "run_time",
+        "task",
+        "rows_inserted",
+        "target_rows",
+        (figure(snapshot.archive) + F.sum("changes_archived").over(so_far)).alias("archive_rows"),
+        F.zeroifnull(F.sum("count").over(so_far)).alias("outbox_rows"),
+        "total_sales",
+    )
+
+
 def suspend_resume(
     spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, pause: timedelta = timedelta(hours=12)
 ) -> DataFrame:
@@ -166,4 +197,4 @@ def cycle_after_edits(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     edits.insert_entries(warehouse, snapshot.manual_entries, as_of)
     edits.delete_lines(warehouse, snapshot.delete_requests, as_of)
     cycle.run_if_changed(warehouse, as_of, DASHBOARD_URL)
-    return warehouse.run_log.appended()
+    return warehouse.run_log.appended().drop("task")

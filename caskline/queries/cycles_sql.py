@@ -142,3 +142,38 @@ SELECT {NEXT_RUN_ID} AS run_id, {CLOCK} AS run_time, count(*) AS rows_inserted,
 FROM marked ANTI JOIN delete_requests USING ({KEY}) ANTI JOIN kept USING ({KEY})
 HAVING changes_archived > 0
 """
+
+SCHEDULED_TASKS = f"""
+WITH ticks AS (
+    SELECT unnest(generate_series({CLOCK} - INTERVAL 6 MINUTE, {CLOCK}, INTERVAL 1 MINUTE)) AS tick
+), ticked AS (
+    SELECT row_id, (SELECT min(tick) FROM ticks WHERE tick >= changed_at) AS tick FROM landing_changes
+), net AS (
+    SELECT tick FROM ticked GROUP BY tick, row_id HAVING count(*) = 1
+), runs AS (
+    SELECT *, {NEXT_RUN_ID} - 1 + row_number() OVER (ORDER BY tick, task) AS run_id
+    FROM (SELECT tick, 'graph' AS task FROM ticks UNION ALL SELECT tick, 'cycle' FROM ticks SEMI JOIN net USING (tick))
+), restored AS (
+    SELECT run_id, tick, row_id, {KEY}, sale_dollars FROM runs, liquor_landing
+    UNION ALL
+    SELECT run_id, tick, row_id, {KEY}, sale_dollars
+    FROM runs JOIN landing_changes ON change_action = 'DELETE' AND changed_at > tick
+), inserted AS (
+    SELECT run_id, sale_dollars
+    FROM restored ANTI JOIN liquor_target USING ({KEY})
+    WHERE NOT EXISTS (
+        FROM landing_changes later
+        WHERE later.row_id = restored.row_id AND change_action = 'INSERT' AND changed_at > tick
+    )
+    QUALIFY {KEY} IS NULL OR run_id = min(run_id) OVER (PARTITION BY {KEY})
+), stored AS (
+    FROM inserted UNION ALL SELECT {NEXT_RUN_ID}, sale_dollars FROM liquor_target
+)
+SELECT run_id, tick AS run_time, task,
+       (SELECT count(*) FROM inserted WHERE inserted.run_id = runs.run_id) AS rows_inserted,
+       (SELECT count(*) FROM stored WHERE stored.run_id <= runs.run_id) AS target_rows,
+       (SELECT count(*) FROM liquor_archive) + (SELECT count(*) FROM net WHERE net.tick <= runs.tick) AS archive_rows,
+       count(*) FILTER (task = 'cycle') OVER (ORDER BY run_id) AS outbox_rows,
+       (SELECT sum(sale_dollars) FROM stored WHERE stored.run_id <= runs.run_id) AS total_sales
+FROM runs
+"""

@@ -111,7 +111,7 @@ def archive_requested_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 def sync_target_from_changes(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Carry pending corrections and deletes into the target, and return its sale columns."""
     warehouse = working_copy(spark, data_dir)
-    merging.apply_changes(warehouse.feed.pending(), warehouse.landing.read(), warehouse.target, as_of)
+    merging.sync_target(warehouse, as_of)
     return warehouse.target.read().select(*SALE_COLUMNS)
 
 

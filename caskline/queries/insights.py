@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caskline.analytics import categories, estimates, forecast, products, segments, stores
+from caskline.analytics import categories, estimates, forecast, nearby, products, segments, stores
 from caskline.queries.workspace import AS_OF
 from caskline.sources.snapshot import Snapshot
 
@@ -49,6 +49,11 @@ def store_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return stores.identity_groups(Snapshot(spark, data_dir).target)
 
 
+def nearest_stores(spark: SparkSession, data_dir: str, places: int = 3) -> DataFrame:
+    """Each store's yearly revenue beside that of its nearest competitors, found from its location text."""
+    return nearby.nearest_stores(Snapshot(spark, data_dir).target, places)
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimates of the distinct invoice lines, stores and products per year and category."""
     return estimates.distinct_counts(Snapshot(spark, data_dir).landing)

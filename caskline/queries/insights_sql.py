@@ -185,3 +185,37 @@ FROM counted
 GROUP BY item_number
 HAVING item_description IS NOT NULL
 """
+
+NEAREST_STORES = rf"""
+WITH sold AS (
+    SELECT year(date)::INT AS yearly, store_number, store_location, sale_dollars,
+           regexp_full_match(store_location, 'POINT\(-?[0-9]+(\.[0-9]+)? -?[0-9]+(\.[0-9]+)?\)') AS is_point,
+           TRY_CAST(split_part(store_location[7:-2], ' ', 1) AS DOUBLE) AS longitude,
+           TRY_CAST(split_part(store_location[7:-2], ' ', 2) AS DOUBLE) AS latitude
+    FROM liquor_target
+    WHERE store_number IS NOT NULL AND date IS NOT NULL
+), sites AS (
+    SELECT yearly, store_number, longitude, latitude
+    FROM sold
+    WHERE is_point AND abs(longitude) <= 180 AND abs(latitude) <= 90
+    GROUP BY yearly, store_number, store_location, longitude, latitude
+    QUALIFY row_number() OVER (PARTITION BY yearly, store_number ORDER BY count(*) DESC, store_location) = 1
+), stores AS (
+    FROM sites NATURAL JOIN (
+        SELECT yearly, store_number, coalesce({cents("sale_dollars")}, 0) AS sales FROM sold GROUP BY ALL
+    )
+), pairs AS (
+    SELECT own.*, other.store_number AS neighbour_number, other.sales AS neighbour_sales,
+           round(2 * 6371000 * asin(sqrt(least(1,
+               sin(radians(own.latitude - other.latitude) / 2) ^ 2 + cos(radians(own.latitude))
+               * cos(radians(other.latitude)) * sin(radians(own.longitude - other.longitude) / 2) ^ 2
+           ))))::BIGINT AS distance_m
+    FROM stores own JOIN stores other ON own.yearly = other.yearly AND own.store_number <> other.store_number
+)
+SELECT yearly, store_number,
+       row_number() OVER (PARTITION BY yearly, store_number ORDER BY distance_m, neighbour_number)::INT
+           AS neighbour_rank,
+       longitude, latitude, neighbour_number, distance_m, sales, neighbour_sales
+FROM pairs
+QUALIFY neighbour_rank <= 3
+"""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from caskline.audit import files, loads
 from caskline.operators import parsing
 from caskline.operators.parsing import CsvFormat
-from caskline.plans.ingest import Loader, recover_rejects
+from caskline.plans.ingest import Loader, recover_rejects, staged_rows
 from caskline.queries.workspace import AS_OF, new_stage, new_warehouse, restored_stage, working_copy
 from caskline.schema import SALE_COLUMNS
 from caskline.sources.restore import restore_files
@@ -64,8 +64,8 @@ def ingest_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rejected_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every line that a load would skip in the quarantine table, and return that table."""
-    quarantine = new_warehouse(spark).quarantine
-    quarantine.append(parsing.rejected_lines(parsing.parse_lines(_data_lines(spark, data_dir))))
+    quarantine, lines = new_warehouse(spark).quarantine, parsing.data_lines(Snapshot(spark, data_dir).staged_lines)
+    quarantine.append(parsing.rejected_lines(parsing.parse_lines(lines)))
     return quarantine.read()
 
 
@@ -78,12 +78,13 @@ def recover_rejected_rows(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def staged_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every staged row as the text of its 24 fields, before any conversion."""
-    return parsing.split_fields(_data_lines(spark, data_dir)).select("file_name", "line_no", *SALE_COLUMNS)
+    fields = parsing.split_fields(staged_rows(restored_stage(spark, data_dir)))
+    return fields.select("file_name", "line_no", *SALE_COLUMNS)
 
 
 def ragged_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that load although they have too few or too many fields, as they would be stored."""
-    loaded = parsing.good_rows(parsing.parse_lines(_data_lines(spark, data_dir)))
+    loaded = parsing.good_rows(parsing.parse_lines(staged_rows(restored_stage(spark, data_dir))))
     ragged = loaded.where(f"field_count <> {len(SALE_COLUMNS)}")
     return ragged.select("file_name", "line_no", "field_count", *SALE_COLUMNS)
 
@@ -104,10 +105,6 @@ def duplicate_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return files.duplicate_files(snapshot.staged_files, snapshot.staged_lines)
 
 
-def _data_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return parsing.data_lines(Snapshot(spark, data_dir).staged_lines)
-
-
 def _load_stage(spark: SparkSession, data_dir: str, csv_format: CsvFormat, as_of: datetime = AS_OF) -> Warehouse:
     warehouse = new_warehouse(spark)
     Loader(warehouse).load(restored_stage(spark, data_dir, csv_format), as_of=as_of)

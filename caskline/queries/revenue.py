@@ -7,12 +7,14 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caskline.analytics import revenue
+from caskline.analytics import bridge, revenue
 from caskline.functions.clock import sale_year, sold_in
-from caskline.plans import merging, publish
+from caskline.operators.changes import landing_at
+from caskline.plans import merging, publish, star
 from caskline.queries.workspace import AS_OF, working_copy
 from caskline.schema import SALE_COLUMNS
 from caskline.sources.snapshot import Snapshot
+from caskline.sources.warehouse import Warehouse
 
 
 def annual_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,13 +47,39 @@ def annual_revenue_incremental(spark: SparkSession, data_dir: str, as_of: dateti
     return revenue.restated_revenue(before, warehouse.revenue.read(), inserted)
 
 
-def year_tables(spark: SparkSession, data_dir: str, years: Sequence[int] = range(2019, 2024)) -> DataFrame:
+def year_tables(spark: SparkSession, data_dir: str, years: Sequence[int] = publish.REPORTED_YEARS) -> DataFrame:
     """Store landing's totals per store name as one new table per year, and return those tables together."""
     tables = publish.store_year_tables(working_copy(spark, data_dir), years)
     stored = (table.read().select(F.lit(year).alias("sale_year"), "*") for year, table in tables.items())
     return revenue.by_total_sales(reduce(DataFrame.union, stored), "sale_year")
 
 
+def year_tables_by_name(spark: SparkSession, data_dir: str, years: Sequence[int] = publish.REPORTED_YEARS) -> DataFrame:
+    """Store the year tables before the pending changes, query them by name after, and show what went stale."""
+    snapshot, warehouse = Snapshot(spark, data_dir), working_copy(spark, data_dir)
+    publish.store_year_tables(warehouse, years, landing_at(snapshot.landing, snapshot.changes, datetime.min))
+    return publish.check_year_tables(Warehouse(spark, warehouse.root), years)
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each category's change in revenue from the year before, split into price, volume and product range."""
+    return bridge.revenue_bridge(Snapshot(spark, data_dir).target)
+
+
+def clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the target with uniform spelling, mended codes and filled county numbers, and return that copy."""
+    return publish.publish_clean_sales(working_copy(spark, data_dir)).read()
+
+
+def sales_star_schema(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """Model the target as facts with store and product dimensions, refresh them after a merge, and join them."""
+    warehouse = working_copy(spark, data_dir)
+    star.refresh_star(warehouse, as_of)
+    merging.merge_landing(warehouse, as_of)
+    star.refresh_star(warehouse, as_of)
+    return star.read_star(warehouse)
+
+
 def year_results(spark: SparkSession, data_dir: str, year: int = 2021) -> DataFrame:
     """One year's store totals through the SQL table function ``year_results``, highest sales first."""
     revenue.register_year_results(Snapshot(spark, data_dir).landing)

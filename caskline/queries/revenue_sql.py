@@ -1,6 +1,7 @@
 """The results of :mod:`caskline.queries.revenue`, stated in DuckDB's SQL."""
 
-from caskline.queries.shared_sql import MERGED_TARGET, SALES, UNSEEN_ROWS, cents, revenue_of
+from caskline.queries.shared_sql import CLOCK, MERGED_TARGET, SALES, UNSEEN_ROWS, cents, revenue_of
+from caskline.schema import KEY
 
 _WITH_PENDING = f"""(
     SELECT {SALES}, false AS pending FROM liquor_target UNION ALL SELECT {SALES}, true FROM {UNSEEN_ROWS}
@@ -124,3 +125,90 @@ SELECT tile, yearly, label, line_count, bottles, liters, sales,
        pending_lines, pending_sales
 FROM figures
 """
+
+YEAR_TABLES_BY_NAME = f"""
+WITH earlier AS (
+    FROM (
+        SELECT row_id, {SALES} FROM liquor_landing
+        UNION ALL
+        SELECT row_id, {SALES} FROM landing_changes WHERE change_action = 'DELETE'
+    ) ANTI JOIN (FROM landing_changes WHERE change_action = 'INSERT') USING (row_id)
+), totals AS (
+    SELECT is_live, year(date)::INT AS sale_year, store_name, {cents("sale_dollars")} AS sales,
+           sum(bottles_sold)::DECIMAL(38, 0) AS bottles
+    FROM (SELECT false AS is_live, {SALES} FROM earlier UNION ALL SELECT true, {SALES} FROM liquor_landing)
+    WHERE year(date) BETWEEN 2019 AND 2023
+    GROUP BY ALL
+)
+SELECT coalesce(stored.sale_year, live.sale_year) AS sale_year,
+       coalesce(stored.store_name, live.store_name) AS store_name,
+       stored.sales AS stored_sales, stored.bottles AS stored_bottles,
+       live.sales AS live_sales, live.bottles AS live_bottles,
+       CASE WHEN stored.sale_year IS NULL THEN 'new' WHEN live.sale_year IS NULL THEN 'gone'
+            WHEN stored.sales IS DISTINCT FROM live.sales OR stored.bottles IS DISTINCT FROM live.bottles THEN 'stale'
+            ELSE 'same' END AS state
+FROM (FROM totals WHERE NOT is_live) stored FULL JOIN (FROM totals WHERE is_live) live
+    ON stored.sale_year = live.sale_year AND stored.store_name IS NOT DISTINCT FROM live.store_name
+"""
+
+REVENUE_BRIDGE = f"""
+WITH sold AS (
+    FROM liquor_target WHERE COLUMNS(['date', 'item_number', 'bottles_sold', 'sale_dollars']) IS NOT NULL
+), years AS (
+    SELECT DISTINCT year(date)::INT AS yearly FROM sold WHERE year(date) - 1 IN (SELECT year(date) FROM sold)
+), items AS (
+    SELECT yearly, category_name, item_number,
+           coalesce(sum(sale_dollars) FILTER (year(date) < yearly), 0) AS s0,
+           coalesce(sum(bottles_sold) FILTER (year(date) < yearly), 0) AS q0,
+           coalesce(sum(sale_dollars) FILTER (year(date) = yearly), 0) AS s1,
+           coalesce(sum(bottles_sold) FILTER (year(date) = yearly), 0) AS q1
+    FROM years JOIN sold ON year(date) BETWEEN yearly - 1 AND yearly
+    GROUP BY yearly, category_name, item_number
+)
+SELECT yearly, category_name, {cents("s0")} AS previous_sales, {cents("s1")} AS sales,
+       round(sum(IF(q0 > 0 AND q1 > 0, s1 - q1 * s0 / q0, 0)), 6) AS price_effect,
+       round(sum(IF(q0 > 0 AND q1 > 0, (q1 - q0) * s0 / q0, 0)), 6) AS volume_effect,
+       round(sum(IF(q0 > 0 AND q1 > 0, 0, s1 - s0)), 6) AS range_effect
+FROM items
+GROUP BY yearly, category_name
+"""
+
+_TIDY_NAMES = ", ".join(
+    f"nullif(upper(replace(regexp_replace(trim({name}, ' '), ' +', ' ', 'g'), 'ß', 'ss')), '') AS {name}"
+    for name in ("store_name", "address", "city", "county")
+)
+_TIDY_CODES = ", ".join(
+    rf"nullif(regexp_replace(trim({name}, ' '), '^([0-9]+)\.0$', '\1'), '') AS {name}"
+    for name in ("zip_code", "county_number", "category")
+)
+CLEAN_SALES = f"""
+WITH tidy AS (
+    SELECT * REPLACE ({_TIDY_NAMES}, {_TIDY_CODES}) FROM (SELECT {SALES} FROM liquor_target)
+), usual AS (
+    SELECT county, county_number AS usual_number FROM tidy WHERE county_number IS NOT NULL GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY county ORDER BY count(*) DESC, county_number) = 1
+)
+SELECT * EXCLUDE (usual_number) REPLACE (
+    IF(regexp_full_match(zip_code, '[0-9]{{1,4}}'), lpad(zip_code, 5, '0'), zip_code) AS zip_code,
+    coalesce(county_number, usual_number) AS county_number
+)
+FROM tidy LEFT JOIN usual USING (county)
+"""
+
+
+def _member(number: str, *attributes: str) -> str:
+    latest = (
+        f"""IF({number} IS NULL, NULL, first_value({name}) OVER (
+            PARTITION BY {number} ORDER BY {name} IS NULL, IF(date <= {CLOCK}, date, NULL) DESC NULLS LAST, {name}
+        )) AS {name}"""
+        for name in attributes
+    )
+    return ", ".join([number, *latest])
+
+
+FACTS_WITH_MEMBERS = f"""
+SELECT {KEY}, date, bottles_sold, sale_dollars,
+       {_member("store_number", "store_name", "city", "county")},
+       {_member("item_number", "item_description", "category_name", "vendor_name")}
+FROM {MERGED_TARGET}
+"""

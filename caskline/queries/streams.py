@@ -6,7 +6,8 @@ from caskline.analytics.revenue import REVENUE_GROUP
 from caskline.queries.workspace import new_warehouse
 from caskline.session import scratch_folder
 from caskline.sources.snapshot import Snapshot
-from caskline.streaming.monitors import FAILURE_BURSTS, LOAD_HEALTH, STORE_DELTAS, Monitor
+from caskline.streaming.bursts import FAILURE_BURSTS, BurstMonitor
+from caskline.streaming.monitors import LOAD_HEALTH, STORE_DELTAS, Monitor
 from caskline.streaming.revenue import LANDED_COLUMNS, live_revenue, start_live_revenue
 from caskline.streaming.runner import in_waves, replay
 
@@ -35,7 +36,7 @@ def stream_failure_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _backfill(FAILURE_BURSTS, Snapshot(spark, data_dir).history, "last_load_time")
 
 
-def _backfill(monitor: Monitor, rows: DataFrame, time: str) -> DataFrame:
+def _backfill(monitor: Monitor | BurstMonitor, rows: DataFrame, time: str) -> DataFrame:
     warehouse, inbox = new_warehouse(rows.sparkSession), scratch_folder(rows.sparkSession, "inbox")
     replay(in_waves(rows, time), inbox, lambda stream: monitor.start(stream, warehouse))
-    return monitor.table(warehouse).read()
+    return monitor.read(warehouse)

@@ -4,6 +4,7 @@ from pyspark.sql.types import (
     ArrayType,
     DataType,
     DateType,
+    DecimalType,
     DoubleType,
     IntegerType,
     LongType,
@@ -76,6 +77,7 @@ LANDING = columns(row_id=LONG, **_SALE_TYPES, file_name=TEXT, loaded_at=TIME, li
 CHANGES = columns(change_id=LONG, row_id=LONG, change_action=TEXT, changed_at=TIME, **_SALE_TYPES)
 TARGET = columns(**_SALE_TYPES, created_time=TIME, updated_time=TIME)
 REVENUE = columns(store_name=TEXT, city=TEXT, sales=DOUBLE, yearly=INT)
+STORE_TOTALS = columns(store_name=TEXT, total_sales=DOUBLE, total_bottles_sold=DecimalType(38, 0))
 LOAD_HISTORY = columns(
     file_name=TEXT,
     last_load_time=TIME,
@@ -90,9 +92,38 @@ QUARANTINE = columns(
     file_name=TEXT, line_no=LONG, line_text=TEXT, error_column=TEXT, error_value=TEXT, bad_fields=INT
 )
 REFUSED_ENTRIES = columns(entry_id=LONG, entered_at=TIME, literals=ArrayType(TEXT), reason=TEXT)
-RUN_LOG = columns(run_id=LONG, run_time=TIME, rows_inserted=LONG, changes_archived=LONG, target_rows=LONG)
+RUN_LOG = columns(run_id=LONG, run_time=TIME, rows_inserted=LONG, changes_archived=LONG, target_rows=LONG, task=TEXT)
 OUTBOX = columns(run_id=LONG, subject=TEXT, mime_type=TEXT, body=TEXT)
 
+# Tables that exist once their job has published them. Beside each attribute of a dimension stands the day
+# of the sale that it was taken from.
+PUBLISHED = {
+    "liquor_clean": SALE,
+    "dim_store": columns(
+        store_key=LONG,
+        store_number=TEXT,
+        store_name=TEXT,
+        city=TEXT,
+        county=TEXT,
+        store_name_seen=DATE,
+        city_seen=DATE,
+        county_seen=DATE,
+    ),
+    "dim_item": columns(
+        item_key=LONG,
+        item_number=TEXT,
+        item_description=TEXT,
+        category_name=TEXT,
+        vendor_name=TEXT,
+        item_description_seen=DATE,
+        category_name_seen=DATE,
+        vendor_name_seen=DATE,
+    ),
+    "fact_sales": columns(
+        **{KEY: TEXT}, date=DATE, bottles_sold=LONG, sale_dollars=DOUBLE, store_key=LONG, item_key=LONG
+    ),
+}
+
 STAGED_FILES = columns(file_name=TEXT, modified_at=TIME)
 STAGED_LINES = columns(file_name=TEXT, line_no=LONG, line_text=TEXT)
 MANUAL_ENTRIES = columns(entry_id=LONG, entered_at=TIME, literals=ArrayType(TEXT))

@@ -7,12 +7,14 @@ from pyspark.sql import SparkSession
 
 from caskline.sources.folder import Folder
 
+_SAVED = "*.json"
+
 
 class Bookmark:
     """A few values saved as numbered JSON files, of which the newest counts."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self._folder = Folder(spark, path)
+    def __init__(self, spark: SparkSession, path: str, pinned: bool = False):
+        self._folder = Folder(spark, path, pinned)
 
     def load(self) -> dict[str, Any]:
         """The values saved last; empty if there are none."""
@@ -24,6 +26,7 @@ class Bookmark:
         names = self._names()
         number = int(names[-1].removesuffix(".json")) + 1 if names else 1
         self._folder.write_text(f"{number:010d}.json", json.dumps(values))
+        self._folder.note(_SAVED, f"{number:010d}.json")
 
     def clear(self) -> None:
         """Forget the saved values, if there are any."""
@@ -35,4 +38,4 @@ class Bookmark:
         return [f"{self._folder.uri}/{name}" for name in self._names()[:-1]]
 
     def _names(self) -> list[str]:
-        return self._folder.glob("*.json")
+        return self._folder.glob(_SAVED)

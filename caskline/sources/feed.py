@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame
 
 from caskline.operators.changes import has_net_change, net_changes
-from caskline.schema import SALE_COLUMNS
+from caskline.schema import KEY, SALE_COLUMNS
 from caskline.sources.bookmark import Bookmark
 from caskline.sources.table import Table, Write
 
 _START = -1
 _ARCHIVE_LABEL = "changes-through-{}"
+_FOLDED = "folded-through-"
 
 
 class ChangeFeed:
@@ -23,7 +24,7 @@ class ChangeFeed:
 
     def position(self) -> int:
         """The end of the log as it is now."""
-        return self._log.position()
+        return max(map(_position_of, self._log.current()), default=_START)
 
     def consumed(self) -> int:
         """The position up to which the log has been consumed."""
@@ -38,6 +39,25 @@ class ChangeFeed:
         writes = self._between(self.consumed(), self.position())
         return bool(writes) and has_net_change(self._log.scan(*writes))
 
+    def changed_keys(self, through: int) -> DataFrame:
+        """The key of each unconsumed change up to a position.
+
+        A row that came and went counts too, since a merge may have taken it meanwhile. Only in an adopted
+        log, which no merge here has seen in part, do the two cancel.
+        """
+        writes = self._between(self.consumed(), through)
+        adopted = net_changes(self._log.scan(*(write for write in writes if write.is_adopted)))
+        return adopted.union(self._log.scan(*(write for write in writes if not write.is_adopted))).select(KEY)
+
+    def advance(self, through: int) -> None:
+        """Mark the log as consumed up to a position, without archiving it."""
+        self._bookmark.save(consumed=through)
+
+    def fold(self) -> None:
+        """If all of the log is consumed, compact it into one write that stands at the position of its last."""
+        if len(self._log.current()) > 1 and (end := self.position()) == self.consumed():
+            self._log.compact(label=f"{_FOLDED}{end}")
+
     def consume(self, archive: Table, through: int | None = None) -> None:
         """Append the net changes up to a position, by default all, to ``archive`` and mark them consumed.
 
@@ -62,4 +82,8 @@ class ChangeFeed:
         return archive.scan(*(write for write in archive.writes() if write.label in labels))
 
     def _between(self, after: int, through: int) -> list[Write]:
-        return [write for write in self._log.current() if after < write.number <= through]
+        return [write for write in self._log.current() if after < _position_of(write) <= through]
+
+
+def _position_of(write: Write) -> int:
+    return int(write.label.removeprefix(_FOLDED)) if write.label.startswith(_FOLDED) else write.number

@@ -5,6 +5,8 @@ import uuid
 from collections.abc import Iterator
 
 from py4j.java_gateway import JavaClass
+from pyarrow import ArrowException
+from pyarrow.fs import FileSystem, FileType
 from pyspark.sql import SparkSession
 
 
@@ -14,39 +16,63 @@ def escape_glob(path: str) -> str:
 
 
 class Folder:
-    """A folder on any Hadoop-compatible file system, reached with the session's credentials."""
+    """A folder on any Hadoop-compatible file system, reached with the session's credentials.
 
-    def __init__(self, spark: SparkSession, path: str):
+    A ``pinned`` folder asks the file system about each pattern only once.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, pinned: bool = False):
+        self._pinned = pinned
+        self._matches: dict[str, list[str]] = {}
         self._gateway = spark.sparkContext._gateway
         self._path = self._class("org.apache.hadoop.fs.Path")
         self._fs = self._path(path).getFileSystem(spark._jsc.hadoopConfiguration())
         self._root = self._fs.makeQualified(self._path(path))
         self.uri = self._root.toString()
 
+    @property
+    def depth(self) -> int:
+        """How many folders down from the top of its file system the folder lies."""
+        return self._root.depth()
+
+    def holds(self, path: str) -> bool:
+        """Whether anything exists at this path below the folder."""
+        return self._fs.exists(self._path(f"{self.uri}/{path}"))
+
     def create(self) -> None:
         """Make the folder unless it exists."""
         self._fs.mkdirs(self._root)
 
     def glob(self, pattern: str) -> list[str]:
         """The sorted paths that match ``pattern``, relative to the folder."""
-        found = self._fs.globStatus(self._path(f"{escape_glob(self.uri)}/{pattern}"))
-        if not found:
-            return []
-        # Joined inside the JVM, because fetching thousands of paths one call at a time is slow.
-        paths = self._gateway.new_array(self._class("java.lang.Object"), len(found))
-        stated = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-        self._class("java.lang.System").arraycopy(stated, 0, paths, 0, len(found))
-        listed = self._class("org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n")
-        depth = pattern.count("/") + 1
-        return sorted("/".join(path.split("/")[-depth:]) for path in listed)
+        if not self._pinned:
+            return self._list(pattern)
+        if pattern not in self._matches:
+            self._matches[pattern] = self._list(pattern)
+        return list(self._matches[pattern])
+
+    def note(self, pattern: str, path: str) -> None:
+        """Tell a pinned folder about a path just written, which sorts last among the matches of ``pattern``."""
+        if pattern in self._matches:
+            self._matches[pattern].append(path)
+
+    def arrow_uri(self) -> str | None:
+        """The address under which Python tasks can open the folder with Arrow; None if only Hadoop reaches it."""
+        address = re.sub("^s3[an]:", "s3:", self._fs.resolvePath(self._root).toUri().toASCIIString())
+        try:
+            store, path = FileSystem.from_uri(address)
+            return address if store.get_file_info(path).type == FileType.Directory else None
+        except (OSError, ArrowException):
+            return None
 
     def files(self) -> Iterator[tuple[str, int, int]]:
-        """The name, size in bytes and modification time in epoch milliseconds of each file."""
-        pages = self._fs.listStatusIterator(self._root)
+        """The relative path, size in bytes and modification time in epoch milliseconds of each file at any depth."""
+        pages = self._fs.listFiles(self._root, True)
         while pages.hasNext():
             status = pages.next()
-            if status.isFile():
-                yield status.getPath().getName(), status.getLen(), status.getModificationTime()
+            path = status.getPath()
+            steps = path.toString().split("/")[self._root.depth() - path.depth() :]
+            yield "/".join(steps), status.getLen(), status.getModificationTime()
 
     def read_text(self, name: str) -> str:
         """The content of a small text file."""
@@ -68,8 +94,22 @@ class Folder:
 
     def rename(self, draft: str, name: str) -> None:
         """Give a file that was just written under a working name its final one."""
+        if "/" in name:
+            self._fs.mkdirs(self._path(self._root, name).getParent())
         if not self._fs.rename(self._path(self._root, draft), self._path(self._root, name)):
             raise OSError(f"could not write {self.uri}/{name}")
 
+    def _list(self, pattern: str) -> list[str]:
+        found = self._fs.globStatus(self._path(f"{escape_glob(self.uri)}/{pattern}"))
+        if not found:
+            return []
+        # Joined inside the JVM, because fetching thousands of paths one call at a time is slow.
+        paths = self._gateway.new_array(self._class("java.lang.Object"), len(found))
+        stated = self._class("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+        self._class("java.lang.System").arraycopy(stated, 0, paths, 0, len(found))
+        listed = self._class("org.apache.commons.lang3.StringUtils").joinWith("\n", paths).split("\n")
+        depth = pattern.count("/") + 1
+        return sorted("/".join(path.split("/")[-depth:]) for path in listed)
+
     def _class(self, name: str) -> JavaClass:
         return getattr(self._gateway.jvm, name)

@@ -1,12 +1,15 @@
 """Turn archived uploads, kept as tables of files and lines, back into a stage of real files."""
 
 import os
+import posixpath
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import replace
 from datetime import UTC
+from itertools import groupby
 
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -27,15 +30,21 @@ def empty_stage(spark: SparkSession, path: str, csv_format: CsvFormat = CsvForma
 def restore_files(stage: Stage, files: DataFrame, lines: DataFrame, block_lines: int = BLOCK_LINES) -> None:
     """Have executors write each of ``files`` into ``stage``: its ``lines`` in order, ended by line feeds.
 
-    Files are complete only when the call returns, so no load should watch the stage meanwhile.
+    With a ``folder`` column, a file goes to that path below the stage. Lines are sorted in blocks, by many
+    tasks per file. Files are complete only when the call returns, so no load should watch the stage meanwhile.
     """
     if not stage.escaped_names:
         raise ValueError("files can only be restored into a stage with escaped names")
-    folder, lines = Folder(stage.spark, stage.path), KeySet(files.select("file_name")).matching(lines)
+    files = files if "folder" in files.columns else files.withColumn("folder", F.lit(""))
+    blocks = _placed_blocks(files, KeySet(files.select("file_name")).matching(lines), block_lines)
+    folder = Folder(stage.spark, stage.path)
     if folder.uri.startswith("file:"):
-        _write_at_offsets(folder.uri.removeprefix("file:"), _placed_blocks(files, lines, block_lines))
+        _run(blocks, _offset_writer(folder.uri.removeprefix("file:")))
+    elif address := folder.arrow_uri():
+        in_order = blocks.repartition("folder", "file_name").sortWithinPartitions("folder", "file_name", "offset")
+        _run(in_order, _stream_writer(address))
     else:
-        _write_and_rename(folder, files, lines)
+        _write_and_rename(folder, files, blocks)
 
 
 def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> DataFrame:
@@ -46,8 +55,9 @@ def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> Data
     content = blocks.agg(F.array_join(ordered["line"], "").cast("binary").alias("content"))
     sizes = blocks.agg(F.sum(F.octet_length(line)).alias("size"))
     earlier = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    places = files.join(sizes, "file_name", "left").withColumn("offset", F.sum("size").over(earlier))
+    places = files.join(sizes.withColumn("offset", F.sum("size").over(earlier)), "file_name", "left")
     return places.join(content, ["file_name", "block"], "left").select(
+        "folder",
         "file_name",
         "modified_at",
         F.zeroifnull("offset").alias("offset"),
@@ -55,36 +65,65 @@ def _placed_blocks(files: DataFrame, lines: DataFrame, block_lines: int) -> Data
     )
 
 
-def _write_at_offsets(mounted_folder: str, blocks: DataFrame) -> None:
-    """On a mounted file system each block goes straight to its offset, so many tasks share a large file.
-
-    A retried task writes the same bytes again. The task is a closure, so executors need not import it.
-    """
+def _run(blocks: DataFrame, write: Callable[[str, Iterator[dict]], None]) -> None:
+    """Call ``write(path, blocks)`` on executors. All of it is closures, so they need not import this package."""
     escape = name_escaper()
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for block in batch.to_pylist():
-                path = os.path.join(mounted_folder, escape(block["file_name"]))
-                with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
-                    file.seek(block["offset"])
-                    file.write(block["content"])
-                uploaded = round(block["modified_at"].replace(tzinfo=UTC).timestamp() * 1e6) * 1000
-                os.utime(path, ns=(uploaded, uploaded))
-            yield batch.select(["file_name"])
-
-    blocks.mapInArrow(write, "file_name string").write.format("noop").mode("append").save()
-
-
-def _write_and_rename(folder: Folder, files: DataFrame, lines: DataFrame) -> None:
-    """HDFS and object stores allow one writer per file: Spark streams out its lines, and it is then named."""
-    drafts, draft, escape = f"_drafts-{uuid.uuid4().hex}", F.sha2("file_name", 256).alias("draft"), name_escaper()
-    ordered = lines.select(draft, "line_no", "line_text").repartition("draft").sortWithinPartitions("draft", "line_no")
-    writer = ordered.drop("line_no").write.partitionBy("draft").option("maxRecordsPerFile", 0)
-    writer.text(f"{folder.uri}/{drafts}", compression="none", lineSep="\n")
-    for file in files.select("file_name", draft).toLocalIterator():
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (block for batch in batches for block in batch.to_pylist())
+        for path, own in groupby(rows, lambda block: posixpath.join(block["folder"], escape(block["file_name"]))):
+            if path.startswith("/") or ".." in path.split("/"):
+                raise ValueError(f"{path} lies outside the stage")
+            write(path, own)
+        return iter(())
+
+    blocks.mapInArrow(task, "file_name string").write.format("noop").mode("append").save()
+
+
+def _offset_writer(mounted_folder: str) -> Callable[[str, Iterator[dict]], None]:
+    """On a shared mount each block goes straight to its offset. A retried task writes the same bytes again."""
+
+    def write(relative_path: str, blocks: Iterator[dict]) -> None:
+        if not os.path.isdir(mounted_folder):
+            raise FileNotFoundError(f"{mounted_folder} is not mounted on every executor")
+        path = os.path.join(mounted_folder, relative_path)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        for block in blocks:
+            with open(os.open(path, os.O_WRONLY | os.O_CREAT, 0o666), "wb") as file:
+                file.seek(block["offset"])
+                file.write(block["content"])
+            uploaded = round(block["modified_at"].replace(tzinfo=UTC).timestamp() * 1e6) * 1000
+            os.utime(path, ns=(uploaded, uploaded))
+
+    return write
+
+
+def _stream_writer(address: str) -> Callable[[str, Iterator[dict]], None]:
+    """HDFS and object stores allow one writer per file, which streams out its blocks under the final name."""
+
+    def write(relative_path: str, blocks: Iterator[dict]) -> None:
+        store, root = FileSystem.from_uri(address)
+        path = posixpath.join(root, relative_path)
+        store.create_dir(posixpath.dirname(path))
+        with store.open_output_stream(path, compression=None) as file:
+            for block in blocks:
+                file.write(block["content"])
+
+    return write
+
+
+def _write_and_rename(folder: Folder, files: DataFrame, blocks: DataFrame) -> None:
+    """The last resort, for a store that only Hadoop reaches: Spark writes each file, and it is then named."""
+    drafts, escape = f"_drafts-{uuid.uuid4().hex}", name_escaper()
+    draft = F.sha2(F.concat_ws("//", "folder", "file_name"), 256).alias("draft")
+    text = F.expr("string(substring(content, 1, length(content) - 1))")
+    ordered = blocks.where("length(content) > 0").select(draft, "offset", text).repartition("draft")
+    writer = ordered.sortWithinPartitions("draft", "offset").drop("offset").write.partitionBy("draft")
+    writer.option("maxRecordsPerFile", 0).text(f"{folder.uri}/{drafts}", compression="none", lineSep="\n")
+    for file in files.select("folder", "file_name", draft).toLocalIterator():
+        path = posixpath.join(file.folder, escape(file.file_name))
         if written := folder.glob(f"{drafts}/draft={file.draft}/part-*"):
             (only_part,) = written
-            folder.rename(only_part, escape(file.file_name))
+            folder.rename(only_part, path)
         else:
-            folder.write_text(escape(file.file_name), "")
+            folder.write_text(path, "")

@@ -22,7 +22,7 @@ class Snapshot:
         return f"{self.folder}/{table}.parquet"
 
     def _read(self, table: str, layout: StructType) -> DataFrame:
-        return self.spark.read.schema(layout).parquet(escape_glob(self.path(table)))
+        return self.spark.read.schema(layout).parquet(escape_glob(self.path(table))).select(*layout.names)
 
     @property
     def landing(self) -> DataFrame:

@@ -1,21 +1,27 @@
 """The stage: the folder that senders upload CSV files to."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import batched
 from urllib.parse import unquote
 
 import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caskline.operators.parsing import CsvFormat
+from caskline.session import overridden, scratch_folder
 from caskline.sources.folder import Folder, escape_glob
 
-_BINARY_FILE = "path string, modificationTime timestamp, length long, content binary"
 # The endings by which Spark takes a file for compressed.
 _COMPRESSED = "(?:gz|gzip|bz2|deflate|lz4|snappy|zst|zstd)"
-_FAILED_COMPRESSED_FILE = re.compile(rf"\[FAILED_READ_FILE.*? file \S*/(\S+\.{_COMPRESSED})\.\s")
+_FAILED_COMPRESSED_FILE = re.compile(rf"\[FAILED_READ_FILE.*? file \S+\.{_COMPRESSED}\.\s")
+# A listed file or, without a size, a folder.
+_ENTRY = "path string, size_bytes long, millis long"
+_FILES_PER_PAGE = 10_000
+_LOOKUP_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
 
 def name_escaper() -> Callable[[str], str]:
@@ -27,16 +33,30 @@ def name_escaper() -> Callable[[str], str]:
     return lambda name: unsafe.sub(lambda sign: f"%{ord(sign[0]):02X}", name)
 
 
+def is_compressed(path: str) -> bool:
+    """Whether Spark decompresses the file as it reads it."""
+    return bool(re.search(rf"\.{_COMPRESSED}$", path))
+
+
+def is_damage(error: Exception) -> bool:
+    """Whether ``error`` is the failure to read a compressed file.
+
+    Any bytes are valid as plain text, so failing to read those is a fault of the store, not the file.
+    """
+    return bool(_FAILED_COMPRESSED_FILE.search(str(error)))
+
+
 def _unescape(name: Column) -> Column:
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
 
 
 @dataclass(frozen=True)
 class Stage:
-    """A flat folder of files in one format.
+    """A folder of files in one format, at any depth. A file is named by its path relative to the folder.
 
-    Names that start with ``.`` or ``_`` are uploads in progress and are ignored. With ``escaped_names``
-    the stored names are percent-encoded forms of the senders' names, which may then hold any sign.
+    Files and folders that start with ``.`` or ``_`` are uploads in progress and are ignored. A folder named
+    like ``day=1`` is a folder like any other. With ``escaped_names`` the stored paths are percent-encoded
+    forms of the senders' names, which may then hold any sign.
     """
 
     spark: SparkSession
@@ -47,61 +67,97 @@ class Stage:
     def listing(self) -> DataFrame:
         """``file_name``, ``size_bytes`` and ``modified_at`` of every file, without opening any.
 
-        This asks the file system, because Spark's file sources leave out files of zero bytes.
+        Spark's file sources leave out files of zero bytes, so the executors ask the file system themselves.
         """
-        files = [file for file in Folder(self.spark, self.path).files() if not file[0].startswith((".", "_"))]
-        listed = pa.table(
-            {
-                "file_name": pa.array([name for name, _, _ in files], pa.string()),
-                "size_bytes": pa.array([size for _, size, _ in files], pa.int64()),
-                "modified_at": pa.array([millis * 1000 for _, _, millis in files], pa.timestamp("us")),
-            }
-        )
-        rows = self.spark.createDataFrame(listed, "file_name string, size_bytes long, modified_at timestamp_ntz")
-        return rows.withColumn("file_name", self._sender_name(F.col("file_name")))
-
-    def file_names(self) -> DataFrame:
-        """The ``file_name`` of every file that holds anything."""
-        return self.spark.read.format("binaryFile").load(escape_glob(self.path)).select(self._scanned_name())
-
-    def arrivals(self, files_per_batch: int) -> DataFrame:
-        """A stream of the ``file_name`` of each file as it arrives, oldest first. No file is opened."""
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        # Spark would ignore a late upload whose modification time is a week behind the newest one.
-        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-        return reader.load(escape_glob(self.path)).select(self._scanned_name())
-
-    def lines(self, file_names: Sequence[str]) -> DataFrame:
-        """The ``line_text`` of the named files; other files are not opened.
+        folder = Folder(self.spark, self.path)
+        if address := folder.arrow_uri():
+            entries = self.spark.range(0, 1, 1, 1).selectExpr("'' AS path", "CAST(NULL AS long) AS size_bytes", "id")
+            entries = entries.mapInArrow(_folder_opener(address, levels=2), _ENTRY).hint("rebalance")
+            entries = entries.mapInArrow(_folder_opener(address), _ENTRY)
+        else:
+            entries = self._listed_in_pages(folder)
+        time = F.expr("timestampadd(MILLISECOND, millis, TIMESTAMP_NTZ '1970-01-01') AS modified_at")
+        return _visible(entries).select(self._sender_name(F.col("path")), "size_bytes", time)
+
+    def files(self) -> DataFrame:
+        """The ``file_name``, stored ``path`` and ``uploaded`` time of every file that holds anything."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+        path = self._scanned_path()
+        columns = self._sender_name(path), path.alias("path"), F.col("modificationTime").alias("uploaded")
+        return _visible(reader.load(escape_glob(self.path)).select(*columns))
+
+    def lines(self, paths: Sequence[str] | None = None) -> DataFrame:
+        """The ``line_text`` of the files at these stored paths, by default of all. No other file is listed.
 
         Large files are read in parallel splits. ``split_start`` orders the splits of a file, and
         ``position`` counts up by one within a split.
         """
-        # One pattern rather than a filter on the names, whose thousands of literals would slow all planning.
-        choices = ",".join(escape_glob(self._stored_name(name)).replace(",", r"\,") for name in sorted(file_names))
-        reader = self.spark.read.option("pathGlobFilter", f"{{{choices}}}")
-        return reader.text(escape_glob(self.path), lineSep=self.csv_format.line_end).select(
-            self._scanned_name(),
+        chosen = [self.path] if paths is None else [f"{self.path}/{path}" for path in paths]
+        # Spark would otherwise look each path up in a task of its own.
+        lookups = {_LOOKUP_TASKS: str(self.spark.sparkContext.defaultParallelism)} if len(chosen) > 1 else {}
+        with overridden(self.spark, lookups):
+            reader = self.spark.read.option("recursiveFileLookup", "true")
+            text = reader.text(list(map(escape_glob, chosen)), lineSep=self.csv_format.line_end)
+        return text.select(
+            self._sender_name(self._scanned_path()),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
 
-    def damaged_file(self, error: Exception) -> str | None:
-        """The name of the compressed file that ``error`` failed to read; None for any other failure.
+    def name_of(self, path: str) -> str:
+        """The sender's name of the file stored at ``path``."""
+        return unquote(path) if self.escaped_names else path
 
-        Any bytes are valid as plain text, so failing to read those is a fault of the store, not the file.
-        """
-        failed = _FAILED_COMPRESSED_FILE.search(str(error))
-        if not failed:
-            return None
-        return unquote(unquote(failed[1])) if self.escaped_names else unquote(failed[1])
+    def path_of(self, name: str) -> str:
+        """Where a file of this name is stored if it was given no folder."""
+        return name_escaper()(name) if self.escaped_names else name
+
+    def _scanned_path(self) -> Column:
+        above = rf"^[^:]+:(?://[^/]*)?(?:/[^/]+){{{Folder(self.spark, self.path).depth}}}/"
+        return _unescape(F.regexp_replace("_metadata.file_path", above, ""))
+
+    def _sender_name(self, path: Column) -> Column:
+        return (_unescape(path) if self.escaped_names else path).alias("file_name")
 
-    def _scanned_name(self) -> Column:
-        return self._sender_name(_unescape(F.col("_metadata.file_name"))).alias("file_name")
+    def _listed_in_pages(self, folder: Folder) -> DataFrame:
+        """For a store that only Hadoop reaches: the Spark driver lists it, and holds one page at a time."""
+        stored = scratch_folder(self.spark, "listing")
+        Folder(self.spark, stored).create()
+        for page in batched(folder.files(), _FILES_PER_PAGE):
+            self.spark.createDataFrame(page, _ENTRY).write.mode("append").parquet(stored)
+        return self.spark.read.schema(_ENTRY).parquet(escape_glob(stored))
 
-    def _stored_name(self, sender_name: str) -> str:
-        return name_escaper()(sender_name) if self.escaped_names else sender_name
 
-    def _sender_name(self, stored_name: Column) -> Column:
-        return _unescape(stored_name) if self.escaped_names else stored_name
+def _visible(files: DataFrame) -> DataFrame:
+    return files.where(~F.col("path").rlike("(^|/)[._]"))
+
+
+def _folder_opener(address: str, levels: int | None = None) -> Callable[[Iterator], Iterator[pa.RecordBatch]]:
+    """A task that replaces each folder by what lies up to ``levels`` below it, by default by all its files.
+
+    The top levels are opened first, so that the folders found there can be shared out among the executors.
+    """
+    layout = pa.schema({"path": pa.string(), "size_bytes": pa.int64(), "millis": pa.int64()})
+
+    def open_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        store, root = FileSystem.from_uri(address)
+        prefix = f"{root.rstrip('/')}/"
+
+        def below(folder: str, depth: int) -> Iterator[tuple]:
+            for found in store.get_file_info(FileSelector(prefix + folder, True, recursive=levels is None)):
+                path = found.path.removeprefix(prefix)
+                if found.is_file:
+                    yield path, found.size, found.mtime_ns // 1_000_000
+                elif depth == levels:
+                    yield path, None, None
+                elif levels:
+                    yield from below(path, depth + 1)
+
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid()).rename_columns(layout.names).cast(layout)
+            for folder in batch["path"].filter(batch["size_bytes"].is_null()).to_pylist():
+                for page in batched(below(folder, 1), _FILES_PER_PAGE):
+                    yield pa.record_batch(list(map(list, zip(*page))), layout)
+
+    return open_folders

@@ -8,12 +8,14 @@ already there is skipped, which makes restarts safe. A table has one writer at a
 
 import re
 import uuid
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass, replace
-from functools import reduce
+from functools import cached_property, reduce
+from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from caskline.functions.clock import sale_year, sold_in
@@ -23,11 +25,14 @@ from caskline.sources.folder import Folder, escape_glob
 APPEND = "append"
 REPLACE = "replace"
 REPLACE_YEAR = "year"
+_UNDATED = "none"
 
 YEAR_PARTITION = "sale_year"
 ROWS_PER_FILE = 8_000_000
 # Sales take about five times more room in a shuffle than in Parquet, so this gives files of some 200 MB.
 _SHUFFLED_PER_FILE = "1g"
+_ATTEMPTS = "[0-9]*"
+_MARKERS = f"{_ATTEMPTS}/_SUCCESS"
 
 
 def new_label(prefix: str) -> str:
@@ -44,25 +49,33 @@ class Write:
     label: str
     path: str
 
+    @property
+    def is_adopted(self) -> bool:
+        """Whether this stands for the data that the table started from."""
+        return self.number == 0
+
 
 class Table:
     """The Parquet table at ``path``.
 
     ``adopted`` names existing Parquet data that the table starts from. It is read in place and never
-    changed, so taking over a large table costs no copy.
+    changed, so taking over a large table costs no copy. A ``pinned`` table lists its folder once and then
+    sees only its own writes.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, adopted: str | None = None):
+    def __init__(
+        self, spark: SparkSession, path: str, schema: StructType, adopted: str | None = None, pinned: bool = False
+    ):
         self.spark = spark
         self.schema = schema
-        self._folder = Folder(spark, path)
+        self._folder = Folder(spark, path, pinned)
         self.path = self._folder.uri
         self.name = self.path.rsplit("/", 1)[-1]
         self._adopted = [Write(0, REPLACE, "adopted", adopted)] if adopted else []
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
-        return self._adopted + self._finished("[0-9]*")
+        return self._adopted + self._finished()
 
     def current(self, through: int | None = None) -> list[Write]:
         """The writes that make up the table now, or at a position: the last replacement and all after it."""
@@ -74,7 +87,7 @@ class Table:
         """The finished write with this label, if there is one."""
         if not re.fullmatch(r"[\w-]+", label):
             raise ValueError(f"a label may hold letters, digits, '_' and '-' only: {label!r}")
-        return next(iter(self._finished(f"[0-9]*.{label}")), None)
+        return next((write for write in self._finished() if write.label == label), None)
 
     def position(self) -> int:
         """The number of the newest finished write; -1 if there is none."""
@@ -105,8 +118,8 @@ class Table:
         """The sales dated in a span of years. After :meth:`compact`, other years are not even listed."""
         wanted = {f"{YEAR_PARTITION}={year}" for year in range(first_year, last_year + 1)}
         writes = self.current()
-        if writes and (stored := Folder(self.spark, writes[0].path).glob(f"{YEAR_PARTITION}=*")):
-            base = writes[0]
+        base = next((write for write in writes[:1] if not write.is_adopted), None)
+        if base and (stored := Folder(self.spark, base.path).glob(f"{YEAR_PARTITION}=*")):
             writes[:1] = [replace(base, path=f"{base.path}/{name}") for name in stored if name in wanted]
         return self._assemble(writes).where(sold_in(first_year, last_year))
 
@@ -118,19 +131,31 @@ class Table:
         """The rows that the given writes stored."""
         if not writes:
             return self._conform(self.spark.range(1).select().limit(0))
-        reader = self.spark.read.schema(self.schema).option("recursiveFileLookup", "true")
-        return reader.parquet(*(escape_glob(write.path) for write in writes))
+        parts = [
+            self._reader(self.spark.read, adopted=True).parquet(escape_glob(write.path)).select(*self.schema.names)
+            for write in writes
+            if write.is_adopted
+        ]
+        if own := [escape_glob(write.path) for write in writes if not write.is_adopted]:
+            parts.append(self._reader(self.spark.read).parquet(*own))
+        return reduce(DataFrame.union, parts)
+
+    def labelled(self, *writes: Write) -> DataFrame:
+        """The rows that the given unpartitioned writes stored, each with the ``label`` of its write."""
+        return self.scan(*writes).withColumn("label", F.regexp_extract("_metadata.file_path", r"([\w-]+)/[^/]+$", 1))
 
     def stream(self) -> DataFrame:
         """A stream of the adopted rows and of every append. Replacements do not show in it.
 
         Spark's file source ignores success markers, so it also sees a write that died during its commit.
         """
-        reader = self.spark.readStream.schema(self.schema).option("recursiveFileLookup", "true")
-        rows = reader.parquet(f"{escape_glob(self.path)}/*.{APPEND}.*")
+        rows = self._reader(self.spark.readStream).parquet(f"{escape_glob(self.path)}/*.{APPEND}.*")
         for write in self._adopted:
             folder, name = write.path.rsplit("/", 1)
-            rows = rows.union(reader.parquet(f"{escape_glob(folder)}/{{{escape_glob(name)}}}"))
+            # A stream accepts a single file only as the match of a pattern.
+            pattern = escape_glob(name) if self._adopted_is_partitioned else f"{{{escape_glob(name)}}}"
+            reader = self._reader(self.spark.readStream, adopted=True)
+            rows = rows.unionByName(reader.parquet(f"{escape_glob(folder)}/{pattern}"))
         return rows
 
     def create(self) -> Write:
@@ -151,10 +176,21 @@ class Table:
 
     def replace_year(self, year: int, rows: DataFrame, label: str | None = None) -> Write:
         """Replace the sales dated in ``year`` with those of ``rows``, rewriting no other year."""
-        return self._write(self._conform(rows).where(sold_in(year)), f"{REPLACE_YEAR}{year:d}", label)
+        return self.replace_years([year], rows, label)
 
-    def compact(self, by_year: bool = False, rows_per_file: int = ROWS_PER_FILE) -> Write:
-        """Rewrite the same rows into well-sized files, optionally in one subfolder per sale year.
+    def replace_years(self, years: Collection[int | None], rows: DataFrame, label: str | None = None) -> Write:
+        """:meth:`replace_year` for a few years in one write. None stands for the sales without a date."""
+        mode = REPLACE_YEAR + "_".join(sorted(_UNDATED if year is None else f"{year:d}" for year in years))
+        return self._write(self._conform(rows).where(_replaced_by(mode)), mode, label)
+
+    def compact(
+        self,
+        by_year: bool = False,
+        rows_per_file: int = ROWS_PER_FILE,
+        order_by: str | None = None,
+        label: str | None = None,
+    ) -> Write:
+        """Rewrite the same rows into well-sized files: as they come, a subfolder per sale year, or in order.
 
         Rebalancing merges small partitions and splits large ones, so a heavy year is written by many
         tasks. Sorting by date lets later date filters skip row groups.
@@ -164,9 +200,9 @@ class Table:
             rows = rows.select("*", sale_year(YEAR_PARTITION)).hint("rebalance", YEAR_PARTITION)
             rows = rows.sortWithinPartitions(YEAR_PARTITION, "date")
         else:
-            rows = rows.hint("rebalance")
+            rows = rows.orderBy(order_by) if order_by else rows.hint("rebalance")
         with overridden(self.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_PER_FILE}):
-            return self._write(rows, REPLACE, None, [YEAR_PARTITION] if by_year else [], rows_per_file)
+            return self._write(rows, REPLACE, label, [YEAR_PARTITION] if by_year else [], rows_per_file)
 
     def _assemble(self, writes: list[Write]) -> DataFrame:
         """The rows of ``writes``, leaving out of each the years that a later one has replaced."""
@@ -175,25 +211,34 @@ class Table:
             group.append(write)
             if write.mode.startswith(REPLACE_YEAR):
                 parts.append(self.scan(*group).where(kept))
-                year = int(write.mode.removeprefix(REPLACE_YEAR))
-                group, kept = [], kept & (~sold_in(year) | F.col("date").isNull())
+                undated = F.col("date").isNull() & F.lit(_UNDATED not in write.mode)
+                group, kept = [], kept & (~_replaced_by(write.mode) | undated)
         return reduce(DataFrame.union, parts, self.scan(*group).where(kept))
 
+    def _reader[Reader: (DataFrameReader, DataStreamReader)](self, reader: Reader, adopted: bool = False) -> Reader:
+        """Adopted data may keep columns in its folder names, which a recursive lookup would read as null."""
+        discover_partitions = adopted and self._adopted_is_partitioned
+        return reader.schema(self.schema).option("recursiveFileLookup", not discover_partitions)
+
+    @cached_property
+    def _adopted_is_partitioned(self) -> bool:
+        return any(Folder(self.spark, write.path).glob("*=*") for write in self._adopted)
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         present = set(rows.columns)
         absent = {field.name: F.lit(None) for field in self.schema if field.name not in present}
         return (rows.withColumns(absent) if absent else rows).to(self.schema)
 
-    def _finished(self, pattern: str) -> list[Write]:
+    def _finished(self) -> list[Write]:
         found = []
-        for marker in self._folder.glob(f"{pattern}/_SUCCESS"):
+        for marker in self._folder.glob(_MARKERS):
             name = marker.split("/")[0]
             number, mode, label = name.split(".")
             found.append(Write(int(number), mode, label, f"{self.path}/{name}"))
         return found
 
     def _attempts(self) -> list[tuple[int, str]]:
-        return [(int(name.split(".")[0]), name) for name in self._folder.glob("[0-9]*")]
+        return [(int(name.split(".")[0]), name) for name in self._folder.glob(_ATTEMPTS)]
 
     def _write(
         self,
@@ -208,8 +253,17 @@ class Table:
         elif done := self.find(label):
             return done
         number = max((number for number, _ in self._attempts()), default=0) + 1
-        write = Write(number, mode, label, f"{self.path}/{number:010d}.{mode}.{label}")
+        name = f"{number:010d}.{mode}.{label}"
+        write = Write(number, mode, label, f"{self.path}/{name}")
+        self._folder.note(_ATTEMPTS, name)
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(write.path)
+        self._folder.note(_MARKERS, f"{name}/_SUCCESS")
         return write
+
+
+def _replaced_by(mode: str) -> Column:
+    """Whether a sale is of a year that a write of this mode replaces."""
+    years = mode.removeprefix(REPLACE_YEAR).split("_")
+    return reduce(or_, (F.col("date").isNull() if year == _UNDATED else sold_in(int(year)) for year in years))

@@ -1,5 +1,6 @@
 """The tables of one pipeline, kept together in one folder."""
 
+import re
 from collections.abc import Collection
 from functools import cached_property
 
@@ -16,9 +17,12 @@ from caskline.sources.table import Table
 class Warehouse:
     """The tables under ``root``. All state is stored, so a new object carries on where another stopped."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, pinned: bool = False):
         self.spark = spark
         self.root = str(root).rstrip("/")
+        self._pinned = pinned
+        self._tables: dict[tuple[str, StructType], Table] = {}
+        self._bookmarks: dict[str, Bookmark] = {}
         self._adopted = self.bookmark("adopted").load()
 
     @classmethod
@@ -37,18 +41,35 @@ class Warehouse:
         cls(spark, root).bookmark("adopted").save(**adopted)
         return cls(spark, root)
 
+    def pinned(self) -> "Warehouse":
+        """The warehouse for the length of one run: each folder is listed once, when it is first needed."""
+        return self if self._pinned else Warehouse(self.spark, self.root, pinned=True)
+
     def table(self, name: str, layout: StructType) -> Table:
         """The table called ``name``. One that was never written reads as empty."""
-        return Table(self.spark, f"{self.root}/{name}", layout, self._adopted.get(name))
+        if (name, layout) not in self._tables:
+            path, adopted = f"{self.root}/{name}", self._adopted.get(name)
+            self._tables[name, layout] = Table(self.spark, path, layout, adopted, self._pinned)
+        return self._tables[name, layout]
+
+    def year_table(self, year: int) -> Table:
+        """One year's totals per store name, as they were when they were stored."""
+        return self.table(f"sales_{year:d}", schema.STORE_TOTALS)
 
     def bookmark(self, name: str) -> Bookmark:
         """The saved progress of the job called ``name``."""
-        return Bookmark(self.spark, f"{self.root}/_bookmarks/{name}")
+        if name not in self._bookmarks:
+            self._bookmarks[name] = Bookmark(self.spark, f"{self.root}/_bookmarks/{name}", self._pinned)
+        return self._bookmarks[name]
 
     def create_views(self) -> None:
         """Make the pipeline's tables, as they are now, temporary views under their stored names."""
         sales = (self.landing, self.changes, self.target, self.archive, self.revenue)
-        for table in (*sales, self.history, self.quarantine, self.refused_entries, self.outbox, self.run_log):
+        logs = (self.history, self.quarantine, self.refused_entries, self.outbox, self.run_log)
+        stored = Folder(self.spark, self.root).glob("[a-z]*")
+        years = (self.year_table(int(name[-4:])) for name in stored if re.fullmatch("sales_[0-9]{4}", name))
+        published = (self.table(name, layout) for name, layout in schema.PUBLISHED.items() if name in stored)
+        for table in (*sales, *logs, *years, *published):
             table.read().createOrReplaceTempView(table.name)
         self.feed.pending().createOrReplaceTempView("pending_changes")
 
@@ -79,6 +100,11 @@ class Warehouse:
         """The part of the change log that has not been archived."""
         return ChangeFeed(self.changes, self.bookmark("feed"))
 
+    @cached_property
+    def sync_feed(self) -> ChangeFeed:
+        """The part of the change log that no sync has carried into the target."""
+        return ChangeFeed(self.changes, self.bookmark("sync"))
+
     @cached_property
     def target(self) -> Table:
         """The merged invoice lines that revenue is computed from."""

@@ -1,41 +1,51 @@
-"""Running the cycle and the merge on a trigger, live or over a recorded change log."""
+"""Running the scheduled tasks on a trigger, live or over a recorded change log."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caskline.functions import clock
-from caskline.operators.changes import inserted_after, landing_at
-from caskline.plans.cycle import run_if_changed, run_merge
+from caskline.operators.changes import landing_at, net_changes
+from caskline.plans.cycle import CYCLE, GRAPH, MERGE, finish_open_run, run_if_changed, run_task
 from caskline.plans.merging import merge_recent, merge_unseen
-from caskline.schema import KEY, SALE_COLUMNS
+from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
 from caskline.session import cached
 from caskline.sources.table import Write
 from caskline.sources.warehouse import Warehouse
-from caskline.streaming.runner import start_stream
+from caskline.streaming.runner import start_stream, start_timer
 
 CYCLE_MINUTES = 3
+_MINUTE = timedelta(minutes=1)
 
 
 def start_cycles(
     warehouse: Warehouse, interval: str = f"{CYCLE_MINUTES} minutes", dashboard_url: str | None = None
 ) -> StreamingQuery:
     """At every ``interval``, run a cycle if the change feed holds something."""
-    return start_stream(
-        _timer(warehouse), warehouse, "cycles", lambda *_: run_if_changed(warehouse, None, dashboard_url), interval
-    )
+    return start_timer(warehouse, "cycles", lambda: run_if_changed(warehouse, None, dashboard_url), interval)
 
 
-def start_merges(warehouse: Warehouse, interval: str = "1 minute") -> StreamingQuery:
-    """At every ``interval``, merge and log the count, changes or not. Run it instead of the cycles."""
-    return start_stream(_timer(warehouse), warehouse, "merges", lambda *_: run_merge(warehouse), interval)
+def start_merges(warehouse: Warehouse, interval: str = "1 minute", task: str = MERGE) -> StreamingQuery:
+    """At every ``interval``, run the merge or another task, changes or not. Run it instead of the cycles."""
+    return start_timer(warehouse, "merges", lambda: run_task(warehouse, task), interval)
 
 
-def _timer(warehouse: Warehouse) -> DataFrame:
-    """A stream with a batch at every trigger. A file stream would sleep through edits made by hand."""
-    return warehouse.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+def start_tasks(warehouse: Warehouse, dashboard_url: str | None = None) -> StreamingQuery:
+    """Run both schedules until stopped. They share one stream, so the tables have one writer."""
+
+    def on_tick() -> None:
+        tick = clock.resolve().replace(second=0, microsecond=0)
+        for task in tasks_due(tick):
+            run_task(warehouse, task, tick, dashboard_url, if_changed=task == CYCLE)
+
+    return start_timer(warehouse, "tasks", on_tick, "1 minute")
+
+
+def tasks_due(tick: datetime) -> list[str]:
+    """The merge with its children runs every minute, and every third minute the conditional cycle goes first."""
+    return [GRAPH] if tick.minute % CYCLE_MINUTES else [CYCLE, GRAPH]
 
 
 class CycleReplay:
@@ -60,34 +70,44 @@ class CycleReplay:
         self._dashboard_url = dashboard_url
         self._tick = clock.ceil_time(F.col("changed_at"), tick_minutes)
         self._open_tick = warehouse.bookmark("replay-tick")
-        self._last_merge = warehouse.bookmark("replay-merge")
 
     def start(self, changes: DataFrame) -> StreamingQuery:
         """Follow a stream of changes whose batches come in ``changed_at`` order, until it has caught up."""
         return start_stream(changes.withColumn("tick", self._tick), self._warehouse, "replay", self._receive)
 
     def finish(self) -> None:
-        """Run the cycle of the latest tick if it has net changes. Call this once the stream has ended."""
+        """Run the ticks that no later change has completed. Call this once the stream has ended."""
+        self._run_ticks_before(datetime.max)
+
+    def _run_ticks_before(self, moment: datetime) -> None:
         if saved := self._open_tick.load():
-            tick = datetime.fromisoformat(saved["tick"])
-            run_if_changed(self._warehouse, tick, self._dashboard_url, self._merge)
+            self._run(CYCLE, datetime.fromisoformat(saved["tick"]))
+
+    def _run(self, task: str, tick: datetime) -> None:
+        """Run a task at a tick, unless that has been done."""
+        warehouse, label = self._warehouse.pinned(), f"{task}-{tick:%Y%m%dT%H%M}"
+        finish_open_run(warehouse, self._merge)
+        if not warehouse.run_log.find(label):
+            run_task(warehouse, task, tick, self._dashboard_url, self._merge, if_changed=task == CYCLE, label=label)
 
     def _merge(self, warehouse: Warehouse, tick: datetime, label: str) -> Write:
         """Merge landing as it stood at ``tick``.
 
-        Once that has been done, and while the target only grows, it can lack only keyless rows and rows
-        that were inserted since.
+        Once that has been done, and while the target only grows, landing is not read again. The target can
+        lack only the rows inserted since, which the log holds, and the keyless rows that the last merge wrote.
         """
-        landing, target = landing_at(self._landing, self._changes, tick), warehouse.target
-        last = self._last_merge.load()
+        target, bookmark = warehouse.target, warehouse.bookmark("replay-merge")
+        last = bookmark.load()
         if target.appends_since(last.get("target")) is None:
-            written = merge_unseen(landing, target, tick, label)
+            written = merge_unseen(landing_at(self._landing, self._changes, tick), target, tick, label)
         else:
-            fresh = inserted_after(self._changes, datetime.fromisoformat(last["tick"]))
-            marked = landing.join(fresh.withColumn("fresh", F.lit(True)), "row_id", "left")
-            with cached(marked.where(F.col("fresh") | F.col(KEY).isNull()).select(*SALE_COLUMNS)) as offered:
+            time, since = F.col("changed_at"), datetime.fromisoformat(last["tick"])
+            net = net_changes(self._changes.where((time > clock.at(since)) & (time <= clock.at(tick))))
+            came, went = (net.where(net.change_action == action).select(*SALE_COLUMNS) for action in (INSERT, DELETE))
+            keyless = target.scan(target.find(last["label"])).where(F.isnull(KEY)).select(*SALE_COLUMNS)
+            with cached(came.union(keyless.exceptAll(went.where(F.isnull(KEY))))) as offered:
                 written = merge_recent(offered, target, tick, label)
-        self._last_merge.save(target=written.number, tick=tick.isoformat())
+        bookmark.save(target=written.number, tick=tick.isoformat(), label=label)
         return written
 
     def _receive(self, batch: DataFrame, batch_label: str) -> None:
@@ -98,6 +118,36 @@ class CycleReplay:
                 if log.find(label):
                     continue
                 if tick.isoformat() > self._open_tick.load().get("tick", ""):
-                    self.finish()
+                    self._run_ticks_before(tick)
                     self._open_tick.save(tick=tick.isoformat())
                 log.append(batch.where(F.col("tick") == clock.at(tick)), label)
+
+
+class TaskReplay(CycleReplay):
+    """Catches up with both schedules, on every minute from ``first_tick`` through ``last_tick``.
+
+    Earlier changes are all pending at the first tick, and later ones are still pending at the end.
+    """
+
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        landing: DataFrame,
+        changes: DataFrame,
+        first_tick: datetime,
+        last_tick: datetime,
+        dashboard_url: str | None = None,
+    ):
+        if any(tick.second or tick.microsecond for tick in (first_tick, last_tick)) or last_tick < first_tick:
+            raise ValueError("ticks fall on whole minutes, the last not before the first")
+        super().__init__(warehouse, landing, changes, dashboard_url, tick_minutes=1)
+        self._first_tick, self._end = first_tick, last_tick + _MINUTE
+        self._tick = F.least(F.greatest(self._tick, clock.at(first_tick)), clock.at(self._end))
+
+    def _run_ticks_before(self, moment: datetime) -> None:
+        saved = self._open_tick.load()
+        tick = datetime.fromisoformat(saved["tick"]) if saved else self._first_tick
+        while tick < min(moment, self._end):
+            for task in tasks_due(tick):
+                self._run(task, tick)
+            tick += _MINUTE

@@ -1,15 +1,16 @@
 """Loading files as they arrive."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
 from caskline.plans.cycle import Run, run_if_changed
 from caskline.plans.ingest import FILES_PER_LOAD, Loader
 from caskline.sources.stage import Stage
-from caskline.sources.table import REPLACE, Table
+from caskline.sources.table import Table
 from caskline.sources.warehouse import Warehouse
-from caskline.streaming.runner import start_stream
+from caskline.streaming.runner import start_timer
 
 
 def start_ingest(
@@ -20,17 +21,14 @@ def start_ingest(
     as_of: datetime | None = None,
     files_per_batch: int = FILES_PER_LOAD,
 ) -> StreamingQuery:
-    """Watch the stage and load each new file name once into ``destination``, by default landing.
+    """Watch the stage and load each new path once into ``destination``, by default landing.
 
-    The stream only finds names; executors read the files. The load history decides what is new, so
-    neither a repeated batch nor a lost checkpoint loads a file twice. A replaced history gets a new
-    checkpoint, since it may have forgotten files that the old one remembers.
+    Each trigger compares the stage with the load history, so neither a repeated batch nor a lost checkpoint
+    loads a file twice. Spark's file source would remember a file that it saw empty, and never load it.
     """
     loader = Loader(warehouse, destination)
-    replaced = max((write.number for write in loader.history.writes() if write.mode == REPLACE), default=0)
-    name = f"ingest-{loader.destination.name}-{replaced}"
-    arrivals = stage.arrivals(files_per_batch)
-    return start_stream(arrivals, warehouse, name, lambda files, _: loader.load(stage, files, as_of), interval)
+    load = partial(loader.load, stage, as_of=as_of, files_per_load=files_per_batch)
+    return start_timer(warehouse, f"watch-{loader.destination.name}", load, interval)
 
 
 def catch_up(

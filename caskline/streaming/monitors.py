@@ -12,10 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from caskline.functions import clock, money
+from caskline.functions import money
 from caskline.functions.clock import sale_year
-from caskline.operators.asof import with_next_moment
-from caskline.operators.joins import join_per_key
 from caskline.schema import (
     DATE,
     DOUBLE,
@@ -27,7 +25,6 @@ from caskline.schema import (
     LONG,
     PARTIALLY_LOADED,
     TEXT,
-    TIME,
     columns,
 )
 from caskline.session import overridden
@@ -35,22 +32,23 @@ from caskline.sources.table import Table
 from caskline.sources.warehouse import Warehouse
 from caskline.streaming.runner import start_stream
 
-BURST_GAP_MINUTES = 30
-
 
 @dataclass(frozen=True)
 class Monitor:
-    """A streaming aggregate that is kept current in a table, after a batch step ``finish`` if it has one."""
+    """A streaming aggregate that is kept current in a table."""
 
     name: str
     schema: StructType
     aggregate: Callable[[DataFrame], DataFrame]
-    finish: Callable[[DataFrame], DataFrame] | None = None
 
     def table(self, warehouse: Warehouse) -> Table:
         """Where the result is stored."""
         return warehouse.table(self.name, self.schema)
 
+    def read(self, warehouse: Warehouse) -> DataFrame:
+        """The result so far."""
+        return self.table(warehouse).read()
+
     def start(
         self, stream: DataFrame, warehouse: Warehouse, interval: str | None = None, state_partitions: int | None = None
     ) -> StreamingQuery:
@@ -66,13 +64,11 @@ class Monitor:
             return start_stream(self.aggregate(stream), warehouse, self.name, store, interval, "complete")
 
     def _store(self, warehouse: Warehouse, totals: DataFrame, label: str) -> None:
-        stored = warehouse.table(f"{self.name}_totals", totals.schema) if self.finish else self.table(warehouse)
+        stored = self.table(warehouse)
         if stored.find(label):
             # Spark commits its state only if a batch is computed, also when that batch is a repeat.
             totals.write.format("noop").mode("append").save()
         stored.replace(totals, label)
-        if self.finish:
-            self.table(warehouse).replace(self.finish(stored.read()), label)
 
 
 def store_deltas(changes: DataFrame) -> DataFrame:
@@ -108,39 +104,6 @@ def load_health(history: DataFrame) -> DataFrame:
     return days.withColumn("reject_rate", F.expr("try_divide(total_parsed - total_loaded, total_parsed)"))
 
 
-def failure_slots(history: DataFrame) -> DataFrame:
-    """Failed loads counted per file and time slot. A slot is one gap long, so it never holds two bursts."""
-    time = F.col("last_load_time")
-    return (
-        history.where((F.col("status") == LOAD_FAILED) & time.isNotNull())
-        .groupBy(clock.floor_time(time, BURST_GAP_MINUTES).alias("slot"), "file_name")
-        .agg(F.min(time).alias("earliest"), F.max(time).alias("latest"), F.count("*").alias("failures"))
-    )
-
-
-def failure_bursts(file_slots: DataFrame) -> DataFrame:
-    """The runs of two or more failures that each come within the gap of the one before.
-
-    A session window over all files would sort every failure in one task. Here a slot ends a burst unless
-    the next slot starts soon enough, and each slot belongs to the first such end at or after it.
-    """
-    gap = clock.minutes(BURST_GAP_MINUTES)
-    slots = file_slots.groupBy("slot").agg(F.min("earliest").alias("opens"), F.max("latest").alias("closes"))
-    following = slots.select((F.col("slot") - gap).alias("slot"), F.col("opens").alias("next_opens"))
-    ends = (
-        slots.join(following, "slot", "left")
-        .where(F.col("next_opens").isNull() | (F.col("next_opens") > F.col("closes") + gap))
-        .select(F.col("closes").alias("burst_end"))
-    )
-    burst_of_slot = with_next_moment(slots.select("slot"), "slot", ends, "burst_end")
-    bursts = join_per_key(file_slots, burst_of_slot, "slot").groupBy("burst_end").agg(
-        F.min("earliest").alias("burst_start"),
-        F.sum("failures").alias("failures"),
-        F.count_distinct("file_name").alias("files"),
-    )
-    return bursts.where("failures > 1").select("burst_start", "burst_end", "failures", "files")
-
-
 STORE_DELTAS = Monitor(
     "store_deltas",
     columns(sale_year=INT, store_name=TEXT, net_rows=LONG, net_sales=DOUBLE, net_bottles=LONG),
@@ -160,9 +123,3 @@ LOAD_HEALTH = Monitor(
     ),
     load_health,
 )
-FAILURE_BURSTS = Monitor(
-    "failure_bursts",
-    columns(burst_start=TIME, burst_end=TIME, failures=LONG, files=LONG),
-    failure_slots,
-    failure_bursts,
-)

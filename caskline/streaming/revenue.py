@@ -3,6 +3,7 @@
 A delivery may arrive after a later one and must then displace it, which ``dropDuplicates`` cannot do. So
 the state is a ledger table, which also keeps an entry per line out of executor memory. Each batch appends
 entries for the deliveries that count and reversals for those displaced, and adds just these to the totals.
+Entries are stored in key order, so a batch reads only the pages of the ledger around its own keys.
 """
 
 from pyspark.sql import DataFrame
@@ -12,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caskline.analytics.revenue import REVENUE_GROUP
 from caskline.functions import money
 from caskline.functions.clock import sale_year
-from caskline.operators.joins import KeySet, distinct_keys, join_per_key
+from caskline.operators.joins import KeySet, distinct_keys, join_hot_keys_apart
 from caskline.schema import DOUBLE, INT, KEY, LONG, TEXT, TIME, columns
 from caskline.session import cached
 from caskline.sources.table import Table
@@ -21,7 +22,7 @@ from caskline.streaming.runner import start_stream
 
 LANDED_COLUMNS = (KEY, "loaded_at", "store_name", "city", "date", "sale_dollars")
 _GROUP_TYPES = {"store_name": TEXT, "city": TEXT, "yearly": INT}
-_MEASURES = {"line_count": LONG, "amount_count": LONG, "cents": DOUBLE}
+_MEASURES = {"line_count": LONG, "amount_count": LONG, "units": DOUBLE}
 LEDGER = columns(**{KEY: TEXT}, loaded_at=TIME, **_GROUP_TYPES, **_MEASURES)
 LIVE_REVENUE = columns(**_GROUP_TYPES, **_MEASURES, sales=DOUBLE)
 
@@ -31,44 +32,56 @@ def live_revenue(warehouse: Warehouse) -> Table:
     return warehouse.table("live_revenue", LIVE_REVENUE)
 
 
+def revenue_ledger(warehouse: Warehouse) -> Table:
+    """Where the counted deliveries and their reversals are stored."""
+    return warehouse.table("live_revenue_ledger", LEDGER)
+
+
 def start_live_revenue(landing: DataFrame, warehouse: Warehouse, interval: str | None = None) -> StreamingQuery:
     """Follow a stream of landing rows, in any order, and update the stored totals after each batch."""
-    ledger, totals = warehouse.table("live_revenue_ledger", LEDGER), live_revenue(warehouse)
+    ledger, totals = revenue_ledger(warehouse), live_revenue(warehouse)
 
     def post(batch: DataFrame, label: str) -> None:
-        with cached(distinct_keys(batch, KEY)) as keys, cached(KeySet(keys).matching(ledger.read())) as earlier:
-            entries = ledger.scan(ledger.append(ledger_entries(batch, earlier), label))
-        totals.replace(totals_plus(totals.read(), entries), label)
+        with cached(deliveries(batch)) as arrived, cached(distinct_keys(arrived, KEY)) as keys:
+            offered = KeySet(keys)
+            with cached(offered.matching(offered.within_ranges(ledger.read()))) as earlier:
+                written = ledger.append(ledger_entries(arrived, earlier).sortWithinPartitions(KEY), label)
+        totals.replace(totals_plus(totals.read(), ledger.scan(written)), label)
 
     return start_stream(landing.select(*LANDED_COLUMNS), warehouse, "live_revenue", post, interval)
 
 
-def ledger_entries(landed: DataFrame, ledger: DataFrame) -> DataFrame:
-    """What newly ``landed`` rows add to the ledger.
-
-    A row counts if it has no key, or if no row of its key was loaded earlier. Entries that counted until
-    now are reversed when an earlier delivery of their key turns up.
-    """
-    arrived = landed.groupBy(KEY, "loaded_at", "store_name", "city", sale_year()).agg(
+def deliveries(landed: DataFrame) -> DataFrame:
+    """Landed rows summed per key, load time and revenue group."""
+    return landed.groupBy(KEY, "loaded_at", "store_name", "city", sale_year()).agg(
         F.count("*").alias("line_count"),
         F.count("sale_dollars").alias("amount_count"),
-        F.zeroifnull(F.sum(money.cents("sale_dollars"))).alias("cents"),
+        F.zeroifnull(F.sum(money.units("sale_dollars"))).alias("units"),
     )
+
+
+def ledger_entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
+    """What newly ``arrived`` deliveries add to the ledger.
+
+    One without a key counts at once. Any other counts if no row of its key was loaded earlier, and entries
+    that counted until now are reversed when an earlier delivery of their key turns up.
+    """
     is_new, loaded_at = F.col("is_new"), F.col("loaded_at")
     both = arrived.withColumn("is_new", F.lit(True)).unionByName(ledger.withColumn("is_new", F.lit(False)))
-    firsts = both.groupBy(KEY).agg(
+    keyed = both.where(F.col(KEY).isNotNull())
+    firsts = keyed.groupBy(KEY).agg(
         F.min(loaded_at).alias("first_now"), F.min(F.when(~is_new, loaded_at)).alias("first_before")
     )
-    counts = is_new & (F.col(KEY).isNull() | (loaded_at == F.col("first_now")))
+    counts = is_new & (loaded_at == F.col("first_now"))
     displaced = ~is_new & (loaded_at == F.col("first_before")) & (loaded_at > F.col("first_now"))
-    entries = join_per_key(both, firsts, KEY).where(counts | (displaced & F.col(KEY).isNotNull()))
+    entries = join_hot_keys_apart(keyed, firsts, KEY).where(counts | displaced)
     signed = {name: F.when(is_new, F.col(name)).otherwise(-F.col(name)) for name in _MEASURES}
-    return entries.withColumns(signed).select(*LEDGER.names)
+    return entries.withColumns(signed).select(*LEDGER.names).unionByName(arrived.where(F.col(KEY).isNull()))
 
 
 def totals_plus(totals: DataFrame, entries: DataFrame) -> DataFrame:
     """The totals with ledger entries added. A group whose lines were all reversed disappears."""
     rows = totals.select(*REVENUE_GROUP, *_MEASURES).union(entries.select(*REVENUE_GROUP, *_MEASURES))
     summed = rows.groupBy(*REVENUE_GROUP).agg(*(F.sum(name).alias(name) for name in _MEASURES))
-    sales = F.when(F.col("amount_count") > 0, money.rounded(F.col("cents") / 100))
+    sales = F.when(F.col("amount_count") > 0, money.rounded(money.dollars(F.col("units"))))
     return summed.where("line_count > 0").withColumn("sales", sales)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from caskline.functions import clock
+from caskline.session import scratch_folder
 from caskline.sources.folder import escape_glob
 from caskline.sources.warehouse import Warehouse
 
@@ -29,16 +30,30 @@ def start_stream(
     def labelled(rows: DataFrame, batch_id: int) -> None:
         handle_batch(rows, f"{name}-{batch_id}")
 
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", f"{warehouse.root}/_checkpoints/{name}")
-        .trigger(**trigger)
+        .trigger(**_trigger(interval))
         .foreachBatch(labelled)
         .start()
     )
 
 
+def start_timer(warehouse: Warehouse, name: str, job: Callable[[], object], interval: str | None) -> StreamingQuery:
+    """Call ``job`` at every ``interval`` or, without one, once. The job keeps its own progress in the warehouse.
+
+    So the timer has nothing to resume, and starts from a new checkpoint in the scratch folder.
+    """
+    spark = warehouse.spark
+    ticks = spark.readStream.format("rate-micro-batch").options(rowsPerBatch=1, numPartitions=1).load()
+    writer = ticks.writeStream.option("checkpointLocation", scratch_folder(spark, name))
+    return writer.trigger(**_trigger(interval)).foreachBatch(lambda *_: job()).start()
+
+
+def _trigger(interval: str | None) -> dict[str, str | bool]:
+    return {"processingTime": interval} if interval else {"availableNow": True}
+
+
 def in_waves(rows: DataFrame, time: str, waves: int = 3) -> list[DataFrame]:
     """All of ``rows`` as consecutive spans of ``time`` of similar size. Rows without a time come first."""
     quantiles = F.percentile_approx(time, [wave / waves for wave in range(1, waves)], 100)

@@ -97,6 +97,7 @@ def plan(rows: DataFrame) -> str:
 def upload(stage: Stage, name: str, *lines: str, header: str | None = HEADER) -> None:
     """Put a file into the stage."""
     content = lines if header is None else (header, *lines)
+    Path(stage.path, name).parent.mkdir(parents=True, exist_ok=True)
     Path(stage.path, name).write_bytes("".join(f"{line}\n" for line in content).encode())
 
 

@@ -33,6 +33,29 @@ def test_a_day_at_the_command_line(spark, warehouse, stage, tmp_path, capsys):
     assert values(warehouse.landing.read(), KEY) == ["A", "A", "B"]
 
 
+def test_single_tasks_and_published_tables(spark, warehouse, stage, capsys, monkeypatch):
+    def run(command, *arguments):
+        main([command, warehouse.root, *arguments])
+        return capsys.readouterr().out
+
+    upload(stage, "a.csv", csv_line("A", store_number="1", store_name="smith", sale_dollars="2.5"))
+    run("load", stage.path)
+    assert "1 changes archived" in run("consume")
+    assert "merge" in run("merge", "--as-of", "2024-02-01") and "graph" in run("fan-out")
+    # A repeating command is given a single tick, so that it ends.
+    monkeypatch.setattr("caskline.streaming.runner._trigger", lambda interval: {"availableNow": True})
+    for job in (["merge", "--every"], ["fan-out", "--every", "2 minutes"], ["tasks"]):
+        run(*job)
+    assert values(warehouse.run_log.read(), "task") == ["graph"] * 3 + ["merge"] * 2
+
+    for job in ("year-tables", "clean", "star"):
+        run(job)
+    assert "smith     |2.5" in run("sql", "SELECT * FROM sales_2021")
+    assert "smith" not in run("year-tables", "--check")
+    assert values(spark.table("liquor_clean"), "store_name") == ["SMITH"]
+    assert values(spark.sql("SELECT * FROM fact_sales JOIN dim_store USING (store_key)"), "store_name") == ["smith"]
+
+
 def test_a_ready_made_query_can_be_written_out(spark, tmp_path):
     main(["query", "vendor_margin", data_folder("sf0.001"), "--output", str(tmp_path / "margins")])
     assert "margin_rate" in spark.read.parquet(str(tmp_path / "margins")).columns

@@ -7,10 +7,11 @@ import pytest
 from caskline import Warehouse, incremental_run, initial_load
 from caskline.plans import cycle, edits, pipeline
 from caskline.schema import CHANGES, KEY, SALE_COLUMNS
-from caskline.streaming.cycles import CycleReplay, start_cycles, start_merges
+from caskline.sources.folder import Folder
+from caskline.streaming.cycles import CycleReplay, TaskReplay, start_cycles, start_merges
 from caskline.streaming.ingest import start_ingest
 from caskline.streaming.runner import replay, split_at
-from tests.faults import Crash, crash_after_write, crash_before_write
+from tests.faults import Crash, crash_after_write, crash_before_write, unreadable
 from tests.support import (
     NOW,
     csv_line,
@@ -46,7 +47,7 @@ def test_a_cycle_stopped_after_any_write_ends_like_an_undisturbed_one(spark, war
 
     restarted = Warehouse(spark, warehouse.root)
     cycle.run_cycle(restarted, NOW + timedelta(hours=1))
-    assert values(restarted.run_log.read()) == [(1, NOW, 3, 3, 3)]
+    assert values(restarted.run_log.read()) == [(1, NOW, 3, 3, 3, "cycle")]
     assert values(restarted.target.read(), KEY) == values(restarted.archive.read(), KEY) == [None, "A", "A"]
     assert values(restarted.revenue.read(), "sales") == [3.0]
     assert values(restarted.outbox.read(), "run_id") == [1]
@@ -132,7 +133,7 @@ def test_retention_spares_the_writes_that_an_interrupted_job_looks_for(warehouse
     pipeline.compact_tables(warehouse)
     remove_superseded(warehouse)
     incremental_run(stage, warehouse, NOW)
-    assert values(warehouse.run_log.read()) == [(1, NOW, 2, 2, 2)]
+    assert values(warehouse.run_log.read()) == [(1, NOW, 2, 2, 2, "cycle")]
     assert values(warehouse.archive.read(), KEY) == [None, "A"]
 
 
@@ -184,5 +185,61 @@ def test_replayed_cycles_do_not_depend_on_batches_or_restarts(spark, warehouse,
     trigger = CycleReplay(Warehouse(spark, warehouse.root), landing, changes)
     replay(waves, inbox, trigger.start)
     trigger.finish()
-    assert values(warehouse.run_log.read()) == [(1, minute(3), 2, 2, 2), (2, minute(9), 2, 2, 4)]
+    assert values(warehouse.run_log.read()) == [(1, minute(3), 2, 2, 2, "cycle"), (2, minute(9), 2, 2, 4, "cycle")]
     assert values(warehouse.outbox.read(), "run_id") == [1, 2]
+
+
+@pytest.mark.parametrize("table, other", list(zip(CYCLE_TABLES, [cycle.run_merge, cycle.run_fan_out] * 3)))
+def test_another_task_first_finishes_an_interrupted_cycle_by_its_own_steps(warehouse, table, other):
+    insert(warehouse, "A")
+    with crash_after_write(table), pytest.raises(Crash):
+        cycle.run_cycle(warehouse, NOW, "https://dashboard.example")
+    insert(warehouse, "B")
+    run = other(warehouse)
+    assert values(warehouse.run_log.read(), "run_id", "task", "target_rows") == [(1, "cycle", 1), (2, run.task, 2)]
+    (message,) = warehouse.outbox.read().collect()
+    assert message.run_id == 1 and "https://dashboard.example" in message.body
+
+
+def test_a_cycle_does_not_report_an_interrupted_merge_as_its_own(warehouse):
+    with crash_after_write("liquor_target"), pytest.raises(Crash):
+        cycle.run_merge(warehouse)
+    assert cycle.run_if_changed(warehouse) is None
+    assert values(warehouse.run_log.read(), "task") == ["merge"] and not warehouse.outbox.writes()
+
+
+def test_a_routine_cycle_lists_nothing_twice_and_carries_the_target_size_forward(warehouse, monkeypatch):
+    insert(warehouse, "A")
+    cycle.run_cycle(warehouse)
+    insert(warehouse, "B")
+    listed, list_folder = [], Folder._list
+    monkeypatch.setattr(Folder, "_list", lambda *call: listed.append((call[0].uri, call[1])) or list_folder(*call))
+    cycle.run_if_changed(warehouse)
+    assert len(listed) == len(set(listed)) <= 20
+
+    with unreadable(warehouse.target.current()[0]):
+        one_row = target_of(warehouse.spark, sale("C"))
+        cycle.run_task(warehouse, cycle.MERGE, merge=lambda tables, _, label: tables.target.append(one_row, label))
+    assert values(warehouse.run_log.read(), "target_rows") == [1, 2, 3]
+
+
+def test_replayed_tasks_survive_a_crash_and_read_landing_only_at_the_first_tick(spark, warehouse, tmp_path):
+    log = [(0, "INSERT", 1, None), (0, "INSERT", 2, None), (1, "DELETE", 1, None), (1, "INSERT", 3, "A")]
+    changes = frame(
+        spark,
+        CHANGES,
+        (
+            sale(key, changed_at=NOW + timedelta(minutes=at), change_action=action, row_id=row_id)
+            for at, action, row_id, key in [*log, (9, "INSERT", 4, "late")]
+        ),
+    )
+    landed = warehouse.landing.append(landing_of(spark, sale(None, row_id=2), sale("A", row_id=3), sale(row_id=4)))
+    tasks = TaskReplay(warehouse, warehouse.landing.read(), changes, NOW, NOW + timedelta(minutes=1))
+    with crash_before_write("outbox"), pytest.raises(Exception, match="Crash"):
+        replay([changes], str(tmp_path / "inbox"), tasks.start)
+    with unreadable(landed):
+        replay([changes.limit(0)], str(tmp_path / "inbox"), tasks.start)
+        tasks.finish()
+    runs = values(warehouse.run_log.read(), "run_id", "task", "rows_inserted", "changes_archived")
+    assert runs == [(1, "cycle", 2, 2), (2, "graph", 2, 0), (3, "graph", 2, 2)]
+    assert values(warehouse.outbox.read(), "run_id") == [1] and values(warehouse.feed.pending(), KEY) == ["late"]

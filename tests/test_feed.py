@@ -2,6 +2,7 @@ from datetime import date, timedelta
 
 import pytest
 
+from caskline import run_cycle
 from caskline.plans import edits, merging, publish
 from caskline.schema import KEY, MANUAL_ENTRIES
 from tests.faults import Crash, around_write, crash_after_write, crash_before_write
@@ -87,7 +88,7 @@ def test_deleting_an_unknown_key_rewrites_nothing(warehouse):
     assert stored_files(warehouse) == before
 
 
-def test_deleting_a_line_rewrites_only_its_year_unless_it_has_no_date(spark, warehouse):
+def test_deleting_a_line_rewrites_only_its_year(spark, warehouse):
     sales = [sale("A"), sale("B"), sale("C", date=date(2019, 1, 1)), sale("D", date=None)]
     edits.insert_rows(warehouse, target_of(spark, *sales))
     edits.delete_lines(warehouse, "A")
@@ -137,3 +138,37 @@ def test_an_undo_is_logged_once_and_reaches_the_target_through_a_sync(warehouse,
     assert warehouse.changes.read().groupBy("row_id", "change_action").count().where("count > 1").isEmpty()
     merging.apply_changes(warehouse.feed.pending(), warehouse.landing.read(), warehouse.target)
     assert values(warehouse.landing.read(), KEY) == values(warehouse.target.read(), KEY) == ["deleted", "kept"]
+
+
+def test_a_delete_in_three_years_and_no_year_leaves_the_others_unwritten(spark, warehouse):
+    days = [date(2019, 1, 1), date(2021, 12, 31), date(2023, 6, 1), None]
+    sales = [sale(key, date=day) for key in "AB" for day in days]
+    edits.insert_rows(warehouse, target_of(spark, *sales, sale("C", date=date(2020, 1, 1))))
+    edits.delete_lines(warehouse, "A")
+    assert values(warehouse.landing.scan(*warehouse.landing.current()[1:]), KEY) == list("BBBB")
+    assert values(warehouse.landing.read(), KEY) == list("BBBBC")
+
+
+def test_the_merge_after_a_delete_still_takes_only_new_rows(warehouse, monkeypatch):
+    insert(warehouse, "A", "B", None)
+    merging.merge_landing(warehouse)
+    insert(warehouse, "A", "C", "D")
+    edits.delete_lines(warehouse, target_of(warehouse.spark, sale("A"), sale("B"), sale("C")))
+    insert(warehouse, "B")
+    monkeypatch.delattr(merging, "merge_unseen")
+    assert values(warehouse.target.scan(merging.merge_landing(warehouse)), KEY) == [None, "B", "D"]
+
+
+def test_a_sync_carries_corrections_that_a_cycle_has_archived_and_a_compaction_folded(spark, warehouse):
+    for amount in (1.0, 9.0):
+        edits.insert_rows(warehouse, target_of(spark, sale("A", sale_dollars=amount)))
+        run_cycle(warehouse)
+    warehouse.feed.fold()
+    assert len(warehouse.changes.current()) == 1 and not warehouse.feed.has_changes()
+    merging.sync_target(warehouse)
+    assert values(warehouse.target.read(), "sale_dollars") == [9.0]
+    before = stored_files(warehouse)
+    merging.sync_target(warehouse)
+    assert stored_files(warehouse) == before
+    insert(warehouse, "B")
+    assert pending(warehouse) == [("INSERT", "B")]

@@ -5,15 +5,18 @@ import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 
-from caskline import CsvFormat, Loader, Warehouse
+from caskline import CsvFormat, Loader, Stage, Warehouse
 from caskline.audit.loads import backlog
+from caskline.operators.parsing import parse_lines
 from caskline.plans.ingest import recover_rejects
 from caskline.plans.pipeline import create_tables
 from caskline.schema import KEY, STAGED_FILES, STAGED_LINES
 from caskline.session import overridden
+from caskline.sources.folder import Folder
 from caskline.sources.restore import empty_stage, restore_files
 from caskline.streaming.ingest import catch_up, start_ingest
 from tests.faults import Crash, crash_after_write
@@ -199,13 +202,50 @@ def test_the_listing_and_backlog_include_empty_files(warehouse, stage):
     assert values(backlog(stage.listing(), warehouse.history.read())) == [(2, 0, 1, 1, 3, uploaded, None)]
 
 
-@pytest.fixture(params=["mounted", "remote"])
-def store(request, spark, tmp_path) -> str:
-    """A folder, also under a scheme that only Hadoop can reach, as on a cluster."""
+@pytest.mark.parametrize("streamed", [False, True])
+def test_every_path_of_a_tree_loads_once_even_if_first_seen_empty(warehouse, stage, streamed):
+    def load():
+        return start_ingest(stage, warehouse).awaitTermination() if streamed else Loader(warehouse).load(stage)
+
+    paths = ["2024/01 a/b/in.csv", "city=X/in.csv", "date=2020-01-01/in.csv", "in.csv", "late/in.csv"]
+    for path in [*paths[:-1], "_temporary/in.csv", "_day=1/in.csv"]:
+        upload(stage, path, csv_line(path))
+    upload(stage, paths[-1], header=None)
+    load()
+    assert values(stage.listing(), "file_name") == paths
+    upload(stage, paths[-1], csv_line(paths[-1]))
+    load()
+    assert values(warehouse.history.read(), "file_name") == paths
+    landed = values(warehouse.landing.read(), "file_name", KEY, "city", "date")
+    assert landed == [(path, path, None, date(2021, 6, 1)) for path in paths]
+
+
+def test_a_load_lists_once_and_restarts_once_for_all_damaged_files(warehouse, stage):
+    upload(stage, "sound.csv", csv_line("A"))
+    for name in "abc":
+        upload(stage, f"{name}/in.csv.gz", "not compressed")
+    with (
+        patch.object(Stage, "files", autospec=True, side_effect=Stage.files) as listings,
+        patch("caskline.operators.parsing.parse_lines", wraps=parse_lines) as scans,
+    ):
+        Loader(warehouse).load(stage)
+    assert (listings.call_count, scans.call_count) == (1, 2)
+    assert values(warehouse.history.read(), "status") == ["Load failed"] * 3 + ["Loaded"]
+
+
+@pytest.fixture(params=["mounted", "remote", "Hadoop only"])
+def store(request, spark, tmp_path, monkeypatch) -> str:
+    """A folder, also under a scheme as on a cluster. Unless only Hadoop reaches it, executors do all file work."""
+    if request.param == "Hadoop only":
+        monkeypatch.setattr(Folder, "arrow_uri", lambda folder: None)
+    else:
+        for per_file_call in ("files", "rename"):
+            monkeypatch.delattr(Folder, per_file_call)
     if request.param == "mounted":
         return str(tmp_path)
-    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.remote.link./store", tmp_path.as_uri())
-    return "viewfs://remote/store"
+    cluster = request.param.split()[0].lower()
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{cluster}.link./store", tmp_path.as_uri())
+    return f"viewfs://{cluster}/store"
 
 
 def test_restored_files_hold_exactly_their_lines(spark, tmp_path, store):
@@ -216,4 +256,6 @@ def test_restored_files_hold_exactly_their_lines(spark, tmp_path, store):
     with overridden(spark, {"spark.sql.adaptive.enabled": "false"}):
         restore_files(stage, files, frame(spark, STAGED_LINES, reversed(lines)), block_lines=9)
     assert (tmp_path / "restored" / "big.csv").read_bytes() == "".join(f"{text}\n" for text in texts).encode()
-    assert values(stage.listing(), "file_name") == ["../up", "big.csv"]
+    restore_files(stage, files.selectExpr("*", "'a/day=1' AS folder"), frame(spark, STAGED_LINES, lines[:1]))
+    assert (tmp_path / "restored/a/day=1/big.csv").read_text() == f"{texts[0]}\n"
+    assert values(stage.listing(), "file_name") == ["../up", "a/day=1/../up", "a/day=1/big.csv", "big.csv"]

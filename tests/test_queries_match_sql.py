@@ -5,7 +5,18 @@ from importlib import import_module
 
 import pytest
 
-from caskline.queries import cycles, editing, editing_sql, insights, insights_sql, loading, quality, streams
+from caskline.queries import (
+    cycles,
+    editing,
+    editing_sql,
+    insights,
+    insights_sql,
+    loading,
+    quality,
+    revenue,
+    revenue_sql,
+    streams,
+)
 from caskline.queries.catalog import ready_made
 from caskline.session import overridden
 from tests.awkward import awkward_tables, write_snapshot
@@ -16,6 +27,7 @@ PARTLY_STATED = {
     editing.compact_target: (editing_sql.TARGET_YEARS, "file_count"),
     insights.store_revenue_forecast: (insights_sql.STORE_MONTH_ACTUALS, "forecast_sales"),
     insights.fill_missing_category: (insights_sql.PRODUCT_ROLES, "predicted_category"),
+    revenue.sales_star_schema: (revenue_sql.FACTS_WITH_MEMBERS, "store_key", "item_key"),
 }
 NOT_STATED = {"notification_outbox", "approx_distinct_counts", "approx_sale_quantiles", "store_segments"}
 
@@ -32,6 +44,7 @@ MEASURING = [
     quality.delete_preview,
     quality.missed_corrections,
     quality.redelivered_lines,
+    revenue.clean_sales,
     streams.stream_annual_revenue,
 ]
 
@@ -72,5 +85,5 @@ def test_result_is_the_same_when_nothing_fits_a_broadcast(spark, tmp_path, monke
 
 @pytest.mark.parametrize("query", PARTLY_STATED, ids=lambda query: query.__name__)
 def test_exact_columns_match_sql(spark, snapshot, query):
-    sql, open_column = PARTLY_STATED[query]
-    assert_matches_sql(query(spark, snapshot).drop(open_column), sql, snapshot)
+    sql, *open_columns = PARTLY_STATED[query]
+    assert_matches_sql(query(spark, snapshot).drop(*open_columns), sql, snapshot)

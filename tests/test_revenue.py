@@ -1,13 +1,16 @@
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 
 from caskline.analytics import revenue
 from caskline.plans import publish
 from caskline.queries import revenue as queries
+from caskline.schema import STORE_TOTALS
 from tests.awkward import write_snapshot
-from tests.support import NOW, landing_of, sale, values
+from tests.faults import Crash, crash_after_write
+from tests.support import NOW, landing_of, sale, target_of, values
 
 SALES = [
     sale(store_name="small", sale_dollars=1.0),
@@ -23,6 +26,8 @@ SALES = [
     "query, names",
     [
         (queries.annual_revenue, ["earlier", "no amount", "large", "small", "undated"]),
+        (queries.ranked_revenue, ["earlier", "no amount", "large", "small", "undated"]),
+        (partial(queries.ranked_store_totals, year=2021), ["no amount", "large", "small"]),
         (queries.year_tables, ["earlier", "no amount", "large", "small"]),
         (queries.year_results, ["no amount", "large", "small"]),
     ],
@@ -39,7 +44,7 @@ def test_the_table_function_works_in_sql_with_any_year(spark, warehouse):
     assert values(spark.sql("SELECT * FROM totals_of(2020 + 1)")) == values(revenue.store_totals(landing, 2021))
     assert spark.sql("SELECT * FROM totals_of(1999) UNION ALL SELECT * FROM totals_of(NULL)").isEmpty()
 
-    stored = warehouse.table("large_stores", revenue.STORE_TOTALS)
+    stored = warehouse.table("large_stores", STORE_TOTALS)
     stored.replace(spark.sql("SELECT * FROM totals_of(2021) WHERE total_sales > 1"))
     assert values(stored.read()) == [("large", 4.0, Decimal(2**64 - 2))]
 
@@ -51,4 +56,18 @@ def test_year_tables_stand_alone_and_are_never_replaced(spark, warehouse):
     assert values(spark.read.parquet(tables[2020].current()[0].path), "store_name") == ["earlier"]
     with pytest.raises(FileExistsError, match="sales_2020"):
         publish.store_year_tables(warehouse, [2021, 2020])
-    assert not warehouse.table("sales_2021", revenue.STORE_TOTALS).writes()
+    assert not warehouse.table("sales_2021", STORE_TOTALS).writes()
+
+
+def test_interrupted_year_tables_are_finished_once(spark, warehouse):
+    warehouse.landing.append(landing_of(spark, *SALES))
+    with crash_after_write("sales_2020"), pytest.raises(Crash):
+        publish.store_year_tables(warehouse, [2020, 2021])
+    assert [len(table.writes()) for table in publish.store_year_tables(warehouse, [2020, 2021]).values()] == [1, 1]
+    assert values(publish.check_year_tables(warehouse, [2020, 2021]), "state") == ["same"] * 4
+    with pytest.raises(FileExistsError):
+        publish.store_year_tables(warehouse, [2020, 2021])
+
+
+def test_a_huge_amount_stays_finite(spark):
+    assert values(revenue.annual_revenue(target_of(spark, sale(sale_dollars=1e307))), "sales") == [pytest.approx(1e307)]

@@ -10,7 +10,8 @@ from caskline.plans import edits
 from caskline.queries import streams_sql
 from caskline.schema import LOAD_FAILED, LOAD_HISTORY
 from caskline.sources.snapshot import Snapshot
-from caskline.streaming.monitors import FAILURE_BURSTS, LOAD_HEALTH, STORE_DELTAS
+from caskline.streaming.bursts import BURST_LOG, FAILURE_BURSTS
+from caskline.streaming.monitors import LOAD_HEALTH, STORE_DELTAS
 from caskline.streaming.revenue import live_revenue, start_live_revenue
 from caskline.streaming.runner import in_waves, replay
 from tests.awkward import awkward_tables, write_snapshot
@@ -50,7 +51,7 @@ def test_waves_hold_every_row_once(snapshot):
 def test_monitors_count_each_row_once(snapshot, warehouse, tmp_path, monitor, source, sql):
     rows, inbox = getattr(snapshot, source), str(tmp_path / "inbox")
     replay_with_a_crash(rows, inbox, monitor.name, lambda stream: monitor.start(stream, warehouse))
-    assert_matches_sql(monitor.table(warehouse).read(), sql, snapshot.folder)
+    assert_matches_sql(monitor.read(warehouse), sql, snapshot.folder)
 
 
 @pytest.mark.parametrize("table", ["live_revenue_ledger", "live_revenue"])
@@ -84,11 +85,16 @@ def test_a_late_failure_joins_two_bursts(spark, warehouse, tmp_path):
         ]
         waves = [frame(spark, LOAD_HISTORY, loads)]
         replay(waves, str(tmp_path / "inbox"), lambda stream: FAILURE_BURSTS.start(stream, warehouse))
-        return values(FAILURE_BURSTS.table(warehouse).read(), "failures", "files")
+        return values(FAILURE_BURSTS.read(warehouse), "failures", "files")
 
     assert deliver(-50, -29, 31, 32, 63) == [(2, 1), (2, 1)]
     assert deliver(1) == [(5, 1)]
 
+    FAILURE_BURSTS.compact(warehouse)
+    assert deliver(900, 901) == [(2, 1), (5, 1)]
+    log = warehouse.table(FAILURE_BURSTS.name, BURST_LOG)
+    assert values(log.appended(), "failures", "sign") == [(2, 1)]
+
 
 def test_a_monitor_follows_a_live_table(spark, tmp_path, tmp_path_factory):
     adopted = sale("A", change_id=1, row_id=1, change_action="INSERT", sale_dollars=2.0)
