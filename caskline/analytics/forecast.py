@@ -67,8 +67,9 @@ def _is_stray(year: int) -> Column:
 
 
 def _credibility(doubt: int) -> Column:
-    """Aggregate: a weight that grows from 0 towards 1 with the number of observations."""
-    return F.count("*") / (F.count("*") + doubt)
+    """Aggregate: a weight that grows from 0 towards 1 with the number of months observed."""
+    months = F.expr("count_if(is_stray IS NOT TRUE)")
+    return months / (months + doubt)
 
 
 def _seasons(market: DataFrame) -> DataFrame:
