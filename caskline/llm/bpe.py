@@ -53,12 +53,20 @@ class Codec:
         """The packed ids of each text, with each match of the split pattern encoded on its own."""
         return self._encoder.encode(texts)
 
-    def encode_bytes(self, data: bytes) -> Ids:
-        """Encode the two halves and join them."""
+    def encode_bytes(self, data: bytes, known: dict[bytes, Ids] | None = None) -> Ids:
+        """Encode the two halves and join them.
+
+        In a long periodic run every join may shift all tokens after it, so equal parts are encoded only once.
+        """
         if len(data) <= LEAF_BYTES:
             return self._merge_cached(data)
-        middle = len(data) // 2
-        return self.join(self.encode_bytes(data[:middle]), self.encode_bytes(data[middle:]))
+        known, middle = {} if known is None else known, len(data) // 2
+        if data in known:
+            return known[data]
+        ids = self.join(self.encode_bytes(data[:middle], known), self.encode_bytes(data[middle:], known))
+        if len(data) > _CACHED_BYTES and data.find(data[:middle], 1) > 0:
+            known[data] = ids
+        return ids
 
     def join(self, left: Ids, right: Ids) -> Ids:
         """The encoding of the bytes of two encodings. It is associative, with the empty one as its identity."""

@@ -41,7 +41,7 @@ def test_ids_equal_the_library_and_decode_to_the_text(texts):
 
 @pytest.mark.parametrize("unit", ["a", "ab", " ", "0", "=-", "漢字語", "thequickbrownfox"])
 def test_one_long_match(unit):
-    assert encoded([unit * 3001]) == [LIBRARY.encode_ordinary(unit * 3001)]
+    assert encoded([unit * 20_001]) == [LIBRARY.encode_ordinary(unit * 20_001)]
 
 
 @pytest.mark.parametrize("seed", range(20))
