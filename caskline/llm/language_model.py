@@ -62,10 +62,10 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = COMMO
     ``base_score`` is that of an add-one unigram model, whose tokens are the words and one end. A null or empty
     text is its end alone. Ids may be null or repeated; further columns are ignored.
 
-    Short words with a share of at least ``1 / common_words``, of which there cannot be more than that, are
-    broadcast. The others are joined, exactly, so the setting changes only the plan.
+    Words with a share of at least ``1 / common_words`` are broadcast. A long one needs a share that is larger
+    in proportion, which bounds their bytes too. The others are joined, so the setting changes only the plan.
     """
-    is_common = (F.col("uses") >= model.tokens / common_words) & (F.octet_length("word") <= _COMMON_WORD_BYTES)
+    is_common = F.col("uses") >= model.tokens / common_words * F.ceil(F.octet_length("word") / _COMMON_WORD_BYTES)
     common = docs.sparkSession.sparkContext.broadcast(model.vocabulary.where(is_common).toArrow().combine_chunks())
     counts, mixer = model.counts, model.mixer
 
