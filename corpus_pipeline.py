@@ -6,9 +6,11 @@ Each stage takes the session, the documents that the stage before it kept, and t
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caskline.llm.chunks import vocabulary_path
 from caskline.llm.near_duplicates import drop_near_duplicates
+from caskline.llm.packing import pack_documents
 from caskline.llm.quality import drop_low_quality
-from caskline.llm.queries import packing_manifest, read_table, training_labels
+from caskline.llm.queries import PACKING_TOKENIZER, read_table, training_labels
 from caskline.llm.secret_scan import PLACEHOLDER, redact_secrets
 from caskline.llm.toxicity import drop_toxic, learn_lexicon
 from caskline.session import materialize
@@ -36,8 +38,8 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each piece of each row its place in a sequence. A null or empty text is one end token."""
-    return packing_manifest(docs)
+    """Tokenise every row and pack it into sequences of 1,024 ids. A null or empty text is one end token."""
+    return pack_documents(docs, vocabulary_path(PACKING_TOKENIZER))
 
 
 STAGES = [
@@ -52,7 +54,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet to the shared folder and read again.
 
-    No documents give no pieces, and further columns pass through all stages but the last.
+    No documents give no sequences, and further columns pass through all stages but the last.
     """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
