@@ -7,6 +7,7 @@ then finds its place by its rank among the pieces of its length.
 
 import heapq
 import json
+import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
 from functools import cached_property
@@ -22,11 +23,13 @@ from tokenizers import Tokenizer
 
 from caskline.llm.batches import Columns, binaries, buffers, map_texts, offsets_of, places_in
 from caskline.llm.chunks import ID_TYPE, ChunkEncoder
-from caskline.operators.numbering import with_serial
+from caskline.operators.numbering import shuffle_width, with_rank
 from caskline.session import materialize
 
 CAPACITY = 1024
 _CHUNKS_AT_ONCE = 256
+# Each length is ranked in several parts per shuffle partition, so that a frequent one spreads evenly.
+_SPARE_BITS = 2
 _SEAT = ("seat_length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 
@@ -102,7 +105,7 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every piece with its ``sequence_id`` and its ``offset`` there, which replace columns of those names.
 
     Only ``length`` decides the plan, and a piece whose length is null or 0 needs no place and is left out.
-    Pieces of one length are ranked by a hash of their columns, so the result does not depend on partitioning.
+    Pieces of one length are ranked by a hash of ``doc_id`` and ``start``, whatever the partitioning.
     Repeated pieces get a place each. Sequence ids and offsets start at 0 and have no gaps.
     """
     stored = materialize(pieces.drop("sequence_id", "offset").where(F.col("length") != 0), "pieces")
@@ -112,8 +115,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     seats = np.array(list(_seats(patterns)), np.int64).reshape(-1, len(_SEAT))
     seats = stored.sparkSession.createDataFrame(pa.table(list(seats.T), _SEAT))
 
-    rows = stored.select("length", F.xxhash64(F.to_json(F.struct("*"))).alias("lot"), F.struct("*").alias("piece"))
-    ranked = with_serial(rows, "rank", "lot", within=["length"])
+    rows = stored.select("length", F.xxhash64("doc_id", "start").alias("lot"), F.struct("*").alias("piece"))
+    part = F.shiftright("lot", 64 - shuffle_width(rows).bit_length() - _SPARE_BITS)
+    ranked = with_rank(rows, "rank", part, ["lot", F.xxhash64(F.to_json("piece"))], within=["length"])
     seated = ranked.join(F.broadcast(seats), F.expr("length = seat_length AND rank >= first_rank AND rank < end_rank"))
     return seated.selectExpr(
         "piece.*",
@@ -123,14 +127,17 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``doc_ids`` and ``lengths`` of its pieces for masking."""
-    pieces = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids")))
-    sequences = placed.groupBy("sequence_id").agg(pieces.alias("pieces"))
-    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, piece: F.concat(before, piece))
+    """One row per sequence: its padded ``ids``, and the ``doc_ids``, ``starts`` and ``lengths`` of its pieces.
+
+    A piece that fills its sequence is not shuffled again.
+    """
+    piece, fills = F.struct("offset", "doc_id", "start", "length", "ids"), F.col("length") == capacity
+    shared = placed.where(~fills).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
+    sequences = shared.union(placed.where(fills).select("sequence_id", F.array(piece)))
+    ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
     padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
-    return sequences.select(
-        "sequence_id", padded.alias("ids"), F.expr("pieces.doc_id AS doc_ids"), F.expr("pieces.length AS lengths")
-    )
+    origins = (F.col(f"pieces.{name}").alias(f"{name}s") for name in ("doc_id", "start", "length"))
+    return sequences.select("sequence_id", padded.alias("ids"), *origins)
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -182,6 +189,7 @@ class _Vocabulary:
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # A task has one core.
         tokenizer = Tokenizer.from_str(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()

@@ -20,6 +20,8 @@ from caskline.llm.shingles import as_hex
 from caskline.llm.toxicity import learn_lexicon, score_toxicity
 from caskline.sources.folder import escape_glob
 
+BPE_RANKS = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER = "byte_bpe_50k.json"
 SHARDS = 24
 NEIGHBOURS = 20
 QUERY_EVERY = 20
@@ -91,21 +93,16 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def token_round_trips(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's token count, with digests of its ids and of the bytes that they decode to."""
-    codec = Codec.from_file(vocabulary_path("byte_bpe_multi_50k.tiktoken"))
+    codec = Codec.from_file(vocabulary_path(BPE_RANKS))
     encoded = encode_documents(read_table(spark, folder, "documents"), codec, decode_again=True)
     digests = (F.sha2(name, 256).alias(f"{name}_sha256") for name in ("ids", "decoded"))
     return encoded.select("doc_id", "n_tokens", *digests)
 
 
-def packing_manifest(docs: DataFrame) -> DataFrame:
-    """Where each piece of each document goes, with a checksum in place of its ids."""
-    pieces = cut_pieces(docs, vocabulary_path("byte_bpe_50k.json"))
-    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
-
-
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """The packing of all documents into sequences of 1,024 tokens, piece by piece."""
-    return packing_manifest(read_table(spark, folder, "documents"))
+    """Where each piece of each document goes in sequences of 1,024 tokens, with a checksum in place of its ids."""
+    pieces = cut_pieces(read_table(spark, folder, "documents"), vocabulary_path(PACKING_TOKENIZER))
+    return place_pieces(pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens"))
 
 
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
@@ -118,7 +115,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality. Documents have no URL, so the source is the host and the language its section."""
     docs = read_table(spark, folder, "documents")
     scored = score_quality(docs, training_labels(spark, folder), host=F.col("source"), path=F.col("lang"))
-    verdict = (held_out(LABEL_FOLDS).alias("held_out"), "score", F.expr("int(keep) AS predicted"), "keep")
+    verdict = ("score", "keep", F.expr("int(keep) AS predicted"), held_out(LABEL_FOLDS).alias("held_out"))
     return scored.select("doc_id", *verdict, "text_score", "host_prior", "path_prior")
 
 

@@ -37,7 +37,7 @@ def test_each_stage_acts_on_what_the_last_one_kept(spark):
     assert left == [[0, 1, 3, 4], [0, 1, 4], [0, 4], [0, 4]]
     redacted = docs.where("doc_id = 5004").first()
     assert "password=[REDACTED] " in redacted.text and redacted.n_chars == len(redacted.text)
-    assert corpus_pipeline.pack(spark, docs, FOLDER).where("start = 0").count() == docs.count()
+    assert sum(row.starts.count(0) for row in corpus_pipeline.pack(spark, docs, FOLDER).collect()) == docs.count()
 
 
 def test_the_pipeline_runs_on_empty_tables(spark, tmp_path):
