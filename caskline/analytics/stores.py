@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from caskline.functions import money
 from caskline.operators.components import component_roots
-from caskline.operators.joins import join_per_key
+from caskline.operators.joins import join_hot_keys_apart
 from caskline.operators.picking import most_frequent
 from caskline.session import materialize
 
@@ -69,9 +69,9 @@ def identity_groups(sales: DataFrame) -> DataFrame:
         .withColumns({part: F.upper(F.trim(part)) for part in site})
     )
     visits = materialize(visits, "store-sites")
-    located = visits.where("address <> '' AND city <> ''")
-    first_at_site = located.groupBy(*site).agg(F.min("store_number").alias("first_store"))
-    links = join_per_key(located, first_at_site, site).select("store_number", "first_store")
+    located = visits.where("address <> '' AND city <> ''").select("store_number", F.struct(*site).alias("site"))
+    first_at_site = located.groupBy("site").agg(F.min("store_number").alias("first_store"))
+    links = join_hot_keys_apart(located, first_at_site, "site").select("store_number", "first_store")
 
     stores = visits.groupBy("store_number").agg(money.total("sales").alias("sales"))
     members = stores.join(component_roots(links).toDF("store_number", "root"), "store_number", "left")
@@ -79,4 +79,4 @@ def identity_groups(sales: DataFrame) -> DataFrame:
     groups = members.groupBy("group_id").agg(
         F.count("*").alias("group_size"), money.rounded_total_or_zero("sales").alias("group_sales")
     )
-    return join_per_key(members.select("store_number", "group_id"), groups, "group_id")
+    return join_hot_keys_apart(members.select("store_number", "group_id"), groups, "group_id", null_matches=True)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from caskline.functions.text import ascii_lower, split_plain
-from caskline.operators.joins import join_per_key
+from caskline.operators.joins import join_hot_keys_apart
 from caskline.operators.parsing import data_lines, is_blank
 from caskline.schema import SALE
 from caskline.session import materialize
@@ -93,5 +93,5 @@ def duplicate_files(files: DataFrame, lines: DataFrame) -> DataFrame:
     contents = materialize(content_digests(lines).join(files, "file_name"), "file-digests")
     earliest = F.min(F.struct("modified_at", "file_name"))["file_name"]
     originals = contents.groupBy("digest").agg(earliest.alias("original_file"))
-    copies = join_per_key(contents, originals, "digest").where("file_name <> original_file")
+    copies = join_hot_keys_apart(contents, originals, "digest").where("file_name <> original_file")
     return copies.select("file_name", "original_file", "data_lines")

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskline.operators.joins import join_per_key
+from caskline.operators.joins import join_measured
+from caskline.session import materialize
 
 
 def with_next_moment(rows: DataFrame, time: str, timeline: DataFrame, moment: str) -> DataFrame:
@@ -26,6 +27,6 @@ def with_next_moment(rows: DataFrame, time: str, timeline: DataFrame, moment: st
     in_later_year = F.array_min(F.filter("_year_firsts", lambda first: F.year(first) > F.year("_day")))
     days = days.select("_day", "_moments", F.coalesce(F.min("_first").over(later_days), in_later_year).alias("_later"))
 
-    joined = join_per_key(rows.withColumn("_day", F.to_date(time)), days, "_day", "left")
+    joined = join_measured(rows.withColumn("_day", F.to_date(time)), materialize(days, "days"), "_day", "left")
     same_day = F.array_min(F.filter("_moments", lambda candidate: candidate >= F.col(time)))
     return joined.select(*rows.columns, F.coalesce(same_day, "_later").alias(moment))

@@ -4,10 +4,12 @@ This is the alternating star algorithm of Kiveris et al., "Connected Components
 (2014). It needs few passes even on long chains, and the number of edges never grows.
 """
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from caskline.operators.joins import join_per_key
+from caskline.operators.joins import is_hot, join_hot_keys_apart, join_per_key
 from caskline.session import materialize
 
 
@@ -19,27 +21,30 @@ def component_roots(links: DataFrame) -> DataFrame:
     ends = links.toDF("a", "b").where("a <> b")
     edges = ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct()
     edges = materialize(edges, "components")
-    while not _all_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)), "components")
-    return edges
+    while True:
+        is_unsettled, has_hub = _shape(edges)
+        if not is_unsettled:
+            return edges
+        join = join_hot_keys_apart if has_hub else join_per_key
+        edges = materialize(_small_star(_large_star(edges, join), join), "components")
 
 
-def _all_stars(edges: DataFrame) -> bool:
-    """Whether each node that points to a smaller one has no other edge."""
+def _shape(edges: DataFrame) -> Row:
+    """Whether a node that points to a smaller one has another edge, and whether any node has very many."""
     ends = edges.select("node", F.lit(True).alias("points")).union(edges.select("root", F.lit(False)))
-    nodes = ends.groupBy("node").agg((F.bool_or("points") & (F.count("*") > 1)).alias("unsettled"))
-    return nodes.where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg(F.bool_or("points").alias("points"), F.count("*").alias("degree"))
+    return nodes.agg(F.expr("bool_or(points AND degree > 1)"), F.bool_or(is_hot("degree"))).first()
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _large_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Point the larger neighbours of each node at its smallest neighbour."""
     smallest = edges.groupBy("node").agg(F.min("root")).toDF("root", "smallest")
-    moved = join_per_key(edges, smallest, "root", "left")
+    moved = join(edges, smallest, "root", "left")
     return moved.select("node", F.coalesce("smallest", "root").alias("root")).distinct()
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, join: Callable[..., DataFrame]) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     smallest = edges.groupBy("node").agg(F.min("root").alias("smallest"))
     pointer = F.when(F.col("root") == F.col("smallest"), F.col("node")).otherwise(F.col("root"))
-    return join_per_key(edges, smallest, "node").select(pointer, "smallest").toDF("node", "root").distinct()
+    return join(edges, smallest, "node").select(pointer, "smallest").toDF("node", "root").distinct()

@@ -91,12 +91,13 @@ def join_measured(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inn
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Column:
     """An aggregate over ``rows`` that measures them and tells whether they may be broadcast.
 
-    Nothing fits in a session that has turned broadcasts off.
+    Their columns are single values or arrays of fixed-width ones. Nothing fits if broadcasts are turned off.
     """
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
     texts = [f"zeroifnull(octet_length(`{field.name}`))" for field in rows.schema if field.dataType == TEXT]
+    arrays = [f"8 * zeroifnull(array_size(`{name}`))" for name, kind in rows.dtypes if kind.startswith("array")]
     turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
-    return F.expr(f"zeroifnull(sum({' + '.join([str(fixed), *texts])})) <= {-1 if turned_off else max_bytes}")
+    return F.expr(f"zeroifnull(sum({' + '.join([str(fixed), *texts, *arrays])})) <= {-1 if turned_off else max_bytes}")
 
 
 class KeySet:
