@@ -1,123 +1,33 @@
-"""Largest inner products, by stable projections in a kd-tree with a chi-square stopping test.
+"""Largest inner products, by stable projections in a kd-tree that is spread over the cluster.
 
-See Sun et al., "SRS: Solving c-Approximate Nearest Neighbor Queries in High Dimensional Euclidean Space with
-a Tiny Index" (2014). Under ``m`` Gaussian projections, the squared projected distance over the squared true
-one is chi-square with ``m`` degrees of freedom. Rows are therefore verified from the projected nearest
-outwards, until a row closer than the k-th best would have turned up with the chosen confidence.
-
-Spark deals the rows into index blocks and the queries into query blocks, and one task searches one of each.
+The top of the tree is fitted on a sample and cuts the projected space into cells. Every row is filed in its
+cell, a crowded cell is dealt into blocks, and the task that searches a block builds the rest of the tree.
+A query first searches one block of the cell nearest to it. What it finds there sets the radius of its
+stopping test, and it then travels only to the cells whose box lies within that radius.
 """
 
 import math
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskline.llm.batches import offsets_of, places_in, ship_package
+from caskline.llm.batches import Columns, map_batches, places_in
+from caskline.llm.projected_index import BlockIndex, KdTree, Projection, chi_square_quantile, squared_gaps
+from caskline.llm.scramble import scramble
+from caskline.session import materialize
 
 PROJECTIONS = 12
 CONFIDENCE = 0.98
 BLOCK_VALUES = 1 << 19
 QUERY_BLOCK_ROWS = 4096
+SAMPLE_ROWS = 1 << 16
 
-_LEAF_ROWS = 256
+_MIN_SAMPLE_PER_CELL = 16
 _QUERIES_AT_ONCE = 256
-_SHELL_GROWTH = 2.0
-_ROUNDING = 1e-9
-
-
-def chi_square_quantile(probability: float, degrees: int) -> float:
-    """By bisection on the series of the incomplete gamma function."""
-
-    def below(value: float) -> float:
-        powers = (degrees / 2 + term for term in range(int(value) + 200))
-        return sum(math.exp(power * math.log(value / 2) - value / 2 - math.lgamma(power + 1)) for power in powers)
-
-    low, high = 0.0, 4.0 * degrees + 100
-    while high - low > 1e-9:
-        middle = (low + high) / 2
-        low, high = (middle, high) if below(middle) < probability else (low, middle)
-    return high
-
-
-class KdTree:
-    """Halves the points at the median of their widest axis, down to small leaves."""
-
-    def __init__(self, points: np.ndarray, rows: np.ndarray):
-        self._low, self._high = points[rows].min(axis=0), points[rows].max(axis=0)
-        self._rows = rows
-        self._halves = []
-        if len(rows) > _LEAF_ROWS:
-            ordered = rows[np.argsort(points[rows, np.argmax(self._high - self._low)], kind="stable")]
-            self._halves = [KdTree(points, half) for half in np.array_split(ordered, 2)]
-
-    def reached(self, centres: np.ndarray, radii: np.ndarray, asking: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """The rows of each leaf, with those of ``asking`` whose ball of this squared radius touches its box."""
-        gap = centres[asking] - centres[asking].clip(self._low, self._high)
-        asking = asking[(gap * gap).sum(axis=1) <= radii[asking]]
-        if len(asking):
-            if not self._halves:
-                yield self._rows, asking
-            for half in self._halves:
-                yield from half.reached(centres, radii, asking)
-
-
-class ProjectedIndex:
-    """One block of vectors. Equal vectors are indexed once.
-
-    An extra coordinate lifts them onto the unit sphere, where a larger inner product is a smaller distance.
-    """
-
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray, projections: int, seed: int):
-        self._vectors, group, self._copies = np.unique(vectors, axis=0, return_inverse=True, return_counts=True)
-        self._ids = ids[np.lexsort([ids, group])]
-        scaled = self._vectors / np.abs(self._vectors).max()
-        self._unit = scaled / np.linalg.norm(scaled, axis=1).max()
-        lift = np.sqrt(np.maximum(1 - (self._unit**2).sum(axis=1), 0))
-        self._directions = np.random.default_rng(seed).standard_normal((vectors.shape[1] + 1, projections))
-        self._points = np.column_stack([self._unit, lift]) @ self._directions
-        self._tree = KdTree(self._points, np.arange(len(self._points)))
-
-    def search(self, queries: np.ndarray, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The position of the query, the id and the inner product of each query's best ``k``."""
-        asking, rows = self._finalists(queries, k, quantile)
-        # Summed from left to right, so that a score does not depend on which rows share its block.
-        scores = sum(queries[asking, axis] * self._vectors[rows, axis] for axis in range(queries.shape[1]))
-        copies = np.minimum(self._copies[rows], k)
-        ids = self._ids[np.repeat(offsets_of(self._copies)[rows], copies) + places_in(copies)]
-        asking, scores = np.repeat(asking, copies), np.repeat(scores, copies)
-        best = np.lexsort([ids, -scores, asking])[places_in(np.bincount(asking)) < k]
-        return asking[best], ids[best], scores[best]
-
-    def _finalists(self, queries: np.ndarray, k: int, quantile: float) -> tuple[np.ndarray, np.ndarray]:
-        """Widen a projected ball around each query, shell by shell, until it passes the stopping test."""
-        queries = queries / np.abs(queries).max(axis=1, keepdims=True)
-        queries /= np.linalg.norm(queries, axis=1, keepdims=True)
-        centres = queries @ self._directions[:-1]
-        best = np.full((len(queries), k), -np.inf)
-        inner, outer = np.full(len(queries), -np.inf), np.full(len(queries), quantile / 16)
-        active, verified = np.arange(len(queries)), []
-        while len(active):
-            for rows, asking in self._tree.reached(centres, outer, active):
-                near, points = centres[asking], self._points[rows]
-                apart = (near * near).sum(axis=1)[:, None] + (points * points).sum(axis=1) - 2 * near @ points.T
-                in_shell = (apart > inner[asking, None]) & (apart <= outer[asking, None])
-                wanted = in_shell.any(axis=1), in_shell.any(axis=0)
-                asking, rows = asking[wanted[0]], rows[wanted[1]]
-                cosines = np.where(in_shell[np.ix_(*wanted)], queries[asking] @ self._unit[rows].T, -np.inf)
-                best[asking] = np.partition(np.hstack([best[asking], cosines]), -k, axis=1)[:, -k:]
-                query, row = np.nonzero(cosines > best[asking, :1] - _ROUNDING)
-                verified.append((asking[query], rows[row], cosines[query, row]))
-            # No distance on the unit sphere exceeds 2. With fewer than k found, the search ends only at infinity.
-            enough = quantile * (2 - 2 * best[:, 0])
-            active = active[outer[active] < enough[active]]
-            inner, outer = outer, np.minimum(np.where(outer < 4 * quantile, outer * _SHELL_GROWTH, np.inf), enough)
-        asking, rows, cosines = map(np.concatenate, zip(*verified))
-        still_best = cosines > best[asking, 0] - _ROUNDING
-        return asking[still_best], rows[still_best]
 
 
 def nearest_neighbours(
@@ -128,6 +38,7 @@ def nearest_neighbours(
     projections: int = PROJECTIONS,
     seed: int = 0,
     block_values: int = BLOCK_VALUES,
+    sample_rows: int = SAMPLE_ROWS,
 ) -> DataFrame:
     """The ``k`` rows of largest inner product with each query: ``query_id``, ``rank``, ``vec_id`` and ``score``.
 
@@ -135,53 +46,142 @@ def nearest_neighbours(
     with at least probability ``confidence``, and scores are exact. Ties go to the smaller id, and a query
     never finds its own id. Vectors meet only those of their own length. A row takes no part if its id or
     vector is null, or the vector is zero or has a null or non-finite component. Of rows that share an id, the
-    smallest vector stands for it. An empty table gives no rows. A block holds about ``block_values`` numbers.
+    smallest vector stands for it. An empty table gives no rows.
+
+    A block holds about ``block_values`` numbers. At most ``sample_rows`` rows shape the cells; all are indexed.
     """
     if k < 1 or projections < 1 or not 0 < confidence < 1:
         raise ValueError("k and projections must be positive, and confidence between 0 and 1")
-    ship_package(corpus.sparkSession.sparkContext)
-    queries, corpus = _usable(queries), _usable(corpus)
-    index_blocks = math.ceil((corpus.agg(F.sum("width")).first()[0] or 1) / block_values)
-    query_blocks = math.ceil((queries.count() or 1) / QUERY_BLOCK_ROWS)
-    quantile = chi_square_quantile(confidence, projections)
-
-    def search(asked: pa.Table, indexed: pa.Table) -> pa.Table:
-        found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
-        if asked.num_rows and indexed.num_rows:
-            index = ProjectedIndex(*_as_arrays(indexed), projections, seed)
-            query_ids, vectors = _as_arrays(asked)
-            for start in range(0, len(query_ids), _QUERIES_AT_ONCE):
-                asking, ids, scores = index.search(vectors[start : start + _QUERIES_AT_ONCE], k + 1, quantile)
-                found.append((query_ids[start + asking], ids, scores))
-        return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
-
-    cell = ["width", "index_block", "query_block"]
-    asked = _dealt(queries, "query_block", query_blocks, "index_block", index_blocks).groupBy(*cell)
-    indexed = _dealt(corpus, "index_block", index_blocks, "query_block", query_blocks).groupBy(*cell)
-    found = asked.cogroup(indexed).applyInArrow(search, "query_id long, vec_id long, score double")
+    queries, corpus = materialize(_usable(queries), "queries"), materialize(_usable(corpus), "vectors")
+    rows, values, longest = corpus.selectExpr(
+        "count(*)", "sum(width)", "max(aggregate(embedding, 0D, (length, x) -> hypot(length, x)))"
+    ).first()
+    projection = Projection(projections, seed, longest or 1.0, chi_square_quantile(confidence, projections))
+    lot = F.pmod(F.xxhash64("vec_id"), F.lit(max(rows, 1)))
+    sample = corpus.where(lot < sample_rows).orderBy(lot, "vec_id").limit(sample_rows)
+    filed = _filed(corpus, projection, _top_of_tree(sample, projection, block_values / (values or 1)))
+    index = _Index(filed, _Cells.of(filed, projection, block_values))
+
+    at_home = materialize(index.routed(queries, to_home=True), "home-visits")
+    first = materialize(index.search(at_home, k + 1), "first-finds")
+    floors = first.groupBy("query_id").agg(F.when(F.count("*") > k, F.min("score"))).toDF("vec_id", "floor")
+    abroad = materialize(index.routed(at_home.drop("floor").join(floors, "vec_id", "left"), to_home=False), "visits")
+    found = first.union(index.search(abroad, k + 1)).where("query_id <> vec_id")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    ranked = found.where("query_id <> vec_id").select("query_id", rank.alias("rank"), "vec_id", "score")
-    return ranked.where(F.col("rank") <= k)
+    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+
+
+@dataclass(frozen=True)
+class _Cells:
+    """For each cell and vector length that has rows: its number of blocks, and the box around its points."""
+
+    projection: Projection
+    table: pa.Table
+
+    @classmethod
+    def of(cls, filed: DataFrame, projection: Projection, block_values: int) -> "_Cells":
+        axes = [F.col("point")[axis] for axis in range(projection.dimensions)]
+        corners = F.array(*map(F.min, axes)).alias("low"), F.array(*map(F.max, axes)).alias("high")
+        cells = filed.groupBy("width", "cell").agg(F.ceil(F.sum("width") / block_values).alias("blocks"), *corners)
+        return cls(projection, cells.toArrow().sort_by("cell"))
+
+    def visits(self, asked: pa.Table, to_home: bool) -> Columns:
+        """Queries of one length, once for their home block or else for each other block within their reach."""
+        vectors = _matrix(asked["embedding"])
+        own = self.table.filter(self.table["width"].to_numpy() == vectors.shape[1])
+        cells, blocks = own["cell"].to_numpy(), own["blocks"].to_numpy()
+        gaps = squared_gaps(self.projection.of_queries(vectors)[:, None], _matrix(own["low"]), _matrix(own["high"]))
+        if to_home:
+            asking, place, floors = np.arange(len(vectors)), gaps.argmin(axis=1), np.full(len(vectors), np.nan)
+            block = scramble(asked["vec_id"].to_numpy().view(np.uint64), 32).astype(np.int64) % blocks[place]
+        else:
+            floors = asked["floor"].to_numpy()
+            asking, place = np.nonzero(gaps <= self.projection.reach(self.projection.cosines(vectors, floors))[:, None])
+            asking, place, block = *np.repeat([asking, place], blocks[place], axis=1), places_in(blocks[place])
+            is_new = (cells[place] != asked["cell"].to_numpy()[asking]) | (block != asked["block"].to_numpy()[asking])
+            asking, place, block = asking[is_new], place[is_new], block[is_new]
+        carried = {name: asked[name].take(asking).combine_chunks() for name in ("vec_id", "embedding", "width")}
+        return carried | {"floor": floors[asking], "cell": cells[place], "block": block}
+
+
+class _Index:
+    """The filed rows, dealt into blocks. Tables about cells are broadcast, since the sample bounds their number."""
+
+    def __init__(self, filed: DataFrame, cells: _Cells):
+        self._cells = cells
+        self._blocks = F.broadcast(filed.sparkSession.createDataFrame(cells.table.select(["width", "cell", "blocks"])))
+        dealt = filed.drop("point").join(self._blocks, ["width", "cell"])
+        self._rows = dealt.withColumn("block", F.pmod(F.hash("vec_id"), "blocks"))
+
+    def routed(self, queries: DataFrame, to_home: bool) -> DataFrame:
+        cells = self._cells
+
+        def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
+            return (cells.visits(some, to_home) for alike in _by_width(batch) for some in _in_groups(alike))
+
+        answerable = queries.join(self._blocks.select("width"), "width", "left_semi")
+        schema = "vec_id long, embedding array<double>, width int, floor double, cell long, block long"
+        return map_batches(answerable, compute, schema)
+
+    def search(self, visits: DataFrame, k: int) -> DataFrame:
+        """A block that draws many queries is copied for each share of them."""
+        projection = self._cells.projection
+
+        def search_block(asked: pa.Table, indexed: pa.Table) -> pa.Table:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int64), np.empty(0))]
+            if asked.num_rows and indexed.num_rows:
+                index = BlockIndex(indexed["vec_id"].to_numpy(), _matrix(indexed["embedding"]), projection)
+                for some in _in_groups(asked.sort_by("vec_id")):
+                    asking, ids, scores = index.search(_matrix(some["embedding"]), some["floor"].to_numpy(), k)
+                    found.append((some["vec_id"].to_numpy()[asking], ids, scores))
+            return pa.table(list(map(np.concatenate, zip(*found))), ["query_id", "vec_id", "score"])
+
+        cell, task = ["width", "cell"], ["width", "cell", "block", "share"]
+        demand = visits.groupBy(*cell).count().join(self._blocks, cell)
+        shares = F.broadcast(demand.selectExpr(*cell, f"ceil(count / blocks / {QUERY_BLOCK_ROWS}) AS shares"))
+        asked = visits.join(shares, cell).withColumn("share", F.pmod(F.xxhash64("vec_id"), "shares"))
+        indexed = self._rows.join(shares, cell).withColumn("share", F.explode(F.expr("sequence(0L, shares - 1)")))
+        # Naming the columns anew lets Spark tell the two sides' columns apart.
+        paired = asked.toDF(*asked.columns).groupBy(*task).cogroup(indexed.toDF(*indexed.columns).groupBy(*task))
+        return paired.applyInArrow(search_block, "query_id long, vec_id long, score double")
 
 
 def _usable(rows: DataFrame) -> DataFrame:
-    vectors = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "embedding", "size(embedding) AS width")
-    finite = "forall(embedding, x -> abs(x) < double('inf'))"
-    return vectors.where(f"vec_id IS NOT NULL AND {finite} AND exists(embedding, x -> x <> 0)")
-
-
-def _dealt(rows: DataFrame, own: str, own_blocks: int, other: str, other_blocks: int) -> DataFrame:
-    """Each id in one block of its own side, once for each block of the other side."""
-    unique = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
-    return unique.select(
-        "*",
-        F.size("embedding").alias("width"),
-        F.pmod(F.hash("vec_id"), F.lit(own_blocks)).alias(own),
-        F.explode(F.sequence(F.lit(0), F.lit(other_blocks - 1))).alias(other),
-    )
-
-
-def _as_arrays(block: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    block = block.sort_by("vec_id")
-    values = block["embedding"].combine_chunks().flatten().to_numpy()
-    return block["vec_id"].to_numpy(), values.astype(float).reshape(block.num_rows, -1)
+    vectors = rows.selectExpr("CAST(vec_id AS long) AS vec_id", "CAST(embedding AS array<double>) AS embedding")
+    sound = "forall(embedding, x -> abs(x) < double('inf')) AND exists(embedding, x -> x <> 0) AND vec_id IS NOT NULL"
+    unique = vectors.where(sound).groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
+    return unique.withColumn("width", F.size("embedding"))
+
+
+def _top_of_tree(sample: DataFrame, projection: Projection, share_per_cell: float) -> KdTree:
+    def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
+        return ({"point": list(projection.of_rows(_matrix(alike["embedding"])))} for alike in _by_width(batch))
+
+    points = map_batches(sample, compute, "point array<double>").toArrow()["point"].combine_chunks().flatten()
+    points = points.to_numpy().reshape(-1, projection.dimensions)
+    return KdTree(points, max(_MIN_SAMPLE_PER_CELL, math.floor(len(points) * share_per_cell)))
+
+
+def _filed(corpus: DataFrame, projection: Projection, top: KdTree) -> DataFrame:
+    def compute(batch: pa.RecordBatch) -> Iterator[Columns]:
+        for alike in _by_width(batch):
+            points = projection.of_rows(_matrix(alike["embedding"]))
+            carried = {name: alike[name].combine_chunks() for name in alike.column_names}
+            yield carried | {"point": list(points), "cell": shared.value.leaves_of(points)}
+
+    shared = corpus.sparkSession.sparkContext.broadcast(top)
+    schema = "vec_id long, embedding array<double>, width int, point array<double>, cell long"
+    return materialize(map_batches(corpus, compute, schema), "filed-vectors")
+
+
+def _by_width(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+    widths = batch["width"].to_numpy()
+    return (pa.table(batch.filter(widths == width)) for width in np.unique(widths))
+
+
+def _in_groups(queries: pa.Table) -> Iterator[pa.Table]:
+    return (queries.slice(start, _QUERIES_AT_ONCE) for start in range(0, queries.num_rows, _QUERIES_AT_ONCE))
+
+
+def _matrix(lists: pa.ChunkedArray) -> np.ndarray:
+    return lists.combine_chunks().flatten().to_numpy().reshape(len(lists), -1)

@@ -4,7 +4,9 @@ import numpy as np
 import pytest
 
 from caskline.llm import neighbours
-from caskline.llm.neighbours import KdTree, chi_square_quantile, nearest_neighbours
+from caskline.llm.neighbours import nearest_neighbours
+from caskline.llm.projected_index import KdTree, chi_square_quantile
+from caskline.session import materialize
 
 SURE = 1 - 1e-9
 
@@ -27,7 +29,7 @@ def test_chi_square_quantiles_equal_the_tables():
 
 def test_the_tree_reaches_every_point_of_a_ball_and_skips_far_leaves():
     points = np.random.default_rng(0).random((20_000, 3))
-    leaves = KdTree(points, np.arange(len(points))).reached(points[:1], np.array([0.01]), np.array([0]))
+    leaves = KdTree(points).reached(points[:1], np.array([0.01]), np.array([0]))
     reached = {row for rows, _ in leaves for row in rows}
     assert set(np.flatnonzero(((points - points[0]) ** 2).sum(axis=1) <= 0.01)) <= reached
     assert len(reached) < len(points) / 10
@@ -45,6 +47,16 @@ def test_recall_and_exact_scores_over_several_blocks(spark, monkeypatch, spread_
     assert len(truth & {(row.query_id, row.vec_id, row.score) for row in found}) >= 0.93 * len(truth)
 
 
+def test_queries_skip_the_cells_beyond_their_reach(spark, monkeypatch):
+    chance, stored = np.random.default_rng(2), {}
+    points = np.repeat(chance.normal(size=(40, 16)), 50, axis=0) + chance.normal(0, 0.05, (2000, 16))
+    rows = list(enumerate((points / np.linalg.norm(points, axis=1, keepdims=True)).tolist()))
+    monkeypatch.setattr(neighbours, "materialize", lambda data, name: stored.setdefault(name, materialize(data, name)))
+    found = nearest_neighbours(vectors(spark, rows[::40]), vectors(spark, rows), 5, SURE, block_values=1100)
+    assert sorted(map(tuple, found.collect())) == slow_search(rows, rows[::40], 5)
+    assert stored["visits"].count() < 0.5 * 50 * stored["filed-vectors"].select("cell").distinct().count()
+
+
 def test_ties_among_many_copies_go_to_the_smaller_id(spark):
     rows = [(at, [1.0, 2.0] if at % 3 else [2.0, 1.0 - at % 2]) for at in range(300)]
     queries = [(0, [1.0, 1.0]), (4, [-1.0, -1.0])]
