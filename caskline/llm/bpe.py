@@ -64,7 +64,8 @@ class Codec:
         if data in known:
             return known[data]
         ids = self.join(self.encode_bytes(data[:middle], known), self.encode_bytes(data[middle:], known))
-        if len(data) > _CACHED_BYTES and data.find(data[:middle], 1) > 0:
+        is_periodic = len(data) > _CACHED_BYTES and data.find(data[:middle], 1) > 0
+        if is_periodic:
             known[data] = ids
         return ids
 

@@ -68,7 +68,7 @@ def test_sequences_hold_each_piece_once_without_gaps(spark):
 
 
 def test_places_do_not_depend_on_partitioning(spark):
-    pieces = spark.range(400).selectExpr("id % 7 AS doc_id", "0 AS start", "map(id, id) AS lot", "nullif(id % 9, 8) AS length")
+    pieces = spark.range(400).selectExpr("id % 7 doc_id", "0 start", "map(id, id) lot", "nullif(id % 9, 8) length")
     one, other = (bag(place_pieces(pieces.repartition(count), 16).collect()) for count in (1, 5))
     assert one == other and len(one) == pieces.where("length > 0").count()
     with pytest.raises(ValueError, match="lengths"):
