@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
-from caskline.schema import DELETE, INSERT, SALE_COLUMNS
+from caskline.operators.joins import KeySet
+from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
@@ -35,5 +36,17 @@ def landing_at(landing: DataFrame, changes: DataFrame, moment: datetime) -> Data
     return restored.join(inserted_after(changes, moment), "row_id", "left_anti")
 
 
+def keyless_or_later(landing: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:
+    """Of all rows that landing holds from ``moment`` on, those without a key and those still to be inserted.
+
+    ``inserted_at`` and ``deleted_at`` give the times of their changes after ``moment``, if they have any.
+    """
+    deleted = _after(changes, DELETE, moment).select("row_id", *SALE_COLUMNS, F.col("changed_at").alias("deleted_at"))
+    inserted = _after(changes, INSERT, moment).select("row_id", F.col("changed_at").alias("inserted_at"))
+    rows = landing.unionByName(deleted, allowMissingColumns=True)
+    later = KeySet(inserted.select("row_id")).matching(rows.where(F.isnotnull(KEY)))
+    return later.union(rows.where(F.isnull(KEY))).join(inserted, "row_id", "left")
+
+
 def _after(changes: DataFrame, action: str, moment: datetime) -> DataFrame:
     return changes.where((F.col("change_action") == action) & (F.col("changed_at") > clock.at(moment)))

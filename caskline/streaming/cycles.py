@@ -5,12 +5,13 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from caskline.functions import clock
-from caskline.operators.changes import landing_at, net_changes
+from caskline.operators.changes import keyless_or_later, landing_at
 from caskline.plans.cycle import CYCLE, GRAPH, MERGE, finish_open_run, run_if_changed, run_task
 from caskline.plans.merging import merge_recent, merge_unseen
-from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
+from caskline.schema import KEY, SALE, TIME, columns
 from caskline.session import cached
 from caskline.sources.table import Write
 from caskline.sources.warehouse import Warehouse
@@ -18,6 +19,7 @@ from caskline.streaming.runner import start_stream, start_timer
 
 CYCLE_MINUTES = 3
 _MINUTE = timedelta(minutes=1)
+_LIFESPANS = StructType([*SALE, *columns(inserted_at=TIME, deleted_at=TIME)])
 
 
 def start_cycles(
@@ -93,21 +95,20 @@ class CycleReplay:
     def _merge(self, warehouse: Warehouse, tick: datetime, label: str) -> Write:
         """Merge landing as it stood at ``tick``.
 
-        Once that has been done, and while the target only grows, landing is not read again. The target can
-        lack only the rows inserted since, which the log holds, and the keyless rows that the last merge wrote.
+        Once that has been done, and while the target only grows, it can lack only keyless rows and rows
+        that were inserted since. The first merge sets those aside, so that later ones do not read landing.
         """
         target, bookmark = warehouse.target, warehouse.bookmark("replay-merge")
-        last = bookmark.load()
+        last, set_aside = bookmark.load(), warehouse.table("replay_rows", _LIFESPANS)
         if target.appends_since(last.get("target")) is None:
             written = merge_unseen(landing_at(self._landing, self._changes, tick), target, tick, label)
+            set_aside.replace(keyless_or_later(self._landing, self._changes, tick), label)
         else:
-            time, since = F.col("changed_at"), datetime.fromisoformat(last["tick"])
-            net = net_changes(self._changes.where((time > clock.at(since)) & (time <= clock.at(tick))))
-            came, went = (net.where(net.change_action == action).select(*SALE_COLUMNS) for action in (INSERT, DELETE))
-            keyless = target.scan(target.find(last["label"])).where(F.isnull(KEY)).select(*SALE_COLUMNS)
-            with cached(came.union(keyless.exceptAll(went.where(F.isnull(KEY))))) as offered:
-                written = merge_recent(offered, target, tick, label)
-        bookmark.save(target=written.number, tick=tick.isoformat(), label=label)
+            now, since = clock.at(tick), clock.at(datetime.fromisoformat(last["tick"]))
+            came, went = F.col("inserted_at"), F.col("deleted_at")
+            present = set_aside.read().where((came.isNull() | (came <= now)) & (went.isNull() | (went > now)))
+            written = merge_recent(present.where(F.isnull(KEY) | (came > since)), target, tick, label)
+        bookmark.save(target=written.number, tick=tick.isoformat())
         return written
 
     def _receive(self, batch: DataFrame, batch_label: str) -> None:
