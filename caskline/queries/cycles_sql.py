@@ -152,7 +152,11 @@ WITH ticks AS (
     SELECT tick FROM ticked GROUP BY tick, row_id HAVING count(*) = 1
 ), runs AS (
     SELECT *, {NEXT_RUN_ID} - 1 + row_number() OVER (ORDER BY tick, task) AS run_id
-    FROM (SELECT tick, 'graph' AS task FROM ticks UNION ALL SELECT tick, 'cycle' FROM ticks SEMI JOIN net USING (tick))
+    FROM (
+        SELECT tick, 'graph' AS task FROM ticks
+        UNION ALL
+        SELECT tick, 'cycle' FROM ticks SEMI JOIN net USING (tick) WHERE minute(tick) % 3 = 0
+    )
 ), restored AS (
     SELECT run_id, tick, row_id, {KEY}, sale_dollars FROM runs, liquor_landing
     UNION ALL
