@@ -50,10 +50,10 @@ def upserted(landing: DataFrame, target: DataFrame, as_of: datetime | None = Non
     """
     as_of = clock.resolve(as_of)
     delivered = landing.select(KEY, F.struct("loaded_at", "row_id", "store_name").alias("delivery"))
-    stored = target.where(F.col(KEY).isNotNull()).select(KEY)
+    # Null matches nothing, so the keyless rows of the two tables are summed up apart.
     keys = (
-        delivered.unionByName(stored, allowMissingColumns=True)
-        .groupBy(KEY)
+        delivered.unionByName(target.select(KEY), allowMissingColumns=True)
+        .groupBy(KEY, F.isnull(KEY) & F.isnull("delivery"))
         .agg(F.max("delivery").alias("latest"), F.count_if(F.isnull("delivery")).alias("target_rows"))
     )
     is_delivered = F.col("latest").isNotNull()
@@ -62,9 +62,7 @@ def upserted(landing: DataFrame, target: DataFrame, as_of: datetime | None = Non
     summary = keys.select(KEY, *rename, "target_rows", role.alias("role")).where("role IS NOT NULL")
     summary = materialize(summary, "upsert-keys", "role")
 
-    # Null matches nothing, but counting it as hot keeps the keyless rows out of the shuffle.
     hot = hottest(summary.where("role = 'hot'"), KEY, "target_rows")
-    hot = hot.unionByName(target.sparkSession.range(1).select(), allowMissingColumns=True)
     renamed = join_hot_keys_apart(target, summary.where("role <> 'unseen'"), KEY, "left", per_hot_key=hot)
     updated = renamed.withColumns(
         {

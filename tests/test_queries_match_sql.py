@@ -39,6 +39,7 @@ MEASURING = [
     editing.sync_target_from_changes,
     editing.target_dedup,
     insights.items_bought_together,
+    insights.store_identity_groups,
     loading.load_history,
     quality.archive_removed_rows,
     quality.delete_preview,
