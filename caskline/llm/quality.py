@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from caskline.llm.batches import apply_sliced, utf8
 from caskline.llm.logistic import fit_logistic
-from caskline.llm.spread import boxed, id_set, labelled_sample, salted_lookup
-from caskline.operators.joins import join_hot_keys_apart
+from caskline.llm.spread import labelled_sample, salted_lookup
+from caskline.operators.joins import KeySet, join_hot_keys_apart
 from caskline.session import materialize
 
 THRESHOLD = 0.5
@@ -96,28 +96,44 @@ def score_quality(
     Null is a host or path like any other. A null or blank text scores 0 and is not kept, a long one is measured
     whole, and a score equal to ``threshold`` is kept. Ids may be null or repeated; other columns are ignored.
     """
+    return _scored(docs, labels, host, path, threshold, max_training_rows).drop("row_key")
+
+
+def drop_low_quality(
+    docs: DataFrame,
+    labels: DataFrame,
+    host: Column,
+    path: Column,
+    threshold: float = THRESHOLD,
+    max_training_rows: int = MAX_TRAINING_ROWS,
+) -> DataFrame:
+    """The rows that :func:`score_quality` keeps, with all their columns. Rows that share an id are judged apart."""
+    rejected = _scored(docs, labels, host, path, threshold, max_training_rows).where("NOT keep")
+    keys = KeySet(materialize(rejected.select("row_key").distinct(), "rejected"))
+    return keys.others(docs.select(_row_key(host, path), F.struct("*").alias("doc"))).select("doc.*")
+
+
+def _row_key(host: Column, path: Column) -> Column:
+    """Equal for rows that agree in their id and in all that a score depends on."""
+    return F.concat_ws(":", "doc_id", F.hex(F.xxhash64("text", F.lit(0), host, F.lit(0), path))).alias("row_key")
+
+
+def _scored(
+    docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float, max_training_rows: int
+) -> DataFrame:
     measure = apply_sliced(_signals_of, utf8(), "array<float>")
     sited = (host.alias("host"), path.alias("path"), F.expr(r"coalesce(text RLIKE '\\S', false) AS has_words"))
-    measured = materialize(docs.select("doc_id", *sited, measure.alias("signals")), "signals")
+    measured = materialize(docs.select("doc_id", _row_key(host, path), *sited, measure.alias("signals")), "signals")
     sample = labelled_sample(measured.where("has_words"), labels, "quality", max_training_rows)
     sample = sample.groupBy("doc_id", "label").agg(F.min("signals").alias("signals")).toArrow().sort_by("doc_id")
     features = sample["signals"].combine_chunks().flatten().to_numpy().reshape(-1, len(signals(b"")))
     classifier = Classifier.fit(features.astype(float), sample["label"].to_numpy())
 
     odds = F.when(F.col("has_words"), classifier.log_odds(F.col("signals"))).otherwise(-math.inf)
-    judged = measured.select("doc_id", "host", "path", odds.alias("odds"), _sigmoid(odds).alias("text_score"))
+    judged = measured.withColumns({"odds": odds, "text_score": _sigmoid(odds)}).drop("signals", "has_words")
     score = _sigmoid(F.col("odds") - classifier.base_odds + F.expr("ln(path_prior / (1 - path_prior))"))
-    return with_site_priors(judged).select(
-        "doc_id", "text_score", "host_prior", "path_prior", score.alias("score"), (score >= threshold).alias("keep")
-    )
-
-
-def drop_low_quality(
-    docs: DataFrame, labels: DataFrame, host: Column, path: Column, threshold: float = THRESHOLD
-) -> DataFrame:
-    """The rows that :func:`score_quality` keeps, with all their columns. Rows that share an id go together."""
-    rejected = score_quality(docs, labels, host, path, threshold).where("NOT keep")
-    return id_set(rejected).others(boxed(docs)).select("doc.*")
+    scored = with_site_priors(judged).withColumns({"score": score, "keep": score >= threshold})
+    return scored.drop("host", "path", "odds")
 
 
 def with_site_priors(judged: DataFrame) -> DataFrame:

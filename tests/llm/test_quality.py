@@ -37,9 +37,10 @@ def priors(spark, sites: dict[tuple, list[float]]) -> dict[tuple, float]:
 
 
 def test_held_out_junk_goes_and_prose_stays(spark, labels):
-    docs = table(spark, [(at, text(at)) for at in range(100, 500)])
-    kept = drop_low_quality(docs, labels, **site())
-    assert bag(kept.collect()) == bag(docs.where("doc_id % 7 > 0").collect())
+    sound = [(None, text(1)), *((at, text(at)) for at in range(100, 500) if at % 7)]
+    junk = [(None, text(7)), (400, text(14)), *((at, text(at)) for at in range(105, 500, 7))]
+    kept = drop_low_quality(table(spark, sound + junk), labels, **site())
+    assert bag(kept.collect()) == bag(table(spark, sound).collect())
 
 
 def test_odd_rows(spark, labels):
