@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _MAX_SPELLINGS = 16
-# Nested and intersected classes, \v and octal escapes, which Python and Java read differently.
-_DIALECT = re.compile(r"(?<!\\)\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]")
+# Nested and intersected classes, \v, octal escapes and the flags u and x, which Python and Java read differently.
+_DIALECT = re.compile(r"(?<!\\)\[(?:\\.|[^\]\\])*(?:\[|&&)|\\[v0]|\(\?[a-z]*[ux]")
 
 
 @dataclass(frozen=True)
