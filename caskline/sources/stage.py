@@ -98,8 +98,9 @@ class Stage:
         with overridden(self.spark, lookups):
             reader = self.spark.read.option("recursiveFileLookup", "true")
             text = reader.text(list(map(escape_glob, chosen)), lineSep=self.csv_format.line_end)
-        return text.select(
-            self._sender_name(self._scanned_path()),
+        text = text.withColumn("path", self._scanned_path())
+        return (_visible(text) if paths is None else text).select(
+            self._sender_name(F.col("path")),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
@@ -145,7 +146,8 @@ def _folder_opener(address: str, levels: int | None = None) -> Callable[[Iterato
         prefix = f"{root.rstrip('/')}/"
 
         def below(folder: str, depth: int) -> Iterator[tuple]:
-            for found in store.get_file_info(FileSelector(prefix + folder, True, recursive=levels is None)):
+            inside = FileSelector(prefix + folder, allow_not_found=folder != "", recursive=levels is None)
+            for found in store.get_file_info(inside):
                 path = found.path.removeprefix(prefix)
                 if found.is_file:
                     yield path, found.size, found.mtime_ns // 1_000_000
