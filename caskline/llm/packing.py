@@ -7,6 +7,7 @@ then finds its place by its rank among the pieces of its length.
 
 import heapq
 import json
+import math
 import os
 from collections import Counter
 from collections.abc import Iterator, Mapping
@@ -28,8 +29,7 @@ from caskline.session import materialize
 
 CAPACITY = 1024
 _CHUNKS_AT_ONCE = 256
-# Each length is ranked in several parts per shuffle partition, so that a frequent one spreads evenly.
-_SPARE_BITS = 2
+_PARTS_PER_PARTITION = 4
 _SEAT = ("seat_length", "first_rank", "end_rank", "repeats", "first_sequence", "first_offset")
 
 
@@ -111,15 +111,19 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     stored = materialize(pieces.drop("sequence_id", "offset").where(F.col("length") != 0), "pieces")
     # All lengths that are out of range count as one, which the plan refuses.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
-    patterns = shortest_pack_first(dict(stored.groupBy(length).count().collect()), capacity)
-    seats = np.array(list(_seats(patterns)), np.int64).reshape(-1, len(_SEAT))
-    seats = stored.sparkSession.createDataFrame(pa.table(list(seats.T), _SEAT))
+    histogram = dict(stored.groupBy(length).count().collect())
+    seats = _small_table(stored, list(_seats(shortest_pack_first(histogram, capacity))), _SEAT)
+    # A length is ranked in as many parts as its share calls for. A part is a range of the hash.
+    part_size = sum(histogram.values()) / (_PARTS_PER_PARTITION * shuffle_width(stored))
+    parts = [(length, math.ceil(count / part_size)) for length, count in histogram.items()]
 
     rows = stored.select("length", F.xxhash64("doc_id", "start").alias("lot"), F.struct("*").alias("piece"))
-    part = F.shiftright("lot", 64 - shuffle_width(rows).bit_length() - _SPARE_BITS)
+    rows = rows.join(_small_table(stored, parts, ("length", "parts")), "length")
+    part = F.expr("shiftright((shiftright(lot, 32) + shiftleft(1L, 31)) * parts, 32)")
     ranked = with_rank(rows, "rank", part, ["lot", F.xxhash64(F.to_json("piece"))], within=["length"])
-    seated = ranked.join(F.broadcast(seats), F.expr("length = seat_length AND rank >= first_rank AND rank < end_rank"))
-    return seated.selectExpr(
+    seated = ranked.join(seats, F.expr("length = seat_length AND rank >= first_rank AND rank < end_rank"))
+    # With the window's own length column in the result, a later filter on it can go ahead of the shuffle.
+    return seated.withColumn("piece", F.col("piece").withField("length", F.col("length"))).selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) div repeats AS sequence_id",
         "first_offset + (rank - first_rank) % repeats * length AS offset",
@@ -146,6 +150,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = CAPACIT
     return build_sequences(place_pieces(pieces, capacity), capacity, end_id)
 
 
+def _small_table(beside: DataFrame, rows: list[tuple[int, ...]], names: tuple[str, ...]) -> DataFrame:
+    """Rows of the plan, to broadcast. The capacity bounds their number."""
+    columns = np.array(rows, np.int64).reshape(-1, len(names)).T
+    return F.broadcast(beside.sparkSession.createDataFrame(pa.table(list(columns), names)))
+
+
 def _seats(patterns: list[Pattern]) -> Iterator[tuple[int, ...]]:
     """The ranks that each run of each pattern takes. A pattern has under ``sqrt(2 * capacity)`` runs."""
     seated, sequence = Counter(), 0
