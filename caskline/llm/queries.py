@@ -115,8 +115,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality. Documents have no URL, so the source is the host and the language its section."""
     docs = read_table(spark, folder, "documents")
     scored = score_quality(docs, training_labels(spark, folder), host=F.col("source"), path=F.col("lang"))
-    verdict = ("score", "keep", F.expr("int(keep) AS predicted"), held_out(LABEL_FOLDS).alias("held_out"))
-    return scored.select("doc_id", *verdict, "text_score", "host_prior", "path_prior")
+    decision = ("score", "keep", F.expr("int(keep) AS predicted"), held_out(LABEL_FOLDS).alias("held_out"))
+    return scored.select("doc_id", *decision, "text_score", "host_prior", "path_prior")
 
 
 def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
