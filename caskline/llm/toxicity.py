@@ -26,7 +26,7 @@ from caskline.session import materialize
 
 THRESHOLD = 0.3
 MAX_TRAINING_ROWS = 20_000
-MAX_LEARNED_TERMS = 20_000
+MAX_TRAINING_BYTES = 128 << 20
 
 # Common English insults, which serve until labels say otherwise, and harmless phrases that hold them.
 SEED_TERMS = dict.fromkeys(
@@ -145,16 +145,18 @@ def learn_lexicon(
     labels: DataFrame,
     seed: Lexicon = Lexicon(),
     max_training_rows: int = MAX_TRAINING_ROWS,
-    max_terms: int = MAX_LEARNED_TERMS,
+    max_training_bytes: int = MAX_TRAINING_BYTES,
 ) -> Lexicon:
     """Add the words and stems that ``labels.toxic`` points to, and weigh them and the seed's terms.
 
-    Harmless words that begin with such a stem become exceptions. At most ``max_training_rows`` labelled
-    documents are used, and the ``max_terms`` most significant terms. Null labels are passed over, copies count
-    once, and with no labels the seed comes back as it is.
+    Harmless words that begin with such a stem become exceptions. The sample holds at most ``max_training_rows``
+    labelled documents and ``max_training_bytes`` of their whole texts, the longest being left out first. That
+    bounds the lexicon, which keeps every significant term. Null labels are passed over, copies count once, and
+    with no labels the seed comes back as it is.
     """
     examples = materialize(_examples(docs, labels, max_training_rows), "toxicity-examples")
-    telling, harmless = _candidates(examples, max_terms)
+    examples = _within_bytes(examples, max_training_bytes)
+    telling, harmless = _candidates(examples)
     seeded = {fold(term) + "*" * term.endswith("*") for term in seed.weights}
     terms = [*seed.weights, *(term for term in telling if term not in seeded)]
     exceptions = (*seed.exceptions, *harmless)
@@ -194,10 +196,18 @@ def _examples(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
 
     sample = labelled_sample(docs.select("doc_id", "text"), labels, "toxic", max_rows)
     signed = map_texts(sample, compute, "label int, signature long, text string")
-    return signed.groupBy("label", "signature").agg(F.min("text").alias("text"))
+    examples = signed.groupBy("label", "signature").agg(F.min("text").alias("text"))
+    return examples.withColumn("size", F.octet_length("text"))
 
 
-def _candidates(examples: DataFrame, max_terms: int) -> tuple[list[str], list[str]]:
+def _within_bytes(examples: DataFrame, max_bytes: int) -> DataFrame:
+    """The shortest examples that fit into ``max_bytes`` together. Those of one size stay or go as one."""
+    sizes = np.sort(examples.select("size").toArrow()["size"].to_numpy())
+    beyond = sizes[np.cumsum(sizes, dtype=np.int64) > max_bytes]
+    return examples.where(F.col("size") < int(beyond[0])) if len(beyond) else examples
+
+
+def _candidates(examples: DataFrame) -> tuple[list[str], list[str]]:
     """The terms that lean to toxic texts by more than chance allows among so many, and their harmless words."""
     words = examples.select("label", "signature", F.explode(F.array_distinct(F.split("text", " "))).alias("word"))
     share = words.agg(F.avg("label")).first()[0]
@@ -214,13 +224,16 @@ def _candidates(examples: DataFrame, max_terms: int) -> tuple[list[str], list[st
     precision = toxic / (toxic + clean)
     surprise = toxic * F.ln(precision / share) + F.zeroifnull(clean * F.ln((1 - precision) / (1 - share)))
     telling = counts.where(F.col("recurs") & (precision >= max(_MIN_PRECISION, share)))
-    telling = telling.where(surprise >= math.log1p(counts.count())).orderBy(surprise.desc(), "term").limit(max_terms)
+    telling = telling.where(surprise >= math.log1p(counts.count()))
     harmless = counts.where(f"clean >= {_MIN_HARMLESS_USES} AND term NOT LIKE '%*'")
     harmless = harmless.where(precision <= 1 - _MIN_PRECISION)
     harmless = harmless.withColumn("stem", F.explode(F.array_append(_stems("term"), F.expr("term || '*'"))))
-    harmless = harmless.join(F.broadcast(telling.selectExpr("term AS stem")), "stem").select("term", "clean").distinct()
-    harmless = harmless.orderBy(clean.desc(), "term").limit(max_terms)
-    return [row.term for row in telling.collect()], [row.term for row in harmless.collect()]
+    harmless = harmless.join(telling.selectExpr("term AS stem"), "stem", "left_semi")
+    return _terms_of(telling), _terms_of(harmless)
+
+
+def _terms_of(rows: DataFrame) -> list[str]:
+    return sorted(rows.select("term").toArrow()["term"].unique().to_pylist())
 
 
 def _stems(word: str) -> Column:

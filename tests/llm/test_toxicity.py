@@ -1,11 +1,12 @@
 """The insults and their disguises are made up for the tests."""
 
 import random
+from itertools import islice, product
 
 import pytest
 
 from caskline.llm.folding import fold, without_accents
-from caskline.llm.toxicity import THRESHOLD, Lexicon, drop_toxic, learn_lexicon, score_toxicity
+from caskline.llm.toxicity import THRESHOLD, Lexicon, _candidates, drop_toxic, learn_lexicon, score_toxicity
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 
 LEXICON = Lexicon({"idiot": 1.0, "worthless": 1.0, "scum*": 0.5, "go away": 0.2}, ["pond scum", "idiot proof"])
@@ -74,6 +75,23 @@ def test_a_learned_lexicon_finds_unseen_forms_and_is_not_misled_by_copies(spark)
     assert fold("zorquill") in lexicon.exceptions
 
 
+def test_every_significant_term_is_a_candidate(spark):
+    insults = ["".join(letters) for letters in islice(product("bcdfghjkmnpqr", repeat=4), 21_000)]
+    harmless = " ".join(f"{word}a" for word in insults)
+    rows = [(int(at < 20), at, " ".join(insults) if at < 20 else harmless) for at in range(44)]
+    telling, _ = _candidates(spark.createDataFrame(rows, "label int, signature long, text string"))
+    assert telling == insults
+
+
+def test_the_longest_texts_leave_a_sample_that_is_over_its_bytes(spark):
+    short = [(at, prose(at, 30) + " zorq" * 3 * (at % 8 == 0)) for at in range(120)]
+    long = [(1000 + 8 * at, prose(1000 + at, 300) + " vexq" * 30) for at in range(15)]
+    docs = table(spark, [*short, *long])
+    budget = sum(len(text.encode()) for _, text in short)
+    labels = docs.selectExpr("doc_id", "int(doc_id % 8 = 0) AS toxic")
+    assert set(learn_lexicon(docs, labels, seed=Lexicon({}), max_training_bytes=budget).weights) == {"zorq"}
+
+
 def test_labels_overrule_the_seed(spark):
     docs = table(spark, [(at, prose(at) + " scum") for at in range(40)])
     lexicon = learn_lexicon(docs, docs.selectExpr("doc_id", "0 AS toxic"), LEXICON)
