@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from caskline.llm.batches import Columns, map_batches, map_texts, offsets_of
 from caskline.llm.mixing import Mixer, bit_cells, code_lengths, grams_of
 from caskline.llm.scramble import scramble
+from caskline.operators.joins import join_hot_keys_apart
 from caskline.session import materialize
 
 TABLE_BITS = 22
@@ -64,6 +65,7 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = COMMO
 
     Words with a share of at least ``1 / common_words`` are broadcast. A long one needs a share that is larger
     in proportion, which bounds their bytes too. The others are joined, so the setting changes only the plan.
+    A word that is frequent in ``docs`` but was not in training stays out of that join's shuffle.
     """
     is_common = F.col("uses") >= model.tokens / common_words * F.ceil(F.octet_length("word") / _COMMON_WORD_BYTES)
     common = docs.sparkSession.sparkContext.broadcast(model.vocabulary.where(is_common).toArrow().combine_chunks())
@@ -79,7 +81,8 @@ def score_texts(docs: DataFrame, model: LanguageModel, common_words: int = COMMO
     scored = map_texts(docs.select("doc_id", "text"), compute, schema)
     scored = materialize(scored.withColumn("row", F.monotonically_increasing_id()), "scored")
 
-    rare = scored.select("row", F.explode("rare").alias("word")).join(model.vocabulary.where(~is_common), "word")
+    rare = scored.select("row", F.explode("rare").alias("word"))
+    rare = join_hot_keys_apart(rare, model.vocabulary.where(~is_common), "word")
     rare = rare.groupBy("row").agg(F.expr("count(*) AS rare_known"), F.expr("sum(log10(uses + 1)) AS rare_log_uses"))
     n_tokens = F.col("n_words") + 1
     log_uses = F.col("log_uses") + F.zeroifnull("rare_log_uses") + math.log10(model.texts + 1)

@@ -9,6 +9,7 @@ import pytest
 from caskline.llm import mixing
 from caskline.llm.language_model import score_texts, train_language_model
 from caskline.llm.mixing import Mixer, bit_cells, code_lengths, grams_of
+from caskline.operators.joins import HOT_KEY_ROWS
 from tests.llm.corpus import ODD_ROWS, prose, table
 
 TRAINING = [*ODD_ROWS, *((at, prose(at)) for at in range(100, 200))]
@@ -41,6 +42,15 @@ def test_the_baseline_equals_counting_by_hand(spark, model, common_words):
     assert sorted(row.score for row in scored) == pytest.approx(sorted(own_bits * -math.log10(2)))
 
 
+def test_words_that_are_hot_only_in_the_scored_texts_all_count(spark, model):
+    counts = Counter(token for _, text in TRAINING for token in tokens(text))
+    text = "one unseen " * HOT_KEY_ROWS
+    (row,) = score_texts(table(spark, [(1, text)]), model, common_words=100).collect()
+    uses = np.array([counts[token] for token in tokens(text)])
+    assert (row.n_tokens, row.n_known) == (2 * HOT_KEY_ROWS + 1, HOT_KEY_ROWS + 1)
+    assert row.base_score == pytest.approx(np.log10((uses + 1) / (counts.total() + len(counts) + 1)).sum())
+
+
 def test_counts_cover_every_bit_of_every_text(model):
     grams, _ = grams_of(pa.array([text or "" for _, text in TRAINING]))
     assert len(grams) == sum(len((text or "").encode()) + 1 for _, text in TRAINING)
