@@ -4,6 +4,7 @@ See Black and Rogaway, "Ciphers with Arbitrary Finite Domains" (2002). The permu
 data loader can work out where any row went, or which row fills any slot, from the row count and the seed.
 """
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -16,7 +17,7 @@ from xxhash import xxh64_intdigest
 from caskline.llm.batches import ship_package
 from caskline.llm.scramble import scramble
 from caskline.llm.spread import id_range
-from caskline.operators.numbering import with_rank
+from caskline.operators.numbering import shuffle_width, with_rank
 
 _STEPS = 8
 
@@ -74,10 +75,26 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     depend on how the input is partitioned. Repeated rows get a slot each. Shard sizes differ by at most one
     row and slots have no gaps. Texts, null or long, and all other columns are carried along unread.
     """
+    return _placed(docs, shards, Permutation(docs.count(), seed))
+
+
+def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:
+    """Write a new Parquet folder with a ``shard=N`` folder per shard, whose files by name are in slot order.
+
+    Every task writes an equal run of slots, so many can share one shard. Slots have no gaps, so a row's task is
+    computed and needs no sampling pass.
+    """
+    permutation, tasks = Permutation(docs.count(), seed), shuffle_width(docs)
+    placed = _placed(docs, shards, permutation)
+    slots = max(1, math.ceil(permutation.size / shards))
+    task = F.expr(f"int((shard * {slots}L + slot) div {math.ceil(shards * slots / tasks)})")
+    placed.repartitionById(tasks, task).sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
+
+
+def _placed(docs: DataFrame, shards: int, permutation: Permutation) -> DataFrame:
     if shards < 1:
         raise ValueError("shards must be positive")
     ship_package(docs.sparkSession.sparkContext)
-    permutation = Permutation(docs.count(), seed)
 
     @F.arrow_udf("long")
     def position(row_numbers: pa.Array) -> pa.Array:
@@ -86,12 +103,3 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
     numbered = with_rank(docs, "row_number", id_range(docs), ["doc_id", F.xxhash64("text")])
     placed = numbered.withColumn("slot", position("row_number"))
     return placed.withColumns({"shard": (F.col("slot") % shards).cast("int"), "slot": F.expr(f"slot div {shards}")})
-
-
-def write_shards(docs: DataFrame, path: str, shards: int, seed: int = 0) -> None:
-    """Write a new Parquet folder with a ``shard=N`` folder per shard, whose files by name are in slot order.
-
-    Many tasks share the writing of one shard.
-    """
-    placed = assign_shards(docs, shards, seed).repartitionByRange("shard", "slot")
-    placed.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -50,5 +50,12 @@ def test_written_shards_are_in_slot_order(spark, tmp_path):
         assert [slot for file in files for slot in pq.read_table(file)["slot"].to_pylist()] == list(range(rows))
 
 
-def test_no_documents(spark):
+def test_tasks_write_equal_parts_of_one_shard(spark, tmp_path):
+    write_shards(table(spark, [(at, "same") for at in range(4000)]), str(tmp_path / "out"), 1)
+    assert [pq.read_metadata(file).num_rows for file in tmp_path.glob("out/*/*.parquet")] == [1000] * 4
+
+
+def test_no_documents(spark, tmp_path):
     assert assign_shards(table(spark, []), 4).collect() == []
+    write_shards(table(spark, []), str(tmp_path / "out"), 4)
+    assert not list(tmp_path.glob("out/shard=*"))
