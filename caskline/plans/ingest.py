@@ -8,6 +8,7 @@ from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict
 from datetime import datetime
+from threading import Lock
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
@@ -158,7 +159,14 @@ def parsed_files(stage: Stage, paths: Sequence[str]) -> Iterator[tuple[DataFrame
     """
     readable = set(paths)
     while True:
-        with cached(_parse(stage, readable)) as lines, cached(parsing.line_offsets(lines)) as offsets:
+        try:
+            text = stage.lines(sorted(readable))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            readable = set(filter(Folder(stage.spark, stage.path).holds, readable))
+            text = stage.lines(sorted(readable))
+        with cached(_parse(text, stage.csv_format)) as lines, cached(parsing.line_offsets(lines)) as offsets:
             try:
                 read = {row.file_name for row in offsets.where("split_start = 0").collect()}
             except Exception as error:
@@ -173,20 +181,32 @@ def parsed_files(stage: Stage, paths: Sequence[str]) -> Iterator[tuple[DataFrame
 
 
 def _damaged_files(stage: Stage, paths: Collection[str]) -> set[str]:
-    """Read each compressed file through. A failed task ends its job, so each gets its own, side by side."""
+    """Read the compressed files through, in groups side by side, since a failed task ends its whole job.
+
+    Only a group that fails is divided and read again, so thousands of sound files cost a few dozen jobs.
+    """
 
-    def is_damaged(path: str) -> bool:
+    def holds_damage(group: Sequence[str]) -> bool:
         try:
-            stage.lines([path]).select("line_text").write.format("noop").mode("append").save()
+            with planning:  # Opening files changes a setting of the session for a moment.
+                lines = stage.lines(group)
+            lines.select("line_text").write.format("noop").mode("append").save()
         except Exception as error:
             if not is_damage(error):
                 raise
             return True
         return False
 
-    compressed = list(filter(is_compressed, paths))
+    suspects, planning = sorted(filter(is_compressed, paths)), Lock()
+    group_size = len(suspects)
     with ThreadPoolExecutor(_PARALLEL_PROBES) as pool:
-        return set(itertools.compress(compressed, pool.map(is_damaged, compressed)))
+        while suspects:
+            group_size = math.ceil(group_size / _PARALLEL_PROBES)
+            groups = list(itertools.batched(suspects, group_size))
+            suspects = [path for group in itertools.compress(groups, pool.map(holds_damage, groups)) for path in group]
+            if group_size == 1:
+                break
+    return set(suspects)
 
 
 def _numbered(lines: DataFrame, offsets: DataFrame, header_lines: int) -> DataFrame:
@@ -196,13 +216,7 @@ def _numbered(lines: DataFrame, offsets: DataFrame, header_lines: int) -> DataFr
     return lines.join(per_split, ["file_name", "split_start"]).withColumns({"line_no": line_no, "is_row": is_row})
 
 
-def _parse(stage: Stage, paths: Collection[str]) -> DataFrame:
-    try:
-        lines = stage.lines(sorted(paths))
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        lines = stage.lines(sorted(filter(Folder(stage.spark, stage.path).holds, paths)))
+def _parse(lines: DataFrame, csv_format: CsvFormat) -> DataFrame:
     text_if_bad = F.when(F.col("error").isNotNull(), F.col("line_text"))
-    parsed = parsing.parse_lines(lines, stage.csv_format)
+    parsed = parsing.parse_lines(lines, csv_format)
     return parsed.withColumns({"is_blank": parsing.is_blank(), "line_text": text_if_bad})

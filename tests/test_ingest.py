@@ -106,6 +106,26 @@ def test_a_damaged_or_vanished_file_fails_alone(spark, warehouse, stage):
     assert warehouse.landing.read().count() == 3000
 
 
+def test_a_compressed_file_may_vanish_beside_a_damaged_one(spark, warehouse, stage):
+    upload(stage, "sound.csv", csv_line("A"))
+    upload(stage, "damaged.csv.gz", "not compressed")
+    names = ("sound.csv", "damaged.csv.gz", "gone.csv.gz")
+    Loader(warehouse).load(stage, frame(spark, STAGED_FILES, ({"file_name": name} for name in names)))
+    assert [outcomes(warehouse)[name][0] for name in names] == ["Loaded", "Load failed", "Load failed"]
+
+
+def test_sound_compressed_files_are_cleared_in_groups(warehouse, stage, monkeypatch):
+    monkeypatch.setattr("caskline.plans.ingest._PARALLEL_PROBES", 3)
+    for number in range(26):
+        Path(stage.path, f"{number}.csv.gz").write_bytes(gzip.compress(f"{HEADER}\n{csv_line()}".encode()))
+    upload(stage, "13b.csv.gz", "not compressed")
+    with patch.object(Stage, "lines", autospec=True, side_effect=Stage.lines) as reads:
+        Loader(warehouse).load(stage)
+    assert reads.call_count == 2 + 3 * 3
+    assert [name for name, outcome in outcomes(warehouse).items() if outcome[0] != "Loaded"] == ["13b.csv.gz"]
+    assert warehouse.landing.read().count() == 26
+
+
 def test_a_load_of_only_damaged_files_finishes(warehouse, stage):
     Path(stage.path, "a.csv.gz").write_text("not compressed")
     Loader(warehouse).load(stage)
