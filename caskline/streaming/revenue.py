@@ -13,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from caskline.analytics.revenue import REVENUE_GROUP
 from caskline.functions import money
 from caskline.functions.clock import sale_year
-from caskline.operators.joins import KeySet, distinct_keys, join_hot_keys_apart
+from caskline.operators.joins import KeySet, distinct_keys, is_hot, join_hot_keys_apart, join_per_key
 from caskline.schema import DOUBLE, INT, KEY, LONG, TEXT, TIME, columns
 from caskline.session import cached
 from caskline.sources.table import Table
@@ -42,10 +42,9 @@ def start_live_revenue(landing: DataFrame, warehouse: Warehouse, interval: str |
     ledger, totals = revenue_ledger(warehouse), live_revenue(warehouse)
 
     def post(batch: DataFrame, label: str) -> None:
-        with cached(deliveries(batch)) as arrived, cached(distinct_keys(arrived, KEY)) as keys:
-            offered = KeySet(keys)
-            with cached(offered.matching(offered.within_ranges(ledger.read()))) as earlier:
-                written = ledger.append(ledger_entries(arrived, earlier).sortWithinPartitions(KEY), label)
+        with cached(deliveries(batch)) as arrived, cached(_contenders(arrived, ledger)) as contenders:
+            entries = ledger_entries(contenders).unionByName(arrived.where(F.col(KEY).isNull()))
+            written = ledger.append(entries.sortWithinPartitions(KEY), label)
         totals.replace(totals_plus(totals.read(), ledger.scan(written)), label)
 
     return start_stream(landing.select(*LANDED_COLUMNS), warehouse, "live_revenue", post, interval)
@@ -60,23 +59,37 @@ def deliveries(landed: DataFrame) -> DataFrame:
     )
 
 
-def ledger_entries(arrived: DataFrame, ledger: DataFrame) -> DataFrame:
-    """What newly ``arrived`` deliveries add to the ledger.
+def _contenders(arrived: DataFrame, ledger: Table) -> DataFrame:
+    """The deliveries that have a key, marked ``is_new``, and the ledger's entries for those keys.
 
-    One without a key counts at once. Any other counts if no row of its key was loaded earlier, and entries
-    that counted until now are reversed when an earlier delivery of their key turns up.
+    A delivery without a key has no rival and counts at once.
+    """
+    keyed = arrived.where(F.col(KEY).isNotNull()).withColumn("is_new", F.lit(True))
+    if not ledger.writes():
+        return keyed
+    offered = KeySet(distinct_keys(keyed, KEY))
+    earlier = offered.matching(offered.within_ranges(ledger.read()))
+    return keyed.unionByName(earlier.withColumn("is_new", F.lit(False)))
+
+
+def ledger_entries(contenders: DataFrame) -> DataFrame:
+    """What the new deliveries among ``contenders`` add to the ledger.
+
+    One counts if no row of its key was loaded earlier, and entries that counted until now are reversed when an
+    earlier delivery of their key turns up.
     """
     is_new, loaded_at = F.col("is_new"), F.col("loaded_at")
-    both = arrived.withColumn("is_new", F.lit(True)).unionByName(ledger.withColumn("is_new", F.lit(False)))
-    keyed = both.where(F.col(KEY).isNotNull())
-    firsts = keyed.groupBy(KEY).agg(
-        F.min(loaded_at).alias("first_now"), F.min(F.when(~is_new, loaded_at)).alias("first_before")
+    firsts = contenders.groupBy(KEY).agg(
+        F.min(loaded_at).alias("first_now"),
+        F.min(F.when(~is_new, loaded_at)).alias("first_before"),
+        F.count("*").alias("rivals"),
     )
+    join = join_per_key if firsts.where(is_hot("rivals")).isEmpty() else join_hot_keys_apart
     counts = is_new & (loaded_at == F.col("first_now"))
     displaced = ~is_new & (loaded_at == F.col("first_before")) & (loaded_at > F.col("first_now"))
-    entries = join_hot_keys_apart(keyed, firsts, KEY).where(counts | displaced)
+    entries = join(contenders, firsts, KEY).where(counts | displaced)
     signed = {name: F.when(is_new, F.col(name)).otherwise(-F.col(name)) for name in _MEASURES}
-    return entries.withColumns(signed).select(*LEDGER.names).unionByName(arrived.where(F.col(KEY).isNull()))
+    return entries.withColumns(signed).select(*LEDGER.names)
 
 
 def totals_plus(totals: DataFrame, entries: DataFrame) -> DataFrame:

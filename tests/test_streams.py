@@ -6,6 +6,7 @@ import pytest
 
 from caskline import Warehouse
 from caskline.analytics.revenue import REVENUE_GROUP
+from caskline.operators.joins import HOT_KEY_ROWS
 from caskline.plans import edits
 from caskline.queries import streams_sql
 from caskline.schema import LOAD_FAILED, LOAD_HISTORY
@@ -75,6 +76,15 @@ def test_an_earlier_delivery_displaces_the_counted_one(spark, warehouse, tmp_pat
     assert deliver("X", 1, 5.0) == [("Y", 2, 2.0)]
 
 
+def test_a_hot_key_counts_only_its_first_delivery(spark, warehouse, tmp_path):
+    retries = [sale("A", loaded_at=NOW + timedelta(seconds=at), sale_dollars=5.0) for at in range(HOT_KEY_ROWS)]
+    others = [sale("B", sale_dollars=1.0), sale(None, sale_dollars=0.5)]
+    late = sale("A", loaded_at=NOW + timedelta(days=1), sale_dollars=100.0)
+    waves = [landing_of(spark, late), landing_of(spark, *retries, *others)]
+    replay(waves, str(tmp_path / "inbox"), lambda stream: start_live_revenue(stream, warehouse))
+    assert values(live_revenue(warehouse).read(), "line_count", "sales") == [(3, 6.5)]
+
+
 def test_a_late_failure_joins_two_bursts(spark, warehouse, tmp_path):
     new_year = NOW.replace(day=1)
 
