@@ -22,6 +22,7 @@ BASKETS_PER_SLICE = 1_000_000
 _MIN_BLOCKS = 4
 _MAX_BROADCAST_TILES = 1_000_000
 _PAIRS_PER_STEP = 1_000_000
+_GAUGED_PER_SLICE = 1_000
 _TILE = ["block_a", "block_b"]
 
 
@@ -66,18 +67,24 @@ def shared_baskets(
 
 
 def _tile_slices(placed: DataFrame, blocks: int, baskets_per_slice: int) -> DataFrame:
-    """One row per basket and tile that it touches: its slots along both edges, and the tile's slice."""
-    pieces = placed.groupBy("basket", "block").agg(F.collect_list("slot"))
-    touched = (
-        pieces.toDF("basket", "block_a", "slots_a")
-        .join(pieces.toDF("basket", "block_b", "slots_b"), "basket")
-        .where("block_a < block_b OR (block_a = block_b AND size(slots_a) > 1)")
-    )
-    slices = touched.groupBy(*_TILE).agg(F.ceil(F.count("*") / baskets_per_slice).alias("slices"))
+    """One row per basket and tile that it touches: its slots along both edges, and the tile's slice.
+
+    How many slices a tile needs is estimated from a share of the baskets, so that all of them are paired only
+    once. The estimate shapes the plan alone: every basket is counted.
+    """
+    pieces = materialize(placed.groupBy("basket", "block").agg(F.collect_list("slot").alias("slots")), "pieces")
+    stride = math.ceil(baskets_per_slice / _GAUGED_PER_SLICE)
+    gauged = _touched_tiles(pieces.where(F.hash("basket") % stride == 0)).groupBy(*_TILE)
+    crowded = gauged.agg(F.ceil(F.count("*") * stride / baskets_per_slice).alias("slices")).where("slices > 1")
     if blocks * blocks <= _MAX_BROADCAST_TILES:
-        slices = F.broadcast(slices)
-    sliced = join_per_key(touched, slices, _TILE).withColumn("slice", F.pmod(F.xxhash64("basket"), "slices"))
-    return sliced.drop("basket")
+        crowded = F.broadcast(crowded)
+    sliced = join_per_key(_touched_tiles(pieces), crowded, _TILE, "left").fillna(1, "slices")
+    return sliced.withColumn("slice", F.pmod(F.xxhash64("basket"), "slices")).drop("basket")
+
+
+def _touched_tiles(pieces: DataFrame) -> DataFrame:
+    paired = pieces.toDF("basket", "block_a", "slots_a").join(pieces.toDF("basket", "block_b", "slots_b"), "basket")
+    return paired.where("block_a < block_b OR (block_a = block_b AND size(slots_a) > 1)")
 
 
 def _tile_counter(width: int, min_shared: int) -> Callable:
