@@ -131,15 +131,19 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def build_sequences(placed: DataFrame, capacity: int = CAPACITY, pad_id: int = 0) -> DataFrame:
-    """One row per sequence: its padded ``ids``, and the ``doc_ids``, ``starts`` and ``lengths`` of its pieces.
+    """One row per sequence: its ``ids``, and the ``doc_ids``, ``starts`` and ``lengths`` of its pieces.
 
+    The ids are padded to ``capacity`` unless their number is a power of two, which a trainer can batch as it is.
     A piece that fills its sequence is not shuffled again.
     """
     piece, fills = F.struct("offset", "doc_id", "start", "length", "ids"), F.col("length") == capacity
     shared = placed.where(~fills).groupBy("sequence_id").agg(F.sort_array(F.collect_list(piece)).alias("pieces"))
     sequences = shared.union(placed.where(fills).select("sequence_id", F.array(piece)))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda before, more: F.concat(before, more))
-    padded = F.rpad(ids, capacity * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
+    last = F.element_at("pieces", -1)
+    filled = (last["offset"] + last["length"]).cast("int")
+    size = F.when(F.bit_count(filled) == 1, filled).otherwise(capacity)
+    padded = F.rpad(ids, size * ID_TYPE.itemsize, F.lit(np.array(pad_id, ID_TYPE).tobytes()))
     origins = (F.col(f"pieces.{name}").alias(f"{name}s") for name in ("doc_id", "start", "length"))
     return sequences.select("sequence_id", padded.alias("ids"), *origins)
 

@@ -38,7 +38,7 @@ def remove_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenise every row and pack it into sequences of 1,024 ids. A null or empty text is one end token."""
+    """Tokenise every row and pack it into sequences of up to 1,024 ids. A null or empty text is one end token."""
     return pack_documents(docs, vocabulary_path(PACKING_TOKENIZER))
 
 

@@ -63,10 +63,23 @@ def test_sequences_hold_each_piece_once_without_gaps(spark):
         assert sequences[piece.sequence_id].ids[4 * piece.offset :].startswith(piece.ids)
         filled[piece.sequence_id] += piece.length
     for number, sequence in sequences.items():
-        assert np.frombuffer(sequence.ids, ID_TYPE)[sum(sequence.lengths) :].tolist() == [7] * (64 - filled[number])
+        padding = 0 if filled[number].bit_count() == 1 else 64 - filled[number]
+        assert np.frombuffer(sequence.ids, ID_TYPE)[sum(sequence.lengths) :].tolist() == [7] * padding
     assert max(filled.values()) == 64 and filled.total() > 0.99 * 64 * len(sequences)
 
 
+def test_a_sequence_is_padded_unless_its_length_is_a_power_of_two(spark):
+    packs = [[1], [3], [5, 3], [5, 4], [8, 4], [9, 7], [16]]
+    rows = [
+        (number, 0, length, np.ones(length, ID_TYPE).tobytes(), number, sum(lengths[:at]))
+        for number, lengths in enumerate(packs)
+        for at, length in enumerate(lengths)
+    ]
+    placed = spark.createDataFrame(rows, ["doc_id", "start", "length", "ids", "sequence_id", "offset"])
+    sequences = build_sequences(placed, 16).orderBy("sequence_id").collect()
+    assert [len(np.frombuffer(row.ids, ID_TYPE)) for row in sequences] == [1, 16, 8, 16, 16, 16, 16]
+
+
 def test_places_do_not_depend_on_partitioning(spark):
     pieces = spark.range(400).selectExpr("id % 7 doc_id", "0 start", "map(id, id) lot", "nullif(id % 9, 8) length")
     one, other = (bag(place_pieces(pieces.repartition(count), 16).collect()) for count in (1, 5))
