@@ -73,7 +73,8 @@ def assign_shards(docs: DataFrame, shards: int, seed: int = 0) -> DataFrame:
 
     Rows are numbered from 0 by ``doc_id``, nulls first and ties by a hash of the text, so the result does not
     depend on how the input is partitioned. Repeated rows get a slot each. Shard sizes differ by at most one
-    row and slots have no gaps. Texts, null or long, and all other columns are carried along unread.
+    row and slots have no gaps. Texts, null or long, and all other columns are carried along unchanged.
+    Many texts that share one id, or have none, are numbered by many tasks.
     """
     return _placed(docs, shards, Permutation(docs.count(), seed))
 
@@ -100,6 +101,7 @@ def _placed(docs: DataFrame, shards: int, permutation: Permutation) -> DataFrame
     def position(row_numbers: pa.Array) -> pa.Array:
         return pa.array(permutation.positions(row_numbers.to_numpy()))
 
-    numbered = with_rank(docs, "row_number", id_range(docs), ["doc_id", F.xxhash64("text")])
+    tie = F.xxhash64("text")
+    numbered = with_rank(docs, "row_number", id_range(docs, tie), ["doc_id", tie])
     placed = numbered.withColumn("slot", position("row_number"))
     return placed.withColumns({"shard": (F.col("slot") % shards).cast("int"), "slot": F.expr(f"slot div {shards}")})

@@ -1,5 +1,7 @@
 """Ranges, lookups and samples that keep any one key or group out of a single task."""
 
+import math
+from collections import Counter
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -10,18 +12,42 @@ from caskline.operators.numbering import shuffle_width, unused_name
 from caskline.session import materialize
 
 _RANGES_PER_PARTITION = 8
+_LARGEST_ID = (1 << 63) - 1
 
 
-def id_range(docs: DataFrame) -> Column:
-    """Which of many near-equal ranges a ``doc_id`` lies in. Ranges rise with the id; null is in the first."""
+def hash_range(lot: Column, ranges: Column | int) -> Column:
+    """Which of so many equal ranges, counted from 0 upwards, a signed 64-bit hash lies in."""
+    return F.shiftright((F.shiftright(lot, 32) + (1 << 31)) * ranges, 32)
+
+
+def id_range(docs: DataFrame, tie: Column | None = None) -> Column:
+    """Which of many near-equal ranges a row lies in. Ranges rise with ``doc_id``, and null comes first.
+
+    Given ``tie``, a 64-bit hash, an id that fills several ranges is divided among them in the order of that hash.
+    So is null. Without such ids ``tie`` is not computed.
+    """
     ranges = _RANGES_PER_PARTITION * shuffle_width(docs)
-    shares = [cut / ranges for cut in range(1, ranges)]
-    bounds = sorted(set(docs.select("doc_id").approxQuantile("doc_id", shares, 0.5 / ranges))) or [0.0]
-    table = F.expr(f"array({', '.join(f'{bound!r}D' for bound in bounds)})")
-    strides = F.lit([1 << power for power in reversed(range(len(bounds).bit_length()))])
+    ids = docs.select(F.coalesce(F.col("doc_id").cast("double"), F.lit(-math.inf)).alias("doc_id"))
+    quantiles = ids.approxQuantile("doc_id", [cut / ranges for cut in range(1, ranges)], 0.5 / ranges)
+    bounds = [min(int(quantile), _LARGEST_ID) for quantile in quantiles if math.isfinite(quantile)]
+    doc_id, null_ranges = F.col("doc_id"), len(quantiles) - len(bounds)
+    position = _count_below(bounds, doc_id)
+    if tie is None:
+        return position
+    if spans := [f"{bound}L, {count}" for bound, count in Counter(bounds).items() if count > 1]:
+        position += hash_range(tie, F.zeroifnull(F.expr(f"map({', '.join(spans)})")[doc_id]))
+    if null_ranges:
+        position = F.when(doc_id.isNull(), hash_range(tie, null_ranges) - null_ranges).otherwise(position)
+    return position
+
+
+def _count_below(bounds: list[int], value: Column) -> Column:
+    """How many of the sorted ``bounds`` are smaller than ``value``, by bisection; 0 for null."""
+    table = F.expr(f"array({', '.join(f'{bound}L' for bound in [*bounds, _LARGEST_ID])})")
+    strides = F.lit([1 << power for power in reversed(range((len(bounds) + 1).bit_length()))])
 
     def bisect(below: Column, stride: Column) -> Column:
-        return F.when(F.get(table, below + stride - 1) < F.col("doc_id"), below + stride).otherwise(below)
+        return F.when(F.get(table, below + stride - 1) < value, below + stride).otherwise(below)
 
     return F.aggregate(strides, F.lit(0), bisect)
 

@@ -1,8 +1,10 @@
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from caskline.llm.sharding import Permutation, assign_shards, write_shards
+from caskline.llm.spread import id_range
 from tests.llm.corpus import ODD_ROWS, bag, table
 
 
@@ -43,6 +45,14 @@ def test_odd_rows_each_get_a_slot(spark):
     assert bag([row[name] for name in docs.columns] for row in placed) == bag(docs.collect())
 
 
+def test_a_hot_id_and_missing_ids_are_numbered_in_many_ranges(spark):
+    doc_id = f"CASE id % 3 WHEN 0 THEN NULL WHEN 1 THEN -7 ELSE {2**63 - 1} - id * 1000 END AS doc_id"
+    docs, tie = spark.range(3000).selectExpr(doc_id, "string(id) AS text"), F.xxhash64("text")
+    assert max(size for _, size in docs.groupBy(id_range(docs, tie)).count().collect()) < 300
+    numbered = assign_shards(docs, 5).orderBy("doc_id", tie).collect()
+    assert [row.row_number for row in numbered] == list(range(3000))
+
+
 def test_written_shards_are_in_slot_order(spark, tmp_path):
     write_shards(table(spark, [(at, str(at)) for at in range(100)], clashing=False), str(tmp_path / "out"), 3)
     for shard, rows in enumerate([34, 33, 33]):
