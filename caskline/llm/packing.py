@@ -24,6 +24,7 @@ from tokenizers import Tokenizer
 
 from caskline.llm.batches import Columns, binaries, buffers, map_texts, offsets_of, places_in
 from caskline.llm.chunks import ID_TYPE, ChunkEncoder
+from caskline.llm.spread import hash_range
 from caskline.operators.numbering import shuffle_width, with_rank
 from caskline.session import materialize
 
@@ -105,10 +106,11 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     """Every piece with its ``sequence_id`` and its ``offset`` there, which replace columns of those names.
 
     Only ``length`` decides the plan, and a piece whose length is null or 0 needs no place and is left out.
-    Pieces of one length are ranked by a hash of ``doc_id`` and ``start``, whatever the partitioning.
-    Repeated pieces get a place each. Sequence ids and offsets start at 0 and have no gaps.
+    Pieces of one length are ranked by a hash of all their columns, whatever the partitioning, so a shared or null
+    ``doc_id`` crowds no task. Repeated pieces get a place each. Sequence ids and offsets run from 0 without gaps.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset").where(F.col("length") != 0), "pieces")
+    rows = pieces.drop("sequence_id", "offset").where("length <> 0").select("length", F.struct("*").alias("piece"))
+    stored = materialize(rows.withColumn("lot", F.xxhash64(F.to_json("piece"))), "pieces")
     # All lengths that are out of range count as one, which the plan refuses.
     length = F.when(F.col("length").between(1, capacity), F.col("length")).otherwise(0)
     histogram = dict(stored.groupBy(length).count().collect())
@@ -117,10 +119,9 @@ def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
     part_size = sum(histogram.values()) / (_PARTS_PER_PARTITION * shuffle_width(stored))
     parts = [(length, math.ceil(count / part_size)) for length, count in histogram.items()]
 
-    rows = stored.select("length", F.xxhash64("doc_id", "start").alias("lot"), F.struct("*").alias("piece"))
-    rows = rows.join(_small_table(stored, parts, ("length", "parts")), "length")
-    part = F.expr("shiftright((shiftright(lot, 32) + shiftleft(1L, 31)) * parts, 32)")
-    ranked = with_rank(rows, "rank", part, ["lot", F.xxhash64(F.to_json("piece"))], within=["length"])
+    rows = stored.join(_small_table(stored, parts, ("length", "parts")), "length")
+    part = hash_range(F.col("lot"), F.col("parts"))
+    ranked = with_rank(rows, "rank", part, ["lot", "piece.doc_id", "piece.start"], within=["length"])
     seated = ranked.join(seats, F.expr("length = seat_length AND rank >= first_rank AND rank < end_rank"))
     # With the window's own length column in the result, a later filter on it can go ahead of the shuffle.
     return seated.withColumn("piece", F.col("piece").withField("length", F.col("length"))).selectExpr(

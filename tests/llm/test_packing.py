@@ -3,10 +3,12 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from caskline.llm.chunks import ID_TYPE, vocabulary_path
 from caskline.llm.packing import build_sequences, cut_pieces, pack_documents, place_pieces, shortest_pack_first
+from caskline.session import overridden
 from tests.llm.corpus import ODD_ROWS, bag, prose, table
 
 PATH = vocabulary_path("byte_bpe_50k.json")
@@ -88,5 +90,16 @@ def test_places_do_not_depend_on_partitioning(spark):
         place_pieces(pieces, 4)
 
 
+def test_pieces_without_an_id_are_ranked_by_many_tasks(spark):
+    pieces = spark.range(4000).selectExpr("bigint(NULL) doc_id", "0 start", "16 length", "id ids_crc32")
+    as_if_large = {
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+    }
+    with overridden(spark, as_if_large):
+        tasks = dict(place_pieces(pieces, 16).groupBy(F.spark_partition_id()).agg(F.count("sequence_id")).collect())
+    assert sum(tasks.values()) == 4000 and max(tasks.values()) < 2500
+
+
 def test_no_documents(spark):
     assert pack_documents(table(spark, []), PATH).collect() == []
