@@ -69,7 +69,7 @@ def test_digests(spark, tmp_path):
         query(spark, str(tmp_path)).orderBy("doc_id").collect()
         for query in (queries.shard_assignments, queries.secret_findings, queries.token_round_trips)
     )
-    data, spans = [(text or "").encode() for text in texts], ["", "assign:8:24,hex:8:24"]
+    data, spans = [(text or "").encode() for text in texts], ["", "assign:2:24,hex:8:24"]
     assert [(row.size, row.text_crc32) for row in shards] == [(len(own) + 8, zlib.crc32(own)) for own in data]
     assert [row.decoded_sha256 for row in trips] == [hashlib.sha256(own).hexdigest() for own in data]
     digests = [hashlib.sha256(own.encode()).hexdigest() for own in spans]
