@@ -5,13 +5,15 @@ shuffle. It is broadcast only if its size has been measured or is bounded by con
 """
 
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caskline.schema import TEXT
+from caskline.operators.bloom import BYTES_PER_KEY, BloomFilter
+from caskline.schema import INT, LONG, TEXT
+from caskline.session import materialize
 
 BROADCAST_BYTES = 128 * 1024 * 1024
 HOT_KEY_ROWS = 10_000
@@ -19,6 +21,8 @@ MAX_HOT_KEYS = 2_000
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 _MAX_RANGES = 32
+# A fuller Bloom filter lets too many other keys pass to be worth its cost.
+_MAX_KEYS_PER_FILTER_BYTE = 2
 _PREFIX_LENGTHS = [0, 1, 2, 4, 5, 6, 7, 8, 10, 12, 16, 32]
 
 
@@ -45,28 +49,19 @@ def join_per_key(
 
 
 def join_hot_keys_apart(
-    rows: DataFrame,
-    per_key: DataFrame,
-    key: str,
-    how: str = "inner",
-    null_matches: bool = False,
-    per_hot_key: DataFrame | None = None,
+    rows: DataFrame, per_key: DataFrame, key: str, how: str = "inner", null_matches: bool = False
 ) -> DataFrame:
     """Join two large sides, one with at most one row per key, without shuffling the hottest keys' rows.
 
     Those rows stay where they were read and meet a broadcast of at most ``MAX_HOT_KEYS`` rows of
     ``per_key``. All other rows take the shuffle join. Without hot keys, Spark drops the first branch.
-    A caller that has already counted the keys passes those rows as ``per_hot_key``, which saves a scan.
     """
 
     def join(part: DataFrame, other: DataFrame) -> DataFrame:
         return join_per_key(part, other, key, how) if null_matches else part.join(other, key, how)
 
-    if per_hot_key is None:
-        hot = F.broadcast(hottest(rows.groupBy(key).count(), key, "count").select(key))
-        per_hot_key = join_per_key(per_key, hot, key, "left_semi")
-    else:
-        hot = F.broadcast(per_hot_key.select(key))
+    hot = F.broadcast(hottest(rows.groupBy(key).count(), key, "count").select(key))
+    per_hot_key = join_per_key(per_key, hot, key, "left_semi")
     hot_rows, other_rows = (join_per_key(rows, hot, key, kind) for kind in ("left_semi", "left_anti"))
     return join(other_rows, per_key).union(join(hot_rows, F.broadcast(per_hot_key)))
 
@@ -88,6 +83,24 @@ def join_measured(rows: DataFrame, per_key: DataFrame, key: str, how: str = "inn
     return join_hot_keys_apart(rows, per_key, key, how, null_matches=True)
 
 
+def join_sparse(rows: DataFrame, per_key: DataFrame, key: str) -> DataFrame:
+    """A left :func:`join_measured` in which most ``rows`` have no match. Those are kept out of the shuffle."""
+    if per_key.agg(fits_broadcast(per_key)).first()[0]:
+        return join_per_key(rows, F.broadcast(per_key), key, "left")
+    marked = KeySet(per_key.select(key)).marked(rows, "_matched")
+    return _join_flagged(marked, "_matched", per_key, key)
+
+
+def _join_flagged(rows: DataFrame, flag: str, per_key: DataFrame, key: str) -> DataFrame:
+    """A left join in which only the rows with ``flag`` can match, and so only they are shuffled."""
+    joined = join_hot_keys_apart(rows.where(F.col(flag)), per_key, key, "left", null_matches=True)
+    return joined.unionByName(rows.where(~F.col(flag)), allowMissingColumns=True).drop(flag)
+
+
+def _broadcasts_are_off(rows: DataFrame) -> bool:
+    return rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+
+
 def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Column:
     """An aggregate over ``rows`` that measures them and tells whether they may be broadcast.
 
@@ -96,7 +109,7 @@ def fits_broadcast(rows: DataFrame, max_bytes: int = BROADCAST_BYTES) -> Column:
     fixed = _BYTES_PER_ROW + _BYTES_PER_FIELD * len(rows.columns)
     texts = [f"zeroifnull(octet_length(`{field.name}`))" for field in rows.schema if field.dataType == TEXT]
     arrays = [f"8 * zeroifnull(array_size(`{name}`))" for name, kind in rows.dtypes if kind.startswith("array")]
-    turned_off = rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-")
+    turned_off = _broadcasts_are_off(rows)
     return F.expr(f"zeroifnull(sum({' + '.join([str(fixed), *texts, *arrays])})) <= {-1 if turned_off else max_bytes}")
 
 
@@ -104,16 +117,22 @@ class KeySet:
     """One column of distinct keys, best cached or stored, to filter large tables by.
 
     The keys are measured at once. The planner cannot know that few keys come out of a large table, and by
-    the time adaptive execution finds out, the table to filter has been shuffled. A small set is broadcast;
-    one beyond ``max_bytes`` takes :func:`join_hot_keys_apart`.
+    the time adaptive execution finds out, the table to filter has been shuffled. A small set is broadcast.
+
+    Of a set beyond ``max_bytes`` a Bloom filter is broadcast instead, with the table's few keys that pass it
+    wrongly. Those are found from the key column alone, so the result is exact and still no row is shuffled. The
+    table is read twice and must give the same keys each time. Only if filter and wrong keys together exceed
+    ``max_bytes`` do the rows that pass take :func:`join_hot_keys_apart`.
     """
 
     def __init__(self, keys: DataFrame, max_bytes: int = BROADCAST_BYTES):
         (self._key,) = keys.columns
         self._keys = keys
-        key = F.col(self._key)
-        figures = keys.agg(fits_broadcast(keys, max_bytes), F.min(key), F.max(key), F.count(key) < F.count("*"))
-        self.is_small, least, greatest, self._has_null = figures.first()
+        self._max_bytes = max_bytes
+        key, count = F.col(self._key), F.count("*")
+        figures = keys.agg(fits_broadcast(keys, max_bytes), F.min(key), F.max(key), F.count(key) < count, count)
+        self.is_small, least, greatest, self._has_null, self._count = figures.first()
+        self._filter_bytes = min(self._count * BYTES_PER_KEY, max_bytes // 2)
         self._in_range = key.between(least, greatest) | (key.isNull() & F.lit(self._has_null))
         if "\N{REPLACEMENT CHARACTER}" in f"{least}{greatest}":
             # A key that is not valid UTF-8 changes on its way into Python, and then bounds nothing.
@@ -150,7 +169,56 @@ class KeySet:
         """The rows whose key is not in the set."""
         return self._join(rows, "left_anti")
 
+    def marked(self, rows: DataFrame, name: str) -> DataFrame:
+        """All rows, with whether their key is in the set as the column ``name``."""
+        members = self._keys.withColumn(name, F.lit(True))
+        if self.is_small:
+            found = join_per_key(rows, F.broadcast(members), self._key, "left")
+        elif not self._can_sift(rows):
+            found = join_hot_keys_apart(rows, members, self._key, "left", null_matches=True)
+        else:
+            sifted, strays = self._sift(rows)
+            if strays is None:
+                found = _join_flagged(sifted, "_passes", members, self._key)
+            else:
+                found = join_per_key(sifted, F.broadcast(strays.withColumn(name, F.lit(False))), self._key, "left")
+                found = found.withColumn(name, F.coalesce(name, "_passes"))
+        return found.select(*rows.columns, F.coalesce(name, F.lit(False)).alias(name))
+
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        def shuffled(part: DataFrame) -> DataFrame:
+            return join_hot_keys_apart(part, self._keys, self._key, how, self._has_null).select(*rows.columns)
+
         if self.is_small:
             return join_per_key(rows, F.broadcast(self._keys), self._key, how)
-        return join_hot_keys_apart(rows, self._keys, self._key, how, self._has_null).select(*rows.columns)
+        if not self._can_sift(rows):
+            return shuffled(rows)
+        sifted, strays = self._sift(rows)
+        passing, failing = (sifted.where(F.col("_passes") == passes).drop("_passes") for passes in (True, False))
+        if strays is None:
+            return shuffled(passing) if how == "left_semi" else shuffled(passing).union(failing)
+        if how == "left_semi":
+            return join_per_key(passing, F.broadcast(strays), self._key, "left_anti")
+        checked = join_per_key(sifted, F.broadcast(strays.withColumn("_is_stray", F.lit(True))), self._key, "left")
+        return checked.where("_is_stray OR NOT _passes").drop("_is_stray", "_passes")
+
+    def _can_sift(self, rows: DataFrame) -> bool:
+        """Whether a Bloom filter may be broadcast, would rule rows out, and sees equal keys hash alike."""
+        key_type = self._keys.schema[self._key].dataType
+        hash_alike = key_type in (TEXT, LONG, INT) and rows.select(self._key).schema[0].dataType == key_type
+        has_room = self._count <= self._filter_bytes * _MAX_KEYS_PER_FILTER_BYTE
+        return hash_alike and has_room and not _broadcasts_are_off(rows)
+
+    @cached_property
+    def _filter(self) -> BloomFilter:
+        return BloomFilter(self._keys, self._filter_bytes)
+
+    def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """``rows`` with ``_passes``, and their keys that pass but are not in the set, if those fit a broadcast."""
+        sifted = self._filter.marked(rows, "_passes")
+        passed = sifted.where("_passes").select(self._key, F.lit(True).alias("_is_stray"))
+        both = passed.union(self._keys.select(self._key, F.lit(False)))
+        verdicts = both.groupBy(self._key).agg(F.bool_and("_is_stray").alias("_is_stray"))
+        strays = materialize(verdicts.where("_is_stray").select(self._key), "stray-keys")
+        fit = strays.agg(fits_broadcast(strays, self._max_bytes - self._filter_bytes)).first()[0]
+        return sifted, strays if fit else None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
-from caskline.operators.joins import KeySet, distinct_keys, hottest, is_hot, join_hot_keys_apart
+from caskline.operators.joins import KeySet, distinct_keys, join_sparse
 from caskline.schema import KEY, SALE_COLUMNS
 from caskline.session import materialize
 
@@ -46,28 +46,38 @@ def upserted(landing: DataFrame, target: DataFrame, as_of: datetime | None = Non
     """The target with unseen rows added, and with known lines renamed after their latest delivery.
 
     A match changes ``store_name`` and ``updated_time`` only. One summary per key, stored by what is to be
-    done with it, gives the new names, the target's hot keys and the unseen keys.
+    done with it, gives the new names, the matched keys and the unseen keys. Most matched lines bear their
+    latest name already and are stamped where they are read, so only the names that differ are joined.
     """
     as_of = clock.resolve(as_of)
     delivered = landing.select(KEY, F.struct("loaded_at", "row_id", "store_name").alias("delivery"))
+    stored = target.select(KEY, F.col("store_name").alias("name"), F.isnull("store_name").alias("nameless"))
     # Null matches nothing, so the keyless rows of the two tables are summed up apart.
     keys = (
-        delivered.unionByName(target.select(KEY), allowMissingColumns=True)
+        delivered.unionByName(stored, allowMissingColumns=True)
         .groupBy(KEY, F.isnull(KEY) & F.isnull("delivery"))
-        .agg(F.max("delivery").alias("latest"), F.count_if(F.isnull("delivery")).alias("target_rows"))
+        .agg(
+            F.max("delivery").alias("latest"),
+            F.min("name").alias("least_name"),
+            F.max("name").alias("greatest_name"),
+            F.bool_or("nameless").alias("any_nameless"),
+        )
+        .withColumn("new_name", F.col("latest.store_name"))
     )
-    is_delivered = F.col("latest").isNotNull()
-    role = F.when(F.col("target_rows") == 0, "unseen").when(is_hot("target_rows"), "hot").when(is_delivered, "known")
-    rename = F.col("latest.store_name").alias("new_name"), F.when(is_delivered, clock.at(as_of)).alias("renamed_at")
-    summary = keys.select(KEY, *rename, "target_rows", role.alias("role")).where("role IS NOT NULL")
+    keeps_name = "least_name <=> new_name AND greatest_name <=> new_name AND any_nameless = isnull(new_name)"
+    role = F.when(F.isnull("any_nameless"), "unseen").when(F.isnull("latest"), "unmatched")
+    keys = keys.withColumn("role", role.when(F.expr(keeps_name), "confirmed").otherwise("renamed"))
+    summary = keys.select(KEY, F.when(F.col("role") == "renamed", F.col("new_name")).alias("new_name"), "role")
     summary = materialize(summary, "upsert-keys", "role")
 
-    hot = hottest(summary.where("role = 'hot'"), KEY, "target_rows")
-    renamed = join_hot_keys_apart(target, summary.where("role <> 'unseen'"), KEY, "left", per_hot_key=hot)
-    updated = renamed.withColumns(
+    # Each target key is in exactly one of the two sets, so the smaller tells them apart.
+    matched, unmatched = summary.where("role IN ('confirmed', 'renamed')"), summary.where("role = 'unmatched'")
+    few_match = matched.count() <= unmatched.count()
+    marked = KeySet((matched if few_match else unmatched).select(KEY)).marked(target, "is_listed")
+    updated = join_sparse(marked, summary.where("role = 'renamed'"), KEY).withColumns(
         {
-            "store_name": F.when(F.col("renamed_at").isNotNull(), F.col("new_name")).otherwise(F.col("store_name")),
-            "updated_time": F.coalesce("renamed_at", "updated_time"),
+            "store_name": F.when(F.col("role").isNotNull(), F.col("new_name")).otherwise(F.col("store_name")),
+            "updated_time": F.when(F.col("is_listed") == few_match, clock.at(as_of)).otherwise(F.col("updated_time")),
         }
     )
     unseen = KeySet(summary.where("role = 'unseen'").select(KEY)).matching(landing)
