@@ -31,6 +31,10 @@ YEAR_PARTITION = "sale_year"
 ROWS_PER_FILE = 8_000_000
 # Sales take about five times more room in a shuffle than in Parquet, so this gives files of some 200 MB.
 _SHUFFLED_PER_FILE = "1g"
+# A sort holds its rows uncompressed, which takes about five times more room again.
+_SHUFFLED_PER_SORT = "128m"
+_ROWS_PER_RUN = 500_000
+_ROW_IN_TASK = (1 << 33) - 1
 _ATTEMPTS = "[0-9]*"
 _MARKERS = f"{_ATTEMPTS}/_SUCCESS"
 
@@ -193,15 +197,19 @@ class Table:
         """Rewrite the same rows into well-sized files: as they come, a subfolder per sale year, or in order.
 
         Rebalancing merges small partitions and splits large ones, so a heavy year is written by many
-        tasks. Sorting by date lets later date filters skip row groups.
+        tasks. Sorting by date lets later date filters skip row groups. A task that sorts takes a smaller
+        share, so that its memory does not grow with the table.
         """
         rows = self.read()
         if by_year:
-            rows = rows.select("*", sale_year(YEAR_PARTITION)).hint("rebalance", YEAR_PARTITION)
-            rows = rows.sortWithinPartitions(YEAR_PARTITION, "date")
+            # Rebalancing cannot split what one task sends to one partition, so a long scan is sent in runs.
+            run = F.floor(F.monotonically_increasing_id().bitwiseAND(_ROW_IN_TASK) / _ROWS_PER_RUN).alias("_run")
+            rows = rows.select("*", sale_year(YEAR_PARTITION), run).hint("rebalance", YEAR_PARTITION, "_run")
+            rows = rows.drop("_run").sortWithinPartitions(YEAR_PARTITION, "date")
         else:
             rows = rows.orderBy(order_by) if order_by else rows.hint("rebalance")
-        with overridden(self.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": _SHUFFLED_PER_FILE}):
+        share = _SHUFFLED_PER_SORT if by_year or order_by else _SHUFFLED_PER_FILE
+        with overridden(self.spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": share}):
             return self._write(rows, REPLACE, label, [YEAR_PARTITION] if by_year else [], rows_per_file)
 
     def _assemble(self, writes: list[Write]) -> DataFrame:

@@ -2,6 +2,7 @@ import shutil
 from datetime import date
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
@@ -104,6 +105,15 @@ def test_compaction_keeps_every_row_and_arranges_years(spark, table):
     assert [len(list(folder.glob(f"sale_year={year}/*.parquet"))) for year in (2020, 2021)] == [1, 2]
 
 
+def test_a_heavy_year_is_sorted_by_several_tasks(spark, table):
+    day = F.expr("date_add(DATE '2021-01-01', int(id % 365)) AS date")
+    table.append(spark.range(0, 50_000, 1, 8).select(F.randstr(4_000, 1).alias("name"), day))
+    files = list(Path(table.compact(by_year=True).path.removeprefix("file:")).glob("sale_year=2021/*.parquet"))
+    days = [pq.read_table(file, columns=["date"])["date"].to_pylist() for file in files]
+    assert len(files) > 1 and sum(map(len, days)) == 50_000
+    assert all(own == sorted(own) for own in days)
+
+
 def test_one_year_is_read_without_the_others(spark, table):
     table.append(rows(spark, a=2020, b=2021, undated=None))
     assert values(table.read_years(2021, 2021), "name") == ["b"]
