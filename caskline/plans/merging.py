@@ -63,7 +63,7 @@ def _still_landed(landing: Table, writes: list[Write], position: int) -> DataFra
 def merge_unseen(source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None) -> Write:
     """Append the rows of ``source`` whose key the target lacks, stamped with ``as_of``, by default now.
 
-    The unseen keys are found first, from the key columns alone. If they are few, no row is shuffled.
+    The unseen keys are found first, from the key columns alone, and their rows are picked where they are read.
     """
     with cached(merge.unseen_keys(source, target.read()).select(KEY)) as unseen:
         return target.append(merge.stamped(KeySet(unseen).matching(source), as_of), label)

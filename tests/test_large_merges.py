@@ -26,6 +26,7 @@ UNSEEN = [None, "B", "B", "C"]
 # The keys of each job's first write to the target.
 FIRST_WRITES = {
     "sync_target_from_changes": ["A", "C", "D"],
+    "merge_insert_only": UNSEEN,
 }
 
 
