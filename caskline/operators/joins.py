@@ -21,6 +21,7 @@ MAX_HOT_KEYS = 2_000
 _BYTES_PER_ROW = 32
 _BYTES_PER_FIELD = 16
 _MAX_RANGES = 32
+_FEW_KEYS = 1_000
 # A fuller Bloom filter lets too many other keys pass to be worth its cost.
 _MAX_KEYS_PER_FILTER_BYTE = 2
 _PREFIX_LENGTHS = [0, 1, 2, 4, 5, 6, 7, 8, 10, 12, 16, 32]
@@ -143,7 +144,7 @@ class KeySet:
         return self._join(rows.where(self._in_range), "left_semi")
 
     def within_ranges(self, rows: DataFrame) -> DataFrame:
-        """The rows whose text key lies in one of a few ranges that cover a small set. This costs one more job.
+        """The rows whose text key lies in one of a few ranges that cover a small set. This costs a job or two.
 
         A batch's keys come in clusters, such as today's invoices and some late ones, and a single range
         would span all history between them. The clusters are the longest prefixes of which there are few.
@@ -151,8 +152,15 @@ class KeySet:
         key = F.col(self._key)
         if not self.is_small:
             return rows
-        prefixed = self._keys.dropna().withColumn("length", F.explode(F.lit(_PREFIX_LENGTHS)))
-        spans = prefixed.groupBy("length", F.left(key, "length")).agg(F.min(key).alias("low"), F.max(key).alias("high"))
+        lengths, ends = _PREFIX_LENGTHS, (F.min("low").alias("low"), F.max("high").alias("high"))
+        spans = self._keys.dropna().select(key.alias("low"), key.alias("high"))
+        if self._count > _FEW_KEYS:
+            # Lengths with far too many prefixes are ruled out first, so that keys are not copied for each length.
+            prefixes = self._keys.agg(*(F.approx_count_distinct(key.substr(1, length)) for length in lengths)).first()
+            lengths = [length for length, count in zip(lengths, prefixes) if count <= 2 * _MAX_RANGES]
+            spans = spans.groupBy(F.substring("low", 1, max(lengths))).agg(*ends)
+        prefixed = spans.withColumn("length", F.explode(F.lit(lengths)))
+        spans = prefixed.groupBy("length", F.left("low", "length")).agg(*ends)
         counted = spans.withColumn("ranges", F.count("*").over(Window.partitionBy("length")))
         few = counted.where(F.col("ranges") <= _MAX_RANGES).collect()
         if any("\N{REPLACEMENT CHARACTER}" in span.low + span.high for span in few):

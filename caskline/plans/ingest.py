@@ -20,7 +20,7 @@ from caskline.operators.joins import distinct_keys, fits_broadcast
 from caskline.operators.parsing import CsvFormat
 from caskline.plans.edits import insert_rows
 from caskline.schema import LOAD_FAILED, LOAD_HISTORY, QUARANTINE
-from caskline.session import cached, materialize
+from caskline.session import cached, materialize, overridden
 from caskline.sources.bookmark import Bookmark
 from caskline.sources.folder import Folder
 from caskline.sources.stage import Stage, is_compressed, is_damage
@@ -29,6 +29,9 @@ from caskline.sources.warehouse import Warehouse
 
 FILES_PER_LOAD = 10_000
 _PARALLEL_PROBES = 32
+# Spark counts 4 MB for opening a file. Uploads are mostly far smaller, and at that price every few of them would
+# get a task in each step of a load, and a file in each table. It applies when a scan first runs.
+_SMALL_FILES = {"spark.sql.files.openCostInBytes": "64k"}
 
 log = logging.getLogger(__name__)
 
@@ -136,7 +139,9 @@ def _finish_recovery(warehouse: Warehouse, unfinished: Bookmark, as_of: datetime
 
 def _oldest_first(files: DataFrame, batch_size: int) -> Iterator[tuple[Row, ...]]:
     """Batches of files. A partition holds about one batch, and is fetched only when its turn comes."""
-    if batches := math.ceil(files.count() / batch_size):
+    with overridden(files.sparkSession, _SMALL_FILES):
+        batches = math.ceil(files.count() / batch_size)
+    if batches:
         order = ["uploaded", "file_name"]
         ordered = files.repartitionByRange(batches, *order).sortWithinPartitions(*order)
         yield from itertools.batched(ordered.drop("uploaded").toLocalIterator(), batch_size)
@@ -168,7 +173,8 @@ def parsed_files(stage: Stage, paths: Sequence[str]) -> Iterator[tuple[DataFrame
             text = stage.lines(sorted(readable))
         with cached(_parse(text, stage.csv_format)) as lines, cached(parsing.line_offsets(lines)) as offsets:
             try:
-                read = {row.file_name for row in offsets.where("split_start = 0").collect()}
+                with overridden(stage.spark, _SMALL_FILES):
+                    read = {row.file_name for row in offsets.where("split_start = 0").collect()}
             except Exception as error:
                 if not (is_damage(error) and (damaged := _damaged_files(stage, readable))):
                     raise

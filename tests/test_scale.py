@@ -123,6 +123,15 @@ def test_line_numbers_survive_the_loss_of_cached_blocks(spark, stage):
     assert numbered == sorted((line_no, str(line_no)) for line_no in range(2, 300) for _ in range(5))
 
 
+def test_small_uploads_share_tasks(spark, stage):
+    names = [f"{at}.csv" for at in range(60)]
+    for name in names:
+        upload(stage, name, csv_line(name))
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "8m"}), parsed_files(stage, names) as (lines, _):
+        assert values(lines.where("is_row"), KEY, "line_no") == [(name, 2) for name in sorted(names)]
+        assert lines.rdd.getNumPartitions() <= spark.sparkContext.defaultParallelism + 1
+
+
 def test_clustered_keys_are_looked_up_in_several_narrow_ranges(spark, tmp_path):
     key = F.format_string("%s-%06d", F.when(F.col("id") % 100 == 0, "inv").otherwise("INV"), "id").alias(KEY)
     spark.range(0, 400_000, 1, 1).select(key).sort(KEY).write.parquet(str(tmp_path / "history"))
