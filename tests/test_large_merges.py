@@ -27,6 +27,7 @@ UNSEEN = [None, "B", "B", "C"]
 FIRST_WRITES = {
     "sync_target_from_changes": ["A", "C", "D"],
     "merge_insert_only": UNSEEN,
+    "cycle_restart": UNSEEN,
 }
 
 
