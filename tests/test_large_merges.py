@@ -28,6 +28,7 @@ FIRST_WRITES = {
     "sync_target_from_changes": ["A", "C", "D"],
     "merge_insert_only": UNSEEN,
     "cycle_restart": UNSEEN,
+    "elt_cycle": UNSEEN,
 }
 
 
