@@ -29,6 +29,7 @@ FIRST_WRITES = {
     "merge_insert_only": UNSEEN,
     "cycle_restart": UNSEEN,
     "elt_cycle": UNSEEN,
+    "fan_out_sinks": UNSEEN,
 }
 
 
