@@ -30,6 +30,7 @@ FIRST_WRITES = {
     "cycle_restart": UNSEEN,
     "elt_cycle": UNSEEN,
     "fan_out_sinks": UNSEEN,
+    "annual_revenue_incremental": UNSEEN,
 }
 
 
