@@ -31,6 +31,7 @@ FIRST_WRITES = {
     "elt_cycle": UNSEEN,
     "fan_out_sinks": UNSEEN,
     "annual_revenue_incremental": UNSEEN,
+    "revenue_after_merge": UNSEEN,
 }
 
 
