@@ -32,6 +32,7 @@ FIRST_WRITES = {
     "fan_out_sinks": UNSEEN,
     "annual_revenue_incremental": UNSEEN,
     "revenue_after_merge": UNSEEN,
+    "run_log": UNSEEN,
 }
 
 
