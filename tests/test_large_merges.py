@@ -33,6 +33,7 @@ FIRST_WRITES = {
     "annual_revenue_incremental": UNSEEN,
     "revenue_after_merge": UNSEEN,
     "run_log": UNSEEN,
+    "merge_count_message": UNSEEN,
 }
 
 
