@@ -34,6 +34,7 @@ FIRST_WRITES = {
     "revenue_after_merge": UNSEEN,
     "run_log": UNSEEN,
     "merge_count_message": UNSEEN,
+    "elt_incremental_run": [*UNSEEN, "E"],
 }
 
 
