@@ -35,6 +35,7 @@ FIRST_WRITES = {
     "run_log": UNSEEN,
     "merge_count_message": UNSEEN,
     "elt_incremental_run": [*UNSEEN, "E"],
+    "merge_insert_audited": UNSEEN,
 }
 
 
