@@ -36,6 +36,7 @@ FIRST_WRITES = {
     "merge_count_message": UNSEEN,
     "elt_incremental_run": [*UNSEEN, "E"],
     "merge_insert_audited": UNSEEN,
+    "sales_star_schema": UNSEEN,
 }
 
 
