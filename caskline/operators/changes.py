@@ -33,7 +33,7 @@ def landing_at(landing: DataFrame, changes: DataFrame, moment: datetime) -> Data
     """
     deleted = _after(changes, DELETE, moment).select("row_id", *SALE_COLUMNS)
     restored = landing.unionByName(deleted, allowMissingColumns=True)
-    return restored.join(inserted_after(changes, moment), "row_id", "left_anti")
+    return KeySet(inserted_after(changes, moment).dropna()).others(restored)
 
 
 def keyless_or_later(landing: DataFrame, changes: DataFrame, moment: datetime) -> DataFrame:

@@ -37,6 +37,7 @@ FIRST_WRITES = {
     "elt_incremental_run": [*UNSEEN, "E"],
     "merge_insert_audited": UNSEEN,
     "sales_star_schema": UNSEEN,
+    "scheduled_tasks": [None, "B", "B"],
 }
 
 
