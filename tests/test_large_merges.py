@@ -38,6 +38,7 @@ FIRST_WRITES = {
     "merge_insert_audited": UNSEEN,
     "sales_star_schema": UNSEEN,
     "scheduled_tasks": [None, "B", "B"],
+    "cycle_after_edits": UNSEEN,
 }
 
 
