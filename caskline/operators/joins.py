@@ -32,6 +32,11 @@ def distinct_keys(rows: DataFrame, key: str) -> DataFrame:
     return rows.select(key).where(F.col(key).isNotNull()).distinct()
 
 
+def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Each non-null value of ``key`` that several rows hold, once."""
+    return rows.where(F.col(key).isNotNull()).groupBy(key).count().where("count > 1").select(key)
+
+
 def join_per_key(
     rows: DataFrame, per_key: DataFrame, keys: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions.clock import sold_in
-from caskline.operators.joins import KeySet
+from caskline.operators.joins import KeySet, repeated_keys
 from caskline.operators.merge import stamped
 from caskline.operators.picking import latest_deliveries
 from caskline.schema import KEY, SALE_COLUMNS, VALUE_COLUMNS
@@ -23,8 +23,15 @@ def deduplicated(target: DataFrame) -> DataFrame:
 
 
 def resynced(target: DataFrame, landing: DataFrame, keys: KeySet, as_of: datetime | None = None) -> DataFrame:
-    """The target with each of ``keys`` reduced to its latest landing row, if it has one."""
-    return keys.others(target).unionByName(stamped(latest_deliveries(keys.matching(landing)), as_of))
+    """The target with each of ``keys`` reduced to its latest landing row, if it has one.
+
+    A line that landed once is taken where it is read. Only the rows of the other lines are shuffled and compared.
+    """
+    delivered = keys.matching(landing.where(F.col(KEY).isNotNull()))
+    redelivered = KeySet(repeated_keys(delivered, KEY))
+    only = redelivered.others(delivered).select(*SALE_COLUMNS)
+    latest = only.unionByName(latest_deliveries(redelivered.matching(delivered)))
+    return keys.others(target).unionByName(stamped(latest, as_of))
 
 
 def year_from_landing(landing: DataFrame, year: int, as_of: datetime | None = None) -> DataFrame:
