@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
-from caskline.operators.joins import KeySet
+from caskline.operators.joins import KeySet, repeated_keys
 from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
 
 
 def net_changes(changes: DataFrame) -> DataFrame:
-    """The changes that remain once the insert and the delete of the same row id cancel."""
-    cancelled = changes.groupBy("row_id").count().where("count > 1")
-    return changes.join(cancelled, "row_id", "left_anti")
+    """The changes that remain once the insert and the delete of the same row id cancel.
+
+    The cancelled ids are measured at once, from that column alone, and their rows are dropped where they are read.
+    """
+    return KeySet(repeated_keys(changes, "row_id")).others(changes)
 
 
 def has_net_change(changes: DataFrame) -> bool:

@@ -1,10 +1,17 @@
 """Syncs, archives and merges send through a shuffle only what has to be compared."""
 
 import pytest
+from pyspark.sql import functions as F
 
-from caskline.operators import joins, repair
-from caskline.schema import KEY
-from tests.support import NOW, landing_of, sale, target_of, values
+from caskline.operators import changes, joins, repair
+from caskline.queries.catalog import ready_made
+from caskline.schema import DELETE, INSERT, KEY
+from caskline.session import overridden
+from caskline.sources.table import Table
+from tests.awkward import write_snapshot
+from tests.support import NOW, landing_of, plan, sale, target_of, values
+from tests.test_key_sets import ONLY_ASKED_BROADCASTS
+from tests.test_large_merges import TABLES
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -25,3 +32,34 @@ def test_a_sync_compares_only_the_lines_that_landed_again(spark, monkeypatch, la
     synced = repair.resynced(target, landing, touched, NOW)
     assert values(synced, KEY, "pack") == [(None, 0), ("A", 1), ("B", 3), ("C", 0), ("E", 7)]
     assert compared == ["B", "B", "E", "E"]
+
+
+def test_changes_without_a_row_id_do_not_cancel_each_other(spark):
+    log = spark.range(5).withColumn("row_id", F.expr("get(array(1L, 1L, 2L), int(id))"))
+    assert values(changes.net_changes(log), "id") == [2, 3, 4]
+
+
+ARCHIVING_JOBS = {
+    "cycle_restart": ["C"],
+}
+
+
+@pytest.mark.parametrize("job", ARCHIVING_JOBS)
+def test_changes_reach_the_archive_without_a_shuffled_join(spark, tmp_path, monkeypatch, job):
+    seen, write = [], Table._write
+
+    def stop_at_the_archive(table, rows, *arguments):
+        if table.name != "liquor_archive":
+            return write(table, rows, *arguments)
+        seen.append(("SortMergeJoin" in plan(rows), values(rows, KEY)))
+        raise InterruptedError("reached the archive")
+
+    came_and_went = [
+        sale("X", change_id=at, row_id=9, change_action=action, changed_at=NOW)
+        for at, action in enumerate([INSERT, DELETE], 2)
+    ]
+    tables = TABLES | {"landing_changes": TABLES["landing_changes"] + came_and_went}
+    monkeypatch.setattr(Table, "_write", stop_at_the_archive)
+    with overridden(spark, ONLY_ASKED_BROADCASTS), pytest.raises(InterruptedError, match="reached the archive"):
+        ready_made()[job](spark, write_snapshot(tmp_path, tables))
+    assert seen == [(False, ARCHIVING_JOBS[job])]
