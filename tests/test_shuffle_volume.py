@@ -42,6 +42,7 @@ def test_changes_without_a_row_id_do_not_cancel_each_other(spark):
 ARCHIVING_JOBS = {
     "cycle_restart": ["C"],
     "elt_cycle": ["C"],
+    "fan_out_sinks": ["C"],
 }
 
 
