@@ -144,9 +144,15 @@ class KeySet:
             # A key that is not valid UTF-8 changes on its way into Python, and then bounds nothing.
             self._in_range = F.lit(True)
 
-    def matching(self, rows: DataFrame) -> DataFrame:
-        """The rows whose key is in the set. Invoice numbers rise, so the set's range skips old row groups."""
-        return self._join(rows.where(self._in_range), "left_semi")
+    def matching(self, rows: DataFrame, outside: DataFrame | None = None) -> DataFrame:
+        """The rows whose key is in the set. Invoice numbers rise, so the set's range skips old row groups.
+
+        ``outside`` may give a table that holds no key of the set and every other key of ``rows``. Any of its keys
+        that passes the Bloom filter does so wrongly, so a large set need not be shuffled again to find those.
+        """
+        if outside is not None:
+            outside = outside.select(F.col(self._key).cast(self._keys.schema[0].dataType)).where(self._in_range)
+        return self._join(rows.where(self._in_range), "left_semi", outside)
 
     def within_ranges(self, rows: DataFrame) -> DataFrame:
         """The rows whose text key lies in one of a few ranges that cover a small set. This costs a job or two.
@@ -198,7 +204,7 @@ class KeySet:
                 found = found.withColumn(name, F.coalesce(name, "_passes"))
         return found.select(*rows.columns, F.coalesce(name, F.lit(False)).alias(name))
 
-    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+    def _join(self, rows: DataFrame, how: str, outside: DataFrame | None = None) -> DataFrame:
         def shuffled(part: DataFrame) -> DataFrame:
             return join_hot_keys_apart(part, self._keys, self._key, how, self._has_null).select(*rows.columns)
 
@@ -206,7 +212,7 @@ class KeySet:
             return join_per_key(rows, F.broadcast(self._keys), self._key, how)
         if not self._can_sift(rows):
             return shuffled(rows)
-        sifted, strays = self._sift(rows)
+        sifted, strays = self._sift(rows, outside)
         passing, failing = (sifted.where(F.col("_passes") == passes).drop("_passes") for passes in (True, False))
         if strays is None:
             return shuffled(passing) if how == "left_semi" else shuffled(passing).union(failing)
@@ -226,12 +232,19 @@ class KeySet:
     def _filter(self) -> BloomFilter:
         return BloomFilter(self._keys, self._filter_bytes)
 
-    def _sift(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    def _sift(self, rows: DataFrame, outside: DataFrame | None = None) -> tuple[DataFrame, DataFrame | None]:
         """``rows`` with ``_passes``, and their keys that pass but are not in the set, if those fit a broadcast."""
         sifted = self._filter.marked(rows, "_passes")
+        if outside is not None:
+            wrong = self._filter.marked(outside, "_passes").where("_passes").select(self._key).distinct()
+            if (strays := self._stored_if_few(wrong)) is not None:
+                return sifted, strays
         passed = sifted.where("_passes").select(self._key, F.lit(True).alias("_is_stray"))
         both = passed.union(self._keys.select(self._key, F.lit(False)))
         verdicts = both.groupBy(self._key).agg(F.bool_and("_is_stray").alias("_is_stray"))
-        strays = materialize(verdicts.where("_is_stray").select(self._key), "stray-keys")
+        return sifted, self._stored_if_few(verdicts.where("_is_stray").select(self._key))
+
+    def _stored_if_few(self, strays: DataFrame) -> DataFrame | None:
+        strays = materialize(strays, "stray-keys")
         fit = strays.agg(fits_broadcast(strays, self._max_bytes - self._filter_bytes)).first()[0]
-        return sifted, strays if fit else None
+        return strays if fit else None

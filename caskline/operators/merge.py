@@ -28,7 +28,8 @@ def unseen_keys(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFra
 
 def unseen_rows(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:
     """The rows of ``source`` that an insert-only merge adds to ``target``."""
-    return KeySet(materialize(unseen_keys(source, target, key).select(key), "unseen-keys")).matching(source)
+    unseen = KeySet(materialize(unseen_keys(source, target, key).select(key), "unseen-keys"))
+    return unseen.matching(source, outside=target.where(F.col(key).isNotNull()))
 
 
 def unseen_count(source: DataFrame, target: DataFrame, key: str = KEY) -> DataFrame:

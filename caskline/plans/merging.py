@@ -65,8 +65,10 @@ def merge_unseen(source: DataFrame, target: Table, as_of: datetime | None = None
 
     The unseen keys are found first, from the key columns alone, and their rows are picked where they are read.
     """
-    with cached(merge.unseen_keys(source, target.read()).select(KEY)) as unseen:
-        return target.append(merge.stamped(KeySet(unseen).matching(source), as_of), label)
+    stored = target.read()
+    with cached(merge.unseen_keys(source, stored).select(KEY)) as unseen:
+        rows = KeySet(unseen).matching(source, outside=stored.where(F.col(KEY).isNotNull()))
+        return target.append(merge.stamped(rows, as_of), label)
 
 
 def merge_recent(source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None) -> Write:

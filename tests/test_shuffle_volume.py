@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from caskline.operators import changes, joins, repair
+from caskline.operators import changes, joins, merge, repair
 from caskline.queries.catalog import ready_made
 from caskline.schema import DELETE, INSERT, KEY
 from caskline.session import overridden
@@ -65,3 +65,42 @@ def test_changes_reach_the_archive_without_a_shuffled_join(spark, tmp_path, monk
     with overridden(spark, ONLY_ASKED_BROADCASTS), pytest.raises(InterruptedError, match="reached the archive"):
         ready_made()[job](spark, write_snapshot(tmp_path, tables))
     assert seen == [(False, ARCHIVING_JOBS[job])]
+
+
+@pytest.mark.parametrize(
+    "max_bytes, known_ids, shuffled", [(50_000, 20_000, False), (50_000, 2_000_000, False), (4_000, 20_000, True)]
+)
+def test_known_keys_correct_the_filter_however_many_they_are(spark, max_bytes, known_ids, shuffled):
+    key = F.when(F.col("id") > 0, F.col("id").cast("string"))
+    rows, known = spark.range(20_000).withColumn(KEY, key), spark.range(known_ids).withColumn(KEY, key)
+    with overridden(spark, ONLY_ASKED_BROADCASTS):
+        keys = joins.KeySet(rows.where("id % 10 = 0").select(KEY), max_bytes)
+        found = keys.matching(rows, outside=known.where("id % 10 > 0"))
+        assert ("SortMergeJoin" in plan(found)) == shuffled
+        assert values(found, "id") == list(range(0, 20_000, 10))
+
+
+def test_a_large_merge_knows_target_keys_of_a_narrower_type(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BYTES_PER_ROW", 100_000)
+    target = spark.range(20_000).where("id % 10 > 0").selectExpr("int(id) AS id")
+    assert values(merge.unseen_rows(spark.range(20_000), target, "id"), "id") == list(range(0, 20_000, 10))
+
+
+MERGING_JOBS = [
+    "annual_revenue_incremental",
+]
+
+
+@pytest.mark.parametrize("job", MERGING_JOBS)
+def test_a_large_merge_checks_its_filter_against_the_target_alone(spark, tmp_path, monkeypatch, job):
+    seen = []
+
+    def stop_at_the_check(rows, name):
+        seen.append({table for table in TABLES for path in rows.inputFiles() if f"/{table}.parquet" in path})
+        raise InterruptedError(name)
+
+    monkeypatch.setattr(joins, "_BYTES_PER_ROW", joins.BROADCAST_BYTES)
+    monkeypatch.setattr(joins, "materialize", stop_at_the_check)
+    with pytest.raises(InterruptedError, match="stray-keys"):
+        ready_made()[job](spark, write_snapshot(tmp_path, TABLES))
+    assert seen == [{"liquor_target"}]
