@@ -89,6 +89,7 @@ def test_a_large_merge_knows_target_keys_of_a_narrower_type(spark, monkeypatch):
 MERGING_JOBS = [
     "annual_revenue_incremental",
     "revenue_after_merge",
+    "run_log",
 ]
 
 
