@@ -90,6 +90,7 @@ MERGING_JOBS = [
     "annual_revenue_incremental",
     "revenue_after_merge",
     "run_log",
+    "merge_count_message",
 ]
 
 
