@@ -43,6 +43,7 @@ ARCHIVING_JOBS = {
     "cycle_restart": ["C"],
     "elt_cycle": ["C"],
     "fan_out_sinks": ["C"],
+    "elt_incremental_run": ["C", "E"],
 }
 
 
