@@ -92,6 +92,7 @@ MERGING_JOBS = [
     "revenue_after_merge",
     "run_log",
     "merge_count_message",
+    "merge_insert_audited",
 ]
 
 
