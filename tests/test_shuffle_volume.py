@@ -93,6 +93,7 @@ MERGING_JOBS = [
     "run_log",
     "merge_count_message",
     "merge_insert_audited",
+    "sales_star_schema",
 ]
 
 
