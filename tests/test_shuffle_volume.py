@@ -44,6 +44,7 @@ ARCHIVING_JOBS = {
     "elt_cycle": ["C"],
     "fan_out_sinks": ["C"],
     "elt_incremental_run": ["C", "E"],
+    "cycle_after_edits": ["C"],
 }
 
 
