@@ -184,6 +184,12 @@ class KeySet:
         """The matching rows, and any others that only a shuffle could drop: a filter ahead of an aggregate."""
         return self.matching(rows) if self.is_small else rows.where(self._in_range)
 
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The matching rows and the few others that pass the Bloom filter, a far smaller broadcast than the keys."""
+        if not self._can_sift(rows):
+            return self.matching(rows)
+        return self._filter.marked(rows.where(self._in_range), "_passes").where("_passes").drop("_passes")
+
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows whose key is not in the set."""
         return self._join(rows, "left_anti")

@@ -60,28 +60,49 @@ def _still_landed(landing: Table, writes: list[Write], position: int) -> DataFra
     return appended.join(surviving, "row_id", "left_semi")
 
 
-def merge_unseen(source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None) -> Write:
+def merge_unseen(
+    source: DataFrame,
+    target: Table,
+    as_of: datetime | None = None,
+    label: str | None = None,
+    target_keys: DataFrame | None = None,
+) -> Write:
     """Append the rows of ``source`` whose key the target lacks, stamped with ``as_of``, by default now.
 
     The unseen keys are found first, from the key columns alone, and their rows are picked where they are read.
+    ``target_keys`` is read instead of the target. It may leave out any key that ``source`` does not offer.
     """
-    stored = target.read()
+    stored = target.read() if target_keys is None else target_keys
     with cached(merge.unseen_keys(source, stored).select(KEY)) as unseen:
         rows = KeySet(unseen).matching(source, outside=stored.where(F.col(KEY).isNotNull()))
         return target.append(merge.stamped(rows, as_of), label)
 
 
-def merge_recent(source: DataFrame, target: Table, as_of: datetime | None = None, label: str | None = None) -> Write:
+def merge_recent(
+    source: DataFrame,
+    target: Table,
+    as_of: datetime | None = None,
+    label: str | None = None,
+    target_keys: DataFrame | None = None,
+) -> Write:
     """:func:`merge_unseen` for a source that is likely to be small. If it is, the target is only scanned."""
     with cached(distinct_keys(source, KEY)) as keys:
         offered = KeySet(keys)
         if not offered.is_small:
-            return merge_unseen(source, target, as_of, label)
+            return merge_unseen(source, target, as_of, label, target_keys)
+        stored = offered.within_ranges(target.read().select(KEY)) if target_keys is None else target_keys
         # The known keys are among the offered ones, so they fit a broadcast too.
-        known = F.broadcast(offered.matching(offered.within_ranges(target.read().select(KEY))).distinct())
+        known = F.broadcast(offered.matching(stored).distinct())
         return target.append(merge.stamped(source.join(known, KEY, "left_anti"), as_of), label)
 
 
+def store_known_keys(source: DataFrame, target: Table, known: Table, label: str | None = None) -> None:
+    """Replace ``known`` with the target's keys that ``source`` offers, and a few more of them, in one scan."""
+    with cached(distinct_keys(source, KEY)) as keys:
+        offered = KeySet(keys)
+        known.replace(offered.candidates(offered.within_ranges(target.read().select(KEY))).distinct(), label)
+
+
 def upsert(landing: DataFrame, target: Table, as_of: datetime | None = None, strict: bool = False) -> None:
     """Refresh the store name of known lines and insert unknown ones.
 

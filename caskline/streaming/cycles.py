@@ -10,7 +10,7 @@ from pyspark.sql.types import StructType
 from caskline.functions import clock
 from caskline.operators.changes import keyless_or_later, landing_at
 from caskline.plans.cycle import CYCLE, GRAPH, MERGE, finish_open_run, run_if_changed, run_task
-from caskline.plans.merging import merge_recent, merge_unseen
+from caskline.plans.merging import merge_recent, merge_unseen, store_known_keys
 from caskline.schema import KEY, SALE, TIME, columns
 from caskline.session import cached
 from caskline.sources.table import Write
@@ -20,6 +20,7 @@ from caskline.streaming.runner import start_stream, start_timer
 CYCLE_MINUTES = 3
 _MINUTE = timedelta(minutes=1)
 _LIFESPANS = StructType([*SALE, *columns(inserted_at=TIME, deleted_at=TIME)])
+_KEYS = StructType([SALE[KEY]])
 
 
 def start_cycles(
@@ -96,19 +97,24 @@ class CycleReplay:
         """Merge landing as it stood at ``tick``.
 
         Once that has been done, and while the target only grows, it can lack only keyless rows and rows
-        that were inserted since. The first merge sets those aside, so that later ones do not read landing.
+        that were inserted since. The first merge sets those aside, with the keys that the target has for
+        them. Later ones do not read landing, and of the target only what was appended after the first.
         """
         target, bookmark = warehouse.target, warehouse.bookmark("replay-merge")
         last, set_aside = bookmark.load(), warehouse.table("replay_rows", _LIFESPANS)
-        if target.appends_since(last.get("target")) is None:
+        known, compared = warehouse.table("replay_keys", _KEYS), last.get("compared")
+        if (added := target.appends_since(compared)) is None:
             written = merge_unseen(landing_at(self._landing, self._changes, tick), target, tick, label)
             set_aside.replace(keyless_or_later(self._landing, self._changes, tick), label)
+            store_known_keys(set_aside.read(), target, known, label)
+            compared = written.number
         else:
             now, since = clock.at(tick), clock.at(datetime.fromisoformat(last["tick"]))
             came, went = F.col("inserted_at"), F.col("deleted_at")
             present = set_aside.read().where((came.isNull() | (came <= now)) & (went.isNull() | (went > now)))
-            written = merge_recent(present.where(F.isnull(KEY) | (came > since)), target, tick, label)
-        bookmark.save(target=written.number, tick=tick.isoformat())
+            target_keys = known.read().union(target.scan(*added).select(KEY))
+            written = merge_recent(present.where(F.isnull(KEY) | (came > since)), target, tick, label, target_keys)
+        bookmark.save(compared=compared, tick=tick.isoformat())
         return written
 
     def _receive(self, batch: DataFrame, batch_label: str) -> None:
