@@ -10,12 +10,18 @@ from caskline.operators.joins import KeySet, repeated_keys
 from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
 
 
-def net_changes(changes: DataFrame) -> DataFrame:
+def cancelled_ids(changes: DataFrame) -> DataFrame:
+    """Each ``row_id`` whose insert and delete are both among the changes."""
+    return repeated_keys(changes, "row_id")
+
+
+def net_changes(changes: DataFrame, cancelled: DataFrame | None = None) -> DataFrame:
     """The changes that remain once the insert and the delete of the same row id cancel.
 
     The cancelled ids are measured at once, from that column alone, and their rows are dropped where they are read.
+    A job that passes its cached :func:`cancelled_ids` has them found once for both.
     """
-    return KeySet(repeated_keys(changes, "row_id")).others(changes)
+    return KeySet(cancelled_ids(changes) if cancelled is None else cancelled).others(changes)
 
 
 def has_net_change(changes: DataFrame) -> bool:

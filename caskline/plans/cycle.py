@@ -141,7 +141,7 @@ def consume_changes(warehouse: Warehouse) -> DataFrame:
     finish_open_run(warehouse)
     start, end = warehouse.feed.consumed(), warehouse.feed.position()
     warehouse.feed.consume(warehouse.archive, end)
-    return warehouse.feed.archived(warehouse.archive, start, end)
+    return warehouse.archive.scan(*warehouse.feed.archived(warehouse.archive, start, end))
 
 
 def post_status(
@@ -166,7 +166,8 @@ def next_run_id(warehouse: Warehouse) -> int:
 
 
 def _carry_out(warehouse: Warehouse, run: Run, merge: Merge, on_step: Callable[[str], None]) -> None:
-    merged = warehouse.target.scan(merge(warehouse, run.run_time, run.label)).agg(F.count("*").alias("rows_inserted"))
+    written = merge(warehouse, run.run_time, run.label)
+    merged = warehouse.spark.range(0, 1, 1, 1).select(warehouse.target.row_count(written).alias("rows_inserted"))
     on_step("merge")
 
     def post_count() -> None:
@@ -186,7 +187,7 @@ def _carry_out(warehouse: Warehouse, run: Run, merge: Merge, on_step: Callable[[
             other.result()
         for step in group:
             on_step(step)
-    _log_run(warehouse, run, merged)
+    _log_run(warehouse, run, merged, written)
     on_step("log")
 
 
@@ -194,25 +195,27 @@ def _count(rows: DataFrame) -> Column:
     return rows.agg(F.count("*")).scalar()
 
 
-def _target_rows(warehouse: Warehouse) -> Column:
-    """The size of the target: what the last run logged plus what was appended since, or else a full count."""
-    last = warehouse.bookmark("target-rows").load()
-    added = warehouse.target.appends_since(last.get("target"))
-    if added is None:
-        return _count(warehouse.target.read())
-    logged = warehouse.run_log.scan(warehouse.run_log.find(last["label"])).select("target_rows")
-    return logged.union(warehouse.target.scan(*added).select(F.lit(1))).agg(F.sum("target_rows")).scalar()
+def _target_rows(warehouse: Warehouse, written: Write) -> Column:
+    """The size of the target: what the last run logged, or else a count before this merge, plus the appends since."""
+    target, last = warehouse.target, warehouse.bookmark("target-rows").load()
+    if (added := target.appends_since(last.get("target"))) is not None:
+        logged = warehouse.run_log.scan(warehouse.run_log.find(last["label"])).select("target_rows")
+        return logged.scalar() + target.row_count(*added)
+    if (added := target.appends_since(written.number - 1)) is not None:
+        return _count(target.read(written.number - 1)) + target.row_count(*added)
+    return _count(target.read())
 
 
-def _log_run(warehouse: Warehouse, run: Run, merged: DataFrame) -> None:
+def _log_run(warehouse: Warehouse, run: Run, merged: DataFrame, written: Write) -> None:
     """Append the log row, with counts of what is stored, and close the run."""
     if not warehouse.run_log.find(run.label):
+        archived = warehouse.feed.archived(warehouse.archive, run.feed_start, run.feed_end)
         figures = {
             "run_id": F.lit(run.run_id),
             "run_time": clock.at(run.run_time),
             "task": F.lit(run.task),
-            "changes_archived": _count(warehouse.feed.archived(warehouse.archive, run.feed_start, run.feed_end)),
-            "target_rows": _target_rows(warehouse),
+            "changes_archived": warehouse.archive.row_count(*archived),
+            "target_rows": _target_rows(warehouse, written),
         }
         warehouse.run_log.append(merged.withColumns(figures), run.label)
         warehouse.bookmark("target-rows").save(target=warehouse.target.position(), label=run.label)

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame
 
-from caskline.operators.changes import has_net_change, net_changes
+from caskline.operators.changes import cancelled_ids, has_net_change, net_changes
 from caskline.schema import KEY, SALE_COLUMNS
+from caskline.session import cached
 from caskline.sources.bookmark import Bookmark
 from caskline.sources.table import Table, Write
 
@@ -71,15 +72,16 @@ class ChangeFeed:
             if end > consumed:
                 label = _ARCHIVE_LABEL.format(end)
                 self._bookmark.save(consumed=consumed, claimed=end, label=label)
-                rows = net_changes(self._log.scan(*self._between(consumed, end)))
-                archive.append_by_position(rows.select(*SALE_COLUMNS), label)
+                changes = self._log.scan(*self._between(consumed, end))
+                with cached(cancelled_ids(changes)) as cancelled:
+                    archive.append_by_position(net_changes(changes, cancelled).select(*SALE_COLUMNS), label)
                 self._bookmark.save(consumed=end)
                 consumed = end
 
-    def archived(self, archive: Table, after: int, through: int) -> DataFrame:
-        """The rows that consuming the log between two positions has put into ``archive``."""
+    def archived(self, archive: Table, after: int, through: int) -> list[Write]:
+        """The writes that consuming the log between two positions has made to ``archive``."""
         labels = {_ARCHIVE_LABEL.format(end) for end in range(after + 1, through + 1)}
-        return archive.scan(*(write for write in archive.writes() if write.label in labels))
+        return [write for write in archive.writes() if write.label in labels]
 
     def _between(self, after: int, through: int) -> list[Write]:
         return [write for write in self._log.current() if after < _position_of(write) <= through]

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from functools import cached_property, reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
@@ -64,7 +64,7 @@ class Table:
 
     ``adopted`` names existing Parquet data that the table starts from. It is read in place and never
     changed, so taking over a large table costs no copy. A ``pinned`` table lists its folder once and then
-    sees only its own writes.
+    sees only its own writes, and counts the rows of its appends as it writes them.
     """
 
     def __init__(
@@ -76,6 +76,8 @@ class Table:
         self.path = self._folder.uri
         self.name = self.path.rsplit("/", 1)[-1]
         self._adopted = [Write(0, REPLACE, "adopted", adopted)] if adopted else []
+        self._pinned = pinned
+        self._counted: dict[Write, Observation] = {}
 
     def writes(self) -> list[Write]:
         """All finished writes, oldest first."""
@@ -144,6 +146,12 @@ class Table:
             parts.append(self._reader(self.spark.read).parquet(*own))
         return reduce(DataFrame.union, parts)
 
+    def row_count(self, *writes: Write) -> Column:
+        """How many rows the given writes stored. Only those that were not counted on their way in are read."""
+        count = F.lit(sum(self._counted[write].get["rows"] for write in writes if write in self._counted)).cast("long")
+        uncounted = [write for write in writes if write not in self._counted]
+        return count + self.scan(*uncounted).agg(F.count("*")).scalar() if uncounted else count
+
     def labelled(self, *writes: Write) -> DataFrame:
         """The rows that the given unpartitioned writes stored, each with the ``label`` of its write."""
         return self.scan(*writes).withColumn("label", F.regexp_extract("_metadata.file_path", r"([\w-]+)/[^/]+$", 1))
@@ -264,6 +272,9 @@ class Table:
         name = f"{number:010d}.{mode}.{label}"
         write = Write(number, mode, label, f"{self.path}/{name}")
         self._folder.note(_ATTEMPTS, name)
+        if self._pinned and mode == APPEND:
+            self._counted[write] = Observation()
+            rows = rows.observe(self._counted[write], F.count("*").alias("rows"))
         writer = rows.write.option("maxRecordsPerFile", rows_per_file)
         writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.partitionBy(*partition_by).parquet(write.path)

@@ -1,16 +1,20 @@
 """Runs and replays do not read again what they have already worked out."""
 
+from contextlib import ExitStack
 from datetime import timedelta
 
 import pytest
+from pyspark import TaskContext
 
 from caskline.operators import joins
+from caskline.plans import cycle, edits
 from caskline.schema import CHANGES, DELETE, INSERT, KEY
 from caskline.session import overridden
+from caskline.sources.table import Table
 from caskline.streaming.cycles import CycleReplay
 from caskline.streaming.runner import replay, split_at
 from tests.faults import Crash, crash_after_write, unreadable
-from tests.support import NOW, frame, landing_of, sale, target_of, values
+from tests.support import NOW, frame, landing_of, plan, sale, target_of, values
 
 
 def minute(count):
@@ -61,3 +65,45 @@ def test_candidates_hold_every_match_and_few_other_rows(spark, threshold, count)
     with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
         found = values(joins.KeySet(spark.range(0, 10 * count, 10)).candidates(spark.range(20_000)), "id")
     assert set(range(0, 10 * count, 10)) <= set(found) and len(found) <= 1.1 * count
+
+
+def test_a_cycle_reports_its_counts_without_reading_its_writes_back(spark, warehouse):
+    warehouse.target.append(target_of(spark, sale("old"), sale(None)))
+    for keys in (["old", "A", "A", None], ["A", ""]):
+        edits.insert_rows(warehouse, target_of(spark, *map(sale, keys)), NOW)
+        with ExitStack() as spoiled:
+
+            def spoil(step):
+                if step == "archive":
+                    for table in (warehouse.target, warehouse.archive):
+                        spoiled.enter_context(unreadable(table.writes()[-1]))
+
+            cycle.run_cycle(warehouse, NOW, on_step=spoil)
+    assert values(warehouse.run_log.read()) == [(1, NOW, 3, 4, 5, "cycle"), (2, NOW, 2, 2, 7, "cycle")]
+    bodies = dict(values(warehouse.outbox.read(), "run_id", "body"))
+    assert "<td>3</td>" in bodies[1] and "<td>2</td>" in bodies[2]
+
+
+def test_rows_are_counted_once_in_retried_empty_and_earlier_writes(spark, warehouse):
+    def fail_once_after_all_rows(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("a lost executor, made up for the test")
+
+    sales = spark.range(0, 400, 1, 4).selectExpr(f"string(id) AS {KEY}")
+    warehouse.target.append(sales.limit(7), "earlier")
+    target = warehouse.pinned().target
+    retried = target.append(sales.mapInArrow(fail_once_after_all_rows, sales.schema))
+    writes = [retried, target.append(sales.limit(0)), target.append(sales, "earlier")]
+    counts = spark.range(1).select(*map(target.row_count, writes), target.row_count(*writes), target.row_count())
+    assert values(counts) == [(400, 0, 7, 407, 0)]
+
+
+def test_archiving_groups_the_row_ids_once(spark, warehouse, monkeypatch):
+    log = [(INSERT, 1, "A"), (INSERT, 2, "gone"), (DELETE, 2, "gone"), (DELETE, 3, None), *[(INSERT, None, "B")] * 2]
+    warehouse.changes.append(log_of(spark, *((0, *change) for change in log)))
+    plans, write = [], Table._write
+    monkeypatch.setattr(Table, "_write", lambda *call: plans.append(plan(call[1])) or write(*call))
+    warehouse.feed.consume(warehouse.archive)
+    assert "HashAggregate" not in plans[0].split("InMemoryRelation")[0]
+    assert values(warehouse.archive.read(), KEY) == [None, "A", "B", "B"]
