Set a replay's rows aside in one pass over landing

Symptom: At its first tick, scheduled_tasks scanned landing and the logged deletes twice to set rows aside, then shuffled those rows whole to add their insert times.
Evidence: On tables ten times sf0.1 that step read 2,724,629 rows in six scans and shuffled 11 MB to store 54,412 rows.
Fix: Keyless and later rows are picked in one scan, by a broadcast join with the insert times if those are measured small. Otherwise a Bloom filter narrows the rows before a shuffled join; the cost of that path was not measured.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1342 -> 927 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.98 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4008 -> 2892 s, shuffle 3.61 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 28.90 -> 25.57 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1174 -> 906 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.01 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caskline.functions import clock
-from caskline.operators.joins import KeySet, repeated_keys
+from caskline.operators.joins import KeySet, distinct_keys, repeated_keys
 from caskline.schema import DELETE, INSERT, KEY, SALE_COLUMNS
 
 
@@ -48,12 +48,18 @@ def keyless_or_later(landing: DataFrame, changes: DataFrame, moment: datetime) -
     """Of all rows that landing holds from ``moment`` on, those without a key and those still to be inserted.
 
     ``inserted_at`` and ``deleted_at`` give the times of their changes after ``moment``, if they have any.
+    Both kinds are picked in one pass. They are shuffled only if the inserts are too many to broadcast.
     """
     deleted = _after(changes, DELETE, moment).select("row_id", *SALE_COLUMNS, F.col("changed_at").alias("deleted_at"))
     inserted = _after(changes, INSERT, moment).select("row_id", F.col("changed_at").alias("inserted_at"))
-    rows = landing.unionByName(deleted, allowMissingColumns=True)
-    later = KeySet(inserted.select("row_id")).matching(rows.where(F.isnotnull(KEY)))
-    return later.union(rows.where(F.isnull(KEY))).join(inserted, "row_id", "left")
+    ids, keyless = KeySet(inserted.select("row_id")), F.isnull(KEY)
+    rows = landing.unionByName(deleted, allowMissingColumns=True).where(keyless | ids.in_range)
+    if ids.is_small:
+        inserted = F.broadcast(inserted)
+    else:
+        marked = KeySet(distinct_keys(inserted, "row_id")).marked(rows, "is_later")
+        rows = marked.where(keyless | F.col("is_later")).drop("is_later")
+    return rows.join(inserted, "row_id", "left").where(keyless | F.isnotnull("inserted_at"))
 
 
 def _after(changes: DataFrame, action: str, moment: datetime) -> DataFrame:

@@ -144,6 +144,11 @@ class KeySet:
             # A key that is not valid UTF-8 changes on its way into Python, and then bounds nothing.
             self._in_range = F.lit(True)
 
+    @property
+    def in_range(self) -> Column:
+        """Whether a key lies within the set's bounds, by which a scan can skip row groups."""
+        return self._in_range
+
     def matching(self, rows: DataFrame, outside: DataFrame | None = None) -> DataFrame:
         """The rows whose key is in the set. Invoice numbers rise, so the set's range skips old row groups.
 

@@ -6,7 +6,7 @@ from datetime import timedelta
 import pytest
 from pyspark import TaskContext
 
-from caskline.operators import joins
+from caskline.operators import changes, joins
 from caskline.plans import cycle, edits
 from caskline.schema import CHANGES, DELETE, INSERT, KEY
 from caskline.session import overridden
@@ -15,6 +15,7 @@ from caskline.streaming.cycles import CycleReplay
 from caskline.streaming.runner import replay, split_at
 from tests.faults import Crash, crash_after_write, unreadable
 from tests.support import NOW, frame, landing_of, plan, sale, target_of, values
+from tests.test_key_sets import ONLY_ASKED_BROADCASTS
 
 
 def minute(count):
@@ -107,3 +108,25 @@ def test_archiving_groups_the_row_ids_once(spark, warehouse, monkeypatch):
     warehouse.feed.consume(warehouse.archive)
     assert "HashAggregate" not in plans[0].split("InMemoryRelation")[0]
     assert values(warehouse.archive.read(), KEY) == [None, "A", "B", "B"]
+
+
+@pytest.mark.parametrize("large", [False, True])
+def test_rows_are_set_aside_in_one_pass_over_landing(spark, warehouse, monkeypatch, large):
+    if large:
+        monkeypatch.setattr(joins, "_BYTES_PER_ROW", joins.BROADCAST_BYTES)
+    warehouse.landing.append(landing_of(spark, *map(sale, [None, "A", "old", None, "twice"])))
+    inserts = [(0, INSERT, 3, "old"), (1, INSERT, 2, "A"), (2, INSERT, 4, None), *[(3, INSERT, 5, "twice")] * 2]
+    log = log_of(spark, *inserts, (4, INSERT, 6, "B"), (5, DELETE, 6, "B"), (6, DELETE, 7, None), (7, DELETE, 8, "C"))
+    with overridden(spark, ONLY_ASKED_BROADCASTS):
+        rows, at_end = (changes.keyless_or_later(warehouse.landing.read(), log, minute(at)) for at in (0, 9))
+        assert values(rows, "row_id", KEY, "inserted_at", "deleted_at") == [
+            (1, None, None, None),
+            (2, "A", minute(1), None),
+            (4, None, minute(2), None),
+            *[(5, "twice", minute(3), None)] * 2,
+            (6, "B", minute(4), minute(5)),
+            (7, None, None, minute(6)),
+        ]
+        assert values(at_end, "row_id") == [1, 4]
+        assert plan(rows.select("sale_dollars")).count("sale_dollars:double") == 1
+        assert ("SortMergeJoin" in plan(rows)) == large
