Cut write labels from the path without a regular expression

Symptom: The costliest stage of scheduled_tasks was the small one that totals each run's revenue table.
Evidence: On tables ten times sf0.1 it took 8 task seconds for 199,226 rows, because a backtracking pattern searched the whole file path for each row's label.
Fix: Table.labelled cuts the label from the folder name with substring_index.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 1342 -> 927 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.53 -> 3.98 GB, longest task 14 -> 12 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 4008 -> 2892 s, shuffle 3.61 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 28.90 -> 25.57 GB, longest task 49 -> 23 s, peak JVM execution memory of a task 436 -> 436 MB; with hot keys, at 1 GB of input CPU 1174 -> 906 s, shuffle 0.43 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 4.57 -> 4.01 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 235 -> 235 MB.

@@ -154,7 +154,8 @@ class Table:
 
     def labelled(self, *writes: Write) -> DataFrame:
         """The rows that the given unpartitioned writes stored, each with the ``label`` of its write."""
-        return self.scan(*writes).withColumn("label", F.regexp_extract("_metadata.file_path", r"([\w-]+)/[^/]+$", 1))
+        folder = F.substring_index(F.substring_index("_metadata.file_path", "/", -2), "/", 1)
+        return self.scan(*writes).withColumn("label", F.substring_index(folder, ".", -1))
 
     def stream(self) -> DataFrame:
         """A stream of the adopted rows and of every append. Replacements do not show in it.

@@ -12,7 +12,7 @@ from caskline.session import materialize, overridden, scratch_folder
 from caskline.sources.bookmark import Bookmark
 from caskline.sources.table import Table
 from tests.awkward import write_snapshot
-from tests.support import frame, sale, target_of, values
+from tests.support import frame, plan, sale, target_of, values
 
 LAYOUT = columns(name=TEXT, date=DATE, bottles=LONG)
 
@@ -161,3 +161,13 @@ def test_scratch_folders_lie_under_the_shared_checkpoint_folder(spark):
         first, second = scratch_folder(spark, "work"), scratch_folder(spark, "work")
     assert first.startswith("hdfs://cluster/shared/work-")
     assert first != second
+
+
+def test_labels_are_cut_from_the_folder_names_without_a_pattern(spark, warehouse):
+    table = warehouse.target
+    table.replace(target_of(spark, sale("A"), sale(None)), "graph-20240130T2354")
+    table.append(target_of(spark, sale("A")), "run_2")
+    table.append(target_of(spark), "empty")
+    rows = table.labelled(*table.writes())
+    assert values(rows, KEY, "label") == [(None, "graph-20240130T2354"), ("A", "graph-20240130T2354"), ("A", "run_2")]
+    assert "regexp" not in plan(rows.select("label"))
